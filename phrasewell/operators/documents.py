@@ -63,18 +63,34 @@ def each_term(counted: DataFrame) -> DataFrame:
 
 def postings(documents: DataFrame, first_position: int = 1) -> DataFrame:
     """One row per document and ``term``, with its ``tf`` and ascending ``positions``."""
-    places = F.sequence(F.lit(first_position), F.size("tokens") + (first_position - 1))
-    paired = with_computed(
-        documents, _pairs=F.sort_array(F.arrays_zip("tokens", places.alias("places")))
-    ).drop("tokens")
-    unzipped = with_computed(paired, _sorted=F.col("_pairs.tokens"), _places=F.col("_pairs.places"))
-    runs = _with_run_ends(unzipped.drop("_pairs"))
+    positions = F.sequence(F.lit(first_position), F.size("tokens") + (first_position - 1))
+    return group_by_token(documents, positions=positions).select(
+        "term",
+        *(column for column in documents.columns if column != "tokens"),
+        F.size("positions").cast("long").alias("tf"),
+        "positions",
+    )
+
+
+def group_by_token(rows: DataFrame, **aligned: Column) -> DataFrame:
+    """Unfold each row into its distinct ``tokens`` in order, as ``term`` and ``term_no``.
+
+    Each ``aligned`` array has an element per token, and is narrowed to those of the term.
+    """
+    zipped = F.arrays_zip("tokens", *(values.alias(name) for name, values in aligned.items()))
+    ordered = with_computed(rows, _zipped=F.sort_array(zipped)).drop("tokens")
+    unzipped = with_computed(
+        ordered,
+        _sorted=F.col("_zipped.tokens"),
+        **{name: F.col(f"_zipped.{name}") for name in aligned},
+    )
+    runs = _with_run_ends(unzipped.drop("_zipped"))
     start = _run_start(F.col("_run"))
     return runs.select("*", F.posexplode("_ends").alias("_run", "_end")).select(
+        *(column for column in rows.columns if column not in ("tokens", *aligned)),
         F.get("_sorted", start).alias("term"),
-        *(column for column in documents.columns if column != "tokens"),
-        (F.col("_end") - start).cast("long").alias("tf"),
-        F.slice("_places", start + 1, F.col("_end") - start).alias("positions"),
+        (F.col("_run") + 1).alias("term_no"),
+        *(F.slice(name, start + 1, F.col("_end") - start).alias(name) for name in aligned),
     )
 
 

@@ -5,6 +5,7 @@ and all matching and scoring happens once per search, however often it was asked
 """
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,22 +24,34 @@ def parse_queries(rows: DataFrame, text_column: str = "query_text") -> DataFrame
     ``first_phrase`` and, given an ``operator``, by ``second_phrase``. Later phrases never filter,
     but under AND their words still score.
     """
-    split = with_computed(
-        rows, phrases=queries.phrases(text_column), operator=queries.operator(text_column)
-    )
-    cleaned = with_computed(split, clean_phrases=F.transform("phrases", queries.normalized))
+    for columns in _parsing_steps(text_column):
+        rows = with_computed(rows, **columns)
+    return rows
+
+
+@cache
+def _parsing_steps(text_column: str) -> list[dict[str, Column]]:
+    """The columns that parsing adds, in dependent steps. Building them takes many JVM calls."""
     first = F.get("clean_phrases", 0)
     second = F.when(F.isnotnull("operator"), F.get("clean_phrases", 1))
-    checked = with_computed(
-        cleaned,
-        first_phrase=first,
-        second_phrase=second,
-        status=queries.status(text_column, first, second),
-    )
+    status = queries.status(text_column, first, second)
     canonical = F.when(
         F.col("operator") == AND_NOT, queries.written(F.slice("clean_phrases", 1, 2), AND_NOT)
     ).otherwise(queries.written(_scoring_phrases()))
-    return checked.withColumn("search", F.when(F.col("status") == OK, canonical))
+    phrases = queries.phrases(text_column)
+    return [
+        {
+            "phrases": phrases,
+            "clean_phrases": F.transform(phrases, queries.normalized),
+            "operator": queries.operator(text_column),
+        },
+        {
+            "first_phrase": first,
+            "second_phrase": second,
+            "status": status,
+            "search": F.when(status == OK, canonical),
+        },
+    ]
 
 
 def searchable(rows: DataFrame) -> DataFrame:
@@ -65,7 +78,7 @@ def first_phrases(rows: DataFrame) -> DataFrame:
 
 def _scoring_phrases() -> Column:
     every_phrase = F.array_remove("clean_phrases", "")
-    return F.when(F.col("operator") == AND, every_phrase).otherwise(F.array("first_phrase"))
+    return F.when(F.col("operator") == AND, every_phrase).otherwise(F.slice("clean_phrases", 1, 1))
 
 
 def weigh_words(bags: DataFrame, key: str, vocabulary: Snapshot) -> DataFrame:

@@ -6,7 +6,7 @@ from phrasewell.operators import archives
 from phrasewell.operators.index import PostingsIndex
 from phrasewell.operators.search import search_table
 from phrasewell.plans.common import output_folder
-from phrasewell.sources.index_files import damaged_lines, parse_index_lines, write_index_file
+from phrasewell.sources.index_files import damaged_lines, parse_index_lines, write_imported_index
 from phrasewell.sources.tables import ARCHIVE_LINES, SAVED_SEARCHES, write_table
 
 
@@ -25,8 +25,7 @@ def index_segment_merge(
 ) -> DataFrame:
     """Write one index text from the newest version of each archived document; return postings."""
     postings = _current_postings(spark, data_dir)
-    folder = f"{output_folder(spark, output_dir)}/merged_index"
-    write_index_file(postings, folder, label=postings["doc_id"])
+    write_imported_index(postings, f"{output_folder(spark, output_dir)}/merged_index")
     merged = _by_label(PostingsIndex(postings).weigh(postings))
     return merged.select("term", "label", "segment_id", "positions", "df")
 

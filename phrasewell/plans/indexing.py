@@ -16,16 +16,16 @@ def positional_index_zero_based(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the index text with file names as labels and positions from 0; return its entries."""
-    postings = documents.postings(corpus_documents(spark, data_dir), first_position=0)
     folder = f"{output_folder(spark, output_dir)}/positional_index_zero_based"
-    return write_index_file(postings, folder, label=F.col("doc_id"))
+    tokenized = corpus_documents(spark, data_dir)
+    return write_index_file(tokenized, folder, label=F.col("doc_id"), first_position=0)
 
 
 def positional_index_nested(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the index as a table of nested records, a thousand documents to a block."""
-    blocks = posting_lists.nested_index(documents.postings(corpus_documents(spark, data_dir)))
+    blocks = posting_lists.nested_index(corpus_documents(spark, data_dir))
     return write_table(blocks, f"{output_folder(spark, output_dir)}/nested_index")
 
 

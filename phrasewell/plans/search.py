@@ -8,6 +8,7 @@ from phrasewell.operators.changes import apply_changes
 from phrasewell.operators.documents import tokenize_files
 from phrasewell.operators.index import Index, TextIndex
 from phrasewell.plans.common import by_file_name, corpus_documents, corpus_index, output_folder
+from phrasewell.sources.index_store import IndexStore
 from phrasewell.sources.tables import (
     CORPUS_FILES,
     DOCUMENTS,
@@ -48,6 +49,16 @@ def search_batch(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return write_rankings(*_index_and_searches(spark, data_dir), output_folder(spark, output_dir))
 
 
+def saved_index_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Give each saved search's first page from the saved index, which the first run builds."""
+    store = IndexStore(spark, f"{output_folder(spark, output_dir)}/index")
+    if not store.exists():
+        store.save(corpus_index(spark, data_dir))
+    return _by_id(search.first_pages(store.open(), SAVED_SEARCHES.read(spark, data_dir)))
+
+
 def score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain every result of the saved searches word by word."""
     return _by_id(search.explain_scores(*_index_and_searches(spark, data_dir)))

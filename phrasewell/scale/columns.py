@@ -12,4 +12,6 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     generator, so the columns are produced by a generator of one row.
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.drop(*columns).select("*", F.inline(F.array(values)))
+    replaced = [rows[name] for name in rows.columns if name in columns]
+    extended = rows.select("*", F.inline(F.array(values)))
+    return extended.drop(*replaced) if replaced else extended

@@ -1,6 +1,7 @@
 """Numbering and ranking rows without sending a whole table or a hot group to one task."""
 
 import json
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,19 +17,39 @@ def number_rows(rows: DataFrame, order: list[ColumnOrName], name: str) -> DataFr
 
     The rows are range-sorted, and each partition counts on from the sizes of those before it.
     """
-    placed = checkpoint(
-        rows.orderBy(*order).withColumns(
-            {"_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-        )
-    )
-    extents = sorted(placed.groupBy("_partition").agg(F.min("_place"), F.count("*")).collect())
-    shifts = [0] * (extents[-1][0] + 1 if extents else 0)
-    next_number = 1
-    for partition, first_place, n_rows in extents:
+    placed = _range_sorted(rows, order)
+    extents = placed.groupBy("_partition").agg(F.min("_place"), F.count("*")).collect()
+    shifts, next_number = {}, 1
+    for partition, first_place, n_rows in sorted(extents):
         shifts[partition] = next_number - first_place
         next_number += n_rows
-    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), F.col("_partition"))
-    return placed.withColumn(name, F.col("_place") + shift).drop("_partition", "_place")
+    return placed.select(*rows.columns, (F.col("_place") + _per_partition(shifts)).alias(name))
+
+
+def running_totals(rows: DataFrame, order: list[ColumnOrName], **amounts: Column) -> DataFrame:
+    """Add the sums of whole-number ``amounts`` up to and including each row, in a total order."""
+    placed = _range_sorted(rows.withColumns(amounts), order)
+    sums = placed.groupBy("_partition").agg(*(F.sum(name).alias(name) for name in amounts))
+    partitions = sorted(sums.collect())
+    within = Window.partitionBy("_partition").orderBy("_place")
+    totals = {}
+    for name in amounts:
+        earlier = accumulate((partition[name] for partition in partitions), initial=0)
+        starts = {partition[0]: total for partition, total in zip(partitions, earlier)}
+        totals[name] = _per_partition(starts) + F.sum(name).over(within)
+    return placed.withColumns(totals).drop("_partition", "_place")
+
+
+def _range_sorted(rows: DataFrame, order: list[ColumnOrName]) -> DataFrame:
+    """Sort rows and store them with their places, which a recomputation might not repeat."""
+    places = {"_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return checkpoint(rows.orderBy(*order).withColumns(places))
+
+
+def _per_partition(values: dict[int, int]) -> Column:
+    """The value for the row's partition. As JSON, any number of values is a single literal."""
+    listed = [values.get(partition, 0) for partition in range(max(values, default=0) + 1)]
+    return F.get(F.from_json(F.lit(json.dumps(listed)), "array<bigint>"), F.col("_partition"))
 
 
 def rank_within(

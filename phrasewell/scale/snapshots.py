@@ -55,16 +55,15 @@ def snapshot(rows: DataFrame, *, bulk: bool = False, **totals: Column) -> Snapsh
 
     ``bulk`` rows are never broadcast, which saves measuring their bytes.
     """
-    figures = {"n_rows": F.count(F.lit(1)), **totals}
-    if not bulk:
-        figures["n_bytes"] = F.expr(f"coalesce(sum({_struct_bytes('', rows.schema)}), 0)")
+    n_bytes = "NULL" if bulk else f"coalesce(sum({_struct_bytes('', rows.schema)}), 0)"
+    figures = [F.expr("count(*) AS n_rows"), F.expr(f"{n_bytes} AS n_bytes")]
+    figures += [total.alias(name) for name, total in totals.items()]
     # As JSON, arrays arrive as lists rather than as handles on JVM objects.
-    record = F.struct(*(figure.alias(name) for name, figure in figures.items()))
-    as_json = F.to_json(record, {"ignoreNullFields": "false"}).alias("figures")
+    as_json = F.to_json(F.struct(*figures), {"ignoreNullFields": "false"}).alias("figures")
     observation = Observation()
     stored = checkpoint(rows.observe(observation, as_json))
     observed = json.loads(observation.get["figures"])
-    return Snapshot(stored, observed.pop("n_rows"), observed.pop("n_bytes", None), observed)
+    return Snapshot(stored, observed.pop("n_rows"), observed.pop("n_bytes"), observed)
 
 
 def _struct_bytes(prefix: str, schema: T.StructType) -> str:
@@ -98,17 +97,19 @@ def join_snapshots(left: Snapshot, right: Snapshot, on: JoinKeys) -> DataFrame:
     return left.rows.join(right.lookup, on)
 
 
-def join_by_frequency(rows: DataFrame, table: Snapshot, on: JoinKeys, frequency: str) -> DataFrame:
-    """Inner join against a table whose ``frequency`` column says how common each key is.
+def join_by_frequency(
+    rows: DataFrame, table: Snapshot, on: JoinKeys, frequency: str, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join with a table whose ``frequency`` column says how common each key is.
 
     If the table is too large to broadcast, its commonest keys still are. Word use is so skewed
     that they cover most rows, so only a small remainder without hot keys is shuffled.
     """
     capacity = session.broadcast_limit(rows.sparkSession) * table.n_rows // max(table.n_bytes, 1)
     if table.is_small or capacity == 0:
-        return rows.join(table.lookup, on)
+        return rows.join(table.lookup, on, how)
     # At most `capacity` keys can each hold more than one part in `capacity` of the total.
     total = table.rows.agg(F.sum(frequency)).first()[0]
     head = snapshot(table.rows.where(F.col(frequency) > total / capacity))
-    tail_rows = rows.join(head.lookup, on, "left_anti").join(table.lookup, on)
+    tail_rows = rows.join(head.lookup, on, "left_anti").join(table.lookup, on, how)
     return rows.join(head.lookup, on).unionByName(tail_rows)
