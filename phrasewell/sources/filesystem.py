@@ -21,6 +21,10 @@ class Folder:
         self._location = self._fs.makeQualified(location)
         self.path: str = self._location.toString().rstrip("/")
 
+    def exists(self) -> bool:
+        """Whether anything is stored at the path."""
+        return self._fs.exists(self._location)
+
     def usage(self) -> tuple[int, int]:
         """The number of files below the folder and their total bytes."""
         summary = self._fs.getContentSummary(self._location)
@@ -28,7 +32,7 @@ class Folder:
 
     def file_names(self, pattern: str) -> list[str]:
         """The sorted names of the files directly in the folder that fit a glob pattern."""
-        if not self._fs.exists(self._location):
+        if not self.exists():
             return []
         found = self._fs.listStatus(self._location, self._hadoop.GlobFilter(pattern))
         return sorted(status.getPath().getName() for status in found if status.isFile())

@@ -23,6 +23,8 @@ def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
     tokens like any other punctuation.
     """
     folder = Folder(spark, path)
+    if not folder.exists():
+        raise FileNotFoundError(f"There is no folder {folder.path}")
     files = _read_ordinary_files(spark, folder)
     awkward = [name for name in folder.file_names(_AWKWARD_NAMES) if name.endswith(TEXT_SUFFIX)]
     if awkward:

@@ -19,6 +19,11 @@ def connect(data_dir) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text; once the rows have been collected, as it was finally run."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Plain tuples, with lists and structs as tuples and instants as naive UTC times."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
