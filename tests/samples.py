@@ -77,6 +77,14 @@ def queries_of(spark: SparkSession, texts) -> DataFrame:
     return frame(spark, "query_text string", [(text,) for text in texts])
 
 
+def lay_out(folder: Path, texts: dict[str, str | None]) -> str:
+    """Write texts as UTF-8 files under their names."""
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes((text or "").encode())
+    return str(folder)
+
+
 def read_text(folder) -> str:
     """The part files of a text output, joined in order."""
     return "".join(part.read_bytes().decode() for part in sorted(Path(folder).glob("part-*")))

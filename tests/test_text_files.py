@@ -11,7 +11,7 @@ from phrasewell.plans import archives, engine, weighting
 from phrasewell.scale.ranking import number_rows
 from phrasewell.sources import index_files, tables, text_output
 from tests.comparison import assert_same_rows, rows_of
-from tests.samples import EDGE_CASES, VERSES, documents_of, frame, read_text
+from tests.samples import EDGE_CASES, VERSES, documents_of, frame, lay_out, read_text
 
 VERSE_INDEX = """\
 angels doc7: 1; doc8: 1; doc9: 1
@@ -35,13 +35,6 @@ worser doc1: 6; doc3: 2; doc4: 4; doc5: 3
 SKEWED = {f"{n:02d}.txt": f"a{n % 7} hot m{n} hot {'warm' * (n % 2)} z" for n in range(60)}
 
 
-def lay_out(folder, texts):
-    for name, text in texts.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes((text or "").encode())
-    return str(folder)
-
-
 def test_only_top_level_text_files_are_read_and_names_are_exact(spark, tmp_path):
     wanted = ["1.txt", "2 (1)+%20.txt", "[3]{a,b}*?#.txt", "_4.txt", ".5.txt", "6:7.txt"]
     ignored = ["8.md", "9.TXT", "_9.md", "1.txt.bak", "old/1.txt", "a=1/2.txt", "sub.txt/3.txt"]
