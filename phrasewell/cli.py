@@ -44,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         arguments.action(create_session(), arguments)
-    except (search.BadQuery, FileNotFoundError) as problem:
+    except (search.BadQuery, FileNotFoundError, FileExistsError) as problem:
         print(problem, file=sys.stderr)
         return 1
     return 0

@@ -32,13 +32,10 @@ def padded(phrase: ColumnOrName) -> Column:
     return F.concat(F.lit(" "), phrase, F.lit(" "))
 
 
-def ngrams(sequence: ColumnOrName, n: int) -> Column:
-    """Every run of ``n`` consecutive tokens as a phrase, overlaps included."""
-    starts = F.slice(sequence, 1, F.greatest(F.size(sequence) - (n - 1), F.lit(0)))
-    return F.transform(
-        starts,
-        lambda token, i: F.concat_ws(" ", token, *(F.get(sequence, i + k) for k in range(1, n))),
-    )
+def bigrams(sequence: ColumnOrName) -> Column:
+    """Every two consecutive tokens as a phrase."""
+    seconds = F.slice(sequence, 2, F.size(sequence))
+    return F.transform(seconds, lambda second, i: F.concat(F.get(sequence, i), F.lit(" "), second))
 
 
 def first_position(sequence: ColumnOrName, phrase: ColumnOrName) -> Column:

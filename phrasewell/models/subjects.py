@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasewell.functions.weights import comparable
-from phrasewell.models.matrix import weighted_sum
+from phrasewell.models.matrix import elementwise, weighted_sum
 from phrasewell.operators.index import TextIndex
 from phrasewell.scale.columns import with_computed
 from phrasewell.scale.snapshots import Snapshot, join_by_frequency, shuffled, snapshot
@@ -55,17 +55,15 @@ def _subjects_by_size(training: Snapshot) -> list[str]:
 
 def _term_weights(index: TextIndex, training: Snapshot, subjects: list[str]) -> Snapshot:
     """``(term, df, vector)``: per subject, how surprising the term is in all other subjects."""
-    places = range(len(subjects))
     numbered = training.lookup.select(
         "doc_id", (F.array_position(F.lit(subjects), F.col("subject")) - 1).alias("place")
     )
-    elsewhere = ", ".join(f"count_if(place != {place})" for place in places)
-    sums = ", ".join(f"sum(elsewhere[{place}])" for place in places)
+    elsewhere = elementwise("count_if(place != {i})", len(subjects))
     counts = snapshot(
         index.counts(numbered)
         .groupBy("term")
-        .agg(F.count("*").alias("df"), F.expr(f"array({elsewhere}) AS elsewhere")),
-        sums=F.expr(f"array({sums})"),
+        .agg(F.count("*").alias("df"), elsewhere.alias("elsewhere")),
+        sums=elementwise("sum(elsewhere[{i}])", len(subjects)),
     )
     # Adding one to every count keeps an unseen pairing from being infinitely surprising.
     log_totals = F.lit([math.log(total + counts.n_rows) for total in counts.totals["sums"]])

@@ -39,10 +39,8 @@ def search_chains(index: TextIndex, texts: DataFrame) -> DataFrame:
         .withColumn("required", F.array_prepend(later_required, F.col("step.phrase")))
     )
     anchored = matching.with_anchor(ways_in, "required", document_frequency)
-    candidates = matching.anchored_candidates(
-        index.texts.select("doc_id", "tokens"),
-        snapshot(anchored.select("query_text", "steps", "anchor").distinct()),
-    )
+    probes = anchored.select("query_text", "steps", "rarest_word", "commonness", "anchor")
+    candidates = index.candidates(matching.store_anchored(probes.distinct()))
 
     outcomes = F.transform(
         "steps", lambda step: step.withField("matched", matching.holds(step["phrase"]))

@@ -1,7 +1,5 @@
 """Terms that go together: as neighbours, in the same documents, or as hubs of the word graph."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +10,13 @@ from phrasewell.operators.matching import postings_of
 from phrasewell.scale.ranking import top_k
 from phrasewell.scale.snapshots import Snapshot, checkpoint, join_by_frequency, snapshot
 
-_LINKS_PER_SALT = 1_000_000
+_LINKS_PER_SALT = 50_000
 _ITERATIONS_PER_CHECKPOINT = 5
 
 
 def collocations(documents: DataFrame, min_occurrences: int = 5) -> DataFrame:
     """Score ordered pairs of neighbouring terms by pointwise mutual information, base 10."""
-    bigrams = documents.select(text.ngrams("tokens", 2).alias("tokens"))
+    bigrams = documents.select(text.bigrams("tokens").alias("tokens"))
     pairs = snapshot(
         each_term(with_term_counts(bigrams))
         .groupBy("term")
@@ -88,7 +86,7 @@ def term_centrality(
         )
         # The scores never outgrow their first measurement, so small ones need no new one.
         if scores.is_small and iteration % _ITERATIONS_PER_CHECKPOINT:
-            scores = replace(scores, rows=received)
+            scores = scores.with_rows(received)
         else:
             scores = snapshot(received)
     final = scores.lookup.select(F.col("source").alias("node"), "score")
@@ -124,4 +122,7 @@ def _word_graph(documents: DataFrame) -> tuple[Snapshot, DataFrame]:
     links = join_by_frequency(outgoing, nodes, "term", "degree").select(
         "source", F.col("node").alias("target"), "share", salt
     )
-    return nodes, checkpoint(links.repartition("target", "salt").drop("salt"))
+    # Every iteration reads all links, which is several times faster from arrays than from rows.
+    incoming = F.collect_list(F.struct("source", "share")).alias("links")
+    packed = checkpoint(links.groupBy("target", "salt").agg(incoming))
+    return nodes, packed.select("target", F.inline("links"))

@@ -43,6 +43,12 @@ def each_token(documents: DataFrame) -> DataFrame:
     return numbered.withColumn("position", F.col("position") + 1)
 
 
+def each_run(documents: DataFrame, n: int) -> DataFrame:
+    """One row per run of ``n`` consecutive tokens, adding its ``position`` and its ``words``."""
+    starts = each_token(documents).where(F.col("position") + (n - 1) <= F.size("tokens"))
+    return starts.withColumn("words", F.slice("tokens", F.col("position"), n)).drop("term")
+
+
 def with_term_counts(rows: DataFrame) -> DataFrame:
     """Add ``terms``, the distinct ``tokens`` in ascending order, and their counts ``tfs``."""
     runs = _with_run_ends(with_computed(rows, _sorted=F.sort_array("tokens")))

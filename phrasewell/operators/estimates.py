@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasewell.functions import text
-from phrasewell.operators.documents import each_token
+from phrasewell.operators.documents import each_run, each_token
 from phrasewell.operators.index import Index
 from phrasewell.operators.matching import postings_of
 from phrasewell.scale.frequent import frequent_values
@@ -64,7 +64,7 @@ def frequent_phrases(documents: DataFrame, n_words: int = 3, one_in: int = 10_00
     n_phrases = F.greatest(F.size("tokens") - (n_words - 1), F.lit(0))
     stored = snapshot(documents.select("tokens"), bulk=True, n_total=F.sum(n_phrases))
     n_total = stored.totals["n_total"] or 0
-    phrases = stored.rows.select(F.explode(text.ngrams("tokens", n_words)).alias("phrase"))
+    phrases = each_run(stored.rows, n_words).select(text.joined("words").alias("phrase"))
     frequent = frequent_values(phrases, "phrase", max(1, math.ceil(n_total / one_in)), n_total)
     return frequent.withColumn("n_total", F.lit(n_total).cast("long"))
 

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasewell.functions import weights
@@ -109,12 +109,17 @@ class TextIndex(Index):
     def postings(self) -> DataFrame:
         return documents.postings(self.texts.select("doc_id", "tokens"))
 
+    def candidates(self, anchored: Snapshot) -> DataFrame:
+        """The `anchored_candidates`, by word if there are fewer of those than tokens to hash."""
+        by_word = anchored.totals["n_candidates"] < self.n_tokens
+        return matching.anchored_candidates(self.texts, anchored, by_word)
+
     def match(self, searches: Snapshot) -> DataFrame:
-        def count_of(word):
+        def count_of(word: Column) -> Column:
             place = F.array_position("terms", word["term"]).cast("int")
             return F.coalesce(F.get("tfs", place - 1), F.lit(0))
 
-        return matching.match_texts(self.texts, searches).select(
+        return matching.keep_matches(self.candidates(searches)).select(
             *searches.rows.columns, "doc_id", F.transform("words", count_of).alias("word_tfs")
         )
 

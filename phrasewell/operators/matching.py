@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from phrasewell.functions import text
 from phrasewell.scale.columns import with_computed
-from phrasewell.scale.snapshots import JoinKeys, Snapshot, shuffled, snapshot
+from phrasewell.scale.snapshots import JoinKeys, Snapshot, join_selective, shuffled, snapshot
 
 # Up to this many terms are handed to the Parquet reader as a filter, so that it can skip pages.
 _MOST_PUSHED_TERMS = 64
@@ -20,28 +20,34 @@ _MOST_PUSHED_TERMS = 64
 def with_anchor(
     rows: DataFrame, required: str, commonness: Callable[[Column], Column]
 ) -> DataFrame:
-    """Add the ``rarest_word`` of an array of required phrases, and their ``anchor``.
+    """Add the ``rarest_word`` of an array of required phrases, its ``commonness``, and an anchor.
 
-    The anchor is the hash of the rarest pair of neighbouring words, or of a one-word phrase. A
-    hash collision only adds a candidate, which the full test then rejects.
+    The ``anchor`` is the hash of the rarest pair of neighbouring words, or of a one-word phrase.
+    A hash collision only adds a candidate, which the full test then rejects.
     """
 
+    def rated(word: Column) -> Column:
+        return F.struct(commonness(word).alias("commonness"), word.alias("rarest_word"))
+
     def option(word: Column, following: Column) -> Column:
-        own, other = commonness(word), commonness(F.coalesce(following, word))
         return F.struct(
-            F.least(own, other).alias("lower"),
-            F.greatest(own, other).alias("higher"),
-            F.when(own <= other, word).otherwise(following).alias("rarest_word"),
-            F.xxhash64(word, following).alias("anchor"),
+            F.least(word, following).alias("rarer"),
+            F.greatest(word, following).alias("commoner"),
+            F.xxhash64(word["rarest_word"], following["rarest_word"]).alias("anchor"),
         )
 
     def options(words: Column) -> Column:
         starts = F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(1)))
         return F.zip_with(starts, F.slice(words, 2, F.size(words)), option)
 
-    word_lists = F.transform(required, lambda phrase: F.split(phrase, " "))
-    best = F.array_min(F.flatten(F.transform(word_lists, options)))
-    return rows.select("*", F.inline(F.array(best))).drop("lower", "higher")
+    word_lists = F.transform(required, lambda phrase: F.transform(F.split(phrase, " "), rated))
+    chosen = with_computed(rows, _best=F.array_min(F.flatten(F.transform(word_lists, options))))
+    return chosen.select(*rows.columns, "_best.rarer.*", "_best.anchor")
+
+
+def store_anchored(rows: DataFrame) -> Snapshot:
+    """Store rows anchored by df, with the ``n_candidates`` that their rarest words would give."""
+    return snapshot(rows, n_candidates=F.zeroifnull(F.sum("commonness")))
 
 
 def probe_documents(
@@ -55,12 +61,21 @@ def probe_documents(
     if probes.is_small:
         return keyed.join(probes.lookup, on)
     content = [column for column in documents.columns if column != "doc_id"]
-    return keyed.drop(*content).join(probes.lookup, on).join(shuffled(documents), "doc_id")
+    return join_selective(keyed.drop(*content), probes, on).join(shuffled(documents), "doc_id")
 
 
-def anchored_candidates(documents: DataFrame, anchored: Snapshot) -> DataFrame:
-    """Pair each anchored row with the documents holding its anchor, ready for `holds`."""
+def anchored_candidates(
+    documents: DataFrame, anchored: Snapshot, by_word: bool = False
+) -> DataFrame:
+    """Pair each anchored row with the documents holding its anchor, ready for `holds`.
+
+    ``by_word`` looks for the rarest word among the documents' ``terms`` instead. That gives more
+    candidates, but saves hashing every pair of neighbouring tokens.
+    """
     texts = with_computed(documents, _text=text.padded(text.joined("tokens")))
+    if by_word:
+        keyed = texts.withColumn("rarest_word", F.explode("terms"))
+        return probe_documents(texts, keyed, anchored, "rarest_word")
     anchors = F.array_union(
         F.transform("tokens", lambda token: F.xxhash64(token)),
         F.transform("tokens", lambda token, i: F.xxhash64(token, F.get("tokens", i + 1))),
@@ -74,9 +89,9 @@ def holds(phrase: Column) -> Column:
     return F.col("_text").contains(text.padded(phrase))
 
 
-def match_texts(documents: DataFrame, searches: Snapshot) -> DataFrame:
-    """Pair prepared searches with the documents that they match, keeping both sides' columns."""
-    return anchored_candidates(documents, searches).where(_passes(holds)).drop("_text")
+def keep_matches(candidates: DataFrame) -> DataFrame:
+    """Keep the `anchored_candidates` of prepared searches that pass the search's filters."""
+    return candidates.where(_passes(holds)).drop("_text")
 
 
 def match_postings(postings: DataFrame, searches: Snapshot) -> DataFrame:
@@ -92,9 +107,9 @@ def match_postings(postings: DataFrame, searches: Snapshot) -> DataFrame:
     candidates = relevant.select(F.col("term").alias("rarest_word"), "doc_id").join(
         searches.lookup, "rarest_word"
     )
+    wanted = snapshot(candidates.select("search", "doc_id", each_word))
     evidence = (
-        candidates.select("search", "doc_id", each_word)
-        .join(shuffled(relevant), ["doc_id", "term"])
+        relevant.join(wanted.lookup, ["doc_id", "term"])
         .groupBy("doc_id", "search")
         .agg(F.map_from_entries(F.collect_list(F.struct("term", "positions"))).alias("_found"))
     )

@@ -11,7 +11,13 @@ from phrasewell.operators.documents import each_token
 from phrasewell.operators.matching import probe_documents
 from phrasewell.scale.columns import with_computed
 from phrasewell.scale.ranking import top_k
-from phrasewell.scale.snapshots import Snapshot, checkpoint, join_snapshots, snapshot
+from phrasewell.scale.snapshots import (
+    Snapshot,
+    checkpoint,
+    join_selective,
+    join_snapshots,
+    snapshot,
+)
 
 WILDCARD = "*"
 
@@ -81,10 +87,11 @@ def near_matches(documents: DataFrame, phrases: DataFrame, max_distance: int = 5
         )
     )
     following = F.slice("tokens", F.col("position") + 1, max_distance)
+    nearby = each_token(documents).select(
+        "doc_id", "term", F.posexplode(following).alias("gap", "later")
+    )
     return (
-        each_token(documents)
-        .select("doc_id", "term", F.posexplode(following).alias("gap", "later"))
-        .join(orders.lookup, ["term", "later"])
+        join_selective(nearby, orders, ["term", "later"])
         .groupBy("phrase", "doc_id")
         .agg(
             (F.min("gap") + 1).alias("distance"),

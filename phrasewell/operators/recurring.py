@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasewell.functions import text
-from phrasewell.operators.documents import each_token
+from phrasewell.operators.documents import each_run
 from phrasewell.operators.matching import probe_documents
 from phrasewell.scale.frequent import frequent_values
 from phrasewell.scale.snapshots import Snapshot, checkpoint, shuffled, snapshot
@@ -35,14 +35,9 @@ def recurring_phrases(
         documents.select("doc_id", "tokens"), bulk=True, n_tokens=F.sum(F.size("tokens"))
     )
     support = max(min_documents, math.ceil(stored.n_rows * min_share))
-    bigrams = stored.rows.select(
-        F.explode(F.array_distinct(text.ngrams("tokens", 2))).alias("phrase")
-    )
-    pairs = checkpoint(
-        frequent_values(bigrams, "phrase", support, stored.totals["n_tokens"] or 0).select(
-            F.split("phrase", " ").alias("words"), F.col("count").alias("df")
-        )
-    )
+    n_tokens = stored.totals["n_tokens"] or 0
+    counted = frequent_values(each_run(stored.rows, 2), "words", support, n_tokens, "doc_id")
+    pairs = checkpoint(counted.withColumnRenamed("count", "df"))
     triples = _grow(stored.rows, pairs, 2, 3, support)
     longer = _grow(stored.rows, triples, 3, _SHORT + 1, support)
 
@@ -67,8 +62,7 @@ def _grow(documents: DataFrame, seeds: DataFrame, n: int, longest: int, support:
 
 
 def _occurrences(documents: DataFrame, phrases: Snapshot, n: int) -> DataFrame:
-    keyed = each_token(documents).withColumn("words", F.slice("tokens", F.col("position"), n))
-    return probe_documents(documents, keyed.drop("term"), phrases, "words")
+    return probe_documents(documents, each_run(documents, n), phrases, "words")
 
 
 def _count_prefixes(runs: DataFrame, kind: list[str], support: int) -> DataFrame:

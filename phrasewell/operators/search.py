@@ -14,6 +14,7 @@ from phrasewell.functions.queries import OK
 from phrasewell.operators.documents import tokenize
 from phrasewell.operators.index import Index, TextIndex
 from phrasewell.operators.searches import asked_searches, parse_queries, prepare_searches
+from phrasewell.scale.concurrency import concurrently
 from phrasewell.scale.ranking import rank_within, top_k
 from phrasewell.scale.snapshots import checkpoint, snapshot
 
@@ -98,11 +99,16 @@ def explain_scores(index: Index, queries: DataFrame) -> DataFrame:
 
 def score_matches(index: Index, searches: DataFrame) -> DataFrame:
     """The rows of `Index.match` with the columns of `Index.lengths` and the cosine ``score``."""
-    matches = index.match(prepare_searches(searches, index.vocabulary))
+    vocabulary = index.vocabulary
+    matches, lengths = concurrently(
+        index.spark,
+        lambda: index.match(prepare_searches(searches, vocabulary)),
+        lambda: index.lengths,
+    )
     dot = sum_over_words(lambda word, tf: word["query_weight"] * word["idf"] * tf)
     return (
         matches.withColumn("score", weights.ratio(dot, "query_length"))
-        .join(index.lengths.lookup, "doc_id")
+        .join(lengths.lookup, "doc_id")
         .withColumn("score", weights.ratio("score", "doc_length"))
     )
 

@@ -110,7 +110,7 @@ def search_vectors(rows: DataFrame, vocabulary: Snapshot) -> DataFrame:
 def prepare_searches(rows: DataFrame, vocabulary: Snapshot) -> Snapshot:
     """Ready each distinct ``search`` among the rows for matching and scoring in one index."""
     vectors = search_vectors(rows, vocabulary)
-    return snapshot(_with_filters(vectors, document_frequency))
+    return matching.store_anchored(_with_filters(vectors, document_frequency))
 
 
 def prepare_standing_searches(rows: DataFrame) -> Snapshot:

@@ -9,15 +9,21 @@ from phrasewell.scale.snapshots import snapshot
 _BUCKETS_PER_FREQUENT_VALUE = 8
 
 
-def frequent_values(rows: DataFrame, column: str, min_count: int, n_rows: int) -> DataFrame:
+def frequent_values(
+    rows: DataFrame, column: str, min_count: int, n_rows: int, once_per: str | None = None
+) -> DataFrame:
     """``(column, count)`` for every value in at least ``min_count`` of about ``n_rows`` rows.
 
+    With ``once_per``, rows that agree in that column count once.
+
     A first pass counts hash buckets, of which every task holds a fixed number. A value can only
     be frequent if its bucket is, so the second pass counts just the values in those buckets
     (Park, Chen and Yu, 1995).
     """
     n_buckets = 1 + _BUCKETS_PER_FREQUENT_VALUE * n_rows // min_count
-    hashed = rows.select(column, F.pmod(F.xxhash64(column), F.lit(n_buckets)).alias("_bucket"))
+    hashed = rows.withColumn("_bucket", F.pmod(F.xxhash64(column), F.lit(n_buckets)))
     frequent = F.col("count") >= min_count
     heavy = snapshot(hashed.groupBy("_bucket").count().where(frequent).select("_bucket"))
-    return hashed.join(heavy.lookup, "_bucket", "left_semi").groupBy(column).count().where(frequent)
+    count = F.count_distinct(once_per) if once_per else F.count("*")
+    candidates = hashed.join(heavy.lookup, "_bucket", "left_semi")
+    return candidates.groupBy(column).agg(count.alias("count")).where(frequent)

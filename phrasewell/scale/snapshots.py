@@ -6,7 +6,7 @@ either a `Snapshot.lookup`, broadcast only if it was measured and found small, o
 """
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -38,6 +38,10 @@ class Snapshot:
         """The rows as the right side of a join: broadcast if small, shuffled otherwise."""
         return F.broadcast(self.rows) if self.is_small else shuffled(self.rows)
 
+    def with_rows(self, rows: DataFrame) -> "Snapshot":
+        """The same measurements for other rows, which the caller knows to be no larger."""
+        return replace(self, rows=rows)
+
 
 def shuffled(rows: DataFrame) -> DataFrame:
     """Ask for a sort-merge join, which spills to disk and whose hot keys Spark can split."""
@@ -97,6 +101,21 @@ def join_snapshots(left: Snapshot, right: Snapshot, on: JoinKeys) -> DataFrame:
     return left.rows.join(right.lookup, on)
 
 
+def join_selective(rows: DataFrame, table: Snapshot, on: JoinKeys) -> DataFrame:
+    """Inner join with a table that only a few of the rows have a partner in.
+
+    If the table is too large to broadcast, the hashes of its keys often are not. They then weed
+    out the other rows before the shuffle.
+    """
+    if not table.is_small:
+        key_hash = F.xxhash64(*([on] if isinstance(on, str) else on)).alias("_key_hash")
+        hashes = snapshot(table.rows.select(key_hash).distinct())
+        if hashes.is_small:
+            hashed = rows.select("*", key_hash)
+            rows = hashed.join(hashes.lookup, "_key_hash", "left_semi").drop("_key_hash")
+    return rows.join(table.lookup, on)
+
+
 def join_by_frequency(
     rows: DataFrame, table: Snapshot, on: JoinKeys, frequency: str, how: str = "inner"
 ) -> DataFrame:

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_SPARK_OUTPUT = "{part-*,_SUCCESS,_temporary,.*.crc,.spark-staging-*,__magic*}"
+
 
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which would take ``[``, ``{`` or ``*`` as patterns."""
@@ -42,6 +44,14 @@ class Folder:
         markers = self._fs.globStatus(self._hadoop.Path(f"{literal_path(self.path)}/*/_SUCCESS"))
         return sorted(marker.getPath().getParent().getName() for marker in markers or [])
 
+    def check_replaceable(self) -> None:
+        """Raise unless the folder holds only what Spark writes, so that no other file is lost."""
+        if not self.exists():
+            return
+        written = self._fs.listStatus(self._location, self._hadoop.GlobFilter(_SPARK_OUTPUT))
+        if len(written) < len(self._fs.listStatus(self._location)):
+            raise FileExistsError(f"{self.path} holds other files than earlier output")
+
     def read_note(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._fs.open(self._hadoop.Path(self._location, name))

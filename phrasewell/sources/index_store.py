@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from phrasewell.operators import documents
 from phrasewell.operators.changes import indexable_puts, latest_changes, newest_per
 from phrasewell.operators.index import Index, PostingsIndex
+from phrasewell.scale.concurrency import concurrently
 from phrasewell.scale.snapshots import Snapshot, checkpoint, shuffled, snapshot
 from phrasewell.sources.filesystem import Folder
 from phrasewell.sources.tables import read_table
@@ -45,7 +46,12 @@ class IndexStore:
 
     def save(self, index: Index) -> None:
         """Store an index with its statistics, in place of any earlier one."""
-        self._publish(self._new_manifest(index.postings()) | self._write_statistics(index))
+        manifest, statistics = concurrently(
+            self._spark,
+            lambda: self._new_manifest(index.postings()),
+            lambda: self._write_statistics(index),
+        )
+        self._publish(manifest | statistics)
 
     def save_postings(self, postings: DataFrame) -> None:
         """Store postings alone, for an index whose statistics are about to change anyway."""

@@ -72,5 +72,6 @@ def read_table(spark: SparkSession, schema: StructType | str, *paths: str) -> Da
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return the stored rows."""
+    Folder(rows.sparkSession, path).check_replaceable()
     rows.write.parquet(path, mode="overwrite")
     return read_table(rows.sparkSession, rows.schema, path)

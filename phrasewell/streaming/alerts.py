@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from phrasewell.functions import text, times
 from phrasewell.operators.changes import indexable_puts, version_documents
 from phrasewell.operators.index import Index
-from phrasewell.operators.matching import match_texts
+from phrasewell.operators.matching import anchored_candidates, keep_matches
 from phrasewell.operators.search import count_matches
 from phrasewell.operators.searches import asked_searches, prepare_standing_searches, searchable
 from phrasewell.scale.as_of import next_events
@@ -35,7 +35,7 @@ class SearchAlerts(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         matches = (
-            match_texts(checkpoint(version_documents(batch)), self._searches)
+            keep_matches(anchored_candidates(checkpoint(version_documents(batch)), self._searches))
             .withColumnRenamed("doc_id", "change_id")
             .withColumn("position", text.first_position("tokens", "first_phrase"))
         )
@@ -139,6 +139,6 @@ def _within(column: str, first_micros: int | None, last_micros: int | None) -> C
 
 
 def _matches(queries: DataFrame, versions: DataFrame) -> DataFrame:
-    return match_texts(versions, prepare_standing_searches(queries)).select(
+    return keep_matches(anchored_candidates(versions, prepare_standing_searches(queries))).select(
         "search", F.col("changed_at").alias("at"), F.col("doc_id").alias("change_id"), "file_name"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from phrasewell.operators.index import Index
 from phrasewell.operators.search import search_table
 from phrasewell.operators.searches import parse_queries
-from phrasewell.scale.snapshots import checkpoint, shuffled, snapshot
+from phrasewell.scale.snapshots import checkpoint, snapshot
 from phrasewell.streaming.job import StreamJob
 
 
@@ -23,7 +23,6 @@ class AnswerQueries(StreamJob):
         self._answers = self.table(
             "answers", f"query_text string, doc_id {id_type}, score double, rank bigint"
         )
-        self._texts = self.table("texts", "query_text string, n_matches bigint")
         self._queries = self.table(
             "queries", "query_id bigint, query_text string, status string, n_matches bigint"
         )
@@ -34,15 +33,13 @@ class AnswerQueries(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = checkpoint(batch)
         texts = snapshot(arrived.select("query_text").dropna().distinct())
-        known = snapshot(self._texts.read(batch_id).join(texts.lookup, "query_text", "left_semi"))
+        recorded = self._queries.read(batch_id).select("query_text", "n_matches")
+        known = snapshot(recorded.join(texts.lookup, "query_text", "left_semi").distinct())
         new = texts.rows.join(known.lookup, "query_text", "left_anti")
-
         self._answers.write(search_table(self._index, new), batch_id)
-        totals = self._answers.read_batch(batch_id).groupBy("query_text").count()
-        counted = new.join(shuffled(totals), "query_text", "left")
-        self._texts.write(counted.withColumn("n_matches", F.zeroifnull("count")), batch_id)
 
-        answered = snapshot(known.rows.unionByName(self._texts.read_batch(batch_id)))
+        totals = self._answers.read_batch(batch_id).groupBy("query_text").count()
+        answered = snapshot(known.rows.union(totals))
         records = parse_queries(arrived).join(answered.lookup, "query_text", "left")
         self._queries.write(records.fillna(0, ["n_matches"]), batch_id)
 

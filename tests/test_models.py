@@ -82,6 +82,13 @@ def test_latent_directions_are_orthonormal_and_nearly_optimal(either_scale):
     assert energies.sum() >= 0.95 * best
 
 
+def test_weak_directions_are_found_among_many_equal_ones(spark):
+    texts = {f"{n}.txt": f"own{n % 3000}" for n in range(3008)}
+    model = latent.fit_latent_index(index_of(spark, texts))
+    energy = (np.array([row.coordinates for row in model.documents.collect()]) ** 2).sum()
+    assert energy >= 0.95 * (8 * 2 + 8 * 1)
+
+
 def test_latent_coordinates_beyond_the_rank_are_zero(spark):
     model = latent.fit_latent_index(index_of(spark, {"1.txt": "a", "2.txt": "b c", "3.txt": "a"}))
     coordinates = np.array([row.coordinates for row in model.documents.collect()])

@@ -14,7 +14,7 @@ from phrasewell.scale.columns import with_computed
 from phrasewell.scale.components import connected_components
 from phrasewell.scale.frequent import frequent_values
 from phrasewell.scale.ranking import number_rows, rank_within, running_totals, top_k
-from phrasewell.scale.snapshots import join_by_frequency, snapshot
+from phrasewell.scale.snapshots import join_by_frequency, join_selective, snapshot
 from phrasewell.scale.tiles import tiled_join
 from tests.comparison import assert_same_rows, physical_plan, rows_of
 from tests.samples import at, frame
@@ -104,6 +104,14 @@ def test_common_keys_are_broadcast_when_the_whole_table_is_too_large(skewed, how
     assert "BroadcastHashJoin" in physical_plan(joined) and "SortMergeJoin" in physical_plan(joined)
 
 
+def test_rows_without_a_partner_are_dropped_before_the_shuffle(spread_out, skewed):
+    wide = snapshot(spread_out.range(3, 6).select(F.col("id").alias("key"), F.lit("x" * 500)))
+    joined = join_selective(skewed, wide, "key").select("key", "value")
+    assert_same_rows(joined, [row for row in skewed_rows() if 3 <= row[0] < 6])
+    assert "LeftSemi, BuildRight" in physical_plan(joined)
+    assert "SortMergeJoin" in physical_plan(joined)
+
+
 def test_a_crowded_key_is_joined_in_tiles_on_many_tasks(spread_out):
     rows = skewed_rows(240)
     left, right = (frame(spread_out, f"key bigint, {side} bigint", rows) for side in "ab")

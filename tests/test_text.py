@@ -43,9 +43,9 @@ def test_every_long_established_character_splits_as_in_python(evaluate):
     assert evaluate(text.words, *texts) == [value.lower().split() for value in texts]
 
 
-def test_ngrams_overlap_and_never_run_past_the_end(evaluate):
-    found = evaluate(lambda value: text.ngrams(text.tokens(value), 3), "a b c d", "a b", "")
-    assert found == [["a b c", "b c d"], [], []]
+def test_bigrams_overlap_and_never_run_past_the_end(evaluate):
+    found = evaluate(lambda value: text.bigrams(text.tokens(value)), "a b c", "a", "")
+    assert found == [["a b", "b c"], [], []]
 
 
 def test_phrases_are_located_and_counted_on_token_borders(evaluate):

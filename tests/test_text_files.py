@@ -53,6 +53,13 @@ def test_a_missing_folder_is_reported(spark, tmp_path):
         read_text_folder(spark, str(tmp_path / "absent"))
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    folder = lay_out(tmp_path, VERSES)
+    with pytest.raises(FileExistsError):
+        text_output.write_lines(frame(spark, "line string", [("x",)]), folder)
+    assert (tmp_path / "3.txt").read_text() == VERSES["3.txt"]
+
+
 def test_index_text_of_a_folder(spark, tmp_path):
     entries = engine.index_folder(spark, lay_out(tmp_path / "in", VERSES), str(tmp_path / "out"))
     assert read_text(tmp_path / "out" / "positional_index") == VERSE_INDEX
