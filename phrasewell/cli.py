@@ -56,7 +56,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         searches = tables.read_table(spark, tables.SAVED_SEARCHES.schema, arguments.searches)
     else:
         searches = _typed_searches(spark, arguments.query)
-    _show(engine.run_engine(spark, arguments.input_dir, arguments.output_dir, searches), "search_id")
+    summary = engine.run_engine(spark, arguments.input_dir, arguments.output_dir, searches)
+    _show(summary, "search_id")
 
 
 def _index(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -10,7 +10,6 @@ from phrasewell.operators import matching
 from phrasewell.operators.index import TextIndex
 from phrasewell.operators.searches import document_frequency, weigh_words
 from phrasewell.scale.columns import with_computed
-from phrasewell.scale.snapshots import snapshot
 
 OR = "OR"
 

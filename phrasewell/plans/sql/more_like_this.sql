@@ -1,8 +1,11 @@
 WITH @saved_results,
+seeds AS MATERIALIZED (
+    SELECT doc_id AS seed_file, term, unit_weight AS seed_weight
+    FROM weights WHERE doc_id IN (SELECT doc_id FROM results WHERE rank = 1)
+),
 likeness AS (
-    SELECT seed.doc_id AS seed_file, other.doc_id, sum(seed.unit_weight * other.unit_weight) AS score
-    FROM weights seed JOIN weights other ON seed.term = other.term AND seed.doc_id <> other.doc_id
-    WHERE seed.doc_id IN (SELECT doc_id FROM results WHERE rank = 1)
+    SELECT seed_file, doc_id, sum(seed_weight * unit_weight) AS score
+    FROM seeds JOIN weights USING (term) WHERE doc_id <> seed_file
     GROUP BY ALL HAVING score > 0
 )
 SELECT seed_file, row_number() OVER (PARTITION BY seed_file @best_first) AS rank,

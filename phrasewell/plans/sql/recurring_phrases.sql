@@ -13,5 +13,6 @@ SELECT * FROM frequent f
 WHERE NOT EXISTS (
     SELECT 1 FROM frequent longer
     WHERE longer.n_words = f.n_words + 1 AND longer.df = f.df
-        AND (starts_with(longer.phrase, f.phrase || ' ') OR ends_with(longer.phrase, ' ' || f.phrase))
+        AND (starts_with(longer.phrase, f.phrase || ' ')
+            OR ends_with(longer.phrase, ' ' || f.phrase))
 )

@@ -1,4 +1,4 @@
-matches AS (
+matches AS MATERIALIZED (
     SELECT query_text, a.scope, a.doc_id
     FROM searches
     JOIN hits a ON a.phrase = first_phrase

@@ -9,13 +9,16 @@ terms AS (
     SELECT scope, term, count(*) AS df, log10(any_value(n) / count(*)) AS idf
     FROM postings JOIN sizes USING (scope) GROUP BY scope, term
 ),
+weighted AS MATERIALIZED (
+    SELECT *, tf * idf AS weight FROM postings JOIN terms USING (scope, term)
+),
 lengths AS (
-    SELECT scope, doc_id, sum(tf) AS n_tokens, sqrt(sum((tf * idf) ^ 2)) AS doc_length
-    FROM postings JOIN terms USING (scope, term) GROUP BY ALL
+    SELECT scope, doc_id, sum(tf) AS n_tokens, sqrt(sum(weight ^ 2)) AS doc_length
+    FROM weighted GROUP BY ALL
 ),
 weights AS (
-    SELECT *, tf * idf AS weight, coalesce(tf * idf / nullif(doc_length, 0), 0) AS unit_weight
-    FROM postings JOIN terms USING (scope, term) JOIN lengths USING (scope, doc_id)
+    SELECT *, coalesce(weight / nullif(doc_length, 0), 0) AS unit_weight
+    FROM weighted JOIN lengths USING (scope, doc_id)
 ),
 labels AS (
     SELECT DISTINCT doc_id, 'doc' || replace(doc_id::VARCHAR, '.txt', '') AS label FROM lengths

@@ -20,7 +20,8 @@ query_units AS (
     )
 ),
 reranked AS (
-    SELECT *, row_number() OVER (PARTITION BY topic_id, doc_scheme, query_scheme @best_first) AS rank
+    SELECT *,
+        row_number() OVER (PARTITION BY topic_id, doc_scheme, query_scheme @best_first) AS rank
     FROM (
         SELECT topic_id, doc_scheme, query_scheme, doc_id, doc_order,
             coalesce(sum(d * q), 0) AS score
@@ -40,6 +41,7 @@ totals AS (
     FROM schemes LEFT JOIN found USING (doc_scheme, query_scheme)
     GROUP BY doc_scheme, query_scheme
 )
-SELECT doc_scheme, query_scheme, n_topics, precisions / nullif(n_topics, 0) AS mean_average_precision,
+SELECT doc_scheme, query_scheme, n_topics,
+    precisions / nullif(n_topics, 0) AS mean_average_precision,
     gains / nullif(n_topics, 0) AS mean_ndcg_at_10
 FROM totals

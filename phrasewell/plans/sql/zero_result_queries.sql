@@ -17,6 +17,6 @@ reasons AS (
     )
     GROUP BY query_text
 )
-SELECT query_text, reason, count(DISTINCT query_id) AS n_queries, count(DISTINCT user_id) AS n_users,
-    make_timestamp(epoch_us(max(asked_at))) AS last_asked_at
+SELECT query_text, reason, count(DISTINCT query_id) AS n_queries,
+    count(DISTINCT user_id) AS n_users, make_timestamp(epoch_us(max(asked_at))) AS last_asked_at
 FROM reasons JOIN query_log USING (query_text) GROUP BY ALL

@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the columns ``a`` and ``b``, which must differ; their direction does not matter.
     """
-    edges = _stored(links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")))
+    edges = _stored(links.selectExpr("greatest(a, b) AS high", "least(a, b) AS low"))
     while True:
         ends = edges.selectExpr("stack(2, high, low, low, low) AS (node, lowest)")
         nodes = snapshot(

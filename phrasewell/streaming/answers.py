@@ -1,7 +1,6 @@
 """Answering queries as they arrive, against a saved index."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from phrasewell.operators.index import Index
 from phrasewell.operators.search import search_table

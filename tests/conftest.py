@@ -22,7 +22,6 @@ def spark() -> SparkSession:
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
             ),
-            "spark.sql.codegen.cache.maxEntries": "5000",
         }
     )
     created.sparkContext.setLogLevel("ERROR")

@@ -103,18 +103,20 @@ def write_tables(folder: Path, contents: dict[tables.Table, list[tuple]]) -> str
 
 
 _WORDS = "ka ve of the in om ab abb abc bab b größe ｚｅ 𠀀𠀁 𠀀 x_1 7 ½ longerthanthetermcolumn".split()
+_SEPARATORS = [" ", " ", ", ", ".\r\n", "-", "\u00a0"]
 _FOOTER = "all of the rights in the text stay with the one who wrote it down"
 _NAMES = ["07.txt", "doc7.txt", "7.txt.txt", "notes.txt", "a b+c%20.txt", "1234567890123456789.txt"]
 _UNINDEXED = ["7.md", "7.TXT", "old/7.txt", "7.txt.bak"]
 _GARBLED_QUERIES = [
-    *[None, "", " \t \x1c", "exit", '"ka', "“ka”", '""', '" " AND "ka"', '"ka" AND ""'],
+    *[None, "", " \t\u00a0\x1c", "exit", '"ka', "“ka”", '""', '" " AND "ka"', '"ka" AND ""'],
     *['"ka" ""', 'AND NOT "ka"', '"ka" AND', '"ka\nve" "om"', '"BRAND" "ka"', '"ka,"', '"zz"'],
     *['"ka" AND  NOT "ve"', '"ka"AND"ve"', '"ka" ANDNOT "ve"', '"ka" and "ve"', '"ul"', '"*"'],
     *['"ka" AND "ve" AND ""', '"ka" AND "ve" AND "zz"', '"ka" AND NOT "ka"', '"ul ul"', '"a**"'],
     *['"zz" OR "om" AND\nNOT "ka"', '"ab* ka"', '"ka a*"', '"abb* b*"', '"𠀀*"', '"aab abbb c 𠀁"'],
 ]
 _DAMAGED_LINES = [
-    *[None, "", "ka", "ka doc1:", "ka doc1: 0", "ka doc1: 01", "ka doc1: 1234567890", "k-a doc1: 1"],
+    *[None, "", "ka", "ka doc1:", "ka doc1: 0", "ka doc1: 01", "ka doc1: 1234567890"],
+    *["k-a doc1: 1", "ka  doc1: 1", "ka doc1: 1,2"],
     *["ka doc1: 1 ", "ka doc1: 1\n", "ka doc1: 1;", "ka doc1: 1ve doc1: 2", "ka docx: 1"],
 ]
 
@@ -130,13 +132,14 @@ def awkward_tables() -> dict[tables.Table, list[tuple]]:
 
     def prose() -> str:
         words = random_text(rng, rng.randint(1, 25)).split()
-        marked = "".join(word + rng.choice([" ", " ", ", ", ".\r\n", "-", " "]) for word in words)
+        marked = "".join(word + rng.choice(_SEPARATORS) for word in words)
         return rng.choice([str, str.title])(f"{marked}ul") + rng.choice(["", "", f" {_FOOTER}"])
 
     def query() -> str:
         text = f'"{random_text(rng, rng.randint(1, 3))}"'
         for _ in range(rng.choice([0, 1, 1, 2, 3])):
-            text += f' {rng.choice(["AND", "AND NOT", "OR"])} "{random_text(rng, rng.randint(1, 2))}"'
+            operator = rng.choice(["AND", "AND NOT", "OR"])
+            text += f' {operator} "{random_text(rng, rng.randint(1, 2))}"'
         return text
 
     def sometimes(value):

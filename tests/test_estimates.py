@@ -57,7 +57,7 @@ def test_quantiles_are_values_of_documents_at_nearly_the_right_place(inputs, den
     rows = corpus.length_quantiles_approx(*inputs).collect()
     assert len(rows) == len(collections) * 2 * 3
     for row in rows:
-        values = np.array([measures[row.measure](name) for name in collections[row.collection_name]])
+        values = np.array(list(map(measures[row.measure], collections[row.collection_name])))
         assert row.n_documents == len(values)
         assert np.isclose(values, row.approx_value).any()
         assert 100 * np.mean(values <= row.approx_value + 1e-9) >= row.percent - 0.5

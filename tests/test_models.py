@@ -20,13 +20,12 @@ def themed_texts() -> dict[str, str | None]:
     """Texts named after the theme that most of their words start with, and some odd ones."""
     rng = random.Random(8)
     common = [f"z{n}" for n in range(10)]
-    texts = {
-        f"{theme}{n}.txt": " ".join(
-            ["all", random_text(rng, 4, common), *(f"{theme}{rng.randrange(60)}" for _ in range(20))]
-        )
-        for theme in THEMES
-        for n in range(50)
-    }
+
+    def text(theme: str) -> str:
+        filler = random_text(rng, 4, common)
+        return " ".join(["all", filler, *(f"{theme}{rng.randrange(60)}" for _ in range(20))])
+
+    texts = {f"{theme}{n}.txt": text(theme) for theme in THEMES for n in range(50)}
     return texts | {"a-copy.txt": texts["a0.txt"], "zero.txt": "all all", "null.txt": None}
 
 
@@ -113,7 +112,8 @@ def test_only_usable_examples_train_the_classifier(large_scale):
     unusable = [("gone.txt", "ghosts"), ("3.txt", None)]
 
     def classify(examples):
-        return subjects.classify(index, frame(large_scale, "doc_id string, subject string", examples))
+        catalogued = frame(large_scale, "doc_id string, subject string", examples)
+        return subjects.classify(index, catalogued)
 
     assert_same_rows(classify(unusable), [(f"{n}.txt", None, False) for n in range(1, 5)])
     assert_same_rows(

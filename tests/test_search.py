@@ -2,7 +2,14 @@
 
 import pytest
 
-from phrasewell import BadQuery, PostingsIndex, explain_scores, search_one, search_table, search_texts
+from phrasewell import (
+    BadQuery,
+    PostingsIndex,
+    explain_scores,
+    search_one,
+    search_table,
+    search_texts,
+)
 from phrasewell.operators.searches import prepare_searches, searchable
 from tests.comparison import assert_same_rows, physical_plan
 from tests.samples import EDGE_CASES, VERSES, frame, index_of, queries_of
@@ -62,7 +69,9 @@ def test_texts_without_tokens_do_not_count_towards_idf(spark):
 
 @pytest.mark.parametrize("from_postings", [False, True], ids=["texts", "postings"])
 @pytest.mark.parametrize(
-    "texts, rankings", [(VERSES, VERSE_RANKINGS), (EDGE_CASES, EDGE_RANKINGS)], ids=["verse", "edge"]
+    "texts, rankings",
+    [(VERSES, VERSE_RANKINGS), (EDGE_CASES, EDGE_RANKINGS)],
+    ids=["verses", "edge cases"],
 )
 def test_rankings(spark, texts, rankings, from_postings):
     index = index_of(spark, texts)

@@ -46,7 +46,8 @@ def run(spark, tmp_path):
             job = job_class(spark, str(tmp_path / "job"), *given)
             if crash:
                 job.process = crashing_after(job.process)
-            job.catch_up(*(table.read_stream(spark, str(tmp_path / table.name)) for table in tables))
+            streams = [table.read_stream(spark, str(tmp_path / table.name)) for table in tables]
+            job.catch_up(*streams)
             return job
 
         for delivery in deliveries:
@@ -74,10 +75,9 @@ def test_each_text_is_answered_once_and_each_query_recorded_once(run, saved_inde
     second = [first[0], asked(4, '"boot"'), asked(5, '"Boot"'), asked(6, "boot")]
     job = run(AnswerQueries, [{QUERY_LOG: first}, {QUERY_LOG: second}], saved_index)
     assert_same_rows(job.result(), [('"boot"', "3.txt", 1.0, 1), ('"Boot"', "3.txt", 1.0, 1)])
-    assert_same_rows(
-        job.queries().drop("query_text"),
-        [(1, "ok", 1), (2, "blank", 0), (3, "ok", 0), (4, "ok", 1), (5, "ok", 1), (6, "no_phrase", 0)],
-    )
+    good = [(1, "ok", 1), (3, "ok", 0), (4, "ok", 1), (5, "ok", 1)]
+    bad = [(2, "blank", 0), (6, "no_phrase", 0)]
+    assert_same_rows(job.queries().drop("query_text"), good + bad)
 
 
 def test_the_index_ignores_changes_that_arrive_after_newer_ones(spark, run, tmp_path):
@@ -158,7 +158,11 @@ def test_the_earliest_answer_wins_whichever_side_arrives_first(run, saved_index)
     ]
     assert_same_rows(
         run(LateAnswers, deliveries, saved_index).result(),
-        [(1, 1, 3, "9.txt", at(hours=2)), (3, None, 4, "9.txt", at(days=7)), (4, 1, 2, "8.txt", at())],
+        [
+            (1, 1, 3, "9.txt", at(hours=2)),
+            (3, None, 4, "9.txt", at(days=7)),
+            (4, 1, 2, "8.txt", at()),
+        ],
     )
 
 

@@ -24,8 +24,8 @@ def evaluate(spark):
 def test_tokens_are_lower_cased_runs_of_letters_numbers_and_underscores(evaluate):
     cases = {
         "Don't STOP foo_bar 3.14": ["don", "t", "stop", "foo_bar", "3", "14"],
-        "﻿Größe\r\nx² ½ 𠀀𠀁🌿a": ["größe", "x²", "½", "𠀀𠀁", "a"],
-        "cafés ΟΔΟΣ İs": ["cafe", "s", "οδος", "i", "s"],
+        "\ufeffGröße\r\nx² ½\u00a0𠀀𠀁🌿a": ["größe", "x²", "½", "𠀀𠀁", "a"],
+        "cafe\u0301s ΟΔΟΣ İs": ["cafe", "s", "οδος", "i", "s"],
         "?!": [],
         None: [],
     }
@@ -82,7 +82,7 @@ def test_fields_are_padded_by_characters_and_never_cut(evaluate):
 
 def test_queries_get_a_status_and_a_canonical_search(spark):
     cases = {
-        ' "Ka  VE" ': ("ok", '"ka ve"'),
+        ' "Ka\u00a0 VE" ': ("ok", '"ka ve"'),
         '"a" AND "b" AND "" AND "c"': ("ok", '"a" AND "b" AND "c"'),
         '"a" AND "b" AND NOT "c"': ("ok", '"a" AND NOT "b"'),
         '"a" AND  NOT "b"': ("ok", '"a" AND "b"'),

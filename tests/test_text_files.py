@@ -132,7 +132,8 @@ def test_a_whole_run_replaces_earlier_output(spark, tmp_path):
     summary = engine.run_engine(spark, lay_out(tmp_path / "in", texts), str(output), searches)
 
     assert_same_rows(
-        summary, [(1, "ok", 1, "doc1", 1.0), (2, "no_phrase", 0, None, None), (3, "ok", 0, None, None)]
+        summary,
+        [(1, "ok", 1, "doc1", 1.0), (2, "no_phrase", 0, None, None), (3, "ok", 0, None, None)],
     )
     assert_same_rows(spark.read.parquet(f"{output}/rankings"), [(1, "1.txt", 1.0, 1)])
     assert_same_rows(spark.read.parquet(f"{output}/bad_searches"), [(2, "go", "no_phrase")])
