@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from phrasewell.operators import search
 from phrasewell.operators.index import TextIndex
+from phrasewell.operators.reports import PAGE_DOCUMENTS
 from phrasewell.plans import engine
 from phrasewell.plans.registry import JOBS, run_job
 from phrasewell.scale.snapshots import snapshot
@@ -56,7 +57,9 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         searches = tables.read_table(spark, tables.SAVED_SEARCHES.schema, arguments.searches)
     else:
         searches = _typed_searches(spark, arguments.query)
-    summary = engine.run_engine(spark, arguments.input_dir, arguments.output_dir, searches)
+    summary = engine.run_engine(
+        spark, arguments.input_dir, arguments.output_dir, searches, arguments.page_documents
+    )
     _show(summary, "search_id")
 
 
@@ -128,6 +131,12 @@ def _show(rows: DataFrame, *order: str) -> None:
     rows.orderBy(*order).show(_MOST_SHOWN_ROWS, truncate=False)
 
 
+def _positive(value: str) -> int:
+    if not value.isdecimal() or int(value) < 1:
+        raise argparse.ArgumentTypeError(f"{value!r} is not a whole number of 1 or more")
+    return int(value)
+
+
 def _summary(documented: object) -> str:
     return documented.__doc__.splitlines()[0]
 
@@ -143,13 +152,17 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(argument)
         return options
 
-    run = command("run", _run, "input_dir", "output_dir").add_mutually_exclusive_group()
-    run.add_argument("--query", action="append", default=[], help="a query; may be repeated")
-    run.add_argument("--searches", help="a Parquet table of search_id and query_text")
+    run = command("run", _run, "input_dir", "output_dir")
+    run.add_argument(
+        "--page-documents", type=_positive, default=PAGE_DOCUMENTS, help="columns of a matrix page"
+    )
+    asked = run.add_mutually_exclusive_group()
+    asked.add_argument("--query", action="append", default=[], help="a query; may be repeated")
+    asked.add_argument("--searches", help="a Parquet table of search_id and query_text")
 
     command("index", _index, "input_dir", "index_dir")
     asking = command("search", _search, "index_dir", "query")
-    asking.add_argument("--top", type=int, default=search.PAGE_SIZE, help="results to show")
+    asking.add_argument("--top", type=_positive, default=search.PAGE_SIZE, help="results to show")
     asking.add_argument("--explain", action="store_true", help="show each word's share")
     command("merge", _merge, "index_dir", "changes")
     command("compact", _compact, "index_dir")
@@ -169,5 +182,5 @@ def _parser() -> argparse.ArgumentParser:
         if given:
             stream.add_argument("--searches" if given == "searches" else "--index", required=True)
         stream.add_argument("--every", help='keep running, with a batch every "1 minute", say')
-        stream.add_argument("--files-per-batch", type=int)
+        stream.add_argument("--files-per-batch", type=_positive)
     return parser

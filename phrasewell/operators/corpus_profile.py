@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from phrasewell.functions import names, text, times
 from phrasewell.operators.index import Index
 from phrasewell.scale.columns import with_computed
+from phrasewell.scale.ranking import running_totals
+from phrasewell.scale.snapshots import checkpoint
 
 
 def corpus_stats(files: DataFrame) -> DataFrame:
@@ -25,14 +27,13 @@ def corpus_stats(files: DataFrame) -> DataFrame:
 def vocabulary_growth(documents: DataFrame, time_column: str) -> DataFrame:
     """Documents, tokens, terms and first-seen terms per UTC month, with running totals.
 
-    Documents without a time are left out. Both windows hold at most one row per month.
+    Documents without a time are left out. A term's window holds at most one row per month.
     """
     dated = documents.where(F.isnotnull(time_column)).withColumn(
         "month_start", F.trunc(times.utc_date(time_column), "month")
     )
     first_month = F.min("month_start").over(Window.partitionBy("term"))
-    so_far = Window.orderBy("month_start")
-    return (
+    months = checkpoint(
         _count_per_term(dated, ["month_start"])
         .withColumn("is_new", F.col("month_start") == first_month)
         .groupBy("month_start")
@@ -42,11 +43,9 @@ def vocabulary_growth(documents: DataFrame, time_column: str) -> DataFrame:
             F.count("*").alias("n_terms"),
             F.count_if("is_new").alias("n_new_terms"),
         )
-        .select(
-            "*",
-            F.sum("n_tokens").over(so_far).alias("total_tokens"),
-            F.sum("n_new_terms").over(so_far).alias("total_terms"),
-        )
+    )
+    return running_totals(
+        months, ["month_start"], total_tokens=F.col("n_tokens"), total_terms=F.col("n_new_terms")
     )
 
 

@@ -3,7 +3,8 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from phrasewell.sources.filesystem import Folder, literal_path
 
@@ -67,6 +68,9 @@ DOCUMENTS = Table("documents", "doc_id bigint, text string", spread_by="doc_id")
 
 def read_table(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
     """Read Parquet tables with a declared schema; no paths give an empty table."""
+    if not paths:
+        columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(columns)))).limit(0)
     return spark.read.schema(schema).parquet(*map(literal_path, paths))
 
 

@@ -35,7 +35,7 @@ class SearchAlerts(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         matches = (
-            keep_matches(anchored_candidates(checkpoint(version_documents(batch)), self._searches))
+            keep_matches(anchored_candidates(version_documents(batch), self._searches))
             .withColumnRenamed("doc_id", "change_id")
             .withColumn("position", text.first_position("tokens", "first_phrase"))
         )
@@ -88,25 +88,19 @@ class LateAnswers(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         patience = times.micros(self._patience)
         asked, changed = F.unix_micros("asked_at"), F.unix_micros("changed_at")
-        arrived = snapshot(
-            batch,
-            bulk=True,
-            answering_span=F.array(F.min(asked), F.max(asked) + patience),
-            answerable_span=F.array(F.min(changed) - patience, F.max(changed)),
-        )
-        queries = arrived.rows.dropna(subset="query_id")
+        spans = batch.agg(
+            F.array(F.min(asked), F.max(asked) + patience).alias("answering"),
+            F.array(F.min(changed) - patience, F.max(changed)).alias("answerable"),
+        ).first()
+        queries = batch.dropna(subset="query_id")
         answered = snapshot(count_matches(self._index, queries))
         self._waiting.write(queries.join(answered.lookup, "search", "left_anti"), batch_id)
-        self._versions.write(version_documents(arrived.rows.dropna(subset="change_id")), batch_id)
+        self._versions.write(version_documents(batch.dropna(subset="change_id")), batch_id)
 
         new_queries = self._waiting.read_batch(batch_id)
-        old_queries = self._waiting.read(batch_id).where(
-            _within("asked_at", *arrived.totals["answerable_span"])
-        )
-        all_versions = self._versions.read(batch_id + 1).where(
-            _within("changed_at", *arrived.totals["answering_span"])
-        )
-        matches = _matches(new_queries, all_versions).union(
+        old_queries = self._waiting.read(batch_id).where(_within("asked_at", *spans.answerable))
+        versions = self._versions.read(batch_id + 1).where(_within("changed_at", *spans.answering))
+        matches = _matches(new_queries, versions).union(
             _matches(old_queries, self._versions.read_batch(batch_id))
         )
         found = snapshot(self._first_answers(new_queries.union(old_queries), matches))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from phrasewell.operators.index import Index
 from phrasewell.operators.search import search_table
 from phrasewell.operators.searches import parse_queries
-from phrasewell.scale.snapshots import checkpoint, snapshot
+from phrasewell.scale.snapshots import snapshot
 from phrasewell.streaming.job import StreamJob
 
 
@@ -30,8 +30,7 @@ class AnswerQueries(StreamJob):
         return log.select("query_id", "query_text").dropDuplicates(["query_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = checkpoint(batch)
-        texts = snapshot(arrived.select("query_text").dropna().distinct())
+        texts = snapshot(batch.select("query_text").dropna().distinct())
         recorded = self._queries.read(batch_id).select("query_text", "n_matches")
         known = snapshot(recorded.join(texts.lookup, "query_text", "left_semi").distinct())
         new = texts.rows.join(known.lookup, "query_text", "left_anti")
@@ -39,7 +38,7 @@ class AnswerQueries(StreamJob):
 
         totals = self._answers.read_batch(batch_id).groupBy("query_text").count()
         answered = snapshot(known.rows.union(totals))
-        records = parse_queries(arrived).join(answered.lookup, "query_text", "left")
+        records = parse_queries(batch).join(answered.lookup, "query_text", "left")
         self._queries.write(records.fillna(0, ["n_matches"]), batch_id)
 
     def result(self) -> DataFrame:

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from phrasewell.sources.tables import read_table, write_table
 from phrasewell.streaming.tables import AppendTable, KeyedTable
 
 
@@ -24,12 +25,22 @@ class StreamJob(ABC):
         writer = self.prepare(*streams).writeStream.outputMode("update")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            writer.foreachBatch(self.process)
+            writer.foreachBatch(self._hand_over)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
         )
 
+    def _hand_over(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the batch and process it in the job's own session.
+
+        The stream's session has adaptive execution switched off, and so would not split hot keys.
+        Storing the batch also runs the stateful operators exactly once, over all their rows.
+        """
+        path = f"{self.folder}/latest_batch"
+        write_table(batch, path)
+        self.process(read_table(self.spark, batch.schema, path), batch_id)
+
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all rows that have arrived, stop, and return the `result`."""
         self.start(*streams).awaitTermination()
@@ -49,7 +60,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with a batch, reading all of its rows."""
+        """Bring the tables up to date with a stored batch."""
 
     @abstractmethod
     def result(self) -> DataFrame:

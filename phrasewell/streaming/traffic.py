@@ -67,11 +67,10 @@ class TrendingPhrases(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        updated = checkpoint(batch)
-        windows = snapshot(updated.select("window_start").distinct())
+        windows = snapshot(batch.select("window_start").distinct())
         earlier = self._leaders.read_matching(windows.lookup, batch_id).drop("rank")
         contenders = (
-            updated.unionByName(earlier)
+            batch.unionByName(earlier)
             .groupBy("window_start", "phrase")
             .agg(F.max("n_users").alias("n_users"), F.max("n_queries").alias("n_queries"))
         )

@@ -25,6 +25,14 @@ def change(change_id, name, text, hours=0.0, kind="put"):
     return (change_id, name, kind, text, at(hours=hours), at(days=30))
 
 
+@pytest.fixture(scope="module")
+def spark(spark):
+    """Every start of a stream opens a state store per partition, so this session has few."""
+    narrow = spark.newSession()
+    narrow.conf.set("spark.sql.shuffle.partitions", "2")
+    return narrow
+
+
 @pytest.fixture(scope="module")
 def saved_index(spark, tmp_path_factory):
     store = IndexStore(spark, str(tmp_path_factory.mktemp("index")))
@@ -64,6 +72,7 @@ def run(spark, tmp_path):
 
 def crashing_after(process):
     def crash(batch, batch_id):
+        assert batch.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
         process(batch, batch_id)
         raise RuntimeError("stopped on purpose")
 

@@ -11,7 +11,7 @@ from phrasewell.plans import archives, engine, weighting
 from phrasewell.scale.ranking import number_rows
 from phrasewell.sources import index_files, tables, text_output
 from tests.comparison import assert_same_rows, rows_of
-from tests.samples import EDGE_CASES, VERSES, documents_of, frame, lay_out, read_text
+from tests.samples import EDGE_CASES, VERSES, documents_of, frame, index_of, lay_out, read_text
 
 VERSE_INDEX = """\
 angels doc7: 1; doc8: 1; doc9: 1
@@ -124,6 +124,12 @@ def test_reports_are_written_in_order(either_scale, awkward_dir, tmp_path, monke
     assert read_text(tmp_path / name) == "".join(f"{row.line}\n" for row in sorted(lines.collect()))
 
 
+def test_a_wide_enough_page_holds_the_whole_matrix(spark):
+    lines = Reports(index_of(spark, SKEWED), page_documents=60).lines("term_frequency").collect()
+    assert {row.page_no for row in lines} == {1}
+    assert lines[-2].line == "warm".ljust(15) + "0       1       " * 30
+
+
 def test_a_whole_run_replaces_earlier_output(spark, tmp_path):
     output = tmp_path / "out"
     lay_out(output, {f"{name}/part-9": "left over" for name in (*Reports.NAMES, engine.INDEX_TEXT)})
