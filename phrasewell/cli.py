@@ -5,6 +5,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from phrasewell.operators import search
@@ -45,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         arguments.action(create_session(), arguments)
-    except (search.BadQuery, FileNotFoundError, FileExistsError) as problem:
+    except (search.BadQuery, FileNotFoundError, FileExistsError, AnalysisException) as problem:
         print(problem, file=sys.stderr)
         return 1
     return 0

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasewell.functions import names, text, times
-from phrasewell.operators.index import Index
 from phrasewell.scale.columns import with_computed
 from phrasewell.scale.ranking import running_totals
-from phrasewell.scale.snapshots import checkpoint
+from phrasewell.scale.snapshots import Snapshot, checkpoint
 
 
 def corpus_stats(files: DataFrame) -> DataFrame:
@@ -64,15 +63,15 @@ def _count_per_term(rows: DataFrame, group: list[str]) -> DataFrame:
     )
 
 
-def frequency_bands(index: Index) -> DataFrame:
+def frequency_bands(vocabulary: Snapshot) -> DataFrame:
     """Group terms by the largest power of two not above their df, and size up each band."""
     commonest = F.min(F.struct(-F.col("n_occurrences"), "term"))["term"]
-    return index.vocabulary.rows.groupBy(
+    return vocabulary.rows.groupBy(
         F.expr("shiftleft(1L, length(bin(df)) - 1)").alias("df_from")
     ).agg(
         F.count("*").alias("n_terms"),
         F.sum("df").alias("n_postings"),
         F.sum("n_occurrences").alias("n_tokens"),
-        (F.sum("n_occurrences") / index.n_tokens).alias("token_share"),
+        (F.sum("n_occurrences") / vocabulary.totals["n_tokens"]).alias("token_share"),
         commonest.alias("top_term"),
     )

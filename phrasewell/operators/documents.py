@@ -15,6 +15,9 @@ from phrasewell.scale.columns import with_computed
 from phrasewell.scale.ranking import number_rows
 from phrasewell.scale.snapshots import checkpoint
 
+# A term that no text has.
+MARKER = ""
+
 
 def tokenize(
     texts: DataFrame, id_column: str, text_column: str, keep: Sequence[str] = ()
@@ -37,6 +40,11 @@ def with_document_number(rows: DataFrame) -> DataFrame:
     return rows.withColumn("doc_no", number)
 
 
+def with_marker(documents: DataFrame) -> DataFrame:
+    """Give every document the `MARKER` as one more token, so that its df counts the documents."""
+    return documents.withColumn("tokens", F.array_append("tokens", MARKER))
+
+
 def each_token(documents: DataFrame) -> DataFrame:
     """One row per token, adding its ``position``, from 1, and the token as ``term``."""
     numbered = documents.select("*", F.posexplode("tokens").alias("position", "term"))

@@ -1,6 +1,7 @@
 """The weighted index of a corpus, built from its texts or from its postings alone."""
 
 from abc import ABC, abstractmethod
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,13 +41,8 @@ class Index(ABC):
     @cached_property
     def vocabulary(self) -> Snapshot:
         """``(term, df, n_occurrences, idf)``."""
-        terms = (
-            self.counts()
-            .groupBy("term")
-            .agg(F.count("*").alias("df"), F.sum("tf").alias("n_occurrences"))
-        )
         return snapshot(
-            terms.withColumn("idf", weights.idf("df", self.n_documents)),
+            _per_term(self.counts()).withColumn("idf", weights.idf("df", self.n_documents)),
             n_postings=F.sum("df"),
             n_tokens=F.sum("n_occurrences"),
         )
@@ -154,3 +150,22 @@ class PostingsIndex(Index):
 
     def match(self, searches: Snapshot) -> DataFrame:
         return matching.match_postings(self._postings, searches)
+
+
+def count_vocabulary(tokenized: DataFrame) -> Snapshot:
+    """`Index.vocabulary` in a single pass, for jobs that need nothing else of an index."""
+    counts = documents.each_term(documents.with_term_counts(documents.with_marker(tokenized)))
+    is_term = F.col("term") != documents.MARKER
+    stored = snapshot(
+        _per_term(counts).withColumn("idf", F.lit(0.0)),
+        n_documents=F.zeroifnull(F.sum(F.when(~is_term, F.col("df")))),
+        n_postings=F.sum(F.when(is_term, F.col("df"))),
+        n_tokens=F.sum(F.when(is_term, F.col("n_occurrences"))),
+    )
+    idf = weights.idf("df", stored.totals["n_documents"])
+    terms = stored.rows.where(is_term).withColumn("idf", idf)
+    return replace(stored, rows=terms, n_rows=max(stored.n_rows - 1, 0))
+
+
+def _per_term(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("n_occurrences"))

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from phrasewell.operators.documents import tokenize_files
-from phrasewell.operators.index import TextIndex
+from phrasewell.operators.index import TextIndex, count_vocabulary
+from phrasewell.scale.snapshots import Snapshot
 from phrasewell.session import new_shared_folder
 from phrasewell.sources.tables import CORPUS_FILES
 
@@ -20,6 +21,11 @@ def corpus_index(spark: SparkSession, data_dir: str, positional: bool = True) ->
     return TextIndex(corpus_documents(spark, data_dir), positional)
 
 
+def corpus_vocabulary(spark: SparkSession, data_dir: str) -> Snapshot:
+    """The corpus's terms with their statistics, without the rest of an index."""
+    return count_vocabulary(corpus_documents(spark, data_dir))
+
+
 def by_file_name(rows: DataFrame) -> DataFrame:
     """Call ``doc_id`` what it is in the corpus."""
     return rows.withColumnRenamed("doc_id", "file_name")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from phrasewell.operators import corpus_profile, documents, estimates
-from phrasewell.plans.common import by_file_name, corpus_documents, corpus_index
+from phrasewell.plans.common import by_file_name, corpus_documents, corpus_index, corpus_vocabulary
 from phrasewell.sources.tables import CORPUS_FILES
 
 
@@ -24,7 +24,7 @@ def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posting_list_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of the index rare and common terms take up, to find stop words."""
-    return corpus_profile.frequency_bands(corpus_index(spark, data_dir, positional=False))
+    return corpus_profile.frequency_bands(corpus_vocabulary(spark, data_dir))
 
 
 def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:

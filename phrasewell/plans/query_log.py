@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from phrasewell.functions import text
 from phrasewell.operators import chains, free_text, phrases, query_log, search, searches, spelling
-from phrasewell.plans.common import by_file_name, corpus_documents, corpus_index, output_folder
+from phrasewell.plans.common import (
+    by_file_name,
+    corpus_documents,
+    corpus_index,
+    corpus_vocabulary,
+    output_folder,
+)
 from phrasewell.scale.snapshots import checkpoint
 from phrasewell.sources.tables import QUERY_LOG, write_table
 
@@ -26,7 +32,7 @@ def query_validation(
 
 def query_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the words of each logged query their raw, logarithmic and unit weights."""
-    vocabulary = corpus_index(spark, data_dir, positional=False).vocabulary
+    vocabulary = corpus_vocabulary(spark, data_dir)
     return searches.query_vectors(_logged_once(spark, data_dir), vocabulary).drop("query_text")
 
 
@@ -92,7 +98,7 @@ def zero_result_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a known term for each logged word that no document has."""
-    vocabulary = corpus_index(spark, data_dir, positional=False).vocabulary
+    vocabulary = corpus_vocabulary(spark, data_dir)
     unknown = spelling.unknown_words(vocabulary, QUERY_LOG.read(spark, data_dir))
     return spelling.suggest(vocabulary, unknown)
 

@@ -10,9 +10,6 @@ from phrasewell.sources.index_store import IndexStore
 from phrasewell.sources.tables import FILE_CHANGES
 from phrasewell.streaming.job import StreamJob
 
-# Every document is given this term, which no text has, so its df is the number of documents.
-_EVERY_DOCUMENT = ""
-
 
 class UpdateIndex(StreamJob):
     """Merges a stream of puts and deletes into a saved index, setting other changes aside.
@@ -60,9 +57,8 @@ class TrackTerms(StreamJob):
 
     def prepare(self, files: DataFrame) -> DataFrame:
         tokenized = documents.tokenize_files(files, keep=["modified_at"])
-        marked = tokenized.withColumn("tokens", F.array_append("tokens", _EVERY_DOCUMENT))
         return (
-            documents.each_term(documents.with_term_counts(marked))
+            documents.each_term(documents.with_term_counts(documents.with_marker(tokenized)))
             .groupBy("term")
             .agg(
                 F.count("*").alias("df"),
@@ -77,7 +73,7 @@ class TrackTerms(StreamJob):
     def result(self) -> DataFrame:
         """``(term, df, n_occurrences, idf, first_seen_at)``."""
         terms = self._terms.read()
-        is_marker = F.col("term") == _EVERY_DOCUMENT
+        is_marker = F.col("term") == documents.MARKER
         marker = terms.where(is_marker).first()
         idf = weights.idf("df", marker.df if marker else 0).alias("idf")
         return terms.where(~is_marker).select("term", "df", "n_occurrences", idf, "first_seen_at")

@@ -6,7 +6,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from phrasewell import TextIndex, tokenize
 from phrasewell.operators import recurring, similarity
 from phrasewell.plans.similarity import nearest_documents_approx
 from tests.brute_force import DenseCorpus, runs_of
@@ -27,6 +29,9 @@ def revised_texts() -> dict[str, str]:
             texts.append(" ".join(words))
     crowd = random_text(rng, 30, WORDS[100:])
     texts += [f"{crowd} {random_text(rng, rng.randint(1, 4), WORDS)}" for _ in range(40)]
+    # Notices that differ in a serial number, which weighs little, much, or nearly everything.
+    for notice in (random_text(rng, 25, WORDS), "n1 n2 n3 n4 n5 n6", "w0"):
+        texts += [notice, *(f"{notice} serial{rng.getrandbits(40)}" for _ in range(6))]
     long_text = " ".join(f"v{n}" for n in range(1500))
     texts += [long_text, f"{long_text} v1 v2 w1"]
     return {f"{number}.txt": f"all {text}" for number, text in enumerate(texts)}
@@ -96,6 +101,15 @@ def test_related_documents_among_copies_and_near_copies(large_scale, dense):
     assert_mostly_nearest(rows, dense)
 
 
+def test_a_third_of_the_corpus_as_numbered_copies_is_compared_once(spark):
+    n_documents = 30_000
+    notice = F.when(F.col("id") % 3 == 0, "your parcel is on its way " * 20)
+    texts = spark.range(n_documents).withColumn("text", F.concat_ws(" ", notice, "id"))
+    families = similarity.families(TextIndex(tokenize(texts, "id", "text")))
+    sizes = families.groupBy("family_size").count()
+    assert_same_rows(sizes, [(n_documents // 3, n_documents // 3), (1, 2 * n_documents // 3)])
+
+
 def closed_phrases(texts: list[str], support: int) -> list[tuple]:
     df = Counter(
         phrase
