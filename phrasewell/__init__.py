@@ -2,10 +2,10 @@
 
 from phrasewell.operators.documents import tokenize, tokenize_files
 from phrasewell.operators.index import Index, PostingsIndex, TextIndex
+from phrasewell.operators.pages import first_pages
 from phrasewell.operators.search import (
     BadQuery,
     explain_scores,
-    first_pages,
     search_one,
     search_table,
     search_texts,

@@ -45,9 +45,9 @@ def with_anchor(
     return chosen.select(*rows.columns, "_best.rarer.*", "_best.anchor")
 
 
-def store_anchored(rows: DataFrame) -> Snapshot:
+def store_anchored(rows: DataFrame, **totals: Column) -> Snapshot:
     """Store rows anchored by df, with the ``n_candidates`` that their rarest words would give."""
-    return snapshot(rows, n_candidates=F.zeroifnull(F.sum("commonness")))
+    return snapshot(rows, n_candidates=F.zeroifnull(F.sum("commonness")), **totals)
 
 
 def probe_documents(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from phrasewell.functions.queries import AND, written
 from phrasewell.operators.index import Index
 from phrasewell.operators.matching import postings_of
-from phrasewell.operators.search import count_matches
+from phrasewell.operators.pages import count_matches
 from phrasewell.operators.searches import asked_phrases, searchable
 from phrasewell.scale.snapshots import checkpoint, snapshot
 

@@ -16,7 +16,7 @@ from phrasewell.operators.index import Index, TextIndex
 from phrasewell.operators.searches import asked_searches, parse_queries, prepare_searches
 from phrasewell.scale.concurrency import concurrently
 from phrasewell.scale.ranking import rank_within, top_k
-from phrasewell.scale.snapshots import checkpoint, snapshot
+from phrasewell.scale.snapshots import Snapshot
 
 PAGE_SIZE = 10
 
@@ -57,21 +57,6 @@ def bad_queries(queries: DataFrame) -> DataFrame:
     return parse_queries(queries).where(F.col("status") != OK).select(*queries.columns, "status")
 
 
-def first_pages(index: Index, queries: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
-    """Like `search_table` but cut at rank ``k``, with the uncut total as ``n_matches``."""
-    asked = asked_searches(queries)
-    scores = checkpoint(
-        score_matches(index, asked.rows).select("search", "doc_id", "doc_no", "score")
-    )
-    totals = snapshot(scores.groupBy("search").agg(F.count("*").alias("n_matches")))
-    return (
-        top_k(scores, ["search"], weights.best_first(), k)
-        .join(totals.lookup, "search")
-        .join(asked.lookup, "search")
-        .select(*queries.columns, "rank", "doc_id", "score", "n_matches")
-    )
-
-
 def explain_scores(index: Index, queries: DataFrame) -> DataFrame:
     """One row per query, match and known scoring word, with its ``product`` towards the score."""
     asked = asked_searches(queries)
@@ -99,16 +84,25 @@ def explain_scores(index: Index, queries: DataFrame) -> DataFrame:
 
 def score_matches(index: Index, searches: DataFrame) -> DataFrame:
     """The rows of `Index.match` with the columns of `Index.lengths` and the cosine ``score``."""
+    return score_prepared(index, prepare_scoring(index, searches))
+
+
+def prepare_scoring(index: Index, searches: DataFrame) -> Snapshot:
+    """Prepare the searches while the index works out the document lengths that scores need."""
     vocabulary = index.vocabulary
-    matches, lengths = concurrently(
-        index.spark,
-        lambda: index.match(prepare_searches(searches, vocabulary)),
-        lambda: index.lengths,
+    prepared, _ = concurrently(
+        index.spark, lambda: prepare_searches(searches, vocabulary), lambda: index.lengths
     )
+    return prepared
+
+
+def score_prepared(index: Index, prepared: Snapshot) -> DataFrame:
+    """`score_matches` for searches that are already prepared."""
     dot = sum_over_words(lambda word, tf: word["query_weight"] * word["idf"] * tf)
     return (
-        matches.withColumn("score", weights.ratio(dot, "query_length"))
-        .join(lengths.lookup, "doc_id")
+        index.match(prepared)
+        .withColumn("score", weights.ratio(dot, "query_length"))
+        .join(index.lengths.lookup, "doc_id")
         .withColumn("score", weights.ratio("score", "doc_length"))
     )
 
@@ -127,9 +121,3 @@ def rank_matches(index: Index, searches: DataFrame) -> DataFrame:
 def best_matches(index: Index, searches: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
     """The rows of `score_matches` with a ``rank`` of up to ``k``."""
     return top_k(score_matches(index, searches), ["search"], weights.best_first(), k)
-
-
-def count_matches(index: Index, searches: DataFrame) -> DataFrame:
-    """``(search, n_matches)`` for the searches that match anything."""
-    matches = index.match(prepare_searches(searches, index.vocabulary))
-    return matches.groupBy("search").agg(F.count("*").alias("n_matches"))

@@ -109,8 +109,9 @@ def search_vectors(rows: DataFrame, vocabulary: Snapshot) -> DataFrame:
 
 def prepare_searches(rows: DataFrame, vocabulary: Snapshot) -> Snapshot:
     """Ready each distinct ``search`` among the rows for matching and scoring in one index."""
-    vectors = search_vectors(rows, vocabulary)
-    return matching.store_anchored(_with_filters(vectors, document_frequency))
+    anchored = _with_filters(search_vectors(rows, vocabulary), document_frequency)
+    if_negated = F.when(F.col("negated"), F.col("commonness"))
+    return matching.store_anchored(anchored, n_negated_candidates=F.zeroifnull(F.sum(if_negated)))
 
 
 def prepare_standing_searches(rows: DataFrame) -> Snapshot:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from phrasewell.functions import text
 from phrasewell.operators import chains, free_text, phrases, query_log, search, searches, spelling
+from phrasewell.operators.pages import first_pages
 from phrasewell.plans.common import (
     by_file_name,
     corpus_documents,
@@ -38,7 +39,7 @@ def query_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the log: each query's first ten results and its total number of matches."""
-    pages = search.first_pages(corpus_index(spark, data_dir), _logged_once(spark, data_dir))
+    pages = first_pages(corpus_index(spark, data_dir), _logged_once(spark, data_dir))
     return by_file_name(pages).drop("query_text")
 
 

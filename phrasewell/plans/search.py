@@ -7,6 +7,7 @@ from phrasewell.operators import free_text, rescoring, result_views, search
 from phrasewell.operators.changes import apply_changes
 from phrasewell.operators.documents import tokenize_files
 from phrasewell.operators.index import Index, TextIndex
+from phrasewell.operators.pages import first_pages
 from phrasewell.plans.common import by_file_name, corpus_documents, corpus_index, output_folder
 from phrasewell.sources.index_store import IndexStore
 from phrasewell.sources.tables import (
@@ -56,7 +57,7 @@ def saved_index_search(
     store = IndexStore(spark, f"{output_folder(spark, output_dir)}/index")
     if not store.exists():
         store.save(corpus_index(spark, data_dir))
-    return _by_id(search.first_pages(store.open(), SAVED_SEARCHES.read(spark, data_dir)))
+    return _by_id(first_pages(store.open(), SAVED_SEARCHES.read(spark, data_dir)))
 
 
 def score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

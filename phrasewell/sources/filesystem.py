@@ -41,8 +41,15 @@ class Folder:
 
     def finished_tables(self) -> list[str]:
         """The sorted names of the subfolders that a Spark job has finished writing."""
-        markers = self._fs.globStatus(self._hadoop.Path(f"{literal_path(self.path)}/*/_SUCCESS"))
-        return sorted(marker.getPath().getParent().getName() for marker in markers or [])
+        return sorted(found.getPath().getParent().getName() for found in self._glob("*/_SUCCESS"))
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of the names that fit a glob pattern, if any does."""
+        found = self._glob(pattern)
+        return found[-1].getPath().getName() if found else None
+
+    def _glob(self, pattern: str):
+        return self._fs.globStatus(self._hadoop.Path(f"{literal_path(self.path)}/{pattern}")) or []
 
     def check_replaceable(self) -> None:
         """Raise unless the folder holds only what Spark writes, so that no other file is lost."""

@@ -30,19 +30,25 @@ _SCHEMAS = {
     "terms": "term string, df bigint, n_occurrences bigint, idf double",
     "documents": "doc_id {id}, n_tokens bigint, doc_length double, doc_no bigint",
 }
+_MANIFESTS = "manifest-*.json"
 _NO_STATISTICS: Manifest = {"terms": [], "documents": [], "statistics": {}}
 
 
 class IndexStore:
-    """The index saved in a folder."""
+    """The index saved in a folder.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    After ``most_merges`` merges, their small tables are folded into one. The large table that the
+    index was first saved as is only rewritten by `compact`.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, most_merges: int = 50):
         self._spark = spark
         self._folder = Folder(spark, folder)
+        self._most_merges = most_merges
 
     def exists(self) -> bool:
         """Whether a complete index has been saved here."""
-        return bool(self._manifest_names())
+        return self._folder.last_name(_MANIFESTS) is not None
 
     def save(self, index: Index) -> None:
         """Store an index with its statistics, in place of any earlier one."""
@@ -86,6 +92,8 @@ class IndexStore:
         versions = accepted.rows.selectExpr("file_name AS doc_id", "changed_at", "change_id")
         manifest["postings"].append(self._write_postings(documents.postings(written)))
         manifest["versions"].append(self._write("versions", versions))
+        if len(manifest["versions"]) > self._most_merges:
+            manifest = self._rewritten(manifest, n_kept=1)
         self._publish(manifest | _NO_STATISTICS)
 
     def refresh(self) -> None:
@@ -96,11 +104,8 @@ class IndexStore:
             self._publish(manifest | self._write_statistics(index))
 
     def compact(self) -> None:
-        """Rewrite the postings and versions of many merges as one table each."""
-        manifest = self._manifest()
-        postings = self._write_postings(self._live_postings(manifest))
-        versions = self._write("versions", self._current_versions(manifest))
-        self._publish(manifest | {"postings": [postings], "versions": [versions]})
+        """Rewrite all live postings as one table, leaving out those of changed files."""
+        self._publish(self._rewritten(self._manifest(), n_kept=0))
 
     def unused_tables(self) -> list[str]:
         """The paths of replaced tables, which may be deleted once no job reads an older index."""
@@ -109,6 +114,13 @@ class IndexStore:
         own = (name for name in self._folder.finished_tables() if name.split("-")[0] in _SCHEMAS)
         return [self._path(name) for name in own if name not in used]
 
+    def _rewritten(self, manifest: Manifest, n_kept: int) -> Manifest:
+        """Fold the versions, and all postings tables but the first ``n_kept``, into one each."""
+        kept, folded = manifest["postings"][:n_kept], manifest["postings"][n_kept:]
+        postings = self._write_postings(self._live_postings(manifest | {"postings": folded}))
+        versions = self._write("versions", self._current_versions(manifest))
+        return manifest | {"postings": [*kept, postings], "versions": [versions]}
+
     def _current_versions(self, manifest: Manifest) -> DataFrame:
         return newest_per(self._read(manifest, "versions"), "doc_id")
 
@@ -170,14 +182,11 @@ class IndexStore:
     def _path(self, name: str) -> str:
         return f"{self._folder.path}/{name}"
 
-    def _manifest_names(self) -> list[str]:
-        return self._folder.file_names("manifest-*.json")
-
     def _manifest(self) -> Manifest:
-        names = self._manifest_names()
-        if not names:
+        name = self._folder.last_name(_MANIFESTS)
+        if name is None:
             raise FileNotFoundError(f"No complete index has been saved in {self._folder.path}")
-        return json.loads(self._folder.read_note(names[-1]))
+        return json.loads(self._folder.read_note(name))
 
     def _publish(self, manifest: Manifest) -> None:
         """Publish the successor of a manifest. This fails if another job got there first."""

@@ -9,7 +9,7 @@ from phrasewell.functions import text, times
 from phrasewell.operators.changes import indexable_puts, version_documents
 from phrasewell.operators.index import Index
 from phrasewell.operators.matching import anchored_candidates, keep_matches
-from phrasewell.operators.search import count_matches
+from phrasewell.operators.pages import count_matches
 from phrasewell.operators.searches import asked_searches, prepare_standing_searches, searchable
 from phrasewell.scale.as_of import next_events
 from phrasewell.scale.ranking import top_k

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from phrasewell.functions import times
 from phrasewell.functions.queries import OK
 from phrasewell.operators.index import Index
-from phrasewell.operators.search import count_matches
+from phrasewell.operators.pages import count_matches
 from phrasewell.operators.searches import parse_queries, searchable
 from phrasewell.scale.ranking import top_k
 from phrasewell.scale.snapshots import checkpoint, snapshot

@@ -94,6 +94,17 @@ def test_a_late_put_does_not_revive_a_file_even_after_compaction(spark, store):
     assert names_in(store) == {*CHANGED_TEXTS, "3.txt"}
 
 
+def test_many_merges_are_folded_without_rewriting_the_first_table(spark, store, tmp_path):
+    first_table = {Path(path).parent.name for path in store.postings().inputFiles()}
+    folding = IndexStore(spark, str(tmp_path), most_merges=2)
+    for changes in (CHANGES[1:2], CHANGES[:3], CHANGES[3:]):
+        folding.merge(frame(spark, FILE_CHANGES.schema, changes))
+
+    tables = {Path(path).parent.name for path in store.postings().inputFiles()}
+    assert len(tables) == 2 and first_table < tables
+    assert_same_rows(store.open().postings(), rows_of(index_of(spark, CHANGED_TEXTS).postings()))
+
+
 def test_two_writers_cannot_both_publish(spark, tmp_path):
     Folder(spark, str(tmp_path)).publish_note("manifest", "first")
     with pytest.raises(FileExistsError):

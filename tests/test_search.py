@@ -1,5 +1,8 @@
 """Weights and rankings on corpora small enough to check by hand."""
 
+import random
+from collections import Counter
+
 import pytest
 
 from phrasewell import (
@@ -10,9 +13,10 @@ from phrasewell import (
     search_table,
     search_texts,
 )
+from phrasewell.operators.pages import count_matches, first_pages
 from phrasewell.operators.searches import prepare_searches, searchable
-from tests.comparison import assert_same_rows, physical_plan
-from tests.samples import EDGE_CASES, VERSES, frame, index_of, queries_of
+from tests.comparison import assert_same_rows, physical_plan, rows_of
+from tests.samples import EDGE_CASES, VERSES, frame, index_of, queries_of, random_text
 
 ANTONY = {6: 0.775474, 2: 0.408621, 1: 0.380701}
 VERSE_RANKINGS = {
@@ -111,6 +115,24 @@ def test_a_bad_single_query_is_reported(verses):
     assert raised.value.status == "no_phrase"
 
 
+def test_many_exclusions_from_one_phrase_are_subtracted_exactly(either_scale):
+    rng = random.Random(1)
+    texts = {f"{n}.txt": random_text(rng, rng.randint(1, 12)) for n in range(150)}
+    index = index_of(either_scale, texts)
+    excluded = {"ka", "absent", *(random_text(rng, rng.randint(1, 2)) for _ in range(40))}
+    asked = [f'"{first}" AND NOT "{second}"' for first in ("ka", "ve ka") for second in excluded]
+    queries = queries_of(either_scale, [*asked, '"ka"', '"of" AND "ve"', '"absent" AND NOT "ka"'])
+    searches = searchable(queries)
+    prepared = prepare_searches(searches, index.vocabulary)
+    assert prepared.totals["n_negated_candidates"] > index.n_tokens
+
+    everything = rows_of(search_table(index, queries))
+    totals = Counter(text for text, *_ in everything)
+    expected = [(text, rank, name, score, totals[text]) for text, name, score, rank in everything]
+    assert_same_rows(first_pages(index, queries, k=3), [row for row in expected if row[1] <= 3])
+    assert_same_rows(count_matches(index, searches), totals.items())
+
+
 def test_a_match_at_the_very_end_of_a_long_text_is_found(spark):
     index = index_of(spark, {"1.txt": "la " * 200_000 + "the end", "2.txt": "end the"})
     assert [row.doc_id for row in search_one(index, '"la the end"').collect()] == ["1.txt"]
