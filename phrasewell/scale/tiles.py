@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from phrasewell.scale.snapshots import shuffled, snapshot
 
 TILE_ROWS = 1000
+_TILES_PER_TASK = 32
 
 
 def tiled_join(
     left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """Inner join in which no task pairs much more than ``tile_rows`` rows a side of one key.
+    """Inner join that spreads a crowded key over tasks, about ``tile_rows`` a side at a time.
 
     Spark spots a skewed join by its input bytes, which misses a key that is modest on both sides
     but huge once multiplied. Both inputs are read twice, so they should be checkpoints.
@@ -21,18 +22,26 @@ def tiled_join(
         F.ceil(F.count_if("is_left") / tile_rows).alias("_left_tiles"),
         F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("_right_tiles"),
     )
-    crowded = snapshot(tile_counts.where(F.col("_left_tiles") * F.col("_right_tiles") > 1))
+    n_tiles = F.col("_left_tiles") * F.col("_right_tiles")
+    crowded = snapshot(tile_counts.where(n_tiles > 1), n_tiles=F.sum(n_tiles))
     if not crowded.n_rows:
         return left.join(shuffled(right), key)
 
+    # Tiles are small to read and large to pair, so Spark must not merge them by their bytes.
+    n_tasks = max(
+        int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        crowded.totals["n_tiles"] // _TILES_PER_TASK,
+    )
+    tile = ["_left_tile", "_right_tile"]
+
     def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
         n_own, n_other = (F.coalesce(f"{side}s", F.lit(1)) for side in (own, other))
-        return rows.join(crowded.lookup, key, "left").select(
+        tiled = rows.join(crowded.lookup, key, "left").select(
             *rows.columns,
             F.pmod(F.xxhash64(*rows.columns), n_own).alias(own),
             F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other),
         )
+        return tiled.repartition(n_tasks, key, *tile)
 
-    tile = ["_left_tile", "_right_tile"]
     joined = spread(left, *tile).join(shuffled(spread(right, *reversed(tile))), [key, *tile])
     return joined.drop(*tile)

@@ -17,6 +17,7 @@ def spark() -> SparkSession:
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.driver.memory": "4g",
             # The tests run many plans on few rows, which quick compilation suits best.
             "spark.driver.extraJavaOptions": (
@@ -45,7 +46,11 @@ def session_with(spark):
 def large_scale(session_with) -> SparkSession:
     """A session that takes every table to be too large to broadcast, far from UTC."""
     return session_with(
-        {session.BROADCAST_SETTING: "0", "spark.sql.session.timeZone": "Asia/Kathmandu"}
+        {
+            session.BROADCAST_SETTING: "0",
+            "spark.sql.session.timeZone": "Asia/Kathmandu",
+            "spark.sql.shuffle.partitions": "3",
+        }
     )
 
 

@@ -112,9 +112,9 @@ def test_rows_without_a_partner_are_dropped_before_the_shuffle(spread_out, skewe
     assert "SortMergeJoin" in physical_plan(joined)
 
 
-def test_a_crowded_key_is_joined_in_tiles_on_many_tasks(spread_out):
+def test_a_crowded_key_is_joined_in_tiles_on_many_tasks(spark):
     rows = skewed_rows(240)
-    left, right = (frame(spread_out, f"key bigint, {side} bigint", rows) for side in "ab")
+    left, right = (frame(spark, f"key bigint, {side} bigint", rows) for side in "ab")
     joined = rows_of(tiled_join(left, right, "key", 10).withColumn("task", F.spark_partition_id()))
     expected = [(key, a, b) for key, a in rows for other, b in rows if key == other]
     assert_same_rows([row[:3] for row in joined], expected)
@@ -164,6 +164,14 @@ def test_checkpoints_are_reliable_files_in_the_shared_folder(spark):
     assert stored.getCheckpointFile().get().startswith(spark.sparkContext.getCheckpointDir())
 
 
+def test_ranks_are_the_same_after_all_shuffle_output_is_lost(skewed):
+    ranked = rank_within(skewed, ["key"], ["value"])
+    ranked.collect()
+    environment = ranked.sparkSession._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(ranked.collect(), expected_ranks())
+
+
 @pytest.mark.parametrize("configured", [None, "hdfs://cluster/checkpoints"])
 def test_a_cluster_gets_the_configured_folder_and_never_a_local_one(configured):
     chosen = []
