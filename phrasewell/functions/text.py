@@ -38,15 +38,19 @@ def bigrams(sequence: ColumnOrName) -> Column:
     return F.transform(seconds, lambda second, i: F.concat(F.get(sequence, i), F.lit(" "), second))
 
 
-def first_position(sequence: ColumnOrName, phrase: ColumnOrName) -> Column:
-    """The position, from 1, of the first occurrence of a phrase that the tokens do contain."""
-    text = padded(joined(sequence))
-    return F.regexp_count(F.left(text, F.position(padded(phrase), text)), F.lit(" "))
-
-
-def hit_count(sequence: ColumnOrName, phrase: ColumnOrName) -> Column:
-    """How often a phrase occurs in the tokens, not counting overlapping occurrences."""
-    # Doubled spaces give each token its own borders, so back-to-back occurrences all count.
-    text = padded(F.array_join(sequence, "  "))
-    needle = padded(F.replace(phrase, F.lit(" "), F.lit("  ")))
-    return ((F.length(text) - F.length(F.replace(text, needle))) / F.length(needle)).cast("long")
+def bordered(sequence: ColumnOrName) -> Column:
+    """Tokens as one text in which each has its own space on either side, to locate phrases in."""
+    return padded(F.array_join(sequence, "  "))
+
+
+def first_position(text: ColumnOrName, phrase: ColumnOrName) -> Column:
+    """The position, from 1, at which a `bordered` text first has a phrase that it does contain."""
+    up_to_hit = F.left(text, F.position(bordered(F.split(phrase, " ")), text))
+    return F.regexp_count(up_to_hit, F.lit("  ")) + 1
+
+
+def hit_count(text: ColumnOrName, phrase: ColumnOrName) -> Column:
+    """How often a phrase occurs in a `bordered` text, not counting overlapping occurrences."""
+    needle = bordered(F.split(phrase, " "))
+    removed = F.octet_length(text) - F.octet_length(F.replace(text, needle))
+    return (removed / F.octet_length(needle)).cast("long")

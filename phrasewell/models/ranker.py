@@ -57,11 +57,12 @@ def describe_matches(index: TextIndex, topics: DataFrame) -> DataFrame:
     asked = asked_searches(topics)
     scores = score_matches(index, asked.rows).withColumn("bm25", bm25_score(index))
     matches = snapshot(scores.drop("words", "word_tfs"))
+    texts = with_computed(index.texts, body=text.bordered("tokens")).select("doc_id", "body")
     located = with_computed(
-        index.texts.select("doc_id", "tokens").join(matches.lookup, "doc_id"),
-        position=text.first_position("tokens", "first_phrase"),
-        n_hits=text.hit_count("tokens", "first_phrase"),
-        n_second_hits=F.zeroifnull(text.hit_count("tokens", "second_phrase")),
+        texts.join(matches.lookup, "doc_id"),
+        position=text.first_position("body", "first_phrase"),
+        n_hits=text.hit_count("body", "first_phrase"),
+        n_second_hits=F.zeroifnull(text.hit_count("body", "second_phrase")),
     )
     return (
         located.withColumns({"cosine_score": F.col("score"), "features": _features()})

@@ -24,7 +24,7 @@ def snippets(
     best = best_matches(index, asked.rows, k).select("search", "rank", "doc_id", "first_phrase")
     located = with_computed(
         index.texts.select("doc_id", "tokens").join(snapshot(best).lookup, "doc_id"),
-        position=text.first_position("tokens", "first_phrase"),
+        position=text.first_position(text.bordered("tokens"), "first_phrase"),
     )
     position = F.col("position")
     start = F.greatest(position - context, F.lit(1))

@@ -12,6 +12,7 @@ from phrasewell.operators.matching import anchored_candidates, keep_matches
 from phrasewell.operators.pages import count_matches
 from phrasewell.operators.searches import asked_searches, prepare_standing_searches, searchable
 from phrasewell.scale.as_of import next_events
+from phrasewell.scale.columns import with_computed
 from phrasewell.scale.ranking import top_k
 from phrasewell.scale.snapshots import checkpoint, snapshot
 from phrasewell.streaming.job import StreamJob
@@ -34,10 +35,11 @@ class SearchAlerts(StreamJob):
         return indexable_puts(changes).dropDuplicates(["change_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        versions = with_computed(version_documents(batch), body=text.bordered("tokens"))
         matches = (
-            keep_matches(anchored_candidates(version_documents(batch), self._searches))
+            keep_matches(anchored_candidates(versions, self._searches))
             .withColumnRenamed("doc_id", "change_id")
-            .withColumn("position", text.first_position("tokens", "first_phrase"))
+            .withColumn("position", text.first_position("body", "first_phrase"))
         )
         self._alerts.write(matches.join(self._asked.lookup, "search"), batch_id)
 

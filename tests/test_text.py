@@ -49,9 +49,14 @@ def test_bigrams_overlap_and_never_run_past_the_end(evaluate):
 
 
 def test_phrases_are_located_and_counted_on_token_borders(evaluate):
-    texts, phrase = ["xa b a bx a b a b", "a b", "𠀀 𠀁 a b"], F.lit("a b")
-    assert evaluate(lambda t: text.first_position(text.tokens(t), phrase), *texts) == [5, 1, 3]
-    assert evaluate(lambda t: text.hit_count(text.tokens(t), phrase), *texts) == [2, 1, 1]
+    def measure(function):
+        def of_text(value):
+            return function(text.bordered(text.tokens(value)), F.lit("a b"))
+
+        return evaluate(of_text, "xa b a bx a b a b", "a b", "𠀀 𠀁 a b")
+
+    assert measure(text.first_position) == [5, 1, 3]
+    assert measure(text.hit_count) == [2, 1, 1]
 
 
 def test_labels_and_numbers(evaluate):
