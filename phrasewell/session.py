@@ -1,8 +1,12 @@
 """The Spark session: how to make one, and what the library needs from any it is given."""
 
+import os
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +49,28 @@ def prepare(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(_checkpoint_root(spark))
     if spark.conf.get(_SPLIT_SKEWED_JOINS, None) is None:
         spark.conf.set(_SPLIT_SKEWED_JOINS, "true")
+    _show_package_to_workers(spark)
+
+
+def _show_package_to_workers(spark: SparkSession) -> None:
+    """Let Python workers also look for this package where the application found it."""
+    environment = spark.sparkContext.environment
+    places = environment.get("PYTHONPATH", "").split(os.pathsep)
+    places.append(str(Path(__file__).resolve().parents[1]))
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, places)))
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of the settings that the session leaves unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def _checkpoint_root(spark: SparkSession) -> str:

@@ -25,13 +25,18 @@ class Table:
         A table of texts that is too small to give every core a file split is spread over the
         cores first, since parsing a text costs far more than moving it. Large ones never are.
         """
-        path = f"{data_dir}/{self.name}.parquet"
-        rows = read_table(spark, self.schema, path)
-        cores = spark.sparkContext.defaultParallelism
-        if self.spread_by and Folder(spark, path).usage()[1] < cores * _FULL_TASK_BYTES:
-            return rows.repartition(cores, self.spread_by)
+        rows = self.read_in_place(spark, data_dir)
+        if self.spread_by:
+            cores = spark.sparkContext.defaultParallelism
+            n_files, n_bytes = Folder(spark, f"{data_dir}/{self.name}.parquet").usage()
+            if n_files < cores and n_bytes < cores * _FULL_TASK_BYTES:
+                return rows.repartition(cores, self.spread_by)
         return rows
 
+    def read_in_place(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Read the whole table as it is stored, for a job that begins with a shuffle."""
+        return read_table(spark, self.schema, f"{data_dir}/{self.name}.parquet")
+
     def read_stream(
         self, spark: SparkSession, folder: str, files_per_batch: int | None = None
     ) -> DataFrame:
