@@ -100,21 +100,23 @@ class _TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _FRAME:
             return
-        if tag in _BLOCKS or tag == "hr":
+        breaks_text = tag in _BLOCKS or tag == "hr"
+        if breaks_text:
             self._end_implied(tag)
         elif tag == "a":
             self.handle_endtag("a")
-        outer = self._open[-1]
+        outer, given = self._open[-1], dict(attrs)
+        hidden = "hidden" in given or bool(_HIDING_STYLE.search(given.get("style") or ""))
+        unseen = outer.unseen or hidden or tag in _UNSEEN
+        if breaks_text and not unseen:
+            self._end_run()
         self.nodes[outer.block].n_tags += 1
         if tag in _EMPTY:
             if tag == "br":
                 self.handle_data(" ")
             return
-        given = dict(attrs)
         names = " ".join([tag, *(given.get(name) or "" for name in _NAMING_ATTRIBUTES)])
-        hidden = "hidden" in given or bool(_HIDING_STYLE.search(given.get("style") or ""))
         in_link = outer.in_link or (tag == "a" and "href" in given)
-        unseen = outer.unseen or hidden or tag in _UNSEEN
         if tag in _BLOCKS:
             self.nodes.append(Node(tag, outer.block, _cues(names)))
             self._open.append(_Open(tag, len(self.nodes) - 1, 0, in_link, unseen))
@@ -141,7 +143,9 @@ class _TreeBuilder(HTMLParser):
         return self.parse_bogus_comment(i)
 
     def close(self) -> None:
-        super().close()
+        # A tag or comment that the page breaks off in is not text.
+        if not re.match("<[a-zA-Z/!?]", self.rawdata):
+            super().close()
         self._end_run()
 
     def _block_tag(self) -> str:
@@ -151,8 +155,6 @@ class _TreeBuilder(HTMLParser):
         ending = ("p", *_IMPLIED_ENDS.get(starting, ()))
         while self._block_tag() in ending and not self._in_unseen_inline():
             self._end(self._block_tag())
-        if not self._open[-1].unseen:
-            self._end_run()
 
     def _in_unseen_inline(self) -> bool:
         return self._open[-1].unseen and any(self._n_open[tag] for tag in _UNSEEN)
