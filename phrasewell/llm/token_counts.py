@@ -16,14 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from phrasewell import session
-from phrasewell.llm.batches import byte_slices, flat_bytes, offsets_of, segment_sums, text_function
+from phrasewell.llm.batches import byte_slices, offsets_of, segment_sums, text_function
 from phrasewell.llm.corpus import annotate, text_of
 from phrasewell.llm.tokenizer import Encoder, encoder_for
+from phrasewell.llm.word_table import KEY_BYTES, WordTable
 from phrasewell.scale.snapshots import snapshot
 
-_KEY_BYTES = 15
-_LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
-_MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 _SUMMARY = "words array<string>, counts array<long>"
 _SUMMARIES_PER_MERGE = 8
 _SLACK = 4
@@ -42,8 +40,9 @@ def count_tokens(
     frequent = pa.array([], pa.string())
     if encoder.by_words:
         frequent = frequent_pretokens(docs, text_col, table_size)
-    lengths = np.diff(encoder.encode_words(frequent)[1])
-    table = docs.sparkSession.sparkContext.broadcast(LengthTable(frequent, lengths))
+    lengths = WordTable(len(frequent))
+    lengths.add(frequent, encoder.word_lengths(frequent))
+    table = docs.sparkSession.sparkContext.broadcast(lengths)
 
     def counted(texts: pa.Array) -> pa.Array:
         counts = _count(texts, table.value, encoder_for(tokenizer_path))
@@ -52,54 +51,6 @@ def count_tokens(
     return annotate(docs, text_function(counted, "n_tokens long"), text_of(text_col))
 
 
-class LengthTable:
-    """An open-addressing table from short pre-tokens to their lengths, at 18 bytes a slot.
-
-    A key is the pre-token's own bytes and size, so a lookup is never wrong.
-    """
-
-    def __init__(self, words: pa.Array, lengths: np.ndarray):
-        self._bits = (2 * len(words) + 1).bit_length()
-        self._keys = np.zeros((2, 1 << self._bits), np.uint64)
-        self._lengths = np.full(1 << self._bits, -1, np.int16)
-        keys, waiting, slots = self._locate(words)
-        while len(waiting):
-            free = np.flatnonzero(self._lengths[slots] < 0)
-            winners = free[np.unique(slots[free], return_index=True)[1]]
-            self._keys[:, slots[winners]] = keys[:, waiting[winners]]
-            self._lengths[slots[winners]] = lengths[waiting[winners]]
-            waiting, slots = np.delete(waiting, winners), self._next(np.delete(slots, winners))
-
-    def get(self, words: pa.Array) -> np.ndarray:
-        """Each word's length in tokens, or -1 if it is not in the table."""
-        found = np.full(len(words), -1, np.int64)
-        keys, waiting, slots = self._locate(words)
-        while len(waiting):
-            lengths = self._lengths[slots]
-            equal = self._keys[0][slots] == keys[0][waiting]
-            equal &= self._keys[1][slots] == keys[1][waiting]
-            found[waiting] = np.where(equal, lengths, -1)
-            probing = np.flatnonzero(~equal & (lengths >= 0))
-            waiting, slots = waiting[probing], self._next(slots[probing])
-        return found
-
-    def _locate(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The words' keys, which of the words are short enough, and the first slot of those."""
-        data, offsets = flat_bytes(words)
-        starts, sizes = offsets[:-1], np.diff(offsets)
-        padded = np.concatenate([data, np.zeros(16, np.uint8)])
-        eight_from = np.ndarray(len(data) + 9, "<u8", padded, strides=(1,))
-        head = eight_from[starts] & _LOW_BYTES[np.minimum(sizes, 8)]
-        tail = eight_from[starts + 8] & _LOW_BYTES[np.clip(sizes - 8, 0, 7)]
-        keys = np.stack([head, tail << np.uint64(8) | sizes.astype(np.uint8)])
-        short = np.flatnonzero(sizes <= _KEY_BYTES)
-        mixed = (keys[0] * _MIXERS[0] + keys[1] * _MIXERS[1])[short]
-        return keys, short, (mixed >> np.uint64(64 - self._bits)).view(np.int64)
-
-    def _next(self, slots: np.ndarray) -> np.ndarray:
-        return (slots + 1) & (len(self._lengths) - 1)
-
-
 def frequent_pretokens(docs: DataFrame, text_col: str, size: int) -> pa.Array:
     """About the ``size`` commonest pre-tokens of all the texts, and never more."""
     session.prepare(docs.sparkSession)
@@ -128,7 +79,7 @@ def _summary(size: int, parts: Iterable[list[pa.Array]]) -> Iterator[pa.RecordBa
     """Add up words' counts, forgetting the rarest whenever there are too many, into one row."""
     held = []
     for words, counts in parts:
-        short = pc.less_equal(pc.binary_length(words), _KEY_BYTES)
+        short = pc.less_equal(pc.binary_length(words), KEY_BYTES)
         held.append(pa.table({"words": words, "counts": counts}).filter(short))
         if sum(map(len, held)) > 2 * _SLACK * size:
             held = [_commonest(held, _SLACK * size)]
@@ -146,12 +97,12 @@ def _commonest(tables: list[pa.Table], size: int) -> pa.Table:
     return counts.take(np.argsort(-counts["counts"].to_numpy())[:size])
 
 
-def _count(texts: pa.Array, table: LengthTable, encoder: Encoder) -> np.ndarray:
+def _count(texts: pa.Array, table: WordTable, encoder: Encoder) -> np.ndarray:
     if not encoder.by_words:
         return np.diff(encoder.encode_texts(texts)[1])
     split = pc.ascii_split_whitespace(texts)
     words = split.flatten()
     lengths = table.get(words)
     missed = np.flatnonzero(lengths < 0)
-    lengths[missed] = np.diff(encoder.encode_words(words.take(missed))[1])
+    lengths[missed] = encoder.word_lengths(words.take(missed))
     return segment_sums(lengths, offsets_of(split.value_lengths().to_numpy()))

@@ -11,11 +11,13 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from phrasewell.llm.batches import flat_bytes, offsets_of
+from phrasewell.llm.batches import expand_ranges, offsets_of
+from phrasewell.llm.word_table import WordTable
 
-_WORDS_PER_GENERATION = 300_000
-_LONGEST_CACHED_WORD = 64
-_TEXTS_PER_CALL = 2048
+# The cache takes about 140 MB when it is full, and then starts afresh.
+_CACHED_WORDS = 2**21
+_CACHED_IDS = 2**24
+_TEXTS_PER_CALL = 256
 _PROBE = " One  word,\tor two?\r\nIt's 12\x0b3\x0c.\n\n' s "
 
 
@@ -40,42 +42,47 @@ class Encoder:
         self.id_type = np.dtype("<u2" if self.n_ids <= 2**16 else "<u4")
         word_by_word = list(chain.from_iterable(self._encode(_PROBE.split())))
         self.by_words = [word_by_word] == self._encode([_PROBE])
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._clear_cache()
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts end to end, and the offsets that part them."""
         if not self.by_words:
-            return self._unpacked(pa.array(self._packed(texts.to_pylist()), pa.large_binary()))
+            return self._encode_each(texts.to_pylist())
         words = pc.ascii_split_whitespace(texts)
-        ids, offsets = self.encode_words(words.flatten())
-        return ids, offsets[offsets_of(words.value_lengths().to_numpy())]
-
-    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Like `encode_texts`, through the cache. Words that go unused for long are forgotten."""
-        if len(self._recent) > _WORDS_PER_GENERATION:
-            self._recent, self._older = {}, self._recent
-        numbered = words.dictionary_encode()
-        distinct = numbered.dictionary.to_pylist()
-        packed = list(map(self._recent.get, distinct))
-        missed = [place for place, ids in enumerate(packed) if ids is None]
-        unknown = [distinct[place] for place in missed if distinct[place] not in self._older]
-        encoded = dict(zip(unknown, self._packed(unknown)))
-        for place in missed:
-            word = distinct[place]
-            packed[place] = encoded[word] if word in encoded else self._older.pop(word)
-            if len(word) <= _LONGEST_CACHED_WORD:
-                self._recent[word] = packed[place]
-        return self._unpacked(pa.array(packed, pa.large_binary()).take(numbered.indices))
-
-    def _packed(self, texts: list[str]) -> list[bytes]:
-        calls = (texts[at : at + _TEXTS_PER_CALL] for at in range(0, len(texts), _TEXTS_PER_CALL))
-        encoded = chain.from_iterable(map(self._encode, calls))
-        return [np.array(ids, self.id_type).tobytes() for ids in encoded]
-
-    def _unpacked(self, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, offsets = flat_bytes(packed)
-        return data.view(self.id_type), offsets // self.id_type.itemsize
+        starts, sizes = self._look_up(words.flatten())
+        word_offsets = offsets_of(words.value_lengths().to_numpy())
+        return self._ids[expand_ranges(starts, sizes)], offsets_of(sizes)[word_offsets]
+
+    def word_lengths(self, words: pa.Array) -> np.ndarray:
+        """The number of tokens in each word."""
+        return self._look_up(words)[1]
+
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where in the cache each word's ids start, and how many they are. Misses are added."""
+        if not self._numbers.room or len(self._ids) > _CACHED_IDS:
+            self._clear_cache()
+        numbers = self._numbers.get(words)
+        missed = np.flatnonzero(numbers < 0)
+        new, first_number = words.take(missed).dictionary_encode(), len(self._offsets) - 1
+        numbers[missed] = first_number + new.indices.to_numpy()
+        ids, offsets = self._encode_each(new.dictionary.to_pylist())
+        self._offsets = np.append(self._offsets, len(self._ids) + offsets[1:])
+        self._ids = np.append(self._ids, ids)
+        self._numbers.add(new.dictionary, first_number + np.arange(len(new.dictionary)))
+        starts = self._offsets[numbers]
+        return starts, self._offsets[numbers + 1] - starts
+
+    def _clear_cache(self) -> None:
+        self._numbers = WordTable(_CACHED_WORDS)
+        self._ids, self._offsets = self._encode_each([])
+
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, sizes = [np.empty(0, self.id_type)], []
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            encoded = self._encode(texts[first : first + _TEXTS_PER_CALL])
+            ids.append(np.fromiter(chain.from_iterable(encoded), self.id_type))
+            sizes += map(len, encoded)
+        return np.concatenate(ids), offsets_of(sizes)
 
 
 @lru_cache(maxsize=2)

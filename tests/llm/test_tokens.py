@@ -11,8 +11,9 @@ from tokenizers import Tokenizer
 
 from phrasewell.llm import tokenizer
 from phrasewell.llm.packing import Slot, best_fit, pack_sequences, sequence_costs
-from phrasewell.llm.token_counts import LengthTable, count_tokens, frequent_pretokens
+from phrasewell.llm.token_counts import count_tokens, frequent_pretokens
 from phrasewell.llm.token_files import open_sequences, read_token_documents, write_token_files
+from phrasewell.llm.word_table import WordTable
 from tests.comparison import assert_same_rows, physical_plan
 from tests.llm.samples import (
     UNUSUAL_TEXTS,
@@ -55,7 +56,8 @@ def test_counts_are_those_of_the_library(spark, rows, name):
 
 def test_the_table_knows_its_own_short_words_and_no_others():
     held = list({*words(random.Random(6), 3000), "", "a", "a\0", "é" * 7, "x" * 15, "x" * 16})
-    table = LengthTable(pa.array(held), np.arange(len(held)))
+    table = WordTable(len(held))
+    table.add(pa.array(held), np.arange(len(held)))
     expected = [place if len(word.encode()) <= 15 else -1 for place, word in enumerate(held)]
     assert table.get(pa.array(held)).tolist() == expected
     assert set(table.get(pa.array(["a\0\0", "x" * 14, "x" * 271, "zzz"]))) == {-1}
@@ -67,7 +69,7 @@ def test_summaries_of_many_tasks_merge_into_the_commonest_words(spark):
 
 
 def test_the_cache_stays_right_when_it_overflows(monkeypatch):
-    monkeypatch.setattr(tokenizer, "_WORDS_PER_GENERATION", 10)
+    monkeypatch.setattr(tokenizer, "_CACHED_WORDS", 10)
     encoder, rng = tokenizer.Encoder(tokenizer.tokenizer_file(WORD_BPE)), random.Random(7)
     vocabulary = words(rng, 40)
     texts = [" ".join(rng.choices(vocabulary, k=12)) for _ in range(20)]
