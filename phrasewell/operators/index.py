@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from phrasewell.functions import weights
 from phrasewell.operators import documents, matching
-from phrasewell.scale.snapshots import Snapshot, join_by_frequency, snapshot
+from phrasewell.scale.snapshots import Snapshot, checkpoint, join_by_frequency, snapshot
 
 
 class Index(ABC):
@@ -75,6 +75,15 @@ class Index(ABC):
         known = join_by_frequency(counts, self.vocabulary, "term", "df")
         return known.withColumn("weight", F.col("tf") * F.col("idf"))
 
+    def with_lengths(self, matches: DataFrame) -> DataFrame:
+        """Add the columns of `lengths`. Only those of the matched documents are ever shuffled."""
+        if self.lengths.is_small:
+            return matches.join(self.lengths.lookup, "doc_id")
+        stored = checkpoint(matches)
+        ids = snapshot(stored.select("doc_id").distinct())
+        needed = self.lengths.around(ids.rows).rows.join(ids.lookup, "doc_id", "left_semi")
+        return stored.join(snapshot(needed).lookup, "doc_id")
+
     def unit_weights(self, per_document: DataFrame | None = None) -> DataFrame:
         """The sparse matrix: `counts` with ``idf``, ``weight``, ``doc_length``, ``unit_weight``.
 
@@ -121,16 +130,18 @@ class TextIndex(Index):
 
 
 class PostingsIndex(Index):
-    """An index over stored postings, optionally with their stored statistics."""
+    """An index over stored postings, optionally with stored statistics and a way to skip files."""
 
     def __init__(
         self,
         postings: DataFrame,
         vocabulary: Snapshot | None = None,
         lengths: Snapshot | None = None,
+        postings_around: matching.PostingsLookup | None = None,
     ):
         self.spark = postings.sparkSession
         self._postings = postings.select("term", "doc_id", "tf", "positions")
+        self._postings_around = postings_around or (lambda terms: self._postings)
         if vocabulary is not None:
             self.vocabulary = vocabulary
         if lengths is not None:
@@ -149,7 +160,7 @@ class PostingsIndex(Index):
         return self._postings
 
     def match(self, searches: Snapshot) -> DataFrame:
-        return matching.match_postings(self._postings, searches)
+        return matching.match_postings(self._postings_around, searches)
 
 
 def count_vocabulary(tokenized: DataFrame) -> Snapshot:

@@ -13,8 +13,8 @@ from phrasewell.functions import text
 from phrasewell.scale.columns import with_computed
 from phrasewell.scale.snapshots import JoinKeys, Snapshot, join_selective, shuffled, snapshot
 
-# Up to this many terms are handed to the Parquet reader as a filter, so that it can skip pages.
-_MOST_PUSHED_TERMS = 64
+# Given a table of terms, returns postings that include all of theirs.
+PostingsLookup = Callable[[DataFrame], DataFrame]
 
 
 def with_anchor(
@@ -94,7 +94,7 @@ def keep_matches(candidates: DataFrame) -> DataFrame:
     return candidates.where(_passes(holds)).drop("_text")
 
 
-def match_postings(postings: DataFrame, searches: Snapshot) -> DataFrame:
+def match_postings(postings_around: PostingsLookup, searches: Snapshot) -> DataFrame:
     """Match prepared searches by positions alone; see `Index.match` for the result.
 
     A phrase occurs where its words have consecutive positions. Gaps and doubly claimed
@@ -102,7 +102,8 @@ def match_postings(postings: DataFrame, searches: Snapshot) -> DataFrame:
     """
     second_words = F.coalesce(F.split("second_phrase", " "), F.array())
     each_word = F.explode(F.array_union(F.col("words.term"), second_words)).alias("term")
-    relevant = postings_of(postings, searches.rows.select(each_word))
+    terms = snapshot(searches.rows.select(each_word).distinct())
+    relevant = postings_around(terms.rows).join(terms.lookup, "term", "left_semi")
 
     candidates = relevant.select(F.col("term").alias("rarest_word"), "doc_id").join(
         searches.lookup, "rarest_word"
@@ -123,10 +124,7 @@ def match_postings(postings: DataFrame, searches: Snapshot) -> DataFrame:
 
 def postings_of(postings: DataFrame, terms: DataFrame) -> DataFrame:
     """Keep the postings or counts of the terms in a table with a ``term`` column."""
-    wanted = snapshot(terms.select("term").distinct())
-    if wanted.n_rows <= _MOST_PUSHED_TERMS:
-        return postings.where(F.col("term").isin([row.term for row in wanted.rows.collect()]))
-    return postings.join(wanted.lookup, "term", "left_semi")
+    return postings.join(snapshot(terms.select("term").distinct()).lookup, "term", "left_semi")
 
 
 def _passes(occurs: Callable[[Column], Column]) -> Column:

@@ -99,12 +99,8 @@ def prepare_scoring(index: Index, searches: DataFrame) -> Snapshot:
 def score_prepared(index: Index, prepared: Snapshot) -> DataFrame:
     """`score_matches` for searches that are already prepared."""
     dot = sum_over_words(lambda word, tf: word["query_weight"] * word["idf"] * tf)
-    return (
-        index.match(prepared)
-        .withColumn("score", weights.ratio(dot, "query_length"))
-        .join(index.lengths.lookup, "doc_id")
-        .withColumn("score", weights.ratio("score", "doc_length"))
-    )
+    matches = index.match(prepared).withColumn("score", weights.ratio(dot, "query_length"))
+    return index.with_lengths(matches).withColumn("score", weights.ratio("score", "doc_length"))
 
 
 def sum_over_words(share: Callable[[Column, Column], Column]) -> Column:

@@ -93,7 +93,7 @@ def weigh_words(bags: DataFrame, key: str, vocabulary: Snapshot) -> DataFrame:
     word = F.struct("term", "qtf", "df", "idf", query_weight)
     squares = F.transform(F.col("words.query_weight"), lambda weight: weight * weight)
     return (
-        join_snapshots(asked, vocabulary, "term")
+        join_snapshots(asked, vocabulary.around(asked.rows.select("term")), "term")
         .groupBy(key)
         .agg(F.sort_array(F.collect_list(word)).alias("words"))
         .withColumn("query_length", F.sqrt(weights.array_sum(squares)))

@@ -42,6 +42,10 @@ class Snapshot:
         """The same measurements for other rows, which the caller knows to be no larger."""
         return replace(self, rows=rows)
 
+    def around(self, keys: DataFrame) -> "Snapshot":
+        """At least the rows with one of some keys. A sorted table can leave out most others."""
+        return self
+
 
 def shuffled(rows: DataFrame) -> DataFrame:
     """Ask for a sort-merge join, which spills to disk and whose hot keys Spark can split."""

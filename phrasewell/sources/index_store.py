@@ -3,10 +3,15 @@
 Tables are never changed or deleted. Saving or merging writes new tables and then publishes the
 next manifest in one step, so readers see the old index or the new one, never a half-written one.
 One job at a time may write.
+
+Tables are sorted, and the manifest has each file's range of keys, so a search opens only the
+files of its words.
 """
 
 import json
 import uuid
+from collections.abc import Callable
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +21,18 @@ from phrasewell.operators import documents
 from phrasewell.operators.changes import indexable_puts, latest_changes, newest_per
 from phrasewell.operators.index import Index, PostingsIndex
 from phrasewell.scale.concurrency import concurrently
-from phrasewell.scale.snapshots import Snapshot, checkpoint, shuffled, snapshot
+from phrasewell.scale.snapshots import checkpoint, shuffled, snapshot
 from phrasewell.sources.filesystem import Folder
+from phrasewell.sources.sorted_tables import (
+    FileRange,
+    SortedSnapshot,
+    read_files_with,
+    write_sorted,
+)
 from phrasewell.sources.tables import read_table
 
 Manifest = dict[str, Any]
+TableEntry = dict[str, Any]
 
 # A posting's change_id is that of the put it came from, or null if it was saved with the corpus.
 # The versions are the applied puts and deletes, which make every older change to a file void.
@@ -30,6 +42,12 @@ _SCHEMAS = {
     "terms": "term string, df bigint, n_occurrences bigint, idf double",
     "documents": "doc_id {id}, n_tokens bigint, doc_length double, doc_no bigint",
 }
+_ORDERS = {
+    "postings": ["term", "doc_id"],
+    "versions": ["doc_id"],
+    "terms": ["term"],
+    "documents": ["doc_id"],
+}
 _MANIFESTS = "manifest-*.json"
 _NO_STATISTICS: Manifest = {"terms": [], "documents": [], "statistics": {}}
 
@@ -38,13 +56,16 @@ class IndexStore:
     """The index saved in a folder.
 
     After ``most_merges`` merges, their small tables are folded into one. The large table that the
-    index was first saved as is only rewritten by `compact`.
+    index was first saved as is only rewritten by `compact`. A file has ``file_rows`` at most.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, most_merges: int = 50):
+    def __init__(
+        self, spark: SparkSession, folder: str, most_merges: int = 50, file_rows: int = 10_000_000
+    ):
         self._spark = spark
         self._folder = Folder(spark, folder)
         self._most_merges = most_merges
+        self._file_rows = file_rows
 
     def exists(self) -> bool:
         """Whether a complete index has been saved here."""
@@ -67,17 +88,31 @@ class IndexStore:
         """Open the current index. Statistics that are not stored are computed when needed."""
         manifest = self._manifest()
         stored = {
-            kind: Snapshot(self._read(manifest, kind), **figures)
+            kind: SortedSnapshot(self._read(manifest, kind), **figures, files=files)
             for kind, figures in manifest["statistics"].items()
+            for files in [self._files(manifest, kind)]
         }
+        postings, files = self._read(manifest, "postings"), self._files(manifest, "postings")
+        live = self._live_filter(manifest)
         return PostingsIndex(
-            self._live_postings(manifest), stored.get("terms"), stored.get("documents")
+            live(postings),
+            stored.get("terms"),
+            stored.get("documents"),
+            lambda terms: live(read_files_with(postings, files, terms)),
         )
 
     def postings(self) -> DataFrame:
         """The current postings, each with the ``change_id`` that brought it, if any."""
         return self._live_postings(self._manifest())
 
+    def versions(self) -> DataFrame:
+        """``(doc_id, changed_at, change_id)``: the last put or delete applied to each file."""
+        return self._current_versions(self._manifest())
+
+    def revision(self) -> int:
+        """A number that rises whenever the index is written."""
+        return self._manifest()["number"]
+
     def merge(self, changes: DataFrame) -> None:
         """Apply puts and deletes, writing postings only for the files that they change.
 
@@ -90,8 +125,8 @@ class IndexStore:
             return
         written = documents.tokenize_files(indexable_puts(accepted.rows), keep=["change_id"])
         versions = accepted.rows.selectExpr("file_name AS doc_id", "changed_at", "change_id")
-        manifest["postings"].append(self._write_postings(documents.postings(written)))
-        manifest["versions"].append(self._write("versions", versions))
+        added = self._write_each(postings=documents.postings(written), versions=versions)
+        manifest |= {kind: manifest[kind] + tables for kind, tables in added.items()}
         if len(manifest["versions"]) > self._most_merges:
             manifest = self._rewritten(manifest, n_kept=1)
         self._publish(manifest | _NO_STATISTICS)
@@ -110,29 +145,35 @@ class IndexStore:
     def unused_tables(self) -> list[str]:
         """The paths of replaced tables, which may be deleted once no job reads an older index."""
         manifest = self._manifest()
-        used = {name for kind in _SCHEMAS for name in manifest[kind]}
+        used = {table["name"] for kind in _SCHEMAS for table in manifest[kind]}
         own = (name for name in self._folder.finished_tables() if name.split("-")[0] in _SCHEMAS)
         return [self._path(name) for name in own if name not in used]
 
     def _rewritten(self, manifest: Manifest, n_kept: int) -> Manifest:
         """Fold the versions, and all postings tables but the first ``n_kept``, into one each."""
         kept, folded = manifest["postings"][:n_kept], manifest["postings"][n_kept:]
-        postings = self._write_postings(self._live_postings(manifest | {"postings": folded}))
-        versions = self._write("versions", self._current_versions(manifest))
-        return manifest | {"postings": [*kept, postings], "versions": [versions]}
+        postings = self._live_postings(manifest | {"postings": folded})
+        written = self._write_each(postings=postings, versions=self._current_versions(manifest))
+        return manifest | written | {"postings": kept + written["postings"]}
 
     def _current_versions(self, manifest: Manifest) -> DataFrame:
         return newest_per(self._read(manifest, "versions"), "doc_id")
 
     def _live_postings(self, manifest: Manifest) -> DataFrame:
-        postings = self._read(manifest, "postings")
+        return self._live_filter(manifest)(self._read(manifest, "postings"))
+
+    def _live_filter(self, manifest: Manifest) -> Callable[[DataFrame], DataFrame]:
         if not manifest["versions"]:
-            return postings
+            return lambda postings: postings
         versions = self._current_versions(manifest)
         current = snapshot(versions.select("doc_id", F.col("change_id").alias("current_id")))
         is_live = F.col("change_id").eqNullSafe(F.col("current_id"))
-        live = postings.join(current.lookup, "doc_id", "left").where(is_live)
-        return live.select(*postings.columns)
+
+        def live(postings: DataFrame) -> DataFrame:
+            dated = postings.join(current.lookup, "doc_id", "left")
+            return dated.where(is_live).select(*postings.columns)
+
+        return live
 
     def _newer(self, latest: DataFrame, manifest: Manifest) -> DataFrame:
         if not manifest["versions"]:
@@ -151,33 +192,41 @@ class IndexStore:
     def _new_manifest(self, postings: DataFrame) -> Manifest:
         original = postings.withColumn("change_id", F.lit(None).cast("long"))
         return {
-            "number": self._manifest()["number"] if self.exists() else 0,
+            "number": self.revision() if self.exists() else 0,
             "id_type": postings.schema["doc_id"].dataType.simpleString(),
-            "postings": [self._write_postings(original)],
+            "postings": [self._write("postings", original)],
             "versions": [],
         } | _NO_STATISTICS
 
-    def _write_postings(self, postings: DataFrame) -> str:
-        # Sorting inside each file needs no shuffle, and lets Parquet skip to a term's pages.
-        return self._write("postings", postings.sortWithinPartitions("term"))
-
     def _write_statistics(self, index: Index) -> Manifest:
         tables = {"terms": index.vocabulary, "documents": index.lengths}
         figures = {
             kind: {"n_rows": table.n_rows, "n_bytes": table.n_bytes, "totals": table.totals}
             for kind, table in tables.items()
         }
-        names = {kind: [self._write(kind, table.rows)] for kind, table in tables.items()}
-        return names | {"statistics": figures}
+        written = self._write_each(**{kind: table.rows for kind, table in tables.items()})
+        return written | {"statistics": figures}
 
-    def _write(self, kind: str, rows: DataFrame) -> str:
+    def _write_each(self, **tables: DataFrame) -> Manifest:
+        steps = (partial(self._write, kind, rows) for kind, rows in tables.items())
+        return {kind: [entry] for kind, entry in zip(tables, concurrently(self._spark, *steps))}
+
+    def _write(self, kind: str, rows: DataFrame) -> TableEntry:
         name = f"{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(self._path(name))
-        return name
+        files = write_sorted(rows, self._path(name), _ORDERS[kind], self._file_rows)
+        return {"name": name, "files": files}
 
     def _read(self, manifest: Manifest, kind: str) -> DataFrame:
         schema = _SCHEMAS[kind].format(id=manifest["id_type"])
-        return read_table(self._spark, schema, *map(self._path, manifest[kind]))
+        paths = (self._path(table["name"]) for table in manifest[kind])
+        return read_table(self._spark, schema, *paths)
+
+    def _files(self, manifest: Manifest, kind: str) -> list[FileRange]:
+        return [
+            (f"{self._path(table['name'])}/{name}", first, last)
+            for table in manifest[kind]
+            for name, first, last in table["files"]
+        ]
 
     def _path(self, name: str) -> str:
         return f"{self._folder.path}/{name}"
@@ -191,5 +240,5 @@ class IndexStore:
     def _publish(self, manifest: Manifest) -> None:
         """Publish the successor of a manifest. This fails if another job got there first."""
         number = manifest["number"] + 1
-        content = json.dumps(manifest | {"number": number}, indent=2)
+        content = json.dumps(manifest | {"number": number})
         self._folder.publish_note(f"manifest-{number:010d}.json", content)

@@ -1,0 +1,77 @@
+"""Parquet tables that are sorted by a key, so that a lookup opens only the files that it needs."""
+
+import json
+from bisect import bisect_left
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from phrasewell.scale.snapshots import Snapshot
+from phrasewell.sources.tables import read_table
+
+# A file's name or path, and its first and last key.
+FileRange = tuple[str, str | int, str | int]
+
+
+def write_sorted(rows: DataFrame, path: str, order: list[str], file_rows: int) -> list[FileRange]:
+    """Write rows in order and return each file's range of the first column, the key.
+
+    Further columns let a common key spread over files. Only texts and whole numbers get ranges.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered.write.option("maxRecordsPerFile", file_rows).parquet(path)
+    key = order[0]
+    if rows.schema[key].dataType.simpleString() not in ("string", "int", "bigint"):
+        return []
+    files = read_table(rows.sparkSession, rows.schema, path).groupBy("_metadata.file_name")
+    return [tuple(file) for file in files.agg(F.min(key), F.max(key)).collect()]
+
+
+def read_files_with(table: DataFrame, files: Sequence[FileRange], keys: DataFrame) -> DataFrame:
+    """The part of a table that lies in files whose range holds a value of the column ``keys``.
+
+    However many keys there are, only the gaps between range ends that they fall in are collected.
+    """
+    if not files:
+        return table
+    (key,) = keys.columns
+    ends = sorted({end for _, *both in files for end in both})
+    listed = F.from_json(F.lit(json.dumps(ends)), f"array<{dict(table.dtypes)[key]}>")
+    lowest, highest, places = keys.agg(
+        F.min(key), F.max(key), F.sort_array(F.collect_set(_place(F.col(key), listed, len(ends))))
+    ).first()
+
+    def is_needed(first: str | int, last: str | int) -> bool:
+        start, stop = (2 * bisect_left(ends, end) + 1 for end in (first, last))
+        return bisect_left(places, start) < bisect_left(places, stop + 1)
+
+    needed = [path for path, *both in files if is_needed(*both)]
+    rows = read_table(table.sparkSession, table.schema, *needed)
+    return rows.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+
+
+@dataclass(frozen=True)
+class SortedSnapshot(Snapshot):
+    """A snapshot that is a sorted table."""
+
+    files: Sequence[FileRange] = ()
+
+    def around(self, keys: DataFrame) -> Snapshot:
+        if self.is_small:
+            return self
+        return self.with_rows(read_files_with(self.rows, self.files, keys))
+
+
+def _place(value: Column, ascending: Column, size: int) -> Column:
+    """2i + 1 for the element i, and 2i for a value just below it, by binary search."""
+    steps = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
+
+    def advance(n: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, n + step - 1) < value, n + step).otherwise(n)
+
+    def finish(n_below: Column) -> Column:
+        return 2 * n_below + F.get(ascending, n_below).eqNullSafe(value).cast("int")
+
+    return F.aggregate(steps, F.lit(0), advance, finish)
