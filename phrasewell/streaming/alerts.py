@@ -9,13 +9,13 @@ from phrasewell.functions import text, times
 from phrasewell.operators.changes import indexable_puts, version_documents
 from phrasewell.operators.index import Index
 from phrasewell.operators.matching import anchored_candidates, keep_matches
-from phrasewell.operators.pages import count_matches
 from phrasewell.operators.searches import asked_searches, prepare_standing_searches, searchable
 from phrasewell.scale.as_of import next_events
 from phrasewell.scale.columns import with_computed
 from phrasewell.scale.ranking import top_k
 from phrasewell.scale.snapshots import checkpoint, snapshot
 from phrasewell.streaming.job import StreamJob
+from phrasewell.streaming.outcomes import SearchOutcomes
 
 
 class SearchAlerts(StreamJob):
@@ -64,7 +64,7 @@ class LateAnswers(StreamJob):
         patience: timedelta = timedelta(days=7),
     ):
         super().__init__(spark, folder)
-        self._index, self._patience = index, patience
+        self._outcomes, self._patience = SearchOutcomes(self, index), patience
         self._waiting = self.table(
             "waiting", "query_id bigint, user_id bigint, search string, asked_at timestamp"
         )
@@ -95,7 +95,7 @@ class LateAnswers(StreamJob):
             F.array(F.min(changed) - patience, F.max(changed)).alias("answerable"),
         ).first()
         queries = batch.dropna(subset="query_id")
-        answered = snapshot(count_matches(self._index, queries))
+        answered = self._outcomes.answered(queries, batch_id)
         self._waiting.write(queries.join(answered.lookup, "search", "left_anti"), batch_id)
         self._versions.write(version_documents(batch.dropna(subset="change_id")), batch_id)
 

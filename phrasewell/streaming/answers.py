@@ -1,6 +1,7 @@
 """Answering queries as they arrive, against a saved index."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from phrasewell.operators.index import Index
 from phrasewell.operators.search import search_table
@@ -22,6 +23,7 @@ class AnswerQueries(StreamJob):
         self._answers = self.table(
             "answers", f"query_text string, doc_id {id_type}, score double, rank bigint"
         )
+        self._texts = self.table("texts", "query_text string, n_matches bigint")
         self._queries = self.table(
             "queries", "query_id bigint, query_text string, status string, n_matches bigint"
         )
@@ -31,13 +33,15 @@ class AnswerQueries(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         texts = snapshot(batch.select("query_text").dropna().distinct())
-        recorded = self._queries.read(batch_id).select("query_text", "n_matches")
-        known = snapshot(recorded.join(texts.lookup, "query_text", "left_semi").distinct())
+        known = snapshot(self._texts.read(batch_id).join(texts.lookup, "query_text", "left_semi"))
         new = texts.rows.join(known.lookup, "query_text", "left_anti")
-        self._answers.write(search_table(self._index, new), batch_id)
+        answers = search_table(self._index, new) if known.n_rows < texts.n_rows else None
+        self._answers.write(answers, batch_id)
 
-        totals = self._answers.read_batch(batch_id).groupBy("query_text").count()
-        answered = snapshot(known.rows.union(totals))
+        ranks = new.unionByName(self._answers.read_batch(batch_id), allowMissingColumns=True)
+        totals = ranks.groupBy("query_text").agg(F.count("rank").alias("n_matches"))
+        self._texts.write(totals, batch_id)
+        answered = snapshot(known.rows.union(self._texts.read_batch(batch_id)))
         records = parse_queries(batch).join(answered.lookup, "query_text", "left")
         self._queries.write(records.fillna(0, ["n_matches"]), batch_id)
 

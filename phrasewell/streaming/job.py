@@ -5,9 +5,18 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from phrasewell.session import default_settings
 from phrasewell.sources.tables import read_table, write_table
 from phrasewell.streaming.tables import AppendTable, KeyedTable
 
+# The streams accept rows however late, so their state must not have to fit the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A stream that maintains tables, and resumes where it stopped when started again.
@@ -21,15 +30,20 @@ class StreamJob(ABC):
         self.folder = folder
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch ``every`` interval such as "1 minute"; by default, catch up and stop."""
-        writer = self.prepare(*streams).writeStream.outputMode("update")
+        """Run a batch ``every`` interval such as "1 minute"; by default, catch up and stop.
+
+        State is kept in RocksDB unless the session names another store.
+        """
+        prepared = self.prepare(*streams)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            writer.foreachBatch(self._hand_over)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        with default_settings(prepared.sparkSession, _STATE_ON_DISK):
+            return (
+                prepared.writeStream.outputMode("update")
+                .foreachBatch(self._hand_over)
+                .option("checkpointLocation", f"{self.folder}/checkpoint")
+                .trigger(**trigger)
+                .start()
+            )
 
     def _hand_over(self, batch: DataFrame, batch_id: int) -> None:
         """Store the batch and process it in the job's own session.

@@ -1,4 +1,10 @@
-"""Parquet tables that a stream writes batch by batch, such that a batch can be run again."""
+"""Parquet tables that a stream writes batch by batch, such that a batch can be run again.
+
+Every batch writes a subfolder. Like the digits of a counter, each ``fold_every`` subfolders of
+one span are folded into one of the next, so a read needs few of them and can work out their
+names without listing the table. Subfolders that were folded may be deleted once the batch that
+folded them has been committed.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,79 +14,75 @@ from phrasewell.scale.ranking import top_k
 from phrasewell.sources.filesystem import Folder
 from phrasewell.sources.tables import read_table
 
-_PART = "batch"
-_WHOLE = "whole"
-
 
 class AppendTable:
-    """A table with a subfolder per batch. Unfinished subfolders are not read."""
+    """A table to which every batch adds its rows, if only none."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, fold_every: int = 16):
         self._spark = spark
         self._folder = Folder(spark, folder)
         self._columns = StructType.fromDDL(schema).fieldNames()
         self._schema = f"{schema}, batch_id bigint"
+        self._fold_every = fold_every
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's rows, in place of those of an earlier attempt at it."""
-        self._store(rows, batch_id, _PART)
+    def write(self, rows: DataFrame | None, batch_id: int) -> None:
+        """Store a batch's rows, or that it has none, in place of an earlier attempt's."""
+        rows = read_table(self._spark, self._schema) if rows is None else rows
+        stamped = rows.select(*self._columns, F.lit(batch_id).cast("long").alias("batch_id"))
+        if (span := self._span(batch_id)) > 1:
+            stamped = self._folded(self._stored(batch_id, batch_id + 1 - span).union(stamped))
+        stamped.write.parquet(self._path(batch_id), mode="overwrite")
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those ``before`` a batch."""
+        """The rows of all finished batches, or of those ``before`` a batch."""
         return self._stored(before).select(*self._columns)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch has added."""
-        rows = read_table(self._spark, self._schema, self._path(batch_id, _PART))
-        return rows.select(*self._columns)
-
-    def _path(self, batch_id: int, kind: str) -> str:
-        return f"{self._folder.path}/{batch_id:010d}-{kind}"
-
-    def _store(self, rows: DataFrame, batch_id: int, kind: str) -> None:
-        stamped = rows.select(*self._columns, F.lit(batch_id).cast("long").alias("batch_id"))
-        stamped.write.parquet(self._path(batch_id, kind), mode="overwrite")
-
-    def _stored(self, before: int | None) -> DataFrame:
-        paths: list[str] = []
-        for name in self._folder.finished_tables():
-            number, kind = name.split("-")
-            if before is not None and int(number) >= before:
-                break
-            if kind == _WHOLE:
-                paths.clear()
-            paths.append(self._path(int(number), kind))
+        rows = read_table(self._spark, self._schema, self._path(batch_id))
+        return rows.where(F.col("batch_id") == batch_id).select(*self._columns)
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance")
+
+    def _span(self, batch_id: int) -> int:
+        """How many batches, up to this one, its subfolder holds."""
+        span = 1
+        while (batch_id + 1) % (span * self._fold_every) == 0:
+            span *= self._fold_every
+        return span
+
+    def _path(self, batch_id: int) -> str:
+        return f"{self._folder.path}/{batch_id:010d}-of-{self._span(batch_id)}"
+
+    def _stored(self, before: int | None, first: int = 0) -> DataFrame:
+        if before is None:
+            finished = self._folder.finished_tables()
+            before = int(finished[-1].split("-")[0]) + 1 if finished else 0
+        paths = []
+        while before > first:
+            paths.append(self._path(before - 1))
+            before -= self._span(before - 1)
         return read_table(self._spark, self._schema, *paths)
 
 
 class KeyedTable(AppendTable):
-    """A table in which a key's row from the latest batch counts.
-
-    Every so often a batch stores the whole table, so reading never needs many subfolders.
-    """
+    """A table in which a batch has one row per key at most, and the latest batch's row counts."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, key: list[str], whole_every: int = 50
+        self, spark: SparkSession, folder: str, schema: str, key: list[str], fold_every: int = 16
     ):
-        super().__init__(spark, folder, schema)
+        super().__init__(spark, folder, schema, fold_every)
         self._key = key
-        self._whole_every = whole_every
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace rows, of which there may be one per key."""
-        if (batch_id + 1) % self._whole_every:
-            self._store(rows, batch_id, _PART)
-        else:
-            stamped = rows.select(*self._columns, F.lit(batch_id))
-            self._store(self._latest(self._stored(batch_id).union(stamped)), batch_id, _WHOLE)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current ``before`` a batch."""
-        return self._latest(self._stored(before))
+        return self._folded(self._stored(before)).select(*self._columns)
 
     def read_matching(self, keys: DataFrame, before: int) -> DataFrame:
         """The rows of `read` whose key agrees with a lookup of some or all of its columns."""
-        return self._latest(self._stored(before).join(keys, keys.columns, "left_semi"))
+        matching = self._stored(before).join(keys, keys.columns, "left_semi")
+        return self._folded(matching).select(*self._columns)
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return top_k(rows, self._key, [F.desc("batch_id")], 1, "_age").select(*self._columns)
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return top_k(rows, self._key, [F.desc("batch_id")], 1, "_age").drop("_age")

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from phrasewell.functions import times
 from phrasewell.functions.queries import OK
 from phrasewell.operators.index import Index
-from phrasewell.operators.pages import count_matches
 from phrasewell.operators.searches import parse_queries, searchable
 from phrasewell.scale.ranking import top_k
 from phrasewell.scale.snapshots import checkpoint, snapshot
 from phrasewell.streaming.job import StreamJob
+from phrasewell.streaming.outcomes import SearchOutcomes
 
 
 def _once(log: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ class QueryHealth(StreamJob):
         late_after: timedelta = timedelta(minutes=10),
     ):
         super().__init__(spark, folder)
-        self._index, self._late_after = index, late_after
+        self._outcomes, self._late_after = SearchOutcomes(self, index), late_after
         counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
         self._hours = self.keyed_table("hours", f"hour_start timestamp, {counts}", ["hour_start"])
 
@@ -108,15 +108,15 @@ class QueryHealth(StreamJob):
         arrived = checkpoint(
             parse_queries(batch).select(hour.alias("hour_start"), "search", late.alias("is_late"))
         )
-        matched = snapshot(count_matches(self._index, arrived))
+        matched = self._outcomes.answered(arrived, batch_id)
         added = snapshot(
             arrived.join(matched.lookup, "search", "left")
             .groupBy("hour_start")
             .agg(
                 F.count("*").alias("n_queries"),
                 F.count_if(F.isnull("search")).alias("n_bad"),
-                (F.count("search") - F.count("n_matches")).alias("n_no_result"),
-                F.count("n_matches").alias("n_answered"),
+                (F.count("search") - F.count("has_match")).alias("n_no_result"),
+                F.count("has_match").alias("n_answered"),
                 F.count_if("is_late").alias("n_late"),
             )
         )

@@ -8,7 +8,7 @@ from phrasewell.sources.tables import CORPUS_FILES, FILE_CHANGES, QUERY_LOG, SAV
 from phrasewell.streaming.alerts import LateAnswers, SearchAlerts
 from phrasewell.streaming.answers import AnswerQueries
 from phrasewell.streaming.indexing import TrackTerms, UpdateIndex
-from phrasewell.streaming.tables import KeyedTable
+from phrasewell.streaming.tables import AppendTable, KeyedTable
 from phrasewell.streaming.traffic import QueryHealth, QuerySessions, TrendingPhrases
 from tests.comparison import assert_same_rows
 from tests.samples import at, deliver, frame, index_of
@@ -177,11 +177,39 @@ def test_the_earliest_answer_wins_whichever_side_arrives_first(run, saved_index)
 
 def test_a_keyed_table_reads_from_its_last_whole_copy(spark, tmp_path):
     schema = "key string, value int"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], whole_every=2)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], fold_every=2)
     for batch_id, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)]]):
         table.write(frame(spark, schema, rows), batch_id)
-    (tmp_path / "0000000003-batch").mkdir()
+    (tmp_path / "0000000003-of-4").mkdir()
 
     assert_same_rows(table.read(), [("a", 2), ("b", 1), ("c", 3)])
     assert_same_rows(table.read(before=1), [("a", 1), ("b", 1)])
     assert not any("0000000000" in path for path in table.read().inputFiles())
+
+
+def test_an_append_table_is_folded_into_few_subfolders(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "value int", fold_every=2)
+    for batch_id in [0, 1, 2, 3, 3, 4, 5]:
+        table.write(frame(spark, "value int", [(batch_id,)]) if batch_id != 2 else None, batch_id)
+    assert_same_rows(table.read(), [(0,), (1,), (3,), (4,), (5,)])
+    assert_same_rows(table.read_batch(3), [(3,)])
+    read = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert read == {"0000000003-of-4", "0000000005-of-2"}
+
+
+@pytest.mark.parametrize("job_class", [AnswerQueries, QueryHealth, LateAnswers])
+def test_searches_seen_before_never_reach_the_index(
+    spark, saved_index, tmp_path, monkeypatch, job_class
+):
+    tables = [QUERY_LOG, FILE_CHANGES] if job_class is LateAnswers else [QUERY_LOG]
+    job = job_class(spark, str(tmp_path / "job"), saved_index)
+    deliver(tmp_path / FILE_CHANGES.name, FILE_CHANGES, [change(1, "7.txt", "whale", 9)])
+    for first_id in (1, 3):
+        queries = [asked(first_id, '"fish"'), asked(first_id + 1, '"whale"')]
+        deliver(tmp_path / QUERY_LOG.name, QUERY_LOG, queries)
+        streams = (table.read_stream(spark, str(tmp_path / table.name)) for table in tables)
+        result = job.catch_up(*streams)
+        monkeypatch.setattr(saved_index, "match", None)
+        monkeypatch.setattr(saved_index, "vocabulary", None)
+    assert result.count() == (1 if job_class is QueryHealth else 2)
+    assert list((tmp_path / "job" / "checkpoint" / "state").rglob("*.changelog"))
