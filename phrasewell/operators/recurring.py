@@ -1,16 +1,22 @@
 """Mining the phrases of any length that recur across many documents.
 
 A shared passage of n tokens holds n * n / 2 frequent phrases, nearly all of which merely repeat
-a longer one. Short phrases are therefore counted level by level, and longer ones only between
-the places where a short phrase is seen in more than one context.
+a longer one. Short phrases are therefore counted level by level. Longer ones are only grown from
+places that are seen after more than one token, as hashes, in rounds of multiplying length; each
+round drops the places whose phrase has become rare or is always preceded alike.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from phrasewell.functions import text
 from phrasewell.operators.documents import each_run
@@ -18,8 +24,17 @@ from phrasewell.operators.matching import probe_documents
 from phrasewell.scale.frequent import frequent_values
 from phrasewell.scale.snapshots import Snapshot, checkpoint, shuffled, snapshot
 
-# Phrases up to this many tokens are short. Longer ones are found from their first and last ones.
+# Phrases up to this many tokens are short. Each round makes the longer ones this many times longer.
 _SHORT = 8
+_GROWTH = 8
+
+# A long phrase is known by a polynomial hash of its tokens' hashes.
+_MODULUS = 2**127 - 1
+_BASE = 3**79
+_SIGHTINGS = pa.schema(
+    [("phrase", pa.binary()), ("n_words", pa.int32()), ("starts", pa.list_(pa.int32()))]
+    + [(side, pa.list_(pa.int64())) for side in ("before", "after")]
+)
 
 
 def recurring_phrases(
@@ -46,8 +61,10 @@ def recurring_phrases(
         level.select("words", "df", is_short.alias("reportable"))
         for level in (pairs, triples, longer)
     ]
-    found.append(_long_phrases(stored.rows, _branch_points(longer), support))
-    return _closed(checkpoint(reduce(DataFrame.unionByName, found)))
+    short = _closed(checkpoint(reduce(DataFrame.unionByName, found)))
+    closed = reduce(DataFrame.union, _long_phrases(stored.rows, _openings(longer), support), short)
+    phrase, n_words = text.joined("words").alias("phrase"), F.size("words").alias("n_words")
+    return closed.select(phrase, n_words, "df")
 
 
 def _grow(documents: DataFrame, seeds: DataFrame, n: int, longest: int, support: int) -> DataFrame:
@@ -58,91 +75,135 @@ def _grow(documents: DataFrame, seeds: DataFrame, n: int, longest: int, support:
         .select("doc_id", F.slice("tokens", F.col("position"), longest).alias("run"))
         .withColumn("lengths", F.sequence(F.lit(n + 1), F.size("run")))
     )
-    return checkpoint(_count_prefixes(runs, [], support))
+    return checkpoint(_count_prefixes(runs, support))
 
 
 def _occurrences(documents: DataFrame, phrases: Snapshot, n: int) -> DataFrame:
     return probe_documents(documents, each_run(documents, n), phrases, "words")
 
 
-def _count_prefixes(runs: DataFrame, kind: list[str], support: int) -> DataFrame:
+def _count_prefixes(runs: DataFrame, support: int) -> DataFrame:
     """Count the prefixes of each ``run`` that have the listed ``lengths``; keep frequent ones.
 
     Among a document's sorted runs, a prefix is new unless the run before has it too. That turns
     counting distinct documents into a sum, so equal runs merge before prefixes are spelled out.
     """
-    before = F.lag("run").over(Window.partitionBy("doc_id", *kind).orderBy("run"))
+    before = F.lag("run").over(Window.partitionBy("doc_id").orderBy("run"))
     agrees = F.zip_with("run", "before", lambda token, other: token.eqNullSafe(other))
     n_shared = F.array_position(F.array_append(agrees, False), False) - 1
     is_new = F.col("length") > F.col("n_shared")
     return (
         runs.withColumn("before", before)
-        .groupBy(*kind, "run", "lengths", F.zeroifnull(n_shared).alias("n_shared"))
+        .groupBy("run", "lengths", F.zeroifnull(n_shared).alias("n_shared"))
         .count()
         .withColumn("length", F.explode("lengths"))
-        .groupBy(*kind, F.slice("run", 1, F.col("length")).alias("words"))
+        .groupBy(F.slice("run", 1, F.col("length")).alias("words"))
         .agg(F.sum(F.when(is_new, F.col("count"))).alias("df"), F.sum("count").alias("n_seen"))
         .where(F.col("df") >= support)
     )
 
 
-def _branch_points(counted: DataFrame) -> Snapshot:
-    """Mark each frequent phrase of `_SHORT` tokens that a reportable phrase can open or close.
+def _openings(counted: DataFrame) -> Snapshot:
+    """The frequent phrases of `_SHORT` tokens that a longer reportable phrase can begin with.
 
-    One that is always preceded by the same token opens none, since that token could be put in
-    front without losing a document; likewise at the end.
+    One that is always preceded by the same token begins none, since that token could be put in
+    front without losing a document.
     """
-    own = counted.where(F.size("words") == _SHORT).select("words", "n_seen", F.lit("own"))
     extended = counted.where(F.size("words") == _SHORT + 1)
-    evidence = (
-        own.union(extended.select(F.slice("words", 2, _SHORT), "n_seen", F.lit("preceded")))
-        .union(extended.select(F.slice("words", 1, _SHORT), "n_seen", F.lit("followed")))
-        .toDF("words", "n_seen", "role")
-    )
-    return snapshot(
-        evidence.groupBy("words", "n_seen")
-        .agg(F.collect_set("role").alias("roles"))
-        .where(F.array_contains("roles", "own"))
-        .select(
-            "words",
-            (~F.array_contains("roles", "preceded")).alias("opens"),
-            (~F.array_contains("roles", "followed")).alias("closes"),
-        )
-    )
+    preceded = extended.select(F.slice("words", 2, _SHORT).alias("words"), "n_seen")
+    own = counted.where(F.size("words") == _SHORT)
+    return snapshot(own.join(shuffled(preceded), ["words", "n_seen"], "left_anti").select("words"))
+
+
+def _long_phrases(documents: DataFrame, openings: Snapshot, support: int) -> Iterator[DataFrame]:
+    """``(words, df)`` for the reportable phrases of each round."""
+    openers = _occurrences(documents, openings, _SHORT).select("doc_id", "position")
+    length = _SHORT
+    while True:
+        places = snapshot(openers.groupBy("doc_id").agg(F.collect_list("position").alias("starts")))
+        if not places.n_rows:
+            return
+        documents = checkpoint(documents.drop("starts").join(places.lookup, "doc_id"))
+        sightings = checkpoint(_sightings(documents, length, length * _GROWTH))
+        length *= _GROWTH
+        frequent = snapshot(_tally(sightings).where(F.col("df") >= support))
+        closed = frequent.rows.where("is_closed").select("example.*", "n_words", "df")
+        words = F.slice("tokens", F.col("position"), F.col("n_words")).alias("words")
+        yield documents.join(frequent.with_rows(closed).lookup, "doc_id").select(words, "df")
+
+        growing = frequent.rows.where(F.col("opens") & (F.col("n_words") == length))
+        longest = sightings.where(F.col("n_words") == length)
+        openers = longest.join(frequent.with_rows(growing).lookup, "phrase", "left_semi")
+        openers = openers.select("doc_id", F.explode("starts").alias("position"))
+
+
+def _sightings(documents: DataFrame, shortest: int, longest: int) -> DataFrame:
+    """Each document's distinct phrases at its ``starts``, beyond ``shortest`` up to ``longest``.
+
+    A row has the distinct tokens ``before`` and ``after`` the phrase, as hashes, with null for an
+    end of the document. Only for the longest phrases does it have all the ``starts``.
+    """
+    hashed = documents.withColumn("tokens", F.transform("tokens", lambda token: F.xxhash64(token)))
+    schema = StructType([documents.schema["doc_id"], *from_arrow_schema(_SIGHTINGS)])
+    return hashed.mapInArrow(partial(_sight_all, shortest, longest), schema)
+
+
+def _sight_all(
+    shortest: int, longest: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for doc_id, tokens, starts in zip(batch["doc_id"], batch["tokens"], batch["starts"]):
+            if rows := _sight(tokens.as_py(), starts.as_py(), shortest, longest):
+                found = pa.record_batch(list(zip(*rows)), _SIGHTINGS)
+                yield found.add_column(0, "doc_id", pa.repeat(doc_id, len(rows)))
+
+
+def _sight(tokens: list[int], starts: list[int], shortest: int, longest: int) -> list[tuple]:
+    prefixes = list(accumulate(tokens, lambda a, token: (a * _BASE + token) % _MODULUS, initial=0))
+    powers = list(accumulate(tokens, lambda power, _: power * _BASE % _MODULUS, initial=1))
+    edged, seen = [None, *tokens, None], {}
+    for start in starts:
+        for n in range(min(longest, len(tokens) - start + 1), shortest, -1):
+            phrase = (prefixes[start - 1 + n] - prefixes[start - 1] * powers[n]) % _MODULUS
+            places, before, after = seen.setdefault((phrase, n), ([], set(), set()))
+            places.append(start)
+            after.add(edged[start + n])
+            # The shorter phrases from here have then been seen after this token too.
+            if edged[start - 1] in before:
+                break
+            before.add(edged[start - 1])
+    return [(phrase.to_bytes(16, "big"), n, *map(list, rest)) for (phrase, n), rest in seen.items()]
+
+
+def _tally(sightings: DataFrame) -> DataFrame:
+    """Each phrase's ``df``, an ``example``, and what its neighbours say about it.
+
+    It ``is_closed`` if no token stands on the same side of it in all its documents, and ``opens``
+    longer phrases unless it is always preceded by the same token.
+    """
 
+    def contexts(side: str) -> Column:
+        return F.expr(f"transform({side}, token -> named_struct('side', '{side}', 'token', token))")
 
-def _long_phrases(documents: DataFrame, branch_points: Snapshot, support: int) -> DataFrame:
-    """Count the phrases from an opening to a closing branch point, and their extensions by one."""
-    position = F.col("position")
-    passage = position - F.row_number().over(Window.partitionBy("doc_id").orderBy("position"))
-    passages = (
-        _occurrences(documents, branch_points, _SHORT)
-        .select("doc_id", "position", "opens", "closes")
-        .withColumn("passage", passage)
-        .groupBy("doc_id", "passage")
+    example = F.struct("doc_id", F.col("starts")[0].alias("position")).alias("example")
+    every_context = F.inline(F.concat(*map(contexts, ("itself", "before", "after"))))
+    side, n_documents = F.col("side"), F.col("n_documents")
+    widest_extension = F.max(F.when(F.isnotnull("token"), n_documents).otherwise(0))
+    return (
+        sightings.withColumn("itself", F.array(F.lit(None).cast("long")))
+        .select("phrase", "n_words", example, every_context)
+        .groupBy("phrase", "n_words", "side", "token")
+        .agg(F.count("*").alias("n_documents"), F.min("example").alias("example"))
+        .groupBy("phrase", "n_words")
         .agg(
-            F.collect_list(F.when(F.col("opens"), position)).alias("starts"),
-            F.sort_array(F.collect_list(F.when(F.col("closes"), position + _SHORT))).alias("ends"),
+            F.max(n_documents).alias("df"),
+            F.min("example").alias("example"),
+            (widest_extension < F.max(n_documents)).alias("is_closed"),
+            (F.count_if(side == "before") > 1).alias("follows_several"),
+            F.bool_or((side == "before") & F.isnull("token")).alias("begins_a_document"),
         )
+        .withColumn("opens", F.col("follows_several") | F.col("begins_a_document"))
     )
-    # Each phrase is counted as it is, with a token added in front, and with one added behind.
-    variants = "stack(3, 0, 0, 1, 1, 0, 1) AS (lead, added)"
-    start = F.col("start")
-    long_ends = F.filter("ends", lambda end: end - start > _SHORT)
-    spans = (
-        passages.select("doc_id", "ends", F.explode("starts").alias("start"))
-        .selectExpr("*", variants)
-        .withColumn("lengths", F.transform(long_ends, lambda end: end - start + F.col("added")))
-        .where((F.size("lengths") > 0) & (start > F.col("lead")))
-        .drop("ends")
-    )
-    runs = (
-        documents.join(shuffled(spans), "doc_id")
-        .withColumn("run", F.slice("tokens", start - F.col("lead"), F.array_max("lengths")))
-        .withColumn("lengths", F.array_remove("lengths", F.size("run") + 1))
-    )
-    counted = _count_prefixes(runs, ["lead", "added"], support)
-    return counted.select("words", "df", (F.col("added") == 0).alias("reportable"))
 
 
 def _closed(frequent: DataFrame) -> DataFrame:
@@ -153,5 +214,5 @@ def _closed(frequent: DataFrame) -> DataFrame:
     return (
         frequent.where("reportable")
         .join(shuffled(accounted_for), ["words", "df"], "left_anti")
-        .select(text.joined("words").alias("phrase"), F.size("words").alias("n_words"), "df")
+        .select("words", "df")
     )

@@ -107,15 +107,18 @@ def test_pruned_search_gives_true_scores_and_nearly_the_best(inputs, dense):
     assert np.mean(shares) >= 0.9
 
 
-def test_pruned_search_falls_back_when_the_best_documents_lead_no_list(spark, monkeypatch):
+def test_pruned_search_deepens_when_the_best_documents_lead_no_list(spark, monkeypatch):
     # Each term is heaviest in documents of its own, yet the query suits those that mix them all.
     terms = "abcdef"
     texts = {f"{term}{n}.txt": f"{term} " * 9 + f"x{n}" for term in terms for n in range(10)}
     texts |= {f"mixed{n}.txt": " ".join(terms) for n in range(3)}
     index, queries = index_of(spark, texts), queries_of(spark, [" ".join(terms)])
     exact = rows_of(free_text.free_text_search(index, queries, k=3))
-    assert_same_rows(free_text.free_text_search(index, queries, k=3, quality=0.9), exact)
 
     monkeypatch.setattr(sparse_search, "exact_top_k", pytest.fail)
+    easy = queries_of(spark, [f"x{n}" for n in range(10)])
+    for asked in (queries, queries.union(easy)):
+        pruned = free_text.free_text_search(index, asked, k=3, quality=0.9)
+        assert_same_rows(pruned.where("query_text NOT LIKE 'x%'"), exact)
     rough = rows_of(free_text.free_text_search(index, queries, k=3, quality=0.1))
     assert {row[2] for row in rough}.isdisjoint(row[2] for row in exact)

@@ -101,6 +101,32 @@ def test_related_documents_among_copies_and_near_copies(large_scale, dense):
     assert_mostly_nearest(rows, dense)
 
 
+def test_neighbours_that_share_only_light_terms_are_found(spark):
+    def text(n: int) -> str:
+        light = [f"b{n // 2}x{i}" for i in range(200)]
+        return " ".join(light + 2 * [f"t{(n + 1) // 2 % 20}x{i}" for i in range(8)])
+
+    found = similarity.related_documents(index_of(spark, {f"{n}.txt": text(n) for n in range(40)}))
+    assert_same_rows(found.drop("similarity"), [(f"{n}.txt", f"{n ^ 1}.txt") for n in range(40)])
+
+
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    rng, n_copies, verify, n_verified = random.Random(3), 1200, similarity._Vectors.verify, []
+    extras = [f"e{n}" for n in range(n_copies // 2)]
+    texts = [" ".join(WORDS + rng.sample(extras, 2)) for _ in range(n_copies)]
+    texts += [f"other{n}" for n in range(2 * n_copies)]
+    named = {f"{n}.txt": text for n, text in enumerate(texts)}
+
+    def counting(vectors, pairs, threshold):
+        n_verified.append(pairs.count())
+        return verify(vectors, pairs, threshold)
+
+    monkeypatch.setattr(similarity._Vectors, "verify", counting)
+    rows = similarity.related_documents(index_of(spark, named)).collect()
+    assert_mostly_nearest(rows, DenseCorpus(named))
+    assert sum(n_verified) < 20 * n_copies
+
+
 def test_a_third_of_the_corpus_as_numbered_copies_is_compared_once(spark):
     n_documents = 30_000
     notice = F.when(F.col("id") % 3 == 0, "your parcel is on its way " * 20)
@@ -144,3 +170,11 @@ def test_a_long_text_that_was_copied_is_one_phrase(spark):
     text = random_text(random.Random(6), 20_000, WORDS)
     documents = documents_of(spark, {f"{n}.txt": text for n in range(3)})
     assert_same_rows(recurring.recurring_phrases(documents, min_documents=3), [(text, 20_000, 3)])
+
+
+@pytest.mark.parametrize("n_long, expected", [(1, {12: 13}), (10, {12: 22, 40_000: 10})])
+def test_a_long_run_of_one_token_is_not_spelled_out_at_every_length(spark, n_long, expected):
+    texts = ["0 " * 12] * 12 + ["0 " * 40_000] * n_long
+    documents = documents_of(spark, {f"{n}.txt": text for n, text in enumerate(texts)})
+    found = recurring.recurring_phrases(documents)
+    assert_same_rows(found, [(" ".join("0" * n), n, df) for n, df in expected.items()])
