@@ -1,18 +1,12 @@
 """Assigning subjects to documents with complement naive Bayes (Rennie et al., 2003)."""
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasewell.functions.weights import comparable
-from phrasewell.models.matrix import elementwise, weighted_sum
 from phrasewell.operators.index import TextIndex
-from phrasewell.scale.columns import with_computed
-from phrasewell.scale.snapshots import Snapshot, join_by_frequency, shuffled, snapshot
-
-# Every term has a weight per subject, so the subjects must be a modest, fixed list.
-MAX_SUBJECTS = 1000
+from phrasewell.scale.ranking import top_k
+from phrasewell.scale.snapshots import Snapshot, checkpoint, join_by_frequency, shuffled, snapshot
 
 
 def classify(index: TextIndex, examples: DataFrame) -> DataFrame:
@@ -24,48 +18,47 @@ def classify(index: TextIndex, examples: DataFrame) -> DataFrame:
     """
     ids = index.texts.select("doc_id")
     training = snapshot(examples.dropna(subset="subject").join(shuffled(ids), "doc_id"))
-    subjects = _subjects_by_size(training)
-    flagged = ids.join(training.lookup, "doc_id", "left").select(
-        "doc_id", F.isnotnull("subject").alias("is_training")
-    )
-    if not subjects:
-        unknown = F.lit(None).cast("string").alias("predicted_subject")
-        return flagged.select("doc_id", unknown, "is_training")
+    bonuses, subjects = _evidence(index, training)
+    by_size = [F.desc("n_examples"), "subject"]
+    commonest = subjects.rows.orderBy(*by_size).first()
 
-    evidence = (
-        join_by_frequency(index.counts(), _term_weights(index, training, subjects), "term", "df")
-        .groupBy("doc_id")
-        .agg(weighted_sum("1", len(subjects)))
+    n_known = F.max("n_known").over(Window.partitionBy("doc_id"))
+    votes = (
+        join_by_frequency(index.counts(), bonuses, "term", "df")
+        .groupBy("doc_id", "subject")
+        .agg(F.sum("bonus").alias("bonus"), F.sum("is_known").alias("n_known"))
+        .join(subjects.lookup, "subject")
+        .withColumn("vote", comparable(n_known * F.col("surprise") + F.col("bonus"), 6))
     )
-    votes = with_computed(evidence, votes=F.transform("vector", lambda vote: comparable(vote, 6)))
-    winners = votes.select("doc_id", F.array_position("votes", F.array_max("votes")).alias("place"))
-    subject = F.element_at(F.lit(subjects), F.coalesce("place", F.lit(1)).cast("int"))
-    return flagged.join(shuffled(winners), "doc_id", "left").select(
-        "doc_id", subject.alias("predicted_subject"), "is_training"
+    winners = top_k(votes, ["doc_id"], [F.desc("vote"), *by_size], 1)
+    predicted = F.coalesce("winner", F.lit(commonest and commonest.subject))
+    return (
+        ids.join(shuffled(winners.selectExpr("doc_id", "subject AS winner")), "doc_id", "left")
+        .join(training.lookup, "doc_id", "left")
+        .select("doc_id", predicted, F.isnotnull("subject"))
+        .toDF("doc_id", "predicted_subject", "is_training")
     )
 
 
-def _subjects_by_size(training: Snapshot) -> list[str]:
-    sizes = training.rows.groupBy("subject").count().orderBy(F.desc("count"), "subject")
-    subjects = [row.subject for row in sizes.take(MAX_SUBJECTS + 1)]
-    if len(subjects) > MAX_SUBJECTS:
-        raise ValueError(f"The examples have more than {MAX_SUBJECTS} different subjects")
-    return subjects
-
+def _evidence(index: TextIndex, training: Snapshot) -> tuple[Snapshot, Snapshot]:
+    """``(term, subject, df, bonus, is_known)`` and ``(subject, n_examples, surprise)``.
 
-def _term_weights(index: TextIndex, training: Snapshot, subjects: list[str]) -> Snapshot:
-    """``(term, df, vector)``: per subject, how surprising the term is in all other subjects."""
-    numbered = training.lookup.select(
-        "doc_id", (F.array_position(F.lit(subjects), F.col("subject")) - 1).alias("place")
-    )
-    elsewhere = elementwise("count_if(place != {i})", len(subjects))
-    counts = snapshot(
-        index.counts(numbered)
-        .groupBy("term")
-        .agg(F.count("*").alias("df"), elsewhere.alias("elsewhere")),
-        sums=elementwise("sum(elsewhere[{i}])", len(subjects)),
-    )
+    Apart from a part that all subjects share, each known term gives a subject its ``surprise``,
+    and a ``bonus`` if the subject's own examples have it. So only the pairs that were seen need a
+    row. Of the subjects without any bonus only the most surprised could win; every term has one
+    more row for that one, which also counts the known terms.
+    """
+    pairs = checkpoint(index.counts(training.lookup).groupBy("term", "subject").count())
+    terms = snapshot(pairs.groupBy("term").agg(F.sum("count").alias("df")), n_all=F.sum("df"))
     # Adding one to every count keeps an unseen pairing from being infinitely surprising.
-    log_totals = F.lit([math.log(total + counts.n_rows) for total in counts.totals["sums"]])
-    surprise = F.zip_with(log_totals, "elsewhere", lambda total, count: total - F.log1p(count))
-    return snapshot(counts.rows.select("term", "df", surprise.alias("vector")))
+    n_smoothed = (terms.totals["n_all"] or 0) + terms.n_rows
+    surprise = F.log(n_smoothed - F.sum(F.size("terms"))).alias("surprise")
+    by_subject = index.texts.join(training.lookup, "doc_id").groupBy("subject")
+    subjects = snapshot(by_subject.agg(F.count("*").alias("n_examples"), surprise))
+    outsider = subjects.rows.orderBy(F.desc("surprise"), F.desc("n_examples"), "subject").first()
+
+    bonus = (F.log1p("df") - F.log1p(F.col("df") - F.col("count"))).alias("bonus")
+    seen = pairs.join(terms.lookup, "term").select("term", "subject", "df", bonus)
+    unseen = terms.rows.select("term", F.lit(outsider and outsider.subject), "df", F.lit(0.0))
+    rows = seen.withColumn("is_known", F.lit(0)).union(unseen.withColumn("is_known", F.lit(1)))
+    return snapshot(rows), subjects

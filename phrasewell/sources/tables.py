@@ -68,6 +68,11 @@ SAVED_SEARCHES = Table("saved_searches", "search_id bigint, query_text string")
 TEST_TOPICS = Table("test_topics", "topic_id bigint, query_text string, held_out boolean")
 JUDGMENTS = Table("judgments", "topic_id bigint, file_name string, grade int")
 FILE_SUBJECTS = Table("file_subjects", "file_name string, subject string, held_out boolean")
+EDITED_PASSAGES = Table(
+    "edited_passages",
+    "passage_id bigint, passage_text string, edited_text string",
+    spread_by="passage_id",
+)
 DOCUMENTS = Table("documents", "doc_id bigint, text string", spread_by="doc_id")
 
 

@@ -193,5 +193,6 @@ def awkward_tables() -> dict[tables.Table, list[tuple]]:
         tables.TEST_TOPICS: topics,
         tables.JUDGMENTS: judgments,
         tables.FILE_SUBJECTS: [*subjects, ("gone.txt", "unseen", False)],
+        tables.EDITED_PASSAGES: [(number, text, None) for number, text in enumerate(texts)],
         tables.DOCUMENTS: [(number - 5, text) for number, text in enumerate(texts)],
     }

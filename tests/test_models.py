@@ -1,17 +1,17 @@
 """Learned models against exact linear algebra, planted structure and held-out data."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from phrasewell.models import clusters, latent, ranker, subjects, synonyms, topics
-from phrasewell.plans import learning
-from tests.brute_force import DenseCorpus, read_rows
+from phrasewell.models import clusters, concepts, latent, ranker, subjects, synonyms, topics
+from phrasewell.plans import learning, quality
+from tests.brute_force import DenseCorpus, read_rows, tokens_of
 from tests.comparison import assert_same_rows, rows_of
-from tests.samples import documents_of, frame, index_of, random_text
+from tests.samples import documents_of, frame, index_of, queries_of, random_text
 
 THEMES = "abc"
 
@@ -81,6 +81,31 @@ def test_latent_directions_are_orthonormal_and_nearly_optimal(either_scale):
     assert energies.sum() >= 0.95 * best
 
 
+def test_latent_energy_of_the_generated_corpus_is_nearly_the_best(spark, data_root):
+    units = DenseCorpus.read(data_root / "sf0.01").units
+    rows = learning.latent_semantic_index(spark, str(data_root / "sf0.01")).collect()
+    best = np.linalg.eigvalsh(units @ units.T)[-16:].sum()
+    assert (np.array([row.coordinates for row in rows]) ** 2).sum() >= 0.95 * best
+
+
+def test_concept_search_ranks_by_the_cosine_of_latent_coordinates(themed):
+    dense, model = DenseCorpus(themed_texts()), latent.fit_latent_index(themed, 4)
+    directions = np.array([row.directions for row in sorted(model.terms.collect())])
+    asked = queries_of(themed.spark, ['"a1 all a2 a2"', '"a2" AND "A2 a1"', '"all"', '"new"', "a1"])
+    rows = sorted(concepts.search_concepts(themed, model, asked).collect(), key=lambda r: r.rank)
+
+    weights = dense.idf * (dense.count(["a1", "a2"]) + np.log10(2) * dense.count(["a2"]))
+    query, coordinates = weights @ directions, (dense.units @ directions)[dense.lengths > 0]
+    cosines = coordinates @ query / np.linalg.norm(coordinates, axis=1) / np.linalg.norm(query)
+    assert [row[1:] for row in rows[::2]] == [row[1:] for row in rows[1::2]]
+    assert [row.score for row in rows[::2]] == pytest.approx(np.sort(cosines)[:-11:-1])
+    assert rows[0].query_coordinates == pytest.approx(query)
+    for row in rows:
+        assert row.doc_id[0] == "a"
+        assert row.n_shared_words == len({"a1", "a2"} & set(dense.tokens[row.doc_id]))
+    assert any(row.n_shared_words == 0 for row in rows)
+
+
 def test_weak_directions_are_found_among_many_equal_ones(spark):
     texts = {f"{n}.txt": f"own{n % 3000}" for n in range(3008)}
     model = latent.fit_latent_index(index_of(spark, texts))
@@ -127,6 +152,43 @@ def test_only_usable_examples_train_the_classifier(large_scale):
     )
 
 
+def test_any_number_of_subjects_can_be_told_apart(spark):
+    index = index_of(spark, {f"{n}.txt": f"all own{n % 1001}" for n in range(2002)})
+    catalogue = [(f"{n}.txt", f"s{n}") for n in range(1001)]
+    examples = frame(spark, "doc_id string, subject string", catalogue)
+    expected = [(f"{n}.txt", f"s{n % 1001}", n < 1001) for n in range(2002)]
+    assert_same_rows(subjects.classify(index, examples), expected)
+
+
+def test_the_learned_ranking_beats_the_cosine_on_held_out_topics(spark, data_root):
+    data_dir, grades, gains = str(data_root / "sf0.1"), defaultdict(int), defaultdict(float)
+    for row in read_rows(data_dir, "judgments"):
+        if row["grade"] in (1, 2, 3):
+            key = row["topic_id"], row["file_name"]
+            grades[key] = max(grades[key], row["grade"])
+    for row in quality.learned_ranking(spark, data_dir).where("rank <= 10").collect():
+        gains[row.topic_id] += grades.get((row.topic_id, row.file_name), 0) / np.log2(row.rank + 1)
+
+    files = read_rows(data_dir, "corpus_files")
+    eligible = (file for file in files if file["file_name"].endswith(".txt"))
+    top_level = (file for file in eligible if "/" not in file["file_name"])
+    indexed = {file["file_name"] for file in top_level if tokens_of(file["file_text"])}
+    held_out = {row["topic_id"] for row in read_rows(data_dir, "test_topics") if row["held_out"]}
+    relevant = defaultdict(list)
+    for (topic_id, name), grade in grades.items():
+        if topic_id in held_out and name in indexed:
+            relevant[topic_id].append(grade)
+    learned = [
+        gains[topic_id] / sum(grade / np.log2(rank + 1) for rank, grade in enumerate(best, 1))
+        for topic_id, own in relevant.items()
+        for best in [sorted(own, reverse=True)[:10]]
+    ]
+    measured = quality.retrieval_evaluation(spark, data_dir).collect()
+    assert len(learned) >= 150
+    by_cosine = [row.ndcg_at_10 for row in measured if row.topic_id in relevant]
+    assert np.mean(learned) > np.mean(by_cosine)
+
+
 @pytest.fixture(scope="module")
 def rerank(spark):
     """Per topic, a long text that opens with its word and a short one that ends with it."""
@@ -171,6 +233,47 @@ def test_topics_recover_the_themes(themed):
     assert purity({name: topic for name, _, topic in rows}) >= 0.95
 
 
+def test_topics_of_the_generated_corpus_follow_its_subjects(spark, data_root):
+    mixes = learning.topic_model(spark, str(data_root / "sf0.01"))
+    leading = dict(rows_of(mixes.groupBy("file_name").agg(F.max_by("topic_id", "share"))))
+    by_topic = defaultdict(Counter)
+    for entry in read_rows(data_root / "sf0.01", "file_subjects"):
+        if entry["subject"] and entry["file_name"] in leading:
+            by_topic[leading[entry["file_name"]]][entry["subject"]] += 1
+    sizes = [(max(counts.values()), counts.total()) for counts in by_topic.values()]
+    assert np.divide(*np.sum(sizes, axis=0)) >= 0.6
+
+
+def test_a_theme_in_most_documents_is_still_a_topic(spark):
+    rng, themes = random.Random(9), [["plough", "seed", "barn"], *[["sail", "mast", "keel"]] * 3]
+    texts = {f"{n}.txt": " ".join(rng.choices(themes[n % 4], k=5)) for n in range(120)}
+    model = topics.fit_topics(index_of(spark, texts), n_topics=2, n_leading=3)
+    leading = sorted(sorted(row.leading_terms) for row in model.topics.collect())
+    assert leading == [["barn", "plough", "seed"], ["keel", "mast", "sail"]]
+
+
+def test_every_term_with_a_context_gets_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(synonyms, "_CONTEXTS_PER_PART", 20)
+    texts = themed_texts() | {"1.txt": "all z0 " * 500, "2.txt": "only once", "3.txt": "alone"}
+    vectors = synonyms.term_vectors(documents_of(spark, texts), n_dimensions=4)
+    found = synonyms.nearest_terms(vectors)
+    terms = set(DenseCorpus(texts).terms) - {"alone"}
+    assert_same_rows(found.groupBy("term").count(), [(term, 5) for term in terms])
+
+
+def test_suggested_words_include_most_that_editors_chose(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    found = learning.passage_synonyms(spark, data_dir)
+    suggested = set(rows_of(found.select("term", "neighbor_term")))
+    versions = [
+        (tokens_of(row["passage_text"]), tokens_of(row["edited_text"]))
+        for row in read_rows(data_dir, "edited_passages")
+    ]
+    aligned = (pair for old, new in versions if len(old) == len(new) for pair in zip(old, new))
+    swaps = [(old, new) for old, new in aligned if old != new]
+    assert np.mean([swap in suggested for swap in swaps]) >= 0.6
+
+
 def test_nearest_terms_share_a_theme(either_scale):
     vectors = synonyms.term_vectors(documents_of(either_scale, themed_texts()), n_dimensions=4)
     rows = synonyms.nearest_terms(vectors).where(F.col("term").rlike("^[abc][0-9]")).collect()
@@ -183,7 +286,7 @@ def test_nearest_terms_are_mostly_the_true_ones_when_the_space_is_cut(spark):
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     named = [(str(n), point) for n, point in enumerate(points.tolist())]
     vectors = frame(spark, "term string, vector array<double>", named)
-    rows = synonyms.nearest_terms(vectors, cell_terms=100).collect()
+    rows = synonyms.nearest_terms(vectors, block_terms=100).collect()
 
     cosines = points @ points.T
     fifth_best = np.sort(cosines, axis=1)[:, -6]
