@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from phrasewell.operators import search
 from phrasewell.operators.index import TextIndex
+from phrasewell.operators.posting_lists import INDEX_STYLES, PREVIEW_LINES
 from phrasewell.operators.reports import PAGE_DOCUMENTS
 from phrasewell.plans import engine
 from phrasewell.plans.registry import JOBS, run_job
@@ -32,8 +33,6 @@ STREAMS = {
 }
 FEEDS = {"queries": tables.QUERY_LOG, "changes": tables.FILE_CHANGES, "files": tables.CORPUS_FILES}
 
-_MOST_SHOWN_ROWS = 1000
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -54,16 +53,29 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Index a folder of text files, write the five reports and answer searches."""
-    if arguments.searches:
-        searches = tables.read_table(spark, tables.SAVED_SEARCHES.schema, arguments.searches)
-    else:
-        searches = _typed_searches(spark, arguments.query)
-    summary = engine.run_engine(
-        spark, arguments.input_dir, arguments.output_dir, searches, arguments.page_documents
-    )
+    folders = arguments.input_dir, arguments.output_dir
+    searches = _searches(spark, arguments)
+    summary = engine.run_engine(spark, *folders, searches, arguments.page_documents)
     _show(summary, "search_id")
 
 
+def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Answer searches over a folder of text files, and write their worked score sheets."""
+    folders = arguments.input_dir, arguments.output_dir
+    searches = _searches(spark, arguments)
+    engine.report_searches(spark, *folders, searches)
+    print(f"Wrote {arguments.output_dir}/score_sheets. These searches could not be answered:")
+    _show(search.bad_queries(searches), "search_id")
+
+
+def _index_text(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Write only the index text of a folder, and show its size and first lines."""
+    written = engine.index_folder(spark, arguments.input_dir, arguments.output_dir, arguments.style)
+    print(f"Wrote {written.n_terms} terms to {arguments.output_dir}/{engine.INDEX_TEXT}")
+    for row in sorted(written.first_lines(PREVIEW_LINES).collect()):
+        print(row.line)
+
+
 def _index(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Save the index of a folder of text files, for later searches."""
     index = TextIndex(engine.folder_documents(spark, arguments.input_dir))
@@ -90,6 +102,12 @@ def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
     store.refresh()
 
 
+def _sync(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Bring a saved index up to date with a folder that has no change log."""
+    actions = engine.sync_folder(spark, arguments.input_dir, arguments.index_dir)
+    _show(actions.groupBy("action").count(), "action")
+
+
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Rewrite a much-changed index in one piece, and list the tables it no longer uses."""
     store = IndexStore(spark, arguments.index_dir)
@@ -124,12 +142,19 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job.result().show()
 
 
+def _searches(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    if arguments.searches:
+        return tables.read_table(spark, tables.SAVED_SEARCHES.schema, arguments.searches)
+    return _typed_searches(spark, arguments.query)
+
+
 def _typed_searches(spark: SparkSession, texts: list[str]) -> DataFrame:
     return spark.createDataFrame(list(enumerate(texts, start=1)), tables.SAVED_SEARCHES.schema)
 
 
 def _show(rows: DataFrame, *order: str) -> None:
-    rows.orderBy(*order).show(_MOST_SHOWN_ROWS, truncate=False)
+    stored = snapshot(rows, bulk=True)
+    stored.rows.orderBy(*order).show(stored.n_rows, truncate=False)
 
 
 def _positive(value: str) -> int:
@@ -157,15 +182,20 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument(
         "--page-documents", type=_positive, default=PAGE_DOCUMENTS, help="columns of a matrix page"
     )
-    asked = run.add_mutually_exclusive_group()
-    asked.add_argument("--query", action="append", default=[], help="a query; may be repeated")
-    asked.add_argument("--searches", help="a Parquet table of search_id and query_text")
+    for answering in (run, command("report", _report, "input_dir", "output_dir")):
+        asked = answering.add_mutually_exclusive_group()
+        asked.add_argument("--query", action="append", default=[], help="a query; may be repeated")
+        asked.add_argument("--searches", help="a Parquet table of search_id and query_text")
+    command("index-text", _index_text, "input_dir", "output_dir").add_argument(
+        "--style", choices=INDEX_STYLES, default="labels", help="'doc7: 1' or '7.txt: 0'"
+    )
 
     command("index", _index, "input_dir", "index_dir")
     asking = command("search", _search, "index_dir", "query")
     asking.add_argument("--top", type=_positive, default=search.PAGE_SIZE, help="results to show")
     asking.add_argument("--explain", action="store_true", help="show each word's share")
     command("merge", _merge, "index_dir", "changes")
+    command("sync", _sync, "input_dir", "index_dir")
     command("compact", _compact, "index_dir")
 
     commands.add_parser("jobs", help="List the ready-made jobs.")

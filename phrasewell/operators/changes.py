@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from phrasewell.functions.names import is_indexable
 from phrasewell.operators.documents import tokenize
+from phrasewell.scale.as_of import next_events
 from phrasewell.scale.ranking import top_k
 from phrasewell.scale.snapshots import checkpoint, snapshot
 
@@ -31,6 +32,22 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return newest_per(changes.where(_is_known()), "file_name")
 
 
+def file_history(changes: DataFrame) -> DataFrame:
+    """``(file_name, file_text, since, until)``: each state that a top-level text file went through.
+
+    A delete leaves a null text, and the last state has a null ``until``.
+    """
+    text = F.when(F.col("change_kind") == PUT, F.col("file_text")).alias("file_text")
+    relevant = changes.where(_is_known() & is_indexable("file_name"))
+    standing = top_k(relevant, ["file_name", "changed_at"], [F.desc("change_id")], 1)
+    states = checkpoint(standing.select("file_name", text, F.col("changed_at").alias("at")))
+    moments = states.drop("file_text")
+    following = snapshot(next_events(moments, moments, "file_name"))
+    return states.join(following.lookup, ["file_name", "at"], "left").selectExpr(
+        "file_name", "file_text", "at AS since", "event.at AS until"
+    )
+
+
 def indexable_puts(changes: DataFrame) -> DataFrame:
     """The changes that bring a new version of a top-level text file."""
     return changes.where((F.col("change_kind") == PUT) & is_indexable("file_name"))

@@ -1,8 +1,8 @@
 """Jobs that build, export and maintain the positional index."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from phrasewell.functions.names import is_indexable
 from phrasewell.functions.weights import ratio
 from phrasewell.operators import documents, posting_lists
 from phrasewell.operators.changes import unknown_changes
@@ -17,8 +17,7 @@ def positional_index_zero_based(
 ) -> DataFrame:
     """Write the index text with file names as labels and positions from 0; return its entries."""
     folder = f"{output_folder(spark, output_dir)}/positional_index_zero_based"
-    tokenized = corpus_documents(spark, data_dir)
-    return write_index_file(tokenized, folder, label=F.col("doc_id"), first_position=0)
+    return write_index_file(corpus_documents(spark, data_dir), folder, "file-names").entries()
 
 
 def positional_index_nested(
@@ -61,6 +60,20 @@ def index_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return _stored_postings(store).select("term", "file_name", "positions", "idf", unit_weight)
 
 
+def index_contents(store: IndexStore) -> DataFrame:
+    """All that a saved index holds: ``(file_name, term, positions, unit_weight, change_id)``.
+
+    A text file whose last change left no document has one row, with that change alone.
+    """
+    index = store.open()
+    weighted = index.weigh(store.postings()).join(index.lengths.lookup, "doc_id")
+    unit_weight = ratio("weight", "doc_length").alias("unit_weight")
+    present = weighted.select("doc_id", "term", "positions", unit_weight, "change_id")
+    changed = store.versions().where(is_indexable("doc_id")).select("doc_id", "change_id")
+    gone = changed.join(index.lengths.lookup, "doc_id", "left_anti")
+    return by_file_name(present.unionByName(gone, allowMissingColumns=True))
+
+
 def _stored_postings(store: IndexStore) -> DataFrame:
     index = store.open()
     return by_file_name(index.weigh(index.postings()).join(index.lengths.lookup, "doc_id"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from phrasewell.functions import text
 from phrasewell.operators import chains, free_text, phrases, query_log, search, searches, spelling
 from phrasewell.operators.pages import first_pages
+from phrasewell.operators.staleness import staleness
 from phrasewell.plans.common import (
     by_file_name,
     corpus_documents,
@@ -14,7 +15,7 @@ from phrasewell.plans.common import (
     output_folder,
 )
 from phrasewell.scale.snapshots import checkpoint
-from phrasewell.sources.tables import QUERY_LOG, write_table
+from phrasewell.sources.tables import FILE_CHANGES, QUERY_LOG, write_table
 
 PRUNED_QUALITY = 0.9
 
@@ -104,6 +105,12 @@ def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling.suggest(vocabulary, unknown)
 
 
+def index_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count for each query what an index that is never updated misses or wrongly returns."""
+    changes, log = FILE_CHANGES.read(spark, data_dir), QUERY_LOG.read(spark, data_dir)
+    return staleness(corpus_index(spark, data_dir), changes, log)
+
+
 def _logged_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return QUERY_LOG.read(spark, data_dir).select("query_id", "query_text").distinct()
 

@@ -2,10 +2,12 @@
 
 import re
 import uuid
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
-_SPARK_OUTPUT = "{part-*,_SUCCESS,_temporary,.*.crc,.spark-staging-*,__magic*}"
+_SPARK_OUTPUT = "{part-*,_SUCCESS,_draft-*,_temporary,.*.crc,.spark-staging-*,__magic*}"
 
 
 def literal_path(path: str) -> str:
@@ -13,6 +15,13 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def arrow_storage(path: str) -> tuple[fs.FileSystem, str]:
+    """Pyarrow's file system and location for a `Folder.path`, to reach it from inside a task."""
+    if path.startswith("file:") or "://" not in path:
+        return fs.LocalFileSystem(), path.removeprefix("file:")
+    return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
 

@@ -1,19 +1,29 @@
-"""Reading a folder of text files as a table with one row per file."""
+"""Reading a folder of text files as a table with one row per file.
+
+Spark's own file sources walk every subfolder, skip names that start with "_" or ".", and cannot
+open names with ":". So one task lists the top level, once, and the names are dealt out to be read.
+"""
 
 import math
-from urllib.parse import quote
+import os
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import islice
 
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasewell.functions.names import TEXT_SUFFIX, is_indexable
-from phrasewell.sources.filesystem import Folder, literal_path
-
-# Spark's file sources skip names that start with "_" or ".", and cannot open names with ":".
-_AWKWARD_NAMES = "{_*,.*,*:*}"
+from phrasewell import session
+from phrasewell.functions.names import TEXT_SUFFIX
+from phrasewell.scale.snapshots import snapshot
+from phrasewell.sources.filesystem import Folder, arrow_storage
 
 _TASK_BYTES = 128 * 1024 * 1024
 _OPENING_COST_BYTES = 16 * 1024
+_NAMES_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 4 * 1024 * 1024
 
 
 def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -25,41 +35,44 @@ def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
     folder = Folder(spark, path)
     if not folder.exists():
         raise FileNotFoundError(f"There is no folder {folder.path}")
-    files = _read_ordinary_files(spark, folder)
-    awkward = [name for name in folder.file_names(_AWKWARD_NAMES) if name.endswith(TEXT_SUFFIX)]
-    if awkward:
-        files = files.unionByName(_read_named_files(spark, folder, awkward))
+    session.prepare(spark)
+    once = spark.range(1, numPartitions=1)
+    listing = once.mapInArrow(partial(_list, folder.path), "file_name string, size long")
+    cost = F.zeroifnull(F.sum(F.col("size") + _OPENING_COST_BYTES))
+    listed = snapshot(listing, bulk=True, cost=cost)
+    n_tasks = math.ceil(listed.totals["cost"] / _TASK_BYTES)
+    n_tasks = max(n_tasks, spark.sparkContext.defaultParallelism)
+    dealt = listed.rows.repartition(n_tasks, "file_name")
+    files = dealt.mapInArrow(partial(_read, folder.path), "file_name string, content binary")
     file_text = F.make_valid_utf8(F.col("content").cast("string"))
     return files.select("file_name", file_text.alias("file_text"))
 
 
-def _read_ordinary_files(spark: SparkSession, folder: Folder) -> DataFrame:
-    # The recursive lookup only stops a subfolder such as "a=1" from being taken as a partition.
-    files = spark.read.format("binaryFile").load(
-        literal_path(folder.path), pathGlobFilter=f"*{TEXT_SUFFIX}", recursiveFileLookup=True
-    )
-    # Spark would start a task for every 32 files, however small they are.
-    n_files, n_bytes = folder.usage()
-    n_tasks = math.ceil((n_bytes + n_files * _OPENING_COST_BYTES) / _TASK_BYTES)
-    return (
-        files.where(~F.col("_metadata.file_name").contains(":"))
-        .select(F.substr("path", F.lit(len(folder.path) + 2)).alias("file_name"), "content")
-        .where(is_indexable("file_name"))
-        .coalesce(max(n_tasks, spark.sparkContext.defaultParallelism))
-    )
-
+def _list(folder: str, triggers: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _ in triggers:
+        files = _text_files(folder)
+        while some := list(islice(files, _NAMES_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some)), ["file_name", "size"])
 
-def _read_named_files(spark: SparkSession, folder: Folder, names: list[str]) -> DataFrame:
-    uri = quote(folder.path, safe=":/@")
 
-    def read(batches):
-        from pyarrow import RecordBatch, fs
+def _text_files(folder: str) -> Iterator[tuple[str, int]]:
+    storage, root = arrow_storage(folder)
+    if isinstance(storage, pa.fs.LocalFileSystem):
+        entries = (entry for entry in os.scandir(root) if entry.name.endswith(TEXT_SUFFIX))
+        return ((entry.name, entry.stat().st_size) for entry in entries if entry.is_file())
+    found = (info for info in storage.get_file_info(pa.fs.FileSelector(root)) if info.is_file)
+    return ((info.base_name, info.size) for info in found if info.path.endswith(TEXT_SUFFIX))
 
-        storage, root = fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            for name in batch["file_name"].to_pylist():
-                with storage.open_input_file(f"{root}/{name}") as file:
-                    yield RecordBatch.from_pydict({"file_name": [name], "content": [file.read()]})
 
-    listed = spark.createDataFrame([(name,) for name in names], "file_name string")
-    return listed.mapInArrow(read, "file_name string, content binary")
+def _read(folder: str, listed: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    storage, root = arrow_storage(folder)
+    files, n_bytes = [], 0
+    for name in (name for batch in listed for name in batch["file_name"].to_pylist()):
+        with storage.open_input_file(f"{root}/{name}") as file:
+            files.append({"file_name": name, "content": file.read()})
+        n_bytes += len(files[-1]["content"]) + len(name)
+        if n_bytes >= _BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(files)
+            files, n_bytes = [], 0
+    if files:
+        yield pa.RecordBatch.from_pylist(files)

@@ -30,6 +30,29 @@ def test_run_writes_reports_and_sums_up_the_searches(command, tmp_path):
     assert "doc1 length 1.373462\n" in read_text(tmp_path / "out" / "normalized_tfidf")
 
 
+def test_the_index_text_alone_is_written_in_either_style(command, tmp_path):
+    folders = lay_out(tmp_path / "in", VERSES), tmp_path / "out"
+    for style, first_line in (("labels", "angels doc7: 1;"), ("file-names", "angels 7.txt: 0;")):
+        size, *lines = command("index-text", *folders, "--style", style).splitlines()
+        assert "15 terms" in size and lines[0].startswith(first_line)
+        assert lines == read_text(tmp_path / "out" / "positional_index").splitlines()[:10]
+    assert [path.name for path in folders[1].iterdir()] == ["positional_index"]
+
+
+def test_score_sheets_are_written_despite_a_bad_search(command, tmp_path):
+    folders = lay_out(tmp_path / "in", VERSES), tmp_path / "out"
+    assert "no_phrase" in command("report", *folders, "--query", "oops", "--query", '"calpurnia"')
+    assert read_text(tmp_path / "out" / "score_sheets").endswith("returned docs    doc2\n")
+
+
+def test_a_synced_index_shows_as_many_results_as_were_asked_for(command, tmp_path):
+    folders = lay_out(tmp_path / "in", VERSES), tmp_path / "index"
+    command("index", *folders)
+    lay_out(tmp_path / "in", {f"new{n}.txt": "fresh" for n in range(1200)})
+    assert "1200" in command("sync", *folders)
+    assert command("search", folders[1], '"fresh"', "--top", 1100).count(".txt") == 1100
+
+
 def test_an_index_is_saved_changed_searched_and_streamed_against(command, tmp_path):
     index = tmp_path / "index"
     assert "No complete index" in command("search", index, '"mercy"', status=1)

@@ -6,10 +6,11 @@ import pytest
 
 from phrasewell import IndexStore, TextIndex, search_one, tokenize
 from phrasewell.operators.searches import prepare_searches, searchable
+from phrasewell.plans.engine import sync_folder
 from phrasewell.sources.filesystem import Folder
 from phrasewell.sources.tables import FILE_CHANGES
 from tests.comparison import assert_same_rows, physical_plan, rows_of
-from tests.samples import at, frame, index_of, queries_of
+from tests.samples import at, frame, index_of, lay_out, queries_of
 
 TEXTS = {"1.txt": "red fish", "2.txt": "blue fish", "3.txt": "old boot", "4.txt": "old fish"}
 CHANGES = [
@@ -112,7 +113,58 @@ def test_two_writers_cannot_both_publish(spark, tmp_path):
     assert (tmp_path / "manifest").read_text() == "first"
 
 
-def test_the_words_of_a_single_query_reach_the_parquet_scan(spark, store):
-    index = store.open()
-    searches = prepare_searches(searchable(queries_of(spark, ['"old fish"'])), index.vocabulary)
-    assert "PushedFilters: [In(term, [fish,old])" in physical_plan(index.match(searches))
+@pytest.fixture(scope="module")
+def many_files(large_scale, tmp_path_factory):
+    texts = {f"{n}.txt": f"all w{n:04d} x{n % 100}" for n in range(3000)}
+    store = IndexStore(large_scale, str(tmp_path_factory.mktemp("many")), file_rows=100)
+    store.save(index_of(large_scale, texts))
+    return store
+
+
+@pytest.mark.parametrize(
+    "words, n_matches, most_files",
+    [
+        (["w0100 x0"], 1, 3),
+        ([f"w{n + 1000 * (n % 3):04d}" for n in range(90)], 90, 8),
+        (["all", "a", "zz"], 3000, 33),
+    ],
+)
+def test_a_search_opens_only_the_files_of_its_words(many_files, words, n_matches, most_files):
+    index = many_files.open()
+    queries = searchable(queries_of(index.spark, [f'"{word}"' for word in words]))
+    matches = index.match(prepare_searches(queries, index.vocabulary))
+    assert matches.count() == n_matches
+    assert 0 < len(matches.inputFiles()) <= most_files < len(index.postings().inputFiles()) / 2
+
+
+def test_statistics_are_read_only_around_the_keys(many_files):
+    index = many_files.open()
+    for table, key, value in ((index.lengths, "doc_id", "7.txt"), (index.vocabulary, "term", "x7")):
+        rows = table.around(frame(index.spark, f"{key} string", [(value,)])).rows
+        assert len(rows.inputFiles()) == 1 and rows_of(rows.select(key)) == [(value,)]
+        assert f"GreaterThanOrEqual({key},{value})" in physical_plan(rows)
+
+
+def test_syncing_with_a_folder_equals_rebuilding_and_can_be_repeated(spark, store, tmp_path):
+    dated_ahead = (1, "4.txt", "put", "soon", at(days=90_000), at())
+    store.merge(frame(spark, FILE_CHANGES.schema, [dated_ahead]))
+    texts = {"1.txt": "Red, fish", "2.txt": "fish blue", "3.txt": "?", "4.txt": "a b", "5.txt": "c"}
+    folder = lay_out(tmp_path / "texts", texts)
+    assert_same_rows(
+        sync_folder(spark, folder, str(tmp_path)),
+        [
+            ("1.txt", "unchanged", 0, 0),
+            ("2.txt", "changed", 0, 0),
+            ("3.txt", "removed", 0, 2),
+            ("4.txt", "changed", 2, 1),
+            ("5.txt", "added", 1, 0),
+        ],
+    )
+    assert_same_rows(weights_of(store.open()), weights_of(index_of(spark, texts)))
+    never_rewritten = store.postings().where("change_id IS NULL")
+    assert {row.doc_id for row in never_rewritten.collect()} == {"1.txt"}
+
+    revision = store.revision()
+    again = sync_folder(spark, folder, str(tmp_path))
+    assert {row.action for row in again.collect()} == {"unchanged"}
+    assert store.revision() == revision

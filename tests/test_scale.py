@@ -14,8 +14,10 @@ from phrasewell.scale.columns import with_computed
 from phrasewell.scale.components import connected_components
 from phrasewell.scale.frequent import frequent_values
 from phrasewell.scale.ranking import number_rows, rank_within, running_totals, top_k
+from phrasewell.scale.scratch import scratch_tables
 from phrasewell.scale.snapshots import join_by_frequency, join_selective, snapshot
 from phrasewell.scale.tiles import tiled_join
+from phrasewell.sources.filesystem import Folder
 from tests.comparison import assert_same_rows, physical_plan, rows_of
 from tests.samples import at, frame
 
@@ -187,3 +189,13 @@ def test_a_cluster_gets_the_configured_folder_and_never_a_local_one(configured):
         with pytest.raises(RuntimeError, match=session.CHECKPOINT_SETTING):
             session.prepare(cluster)
     assert chosen == ([configured] if configured else [])
+
+
+def test_scratch_tables_and_their_settings_end_with_the_block(spark):
+    settings = dict(spark.conf.getAll)
+    with scratch_tables(spark) as store:
+        stored = store(spark.range(5))
+        folder = Folder(spark, stored.inputFiles()[0])
+        assert stored.count() == 5 and folder.exists()
+    assert not folder.exists()
+    assert not any("fileCleanup" in name for name in spark.conf.getAll.keys() - settings.keys())

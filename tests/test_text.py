@@ -77,7 +77,7 @@ def test_labels_and_numbers(evaluate):
 
 def test_numbers_are_shown_as_python_shows_them(evaluate):
     values = [0.0, 0.30102999566, 0.9999996, 0.0078125, 0.0234375, 123456.7890123]
-    shown = evaluate(layout.six_decimals, *values, kind="double")
+    shown = evaluate(layout.decimals, *values, kind="double")
     assert shown == [f"{value:.6f}" for value in values]
 
 

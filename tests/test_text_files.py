@@ -1,14 +1,13 @@
 """Reading folders of text files, and the text that the index and the reports are written as."""
 
+import json
+
 import pytest
-from pyspark.sql import functions as F
 
 from phrasewell import read_text_folder
-from phrasewell.functions import layout
-from phrasewell.operators import documents, posting_lists
+from phrasewell.operators import posting_lists
 from phrasewell.operators.reports import Reports
 from phrasewell.plans import archives, engine, weighting
-from phrasewell.scale.ranking import number_rows
 from phrasewell.sources import index_files, tables, text_output
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import EDGE_CASES, VERSES, documents_of, frame, index_of, lay_out, read_text
@@ -42,6 +41,13 @@ def test_only_top_level_text_files_are_read_and_names_are_exact(spark, tmp_path)
     assert_same_rows(read_text_folder(spark, folder), [(name, f"é\r\n{name}") for name in wanted])
 
 
+def test_subfolders_are_not_entered(spark, tmp_path):
+    folder = lay_out(tmp_path, {"1.txt": "top", "old/2.txt": "below"})
+    for name in ("up", "again"):
+        (tmp_path / "old" / name).symlink_to(tmp_path)
+    assert_same_rows(read_text_folder(spark, folder), [("1.txt", "top")])
+
+
 def test_bytes_that_are_not_utf8_separate_tokens(spark, tmp_path):
     # A deliberately corrupted file, made up for the test.
     (tmp_path / "1.txt").write_bytes(b"caf\xe9 au\xfflait")
@@ -61,17 +67,21 @@ def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
 
 
 def test_index_text_of_a_folder(spark, tmp_path):
-    entries = engine.index_folder(spark, lay_out(tmp_path / "in", VERSES), str(tmp_path / "out"))
-    assert read_text(tmp_path / "out" / "positional_index") == VERSE_INDEX
+    written = engine.index_folder(spark, lay_out(tmp_path / "in", VERSES), str(tmp_path / "out"))
+    folder = tmp_path / "out" / "positional_index"
+    assert read_text(folder) == VERSE_INDEX
+    assert written.n_terms == json.loads((folder / "_SUCCESS").read_text())["n_terms"] == 15
+    first_lines = enumerate(VERSE_INDEX.splitlines()[:10], 1)
+    assert_same_rows(engine.index_summary(written), [(*line, 15) for line in first_lines])
     assert_same_rows(
-        entries.where("term = 'fear'"),
+        written.entries().where("term = 'fear'"),
         [(7, 1, "fear", "doc10: 2"), (7, 2, "fear", "doc7: 3"), (7, 3, "fear", "doc8: 3")],
     )
 
 
 def test_zero_based_index_text(spark, tmp_path):
     tokenized = documents_of(spark, VERSES)
-    index_files.write_index_file(tokenized, str(tmp_path), F.col("doc_id"), first_position=0)
+    index_files.write_index_file(tokenized, str(tmp_path), "file-names")
     assert read_text(tmp_path).splitlines()[:3] == [
         "angels 7.txt: 0; 8.txt: 0; 9.txt: 0",
         "antony 1.txt: 0; 2.txt: 0; 6.txt: 0",
@@ -79,18 +89,20 @@ def test_zero_based_index_text(spark, tmp_path):
     ]
 
 
-def test_overlong_lines_go_on_across_part_files(either_scale, tmp_path):
-    ranked = number_rows(documents_of(either_scale, SKEWED), ["doc_id"], "doc_rank")
-    entry = layout.index_entry("doc_id", "positions")
-    runs = posting_lists.posting_runs(documents.postings(ranked), entry, run_documents=7)
-    index_files.write_runs(runs, str(tmp_path), n_chunks=1)
+def test_a_line_of_many_runs_stays_whole_in_one_part_file(either_scale, tmp_path):
+    runs = posting_lists.rendered_runs(documents_of(either_scale, SKEWED), run_documents=7)
+    index_files.write_runs(runs, str(tmp_path), n_parts=1)
     whole = read_text(tmp_path)
 
-    index_files.write_runs(runs, str(tmp_path), longest_whole_line=20, n_chunks=19)
+    index_files.write_runs(runs, str(tmp_path), n_parts=19)
     assert read_text(tmp_path) == whole
-    assert "\nhot " + "; ".join(f"{name}: 2, 4" for name in SKEWED) + "\n" in whole
-    assert max(part.read_text().count(":") for part in tmp_path.glob("part-*")) < 30
-    assert (tmp_path / "_SUCCESS").exists()
+    assert "\nhot " + "; ".join(f"doc{n:02d}: 2, 4" for n in range(60)) + "\n" in whole
+    parts = [text for part in tmp_path.glob("part-*") if (text := part.read_text())]
+    assert len(parts) > 5 and all(text.endswith("\n") for text in parts)
+    read_back = either_scale.read.text(str(tmp_path))
+    lines = read_back.selectExpr("1 AS segment_id", "value AS index_line")
+    assert index_files.parse_index_lines(lines).count() == runs.n_postings == 270
+    assert [row.line for row in sorted(runs.first_lines(9).collect())] == whole.splitlines()[:9]
 
 
 def test_nested_blocks_are_full_wherever_the_runs_end(spark):
@@ -124,6 +136,33 @@ def test_reports_are_written_in_order(either_scale, awkward_dir, tmp_path, monke
     assert read_text(tmp_path / name) == "".join(f"{row.line}\n" for row in sorted(lines.collect()))
 
 
+@pytest.mark.parametrize("page_documents", [3, 10, 100])
+def test_pages_of_any_width_are_written_in_order(spark, tmp_path, monkeypatch, page_documents):
+    monkeypatch.setattr(text_output, "_MOST_ROWS_PER_PART", 200)
+    index = index_of(spark, {f"{n}.txt": f"a{n % 7} m{n}" for n in range(400)})
+    reports = Reports(index, page_documents)
+    for name in ("term_frequency", "tfidf", "normalized_tfidf"):
+        lines = reports.lines(name)
+        text_output.write_lines(lines, str(tmp_path))
+        assert read_text(tmp_path) == "".join(f"{row.line}\n" for row in sorted(lines.collect()))
+        assert sum(part.stat().st_size > 500 for part in tmp_path.glob("part-*")) >= 4
+
+
+def test_a_score_sheet_works_out_every_match(spark, tmp_path):
+    searches = frame(spark, tables.SAVED_SEARCHES.schema, [(1, '"fools in"'), (2, None)])
+    engine.report_searches(spark, lay_out(tmp_path / "in", VERSES), str(tmp_path / "out"), searches)
+    figures = "1         1.0000         0.3979    0.3979         0.70711        0.254386  "
+    assert read_text(tmp_path / "out" / "score_sheets").splitlines() == [
+        *["", "query", "fools in", ""],
+        " " * 15 + "tf-raw    v tf(1+ log tf)  idf     tf*idf         normalized     doc9      ",
+        f"fools          {figures}",
+        f"in             {figures}",
+        *["", " " * 75 + "sum   0.508772  ", "", "query length  0.562772", ""],
+        "similarity (q , doc9)   0.508772",
+        "returned docs    doc9",
+    ]
+
+
 def test_a_wide_enough_page_holds_the_whole_matrix(spark):
     lines = Reports(index_of(spark, SKEWED), page_documents=60).lines("term_frequency").collect()
     assert {row.page_no for row in lines} == {1}
@@ -143,6 +182,8 @@ def test_a_whole_run_replaces_earlier_output(spark, tmp_path):
     )
     assert_same_rows(spark.read.parquet(f"{output}/rankings"), [(1, "1.txt", 1.0, 1)])
     assert_same_rows(spark.read.parquet(f"{output}/bad_searches"), [(2, "go", "no_phrase")])
+    breakdown = spark.read.parquet(f"{output}/score_breakdown")
+    assert_same_rows(breakdown.select("file_name", "term", "product"), [("1.txt", "go", 1.0)])
     assert read_text(output / "positional_index") == "go doc1: 1, 2, 3\nstop doc1: 4; doc3: 1\n"
     assert read_text(output / "term_frequency").splitlines() == [
         "Term           doc1    doc3    ",
