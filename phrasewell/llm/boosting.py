@@ -41,7 +41,7 @@ def fit_boosted_trees(
     shares = np.linspace(0, 1, _N_BINS, endpoint=False)[:-1]
     edges = np.quantile(rows, shares, axis=0, method="lower").T
     edges = np.column_stack([edges, np.full(len(edges), np.inf, edges.dtype)])
-    bins = np.array([np.searchsorted(cuts, values) for cuts, values in zip(edges, rows.T)], np.uint8)
+    bins = np.array(list(map(np.searchsorted, edges, rows.T)), np.uint8)
     shape, everyone = (n_trees, 2**depth), np.arange(len(rows))
     trees = BoostedTrees(np.zeros(shape, np.int64), np.zeros(shape, rows.dtype), np.zeros(shape))
     log_odds = np.zeros(len(rows))

@@ -70,7 +70,7 @@ class PassageIndex:
             symbols = [embedded[step, walks] for step in steps]
             keys = self._key(np.arange(len(walks))[:, None], symbols).ravel()
             hits = np.flatnonzero(self._possible.may_hold(keys))
-            low, high = (np.searchsorted(self._keys, keys[hits], side) for side in ("left", "right"))
+            low, high = (self._keys.searchsorted(keys[hits], side) for side in ("left", "right"))
             owners = self._owners[expand_ranges(low, high - low)]
             places = some[np.repeat(hits % len(some), high - low)]
             pairs = np.unique(places * len(self._keys) + owners)

@@ -122,7 +122,8 @@ class Forest:
             parents = self._parent[level]
             np.maximum.at(best_child, parents, gain[level])
             np.add.at(willing, parents, np.maximum(gain[level], 0))
-            gain[parents] = log_odds[parents] + willing[parents] + np.minimum(best_child[parents], 0)
+            forced = np.minimum(best_child[parents], 0)
+            gain[parents] = log_odds[parents] + willing[parents] + forced
         needed = (self._depth > 0) & (gain == best_child[self._parent])
         return self.above((gain > 0) | needed, np.bitwise_and) & (self.chars > 0)
 

@@ -31,7 +31,7 @@ def pigeonhole_cells(
     masks, settled = [0], []
     while True:
         wider = json.dumps({mask: _with_each_block(mask, max_distance + 1) for mask in masks})
-        choices = F.from_json(F.lit(wider), "map<string, array<long>>")[F.col("mask").cast("string")]
+        choices = F.from_json(F.lit(wider), "map<string, array<long>>")[F.expr("string(mask)")]
         cell = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
         rows = rows.select("fingerprint", F.explode(choices).alias("mask")).withColumn("cell", cell)
         sizes = rows.groupBy("cell", "mask").count()

@@ -108,7 +108,7 @@ def train_language_models(
     if not 0 <= order <= 6:
         raise ValueError("order must be from 0 to 6")
     session.prepare(docs.sparkSession)
-    rows = docs.select(named(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text"))
+    rows = docs.select(named(lang_col).cast("string"), text_of(text_col)).toDF("lang", "text")
     longest = rows.dropna().mapInArrow(partial(_count_grams, order), _GRAMS)
     suffixes = [F.col("gram").bitwiseAND(_mask(length)) for length in range(1, order + 2)]
     every_order = longest.withColumn("gram", F.explode(F.array_distinct(F.array(*suffixes))))
@@ -121,7 +121,9 @@ def train_language_models(
     return LanguageModels(order, trees)
 
 
-def identify_languages(docs: DataFrame, models: LanguageModels, text_col: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, models: LanguageModels, text_col: str = "text"
+) -> DataFrame:
     """Add ``lang_pred``, its posterior probability ``score``, and its ``bits_per_byte``.
 
     Every byte of a text is coded, and nothing else is read. A tie goes to the first language in
@@ -149,7 +151,7 @@ def _predict(models: LanguageModels, texts: pa.Array) -> pa.Array:
 
 
 def _pruned(nodes: Snapshot, max_nodes: int) -> DataFrame:
-    """The nodes whose count reaches the lowest power of two at which their language's share fits."""
+    """Each language's nodes from the lowest power of two in count at which its share is kept."""
     if nodes.n_rows <= max_nodes:
         return nodes.rows
     graded = nodes.rows.withColumn("grade", F.length(F.bin("count")))
@@ -157,7 +159,8 @@ def _pruned(nodes: Snapshot, max_nodes: int) -> DataFrame:
     share = max_nodes // sizes.rows.select("lang").distinct().count()
     from_top = F.sum("size").over(Window.partitionBy("lang").orderBy(F.desc("grade")))
     fitting = sizes.rows.withColumn("size", from_top).where(F.col("size") <= share)
-    return graded.join(sizes.with_rows(fitting).lookup, ["lang", "grade"], "left_semi").drop("grade")
+    kept = graded.join(sizes.with_rows(fitting).lookup, ["lang", "grade"], "left_semi")
+    return kept.drop("grade")
 
 
 def _count_grams(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -175,7 +175,8 @@ def _measure_labelled(
     given = labels.select(doc, (named(label_col).cast("int") > 0).alias("good")).dropna()
     verdicts = snapshot(given.groupBy("doc").agg(F.bool_or("good").alias("good")))
     stratum = named(stratum_col).cast("string").alias("stratum")
-    texts = join_selective(docs.select(doc, stratum, named(text_col).alias("text")), verdicts, "doc")
+    every_text = docs.select(doc, stratum, named(text_col).alias("text"))
+    texts = join_selective(every_text, verdicts, "doc")
     measured = texts.select("doc", "stratum", "good", _counts(text_of("text")))
     return checkpoint(measured.where(~_base_failed()).distinct())
 
@@ -192,7 +193,8 @@ def _scales(good: DataFrame) -> dict[str, tuple[float, float]]:
 def _excesses(scales: dict[str, tuple[float, float]]) -> dict[str, Column]:
     """By how many spreads each rule's statistic exceeds its centre."""
     return {
-        rule: (F.expr(RULES[rule][0]) - centre) / spread for rule, (centre, spread) in scales.items()
+        rule: (F.expr(RULES[rule][0]) - centre) / spread
+        for rule, (centre, spread) in scales.items()
     }
 
 

@@ -67,7 +67,8 @@ def token_files(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Write all documents' token ids as Arrow files, and check each document from the files."""
     folder = f"{output_folder(spark, output_dir)}/tokens"
     docs = DOCUMENTS.read_in_place(spark, data_dir)
-    write_token_files(docs, folder, tokenizer_file(TOKENIZER), END_ID, sequence_length=CONTEXT_LENGTH)
+    tokenizer = tokenizer_file(TOKENIZER)
+    write_token_files(docs, folder, tokenizer, END_ID, sequence_length=CONTEXT_LENGTH)
     stored = read_token_documents(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -135,7 +135,7 @@ class _Search:
             for before in range(self.window - self.anchor + 1):
                 after = self.window - before
                 rows = np.flatnonzero((lead >= before) & (reach >= after))
-                windows = ahead.classes(after, rows) * (len(lead) + 1) + behind.classes(before, rows)
+                windows = ahead.classes(after, rows) << 32 | behind.classes(before, rows)
                 order = np.argsort(windows, kind="stable")
                 rows, firsts = rows[order], run_starts(windows[order])
                 sizes = np.diff(firsts, append=len(rows))

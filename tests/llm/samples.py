@@ -19,7 +19,8 @@ UNUSUAL_TEXTS = [
 
 def words(rng: random.Random, n_words: int) -> list[str]:
     """Words from a vocabulary so large that few recur."""
-    return ["".join(rng.choices("abcdefghijklmnoprstu", k=rng.randint(3, 9))) for _ in range(n_words)]
+    letters = "abcdefghijklmnoprstu"
+    return ["".join(rng.choices(letters, k=rng.randint(3, 9))) for _ in range(n_words)]
 
 
 def prose(rng: random.Random, n_words: int) -> str:

@@ -56,7 +56,7 @@ def test_items_with_the_most_edits_allowed_reach_the_target_recall(spark):
     rows = find_benchmark_leaks(docs, benchmark, block_bytes=8000).collect()
 
     found = {(row.doc_id, leak.item_id, leak.n_edits) for row in rows for leak in row.leaks}
-    planted = {(n, n % 40, edit_distance(items[n % 40], text, True)) for n, text in enumerate(texts)}
+    planted = {(n, n % 40, edit_distance(items[n % 40], texts[n], True)) for n in range(400)}
     real = {leak for leak in planted if leak[2] <= len(items[leak[1]]) // 5}
     assert found <= real < planted
     assert len(found) >= 0.95 * len(real)

@@ -16,7 +16,7 @@ from tests.samples import frame
 # The pages, their readers' comments and their broken markup are made up for the tests.
 TITLE = "Harbour wall to be rebuilt"
 FIRST = "The council voted on Monday to rebuild the wall, which storms have broken twice since May."
-SECOND = "Work starts in spring, and boats will moor upriver until it ends, the harbour master said."
+SECOND = "Work starts in spring, and boats will moor upriver until it ends, a spokesperson said."
 ARTICLE = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>Why now?</p><p>{SECOND}</p>"
 MENU = "<a href='/'>Home</a> <a href='/n'>News</a> <a href='/s'>Sport</a>"
 REMARK = "<p>I have lived here for forty years, and they said the same thing the last time too.</p>"
@@ -86,7 +86,8 @@ def test_held_out_pages_are_mostly_extracted_exactly(trees):
 
 
 def test_known_main_texts_can_teach_another_notion_of_the_article(spark):
-    pages = [(f"<p>story {n}</p><div class='comments'>remark {n}</div>", f"remark {n}") for n in "abcd"]
+    page = "<p>story {0}</p><div class='comments'>remark {0}</div>"
+    pages = [(page.format(letter), f"remark {letter}") for letter in "abcd"]
     labelled = frame(spark, "html string, wanted string", [*pages[1:], ("<p>x", None)])
     trees = train_extractor(labelled, main_text_col="wanted", made_up_pages=0)
     assert main_texts([pages[0][0]], trees) == ["remark a"]

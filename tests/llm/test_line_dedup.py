@@ -23,7 +23,8 @@ from tests.llm.samples import (
 def fingerprint(normalised: str) -> int:
     votes = [(xxh64_intdigest(word, 42), len(word.encode())) for word in set(normalised.split(" "))]
     total = sum(weight for _, weight in votes)
-    return sum(1 << bit for bit in range(64) if 2 * sum(w for h, w in votes if h >> bit & 1) > total)
+    in_favour = [sum(weight for hashed, weight in votes if hashed >> bit & 1) for bit in range(64)]
+    return sum(1 << bit for bit in range(64) if 2 * in_favour[bit] > total)
 
 
 def deduplicated_by_brute_force(rows, max_distance: int, similarity: float) -> list[tuple]:

@@ -74,7 +74,8 @@ def test_crowded_cells_are_split_without_parting_a_close_pair(large_scale):
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(3)
-    texts, drifting = [*UNUSUAL_TEXTS, *[prose(rng, 30)] * 40, prose(rng, 100_000)], words(rng, 3000)
+    texts = [*UNUSUAL_TEXTS, *[prose(rng, 30)] * 40, prose(rng, 100_000)]
+    drifting = words(rng, 3000)
     for _ in range(40):
         drifting[rng.randrange(len(drifting))] = "changed"
         texts.append(" ".join(drifting))

@@ -91,7 +91,8 @@ def test_quality_verdicts_agree_with_the_sql_and_the_labels(spark, data_root):
     assert_matches_sql(verdicts.drop_columns(["kept", "failed_rules"]), statistics_sql(), data_dir)
     labels = {row["doc_id"]: row["quality"] for row in read_rows(data_dir, "labels")}
     judged = [row for row in verdicts.to_pylist() if row["doc_id"] in labels]
-    assert np.mean([r["kept"] == labels[r["doc_id"]] for r in judged if not r["base_failed"]]) > 0.99
+    right = [row["kept"] == labels[row["doc_id"]] for row in judged if not row["base_failed"]]
+    assert np.mean(right) > 0.99
 
 
 def statistics_sql() -> str:

@@ -83,7 +83,7 @@ def test_files_read_back_as_the_ids_of_the_library(session_with, rows, tmp_path,
     folder, path = str(tmp_path / "a b"), tokenizer.tokenizer_file(WORD_BPE)
     write_token_files(docs_of(spark, [(1, "an earlier run")]), folder, path, end_id)
     docs = with_clashing_columns(docs_of(spark, rows[::-1]))
-    manifest = sorted(write_token_files(docs, folder, path, end_id, sequence_length=length).collect())
+    manifest = write_token_files(docs, folder, path, end_id, sequence_length=length).collect()
 
     expected, stream = [], []
     for (doc_id, _), ids in zip(rows, library_ids(WORD_BPE, [text for _, text in rows])):
@@ -127,7 +127,8 @@ def test_several_lengths_cost_less_than_the_longest_alone():
 def test_every_token_is_packed_once_however_the_table_is_split(spark):
     rng = random.Random(9)
     lengths = [(n, rng.randint(1, 90)) for n in range(300)] + [(n, 30) for n in range(300, 450)]
-    lengths += [(500, None), (501, 0), (502, -4), (503, 64), (504, 5000), (None, 9), *[(505, 7)] * 2]
+    lengths += [(500, None), (501, 0), (502, -4), (503, 64), (504, 5000)]
+    lengths += [(None, 9), (505, 7), (505, 7)]
     docs = with_clashing_columns(frame(spark, "doc_id bigint, n_tokens bigint", lengths))
     costs = sequence_costs([16, 32, 64], overhead=1, attention_parity=200)
     found = sorted(pack_sequences(docs, costs, shard_pieces=100).collect())
