@@ -54,6 +54,8 @@ _IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(slots=True)
@@ -74,7 +76,7 @@ def parse(html: str) -> list[Node]:
     Scripts, styles, controls and hidden elements have no text. A line break is white space.
     """
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\ufeff"))
+    builder.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     builder.close()
     return builder.nodes
 

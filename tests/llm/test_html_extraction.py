@@ -1,6 +1,7 @@
 """Reading HTML, the boosted trees, and extraction from pages that no model has seen."""
 
 import itertools
+import random
 
 import numpy as np
 import pytest
@@ -58,6 +59,15 @@ def test_text_is_cut_into_blocks_as_a_browser_shows_it(html, blocks):
     assert [node.text for node in parse(html) if node.text] == blocks
 
 
+def test_any_jumble_of_markup_can_be_read(trees):
+    rng = random.Random(22)
+    tags = "p a b li td tr h1 div svg script title select article".split()
+    parts = [*(f"<{end}{tag}>" for tag in tags for end in ("", "/")), *"<>&;'\" x\0"]
+    parts += ["<![", "<!--", "-->", "<?", "<!", "<p hidden ", "&#x", "&#" + "9" * 5000]
+    pages = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(2000)]
+    assert len(main_texts(pages, trees)) == len(pages)
+
+
 def test_trees_learn_an_interaction_that_holds_on_new_rows():
     rows = np.random.default_rng(19).random((6000, 4), np.float32)
     labels = (rows[:, 0] > 0.3) ^ (rows[:, 1] > 0.6)
