@@ -8,6 +8,8 @@ Null and empty texts go in the first stage. Of rows that are repeated or are cop
 stage keeps one. Long texts are read whole, a null id sorts last, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,8 @@ from phrasewell.llm.near_dedup import drop_near_duplicates
 from phrasewell.llm.quality import apply_rules, calibrate_rules
 from phrasewell.llm.queries import BENCHMARK, DOCUMENTS, LABELS, pack_documents
 from phrasewell.plans.common import output_folder
-from phrasewell.scale.scratch import scratch_tables
-from phrasewell.sources.tables import write_table
+from phrasewell.session import create_session
+from phrasewell.sources.filesystem import Folder, literal_path
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,16 +65,29 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, each to the Parquet table that the one before wrote."""
-    *cleaning, (last_name, last_stage) = STAGES
-    docs = DOCUMENTS.read(spark, sf_dir)
-    with scratch_tables(spark) as store:
-        for _, stage in cleaning:
-            docs = store(stage(spark, docs, sf_dir))
-        result = f"{output_folder(spark, output_dir)}/{last_name}"
-        return write_table(last_stage(spark, docs, sf_dir), result)
+    """Apply the stages to ``documents``, each to the Parquet table that the one before wrote.
+
+    Every stage's table is kept in a subfolder of ``output_dir``. A run that was stopped goes on
+    after the last stage that it finished, once any half-written subfolder has been removed.
+    """
+    folder = Folder(spark, output_folder(spark, output_dir))
+    docs, finished = DOCUMENTS.read(spark, sf_dir), folder.finished_tables()
+    for name, stage in STAGES:
+        path = f"{folder.path}/{name}"
+        if name not in finished:
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(literal_path(path))
+    return docs
 
 
 def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
     """What an operator reads, beside the whole ``row``, which its new columns cannot replace."""
     return docs.select("doc_id", "text", *needed, whole_row().alias("row"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir")
+    parser.add_argument("output_dir")
+    arguments = parser.parse_args()
+    run(create_session(), arguments.data_dir, arguments.output_dir)
