@@ -119,3 +119,17 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _n_bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+
+
+JOBS = [
+    page_texts,
+    document_languages,
+    quality_verdicts,
+    distinct_lines,
+    repeated_substrings,
+    near_duplicates,
+    benchmark_leaks,
+    token_counts,
+    packed_sequences,
+    token_files,
+]

@@ -30,8 +30,8 @@ from phrasewell.llm.corpus import KEY, NO_ID, keyed, text_of
 from phrasewell.llm.tokenizer import encoder_for
 from phrasewell.scale.ranking import running_totals
 from phrasewell.scale.snapshots import checkpoint
-from phrasewell.sources.filesystem import Folder
-from phrasewell.sources.tables import read_table, write_table
+from phrasewell.sources.filesystem import Folder, arrow_storage
+from phrasewell.sources.tables import read_table
 
 _FILES = "shard long, file string, n_sequences long, n_tokens long"
 _MANIFEST = f"{_FILES}, first_sequence long, first_token long"
@@ -51,7 +51,7 @@ def write_token_files(
     """Encode every whole text, append ``end_id``, and write the ids in ascending order of id.
 
     Returns the manifest. ``folder`` must be on storage that Spark and pyarrow both reach from
-    every executor. Files of an earlier run stay, but are no longer listed.
+    every executor, and must not hold a manifest yet. Files of a stopped run do no harm.
 
     A null or empty text is its end id alone, and a long one goes on through as many sequences as
     it needs. Null ids come last, texts under one id are ordered by their hashes, and repeated
@@ -60,6 +60,9 @@ def write_token_files(
     if sequence_length < 1 or not 0 <= end_id < 2**32:
         raise ValueError("sequence_length must be positive, and end_id an unsigned 32-bit number")
     folder = Folder(docs.sparkSession, folder).path
+    listing = Folder(docs.sparkSession, f"{folder}/manifest")
+    if listing.exists():
+        raise FileExistsError(f"{folder} already holds a dataset")
     writer = _ShardWriter(folder, tokenizer_path, end_id, sequence_length)
     texts = keyed(docs, id_col, text_col, text=text_of(text_col))
     ordered = texts.repartitionByRange(*KEY).sortWithinPartitions(*KEY)
@@ -67,7 +70,8 @@ def write_token_files(
     sizes = {"first_sequence": F.col("n_sequences"), "first_token": F.col("n_tokens")}
     totals = running_totals(files, ["shard"], **sizes)
     manifest = totals.withColumns({name: F.col(name) - size for name, size in sizes.items()})
-    return write_table(manifest, f"{folder}/manifest")
+    manifest.write.parquet(listing.path)
+    return read_table(docs.sparkSession, _MANIFEST, listing.path)
 
 
 def read_token_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +107,7 @@ class _ShardWriter:
         shard = TaskContext.get().partitionId()
         name = f"tokens-{shard:06d}-{uuid.uuid4().hex}.arrows"
         entry = {"shard": shard, "file": name, "n_sequences": 0, "n_tokens": 0}
-        storage, folder = _storage(self.folder)
+        storage, folder = arrow_storage(self.folder)
         storage.create_dir(folder)
         with storage.open_output_stream(f"{folder}/{name}") as sink:
             with pa.ipc.new_stream(sink, first.schema) as stream:
@@ -166,14 +170,7 @@ def _read_documents(folder: str, manifest: Iterable[pa.RecordBatch]) -> Iterator
 
 
 def _open(path: str) -> pa.RecordBatchStreamReader:
-    storage, location = _storage(path)
+    storage, location = arrow_storage(path)
     if isinstance(storage, pa.fs.LocalFileSystem):
         return pa.ipc.open_stream(pa.memory_map(location))
     return pa.ipc.open_stream(storage.open_input_stream(location))
-
-
-def _storage(path: str) -> tuple[pa.fs.FileSystem, str]:
-    """Pyarrow's file system and location for a path as Spark spells it."""
-    if path.startswith("file:") or "://" not in path:
-        return pa.fs.LocalFileSystem(), path.removeprefix("file:")
-    return pa.fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))

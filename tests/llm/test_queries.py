@@ -13,6 +13,7 @@ import pytest
 
 import corpus_pipeline
 from phrasewell.llm import queries
+from phrasewell.llm.__main__ import main
 from phrasewell.llm.near_dedup import simhash
 from tests.brute_force import read_rows
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
@@ -22,19 +23,7 @@ from tests.llm.test_substring_dedup import cut_by_brute_force
 from tests.llm.test_tokens import library_ids
 from tests.samples import write_tables
 
-JOBS = [
-    queries.repeated_substrings,
-    queries.near_duplicates,
-    queries.packed_sequences,
-    queries.token_files,
-    queries.token_counts,
-    queries.distinct_lines,
-    queries.benchmark_leaks,
-    queries.quality_verdicts,
-    queries.document_languages,
-    queries.page_texts,
-    corpus_pipeline.run,
-]
+JOBS = [*queries.JOBS, corpus_pipeline.run]
 
 
 @pytest.fixture(scope="module")
@@ -156,10 +145,19 @@ def test_each_stage_removes_what_was_planted_for_it(spark, planted_dir):
     assert list(shortened[5:]) == [*CLASHING, 7, 7]
 
 
-def test_the_pipeline_packs_what_its_stages_keep(spark, planted_dir, tmp_path):
+def test_the_pipeline_packs_what_its_stages_keep_and_can_resume(spark, planted_dir, tmp_path):
     packed = corpus_pipeline.run(spark, planted_dir, str(tmp_path))
     assert {doc_id for doc_id, in rows_of(packed.select("doc_id"))} == {*range(-1, 200), 201}
-    assert (tmp_path / "packing" / "_SUCCESS").exists()
+
+    written = sorted(tmp_path.rglob("*"))
+    assert_same_rows(corpus_pipeline.run(spark, planted_dir, str(tmp_path)), rows_of(packed))
+    assert sorted(tmp_path.rglob("*")) == written
+
+
+def test_a_job_runs_from_the_command_line(spark, data_dir, rows, tmp_path):
+    main(["token_files", data_dir, str(tmp_path)])
+    assert spark.read.parquet(f"{tmp_path}/token_files/result").count() == len(rows)
+    assert list((tmp_path / "token_files" / "tokens").glob("*.arrows"))
 
 
 def test_empty_tables_give_empty_results(spark, tmp_path):

@@ -23,7 +23,7 @@ from tests.llm.samples import (
     with_clashing_columns,
     words,
 )
-from tests.samples import frame
+from tests.samples import frame, lay_out
 
 WORD_BPE = "word_bpe_49k.json"
 
@@ -81,7 +81,8 @@ def test_the_cache_stays_right_when_it_overflows(monkeypatch):
 def test_files_read_back_as_the_ids_of_the_library(session_with, rows, tmp_path, length, end_id):
     spark = session_with({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     folder, path = str(tmp_path / "a b"), tokenizer.tokenizer_file(WORD_BPE)
-    write_token_files(docs_of(spark, [(1, "an earlier run")]), folder, path, end_id)
+    # A deliberately broken file, made up to stand for that of a lost task.
+    lay_out(tmp_path / "a b", {"tokens-000000-lost.arrows": "cut short"})
     docs = with_clashing_columns(docs_of(spark, rows[::-1]))
     manifest = write_token_files(docs, folder, path, end_id, sequence_length=length).collect()
 
@@ -91,6 +92,8 @@ def test_files_read_back_as_the_ids_of_the_library(session_with, rows, tmp_path,
         expected.append((doc_id, len(stream), len(ids), np.array(ids, "<u4").tobytes()))
         stream += ids
     assert_same_rows(read_token_documents(spark, folder), expected)
+    with pytest.raises(FileExistsError):
+        write_token_files(docs, folder, path, end_id)
 
     assert len(manifest) > 1
     for entry in manifest:
