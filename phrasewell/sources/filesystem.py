@@ -41,13 +41,6 @@ class Folder:
         summary = self._fs.getContentSummary(self._location)
         return summary.getFileCount(), summary.getLength()
 
-    def file_names(self, pattern: str) -> list[str]:
-        """The sorted names of the files directly in the folder that fit a glob pattern."""
-        if not self.exists():
-            return []
-        found = self._fs.listStatus(self._location, self._hadoop.GlobFilter(pattern))
-        return sorted(status.getPath().getName() for status in found if status.isFile())
-
     def finished_tables(self) -> list[str]:
         """The sorted names of the subfolders that a Spark job has finished writing."""
         return sorted(found.getPath().getParent().getName() for found in self._glob("*/_SUCCESS"))

@@ -227,6 +227,7 @@ def test_topics_recover_the_themes(themed):
     leading = [{term[0] for term in row.leading_terms} - {"z"} for row in model.topics.collect()]
     assert sorted(map(sorted, leading)) == [[theme] for theme in THEMES]
 
+    assert model.mixes.count() == len(THEMES) * themed.n_documents
     mixes = model.mixes.groupBy("doc_id").agg(F.sum("share"), F.max_by("topic_id", "share"))
     rows = rows_of(mixes)
     assert [total for _, total, _ in rows] == pytest.approx([1] * themed.n_documents)
