@@ -42,6 +42,15 @@ class Snapshot:
         """The same measurements for other rows, which the caller knows to be no larger."""
         return replace(self, rows=rows)
 
+    def for_next_iteration(self) -> "Snapshot":
+        """The same rows without the size estimate that a checkpoint inherits from its plan.
+
+        Every join multiplies estimates, so in a loop their digits double and planning stalls.
+        """
+        spark, table = self.rows.sparkSession, self.rows._jdf
+        renewed = spark._jsparkSession.createDataFrame(table.rdd(), table.schema())
+        return self.with_rows(DataFrame(renewed, spark))
+
     def around(self, keys: DataFrame) -> "Snapshot":
         """At least the rows with one of some keys. A sorted table can leave out most others."""
         return self

@@ -199,3 +199,11 @@ def test_scratch_tables_and_their_settings_end_with_the_block(spark):
         assert stored.count() == 5 and folder.exists()
     assert not folder.exists()
     assert not any("fileCleanup" in name for name in spark.conf.getAll.keys() - settings.keys())
+
+
+def test_size_estimates_do_not_compound_over_iterations(spark):
+    state, estimates = snapshot(spark.range(3)), []
+    for _ in range(3):
+        state = snapshot(state.rows.join(state.lookup, "id")).for_next_iteration()
+        estimates.append(state.rows._jdf.queryExecution().optimizedPlan().stats().toString())
+    assert state.rows.count() == 3 and len(set(estimates)) == 1
