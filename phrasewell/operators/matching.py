@@ -137,9 +137,20 @@ def _positions(word: Column) -> Column:
 
 
 def _lines_up(phrase: Column) -> Column:
-    """Whether some start position is implied by every word of the phrase."""
-    starts = F.transform(
-        F.split(phrase, " "), lambda word, i: F.transform(_positions(word), lambda p: p - i)
-    )
-    first_word = F.substring_index(phrase, " ", 1)
-    return F.size(F.aggregate(starts, _positions(first_word), F.array_intersect)) > 0
+    """Whether some start position is implied by every word of the phrase.
+
+    The word with the fewest positions proposes the starts and the others strike some out, so a
+    common word's long list is only scanned, and not even that once no start is left.
+    """
+
+    def step(word: Column, offset: Column) -> Column:
+        return F.struct(F.size(_positions(word)), offset.alias("offset"), word.alias("word"))
+
+    def narrowed(starts: Column, step: Column) -> Column:
+        positions, offset = _positions(step["word"]), step["offset"]
+        expected = F.transform(starts, lambda start: F.try_add(start, offset))
+        agreeing = F.coalesce(F.array_intersect(positions, expected), positions)
+        return F.transform(agreeing, lambda position: position - offset)
+
+    steps = F.sort_array(F.transform(F.split(phrase, " "), step))
+    return F.size(F.aggregate(steps, F.lit(None).cast("array<int>"), narrowed)) > 0

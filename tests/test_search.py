@@ -138,6 +138,30 @@ def test_a_match_at_the_very_end_of_a_long_text_is_found(spark):
     assert [row.doc_id for row in search_one(index, '"la the end"').collect()] == ["1.txt"]
 
 
+def test_positions_match_the_same_phrases_as_a_substring_search(either_scale):
+    rng = random.Random(2)
+    texts = {f"{n}.txt": " ".join(rng.choices("abc", [6, 3, 1], k=1 + n % 12)) for n in range(60)}
+    phrases = {" ".join(rng.choices("abcd", [6, 4, 2, 1], k=1 + n % 5)) for n in range(100)}
+    expected = [
+        (f'"{phrase}"', name)
+        for phrase in phrases
+        for name, text in texts.items()
+        if f" {phrase} " in f" {text} "
+    ]
+    index = PostingsIndex(index_of(either_scale, texts).postings())
+    found = search_table(index, queries_of(either_scale, [f'"{phrase}"' for phrase in phrases]))
+    assert_same_rows(found.select("query_text", "doc_id"), expected)
+
+
+def test_a_phrase_may_end_at_the_largest_position(spark):
+    last = 2**31 - 1
+    rows = [("a", "1.txt", 2, [1, last - 1]), ("b", "1.txt", 1, [last])]
+    schema = "term string, doc_id string, tf bigint, positions array<int>"
+    index = PostingsIndex(spark.createDataFrame(rows, schema))
+    found = search_table(index, queries_of(spark, ['"a b"', '"b a"']))
+    assert_same_rows(found.select("query_text"), [('"a b"',)])
+
+
 def test_searches_are_anchored_on_their_rarest_required_word(spark, verses):
     texts = ['"caeser mercy" AND "caeser cleopatra"', '"brutus caeser" AND NOT "cleopatra"']
     searches = prepare_searches(searchable(queries_of(spark, texts)), verses.vocabulary)
