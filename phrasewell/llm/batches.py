@@ -29,6 +29,8 @@ def text_function(
     """A column function that is given a few texts at a time, which bounds its working memory."""
 
     def in_slices(texts: pa.Array) -> pa.Array:
+        # Workers are reused, and Arrow would hold on to what earlier batches and jobs have freed.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays([function(texts[part]) for part in byte_slices(texts, slice_bytes)])
 
     return F.arrow_udf(in_slices, returns)

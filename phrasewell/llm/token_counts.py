@@ -25,6 +25,7 @@ from phrasewell.scale.snapshots import snapshot
 _SUMMARY = "words array<string>, counts array<long>"
 _SUMMARIES_PER_MERGE = 8
 _SLACK = 4
+_SLICE_BYTES = 2**20
 
 
 def count_tokens(
@@ -48,7 +49,7 @@ def count_tokens(
         counts = _count(texts, table.value, encoder_for(tokenizer_path))
         return pa.StructArray.from_arrays([counts], ["n_tokens"])
 
-    return annotate(docs, text_function(counted, "n_tokens long"), text_of(text_col))
+    return annotate(docs, text_function(counted, "n_tokens long", _SLICE_BYTES), text_of(text_col))
 
 
 def frequent_pretokens(docs: DataFrame, text_col: str, size: int) -> pa.Array:

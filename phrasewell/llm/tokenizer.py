@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from phrasewell.llm.batches import expand_ranges, offsets_of
 from phrasewell.llm.word_table import WordTable
 
-# The cache takes about 140 MB when it is full, and then starts afresh.
+# The cache takes about 100 MB when it is full, and then starts afresh.
 _CACHED_WORDS = 2**21
 _CACHED_IDS = 2**24
 _TEXTS_PER_CALL = 256

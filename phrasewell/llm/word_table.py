@@ -14,38 +14,43 @@ _MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 class WordTable:
     """Open addressing with room for ``capacity`` words of up to `KEY_BYTES` bytes.
 
-    A slot is three 64-bit numbers: two with the word's own bytes and size, so that a lookup is
-    never wrong, and one with its value plus one.
+    A slot holds only the number of an entry, or 0 if it is free. Entries lie side by side in the
+    order of their arrival, each with the word's own bytes and size, so a lookup is never wrong.
     """
 
     def __init__(self, capacity: int):
         self.room = capacity
         self._bits = max(2 * capacity - 1, 1).bit_length()
-        self._slots = np.zeros((1 << self._bits, 3), np.uint64)
+        self._slots = np.zeros(1 << self._bits, np.int32)
+        self._keys = np.zeros((capacity + 1, 2), np.uint64)
+        self._values = np.full(capacity + 1, -1, np.int32)
 
     def add(self, words: pa.Array, values: np.ndarray) -> None:
-        """Enter distinct new words with values from 0, as far as they are short and have room."""
+        """Enter distinct new words with 31-bit values, as far as they are short and have room."""
         head, tail, waiting, places = self._locate(words)
         waiting, places = waiting[: self.room], places[: self.room]
+        entries = len(self._keys) - self.room + np.arange(len(waiting))
         self.room -= len(waiting)
-        entries = np.column_stack([head, tail, (values + 1).astype(np.uint64)])
-        while len(waiting):
-            free = np.flatnonzero(self._slots[places, 2] == 0)
-            winners = free[np.unique(places[free], return_index=True)[1]]
-            self._slots[places[winners]] = entries[waiting[winners]]
-            waiting, places = np.delete(waiting, winners), self._next(np.delete(places, winners))
+        self._keys[entries] = np.column_stack([head[waiting], tail[waiting]])
+        self._values[entries] = values[waiting]
+        while len(entries):
+            free = self._slots[places] == 0
+            self._slots[places[free]] = entries[free]
+            displaced = self._slots[places] != entries
+            entries, places = entries[displaced], self._next(places[displaced])
 
     def get(self, words: pa.Array) -> np.ndarray:
         """Each word's value, or -1 if it is not in the table."""
-        found = np.zeros(len(words), np.uint64)
+        found = np.zeros(len(words), np.int64)
         head, tail, waiting, places = self._locate(words)
         while len(waiting):
-            held_head, held_tail, values = self._slots.take(places, axis=0).T
+            entries = self._slots.take(places)
+            held_head, held_tail = self._keys.take(entries, axis=0).T
             equal = (held_head == head[waiting]) & (held_tail == tail[waiting])
-            found[waiting] = values * equal
-            probing = np.flatnonzero(~equal & (values > 0))
+            found[waiting] = entries * equal
+            probing = np.flatnonzero(~equal & (entries > 0))
             waiting, places = waiting[probing], self._next(places[probing])
-        return found.view(np.int64) - 1
+        return self._values.take(found).astype(np.int64)
 
     def _locate(self, words: pa.Array) -> tuple[np.ndarray, ...]:
         """Both halves of the words' keys, which words are short enough, and their first slots."""

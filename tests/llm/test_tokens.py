@@ -63,6 +63,14 @@ def test_the_table_knows_its_own_short_words_and_no_others():
     assert set(table.get(pa.array(["a\0\0", "x" * 14, "x" * 271, "zzz"]))) == {-1}
 
 
+def test_a_table_that_is_filled_in_steps_keeps_the_words_that_had_room():
+    offered, table = pa.array([f"w{number}" for number in range(1500)]), WordTable(1024)
+    for first in range(0, 1500, 300):
+        table.add(offered[first : first + 300], np.arange(first, first + 300))
+    assert table.get(offered).tolist() == [*range(1024), *[-1] * 476]
+    assert table.get(pa.array([""])).tolist() == WordTable(0).get(offered[:1]).tolist() == [-1]
+
+
 def test_summaries_of_many_tasks_merge_into_the_commonest_words(spark):
     docs = spark.range(100, numPartitions=10).selectExpr("concat('a a b a b c w', id) AS text")
     assert frequent_pretokens(docs, "text", 3).to_pylist() == ["a", "b", "c"]
