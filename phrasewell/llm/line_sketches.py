@@ -1,0 +1,146 @@
+"""Finding the pairs of lines that may reach an edit similarity, by MinHash of character grams.
+
+Two lines agree in a MinHash with a chance equal to the overlap of their grams. They meet in a
+*cell* if they agree in both hashes of a *band*, and the similarity sets the number of bands.
+"""
+
+import math
+import random
+from collections.abc import Iterator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from phrasewell.llm.corpus import KEY
+from phrasewell.scale.columns import with_computed
+from phrasewell.scale.scratch import Store
+from phrasewell.scale.snapshots import Snapshot, shuffled, snapshot
+from phrasewell.scale.tiles import tiled_join
+
+_MISS_CHANCE = 0.01
+_BANDS_PER_PASS = 8
+_LEADER_BANDS = 4
+# A mark is four bits of a MinHash. Counting equal marks weeds out lines that met by chance.
+_MARKS_PER_NUMBER = 15
+_LOWEST_BITS = int("1" * _MARKS_PER_NUMBER, 16)
+# Lines this short meet often and are cheap to carry, so they are compared where they meet.
+_CARRIED_LENGTH = 40
+
+
+class LineSketches:
+    """The sketches of forms, which have a ``place`` and a ``normalised`` line."""
+
+    def __init__(self, forms: DataFrame, min_similarity: float, store: Store):
+        # An edited character spoils about three grams: those of short lines are that narrow, and
+        # the edits in a changed word spoil the same wider ones.
+        intact = min_similarity**3
+        self._overlap = intact / (2 - intact)
+        band_miss = max(1 - self._overlap**2, _MISS_CHANCE)
+        self._n_bands = math.ceil(math.log(_MISS_CHANCE, band_miss))
+        self._marks = [f"marks_{n}" for n in range(0, 2 * self._n_bands, _MARKS_PER_NUMBER)]
+        self._similarity, self._store = min_similarity, store
+        self._rows = store(self._sketch(forms))
+
+    def with_leaders(self) -> DataFrame:
+        """Each ``place`` with the first ``other_place`` of a few of its cells, to gather crowds."""
+        members = _in_cells(self._rows.select("place", "bands"), 0, _LEADER_BANDS)
+        led = members.withColumn("other_place", F.min("place").over(Window.partitionBy("cell")))
+        pairs = led.where("place != other_place").drop("cell").distinct()
+        rows = self._rows.drop("bands")
+        both = pairs.join(shuffled(rows), "place").join(shuffled(as_other(rows)), "other_place")
+        return both.where(self._alike()).select("place", "other_place")
+
+    def across_groups(self, grouped: Snapshot) -> DataFrame:
+        """Every ``place`` and ``other_place`` of different groups that meet and look alike."""
+        sizes = snapshot(grouped.rows.groupBy("group").count().where("count > 1"))
+        groups = grouped.rows.join(sizes.lookup, "group", "left").fillna({"count": 1})
+        ranks = groups.select("place", F.struct("count", "group").alias("rank"))
+        ranked = self._store(self._rows.join(shuffled(ranks), "place"))
+        return reduce(DataFrame.unionByName, self._passes(ranked)).distinct()
+
+    def _passes(self, ranked: DataFrame) -> Iterator[DataFrame]:
+        """The pairs of a few bands at a time. A cell's largest group never meets itself."""
+        cell = Window.partitionBy("cell")
+        sides = {
+            "lower": F.col("rank") < F.max("rank").over(cell),
+            "upper": F.col("rank") > F.min("rank").over(cell),
+        }
+        for start in range(0, self._n_bands, _BANDS_PER_PASS):
+            members = _in_cells(ranked, start, _BANDS_PER_PASS).withColumns(sides)
+            mixed = self._store(members.where("lower OR upper"))
+            others = as_other(mixed.where("upper")).withColumnRenamed("other_cell", "cell")
+            pairs = tiled_join(mixed.where("lower"), others, "cell")
+            alike = pairs.where((F.col("rank") < F.col("other_rank")) & self._alike())
+            yield self._store(alike.select("place", "other_place"))
+
+    def _sketch(self, forms: DataFrame) -> DataFrame:
+        rng = random.Random(0)
+        factors = [rng.getrandbits(31) | 1 for _ in range(2 * self._n_bands)]
+        names = [f"least_{n}" for n in range(len(factors))]
+        least = (F.expr(f"min(gram * {k} & {2**32 - 1}) AS {n}") for k, n in zip(factors, names))
+        grams = _grams(forms, self._similarity)
+        hashes = grams.groupBy(*KEY, "line_no", "length", "short", "width")
+        bands = F.array(*(F.hash(*band) for band in zip(names[::2], names[1::2])))
+        marks = []
+        for number, alias in enumerate(self._marks):
+            own = enumerate(names[number * _MARKS_PER_NUMBER :][:_MARKS_PER_NUMBER])
+            packed = " | ".join(f"((xxhash64({name}) & 15) << {4 * n})" for n, name in own)
+            marks.append(F.expr(packed).alias(alias))
+        place = F.struct(*KEY, "line_no").alias("place")
+        return hashes.agg(*least).select(place, "length", "short", bands.alias("bands"), *marks)
+
+    def _alike(self) -> Column:
+        """Whether the lengths allow the similarity and the marks show half its overlap or more."""
+        budget = edit_budget(F.greatest("length", "other_length"), self._similarity)
+        changes = (f"({name} ^ other_{name})" for name in self._marks)
+        folded = (f"({bits} | {bits} >> 1 | {bits} >> 2 | {bits} >> 3)" for bits in changes)
+        n_unequal = F.expr(" + ".join(f"bit_count({bits} & {_LOWEST_BITS})" for bits in folded))
+        most_unequal = math.ceil(2 * self._n_bands * (1 - self._overlap / 2) * 15 / 16)
+        carried = F.isnotnull("short") & F.isnotnull("other_short")
+        distance = F.call_function("levenshtein", F.col("short"), F.col("other_short"), budget)
+        return (
+            (F.abs(F.col("length") - F.col("other_length")) <= budget)
+            & (n_unequal <= most_unequal)
+            & (~carried | (distance >= 0))
+        )
+
+
+def edit_budget(longer: Column, min_similarity: float) -> Column:
+    """The most edits at which two lines are similar enough, given the length of the longer."""
+    return F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
+
+
+def as_other(rows: DataFrame) -> DataFrame:
+    """The rows as the second side of a pair."""
+    return rows.toDF(*(f"other_{name}" for name in rows.columns))
+
+
+def _grams(forms: DataFrame, min_similarity: float) -> DataFrame:
+    """The hash of every gram of every line, padded at both ends.
+
+    Grams widen with the length, or all long lines would overlap. A line is also cut at the widths
+    of all shorter lines that could be similar to it.
+    """
+
+    def width_for(length: Column) -> Column:
+        return F.least(F.greatest(F.length(F.bin(length)) - 1, F.lit(2)), F.lit(8))
+
+    length, width = F.length("normalised"), F.col("width")
+    widths = F.sequence(width_for(length - edit_budget(length, min_similarity)), width_for(length))
+    short = F.when(length <= _CARRIED_LENGTH, F.col("normalised")).alias("short")
+    lines = forms.select(
+        "place.*", "normalised", length.alias("length"), short, F.explode(widths).alias("width")
+    )
+    padding = F.repeat(F.lit(" "), F.least(width - 1, F.lit(2)))
+    # With four bytes to every character, a gram is found without reading the line up to it.
+    padded = with_computed(lines, data=F.encode(F.concat(padding, "normalised", padding), "UTF-32"))
+    starts = F.sequence(F.lit(1), F.length("data") - 4 * width + 1, F.lit(4))
+    gram = F.xxhash64(F.substring("data", F.col("start"), 4 * width)).bitwiseAND(2**32 - 1)
+    return padded.withColumn("start", F.explode(starts)).withColumn("gram", gram)
+
+
+def _in_cells(rows: DataFrame, first_band: int, n_bands: int) -> DataFrame:
+    bands = F.posexplode(F.slice("bands", first_band + 1, n_bands)).alias("band", "value")
+    members = rows.select("*", bands).withColumn("cell", F.xxhash64("band", "value"))
+    return members.drop("bands", "band", "value")

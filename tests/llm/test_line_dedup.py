@@ -27,11 +27,10 @@ def fingerprint(normalised: str) -> int:
     return sum(1 << bit for bit in range(64) if 2 * in_favour[bit] > total)
 
 
-def deduplicated_by_brute_force(rows, max_distance: int, similarity: float) -> list[tuple]:
+def deduplicated_by_brute_force(rows, similarity: float) -> list[tuple]:
     def linked(a, b) -> bool:
-        close = (a[0] ^ b[0]).bit_count() <= max_distance
-        budget = max(len(a[1]), len(b[1])) * (1 - similarity) + 1e-9
-        return close and (a[1] == b[1] or edit_distance(a[1], b[1]) <= budget)
+        budget = max(len(a), len(b)) * (1 - similarity) + 1e-9
+        return a == b or abs(len(a) - len(b)) <= budget and edit_distance(a, b) <= budget
 
     forms = {
         (doc_id, line_no): " ".join(found)
@@ -39,7 +38,7 @@ def deduplicated_by_brute_force(rows, max_distance: int, similarity: float) -> l
         for line_no, line in enumerate((text or "").split("\n"))
         if (found := regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
     }
-    roots = first_linked([(fingerprint(form), form) for form in forms.values()], linked)
+    roots = first_linked(list(forms.values()), linked)
     gone = {place for number, place in enumerate(forms) if roots[number] != number}
     expected = []
     for doc_id, text in rows:
@@ -66,12 +65,37 @@ def test_one_line_of_each_connected_group_stays(spark, max_distance, similarity,
     rows = list(enumerate(texts + UNUSUAL_TEXTS))
     docs = docs_of(spark, rows)
     found = deduplicate_lines(docs, "doc_id", "text", max_distance, similarity, capacity)
-    expected = deduplicated_by_brute_force(rows, max_distance, similarity)
+    expected = deduplicated_by_brute_force(rows, similarity)
     assert_same_rows(found, expected)
     assert sum(n_removed for *_, n_removed in expected) > len(lines) - len(set(lines)) + 20
     assert not regex.search("Python|Arrow|Pandas", physical_plan(found))
 
 
+def test_similar_lines_are_found_however_far_apart_their_simhashes_are(spark):
+    # The lines, their replaced words and their typos are made up for the test.
+    rng = random.Random(7)
+    pairs = []
+    for n_words in [2, 3, 5, 8, 12, 20, 60] * 12:
+        line = words(rng, n_words)
+        reworded = list(line)
+        for place in rng.sample(range(n_words), max(1, n_words // 6)):
+            reworded[place] = prose(rng, 1)
+        pairs.append((" ".join(line), " ".join(reworded)))
+        line = words(rng, n_words)
+        mistyped = [word if n % 2 else f"{word[0]}z{word[2:]}" for n, word in enumerate(line)]
+        pairs.append((" ".join(line), " ".join(mistyped)))
+    similar = {
+        n for n, (a, b) in enumerate(pairs) if 5 * edit_distance(a, b) <= max(len(a), len(b))
+    }
+    n_bits = [(fingerprint(a) ^ fingerprint(b)).bit_count() for a, b in pairs]
+    assert 100 < sum(n_bits[n] > 3 for n in similar) <= len(similar) < len(pairs)
+
+    found = deduplicate_lines(docs_of(spark, list(enumerate(map("\n".join, pairs)))))
+    shortened = {row.doc_id: row.text for row in found.where("n_lines_removed > 0").collect()}
+    assert shortened.items() <= {n: pairs[n][0] for n in similar}.items()
+    assert len(shortened) >= 0.99 * len(similar)
+
+
 def test_odd_rows_have_a_defined_result(large_scale):
     long_line = prose(random.Random(4), 40_000)
     cases = [
