@@ -7,23 +7,25 @@ statistics are frozen, so a byte's cost depends only on the few bytes before it.
 the language that codes it in the fewest bits (Teahan and Harper, 2003).
 
 A *gram* is a byte with its context as one number: nine bits for each byte plus one, the last byte
-lowest. Near the start of a text it is simply shorter.
+lowest. Near the start of a text it is simply shorter. Its *branch* is the symbol before the last,
+or 0 for the root. A gram is coded in its branch and the root alone, so trees that are too large to
+broadcast are applied a few branches at a time, and the bits are added up.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasewell import session
 from phrasewell.llm.batches import byte_slices, flat_bytes, run_starts, segment_sums, text_function
-from phrasewell.llm.corpus import annotate, named, text_of
-from phrasewell.scale.snapshots import Snapshot, snapshot
+from phrasewell.llm.corpus import annotate, named, text_of, unpack, whole_row
+from phrasewell.scale.snapshots import checkpoint, shuffled, snapshot
 
 UNDETERMINED = "und"
 
@@ -32,6 +34,9 @@ _SLICE_BYTES = 2**21
 _GRAMS = "lang string, gram long, count long"
 _PREDICTION = "lang_pred string, score double, bits_per_byte double"
 
+# Some languages, each with a run of its branches.
+Block = dict[str, range]
+
 
 class ContextTree:
     """One language's counts of grams of all orders. With a gram, it must have its suffixes."""
@@ -80,29 +85,47 @@ class LanguageModels:
     order: int
     trees: dict[str, ContextTree]
 
-    def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits of each text (rows) under each language (columns)."""
+    def code_lengths(self, texts: pa.Array, block: Block | None = None) -> np.ndarray:
+        """The bits of each text (rows) under each language (columns), or a block's part of them."""
         grams, offsets = _grams(texts, self.order)
         numbered = pa.array(grams).dictionary_encode()
         distinct, numbers = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
         bits = np.empty((len(texts), len(self.trees)))
-        for column, tree in enumerate(self.trees.values()):
-            per_byte = tree.code_lengths(distinct, self.order).take(numbers)
-            bits[:, column] = segment_sums(per_byte, offsets)
+        for column, (lang, tree) in enumerate(self.trees.items()):
+            per_gram = tree.code_lengths(distinct, self.order)
+            if block:
+                per_gram *= np.isin(distinct >> _BITS & _mask(1), block[lang])
+            bits[:, column] = segment_sums(per_gram.take(numbers), offsets)
         return bits
 
 
+@dataclass(frozen=True)
+class StoredLanguageModels:
+    """Trees whose ``nodes`` stay on shared storage. Every branch is in one of the ``blocks``."""
+
+    order: int
+    nodes: DataFrame
+    blocks: list[Block]
+
+    def load(self, block: Block) -> LanguageModels:
+        """The roots of a block's languages, with the block's branches."""
+        runs = [(lang, run.start, run.stop) for lang, run in block.items()]
+        wanted = self.nodes.sparkSession.createDataFrame(runs, "lang string, start int, stop int")
+        nodes = self.nodes.join(F.broadcast(wanted), "lang")
+        return _loaded(nodes.where("branch = 0 OR branch >= start AND branch < stop"), self.order)
+
+
 def train_language_models(
     docs: DataFrame,
     text_col: str = "text",
     lang_col: str = "lang",
     order: int = 3,
     max_nodes: int = 2_000_000,
-) -> LanguageModels:
+) -> LanguageModels | StoredLanguageModels:
     """Count every byte, in its contexts, of every row that has both a text and a language.
 
-    The trees are broadcast, so together they may have ``max_nodes`` counts. If there are more,
-    each language's rarest grams are pruned, and their bytes are coded in shorter contexts.
+    Every count is kept. ``max_nodes`` is how many are broadcast at a time, unless one branch alone
+    has more. It does not affect the result, but each block takes a pass over the texts to score.
     Repeated rows count each time.
     """
     if not 0 <= order <= 6:
@@ -113,16 +136,15 @@ def train_language_models(
     suffixes = [F.col("gram").bitwiseAND(_mask(length)) for length in range(1, order + 2)]
     every_order = longest.withColumn("gram", F.explode(F.array_distinct(F.array(*suffixes))))
     counts = every_order.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    nodes = _pruned(snapshot(counts, bulk=True), max_nodes).toArrow().to_pandas()
-    trees = {
-        lang: ContextTree(own["gram"].to_numpy(), own["count"].to_numpy())
-        for lang, own in nodes.groupby("lang")
-    }
-    return LanguageModels(order, trees)
+    nodes = snapshot(counts, bulk=True)
+    if nodes.n_rows <= max_nodes:
+        return _loaded(nodes.rows, order)
+    branched = nodes.rows.withColumn("branch", F.shiftright("gram", _BITS).bitwiseAND(_mask(1)))
+    return StoredLanguageModels(order, branched, _blocks(branched, max_nodes))
 
 
 def identify_languages(
-    docs: DataFrame, models: LanguageModels, text_col: str = "text"
+    docs: DataFrame, models: LanguageModels | StoredLanguageModels, text_col: str = "text"
 ) -> DataFrame:
     """Add ``lang_pred``, its posterior probability ``score``, and its ``bits_per_byte``.
 
@@ -130,6 +152,8 @@ def identify_languages(
     the alphabet. A text that is null or has no letter, or any text if no language was learned,
     gets ``und``, the score 0 and no bits. Every row is returned, repeated ones too.
     """
+    if isinstance(models, StoredLanguageModels):
+        return _identify_in_blocks(docs, models, text_col)
     shared = docs.sparkSession.sparkContext.broadcast(models)
     predict = text_function(lambda texts: _predict(shared.value, texts), _PREDICTION, _SLICE_BYTES)
     return annotate(docs, predict, text_of(text_col))
@@ -150,17 +174,80 @@ def _predict(models: LanguageModels, texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits_per_byte"])
 
 
-def _pruned(nodes: Snapshot, max_nodes: int) -> DataFrame:
-    """Each language's nodes from the lowest power of two in count at which its share is kept."""
-    if nodes.n_rows <= max_nodes:
-        return nodes.rows
-    graded = nodes.rows.withColumn("grade", F.length(F.bin("count")))
-    sizes = snapshot(graded.groupBy("lang", "grade").agg(F.count("*").alias("size")))
-    share = max_nodes // sizes.rows.select("lang").distinct().count()
-    from_top = F.sum("size").over(Window.partitionBy("lang").orderBy(F.desc("grade")))
-    fitting = sizes.rows.withColumn("size", from_top).where(F.col("size") <= share)
-    kept = graded.join(sizes.with_rows(fitting).lookup, ["lang", "grade"], "left_semi")
-    return kept.drop("grade")
+def _identify_in_blocks(docs: DataFrame, models: StoredLanguageModels, text_col: str) -> DataFrame:
+    """The same prediction as `_predict`, from the sum of every block's bits."""
+    text = text_of(text_col)
+    digest = F.unhex(F.sha2(text, 256)).alias("digest")
+    texts = docs.select(digest, text.alias("text"))
+    parts = reduce(DataFrame.union, (_block_bits(texts, models, block) for block in models.blocks))
+    # A fixed order of addition keeps ties exact.
+    total = F.aggregate(F.sort_array(F.collect_list("bits")), F.lit(0.0), lambda a, b: a + b)
+    totals = parts.groupBy("digest", "lang").agg(total.alias("bits"))
+    ranking = F.sort_array(F.collect_list(F.struct("bits", "lang"))).alias("ranking")
+    rows = docs.select(whole_row().alias("row"), digest, F.octet_length(text).alias("n_bytes"))
+    ranked = rows.join(shuffled(totals.groupBy("digest").agg(ranking)), "digest", "left")
+    best = F.col("ranking")[0]
+    odds = F.aggregate("ranking", F.lit(0.0), lambda n, other: n + 2 ** (best.bits - other.bits))
+    return unpack(
+        ranked,
+        lang_pred=F.coalesce(best.lang, F.lit(UNDETERMINED)),
+        score=F.coalesce(1 / odds, F.lit(0.0)),
+        bits_per_byte=F.try_divide(best.bits, "n_bytes"),
+    )
+
+
+def _block_bits(texts: DataFrame, models: StoredLanguageModels, block: Block) -> DataFrame:
+    """``(digest, lang, bits)``: what a block's branches add for each text that has a letter."""
+    shared = texts.sparkSession.sparkContext.broadcast(models.load(block))
+
+    def code(batch: pa.Array) -> pa.Array:
+        bits = shared.value.code_lengths(batch, block)
+        langs = pa.array(list(shared.value.trees) * len(batch), pa.string())
+        entries = pa.StructArray.from_arrays([langs, bits.ravel()], ["lang", "bits"])
+        offsets = pa.array(np.arange(len(batch) + 1) * len(block), pa.int32())
+        no_letter = pc.invert(pc.match_substring_regex(batch, r"\p{L}"))
+        return pa.ListArray.from_arrays(offsets, entries, mask=no_letter)
+
+    coded = text_function(code, "array<struct<lang: string, bits: double>>", _SLICE_BYTES)
+    found = texts.select("digest", F.inline(coded("text"))).dropDuplicates(["digest", "lang"])
+    stored = checkpoint(found)
+    shared.destroy()
+    return stored
+
+
+def _loaded(nodes: DataFrame, order: int) -> LanguageModels:
+    table = nodes.select("lang", "gram", "count").toArrow().to_pandas()
+    trees = {
+        lang: ContextTree(own["gram"].to_numpy(), own["count"].to_numpy())
+        for lang, own in table.groupby("lang")
+    }
+    return LanguageModels(order, trees)
+
+
+def _blocks(nodes: DataFrame, max_nodes: int) -> list[Block]:
+    """Deal out all branches of all languages, so that small languages share a block."""
+    sizes = F.map_from_entries(F.collect_list(F.struct("branch", "count")))
+    languages = nodes.groupBy("lang", "branch").count().groupBy("lang").agg(sizes).collect()
+    blocks, room = [], 0
+    for lang, own in sorted(languages):
+        for run, size in _runs(own, max_nodes):
+            if size > room:
+                blocks.append({})
+                room = max_nodes
+            blocks[-1][lang] = run
+            room -= size
+    return blocks
+
+
+def _runs(sizes: dict[int, int], max_nodes: int) -> Iterator[tuple[range, int]]:
+    """Cut one tree's branches into the longest runs that fit, each sized with the root."""
+    start, size = 0, sizes[0]
+    for branch in sorted(sizes)[1:]:
+        if size > sizes[0] and size + sizes[branch] > max_nodes:
+            yield range(start, branch), size
+            start, size = branch, sizes[0]
+        size += sizes[branch]
+    yield range(start, 1 << _BITS), size
 
 
 def _count_grams(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

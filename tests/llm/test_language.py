@@ -60,7 +60,23 @@ def test_code_lengths_are_exact(spark, examples, order):
     np.testing.assert_allclose(models.code_lengths(pa.array(texts)), expected)
 
 
-def test_pruned_trees_still_code_whole_texts(large_scale, examples):
+@pytest.mark.parametrize("max_nodes", [500, 1500])
+def test_trees_too_large_to_broadcast_give_exact_scores(spark, examples, max_nodes):
+    examples = [*examples, ("abq", "zy"), ("abq", "zz")]
+    models = train_language_models(frame(spark, EXAMPLES, examples), max_nodes=max_nodes)
+    texts = ["abq", "a", "dcb a", "dcb a", "日本語 xyz", spoken(random.Random(19), "yy", 300)]
+    found = identify_languages(docs_of(spark, list(enumerate(texts))), models).collect()
+    langs = sorted({lang for _, lang in examples})
+    training = [[text.encode() for text, own in examples if own == lang] for lang in langs]
+    assert len(found) == len(texts)
+    for row in found:
+        bits = np.array([code_length(own, row.text.encode(), 3) for own in training])
+        assert row.bits_per_byte == pytest.approx(bits.min() / len(row.text.encode()))
+        assert row.score == pytest.approx(1 / np.exp2(bits.min() - bits).sum())
+        assert row.lang_pred == langs[bits.argmin()]
+
+
+def test_trees_in_blocks_still_code_whole_texts(large_scale, examples):
     rng = random.Random(18)
     models = train_language_models(frame(large_scale, EXAMPLES, examples), max_nodes=100)
     late_turn = spoken(rng, "xx", 20_000) + spoken(rng, "yy", 2_000_000)
