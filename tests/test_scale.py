@@ -180,7 +180,10 @@ def test_a_cluster_gets_the_configured_folder_and_never_a_local_one(configured):
     cluster = SimpleNamespace(
         conf=SimpleNamespace(get=lambda *_: configured),
         sparkContext=SimpleNamespace(
-            master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+            master="yarn",
+            environment={},
+            getCheckpointDir=lambda: None,
+            setCheckpointDir=chosen.append,
         ),
     )
     if configured:
