@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phrasewell.operators.documents import tokenize_files
+from phrasewell.operators.documents import postings, tokenize_files
 from phrasewell.operators.index import TextIndex, count_vocabulary
 from phrasewell.scale.snapshots import Snapshot
 from phrasewell.session import new_shared_folder
+from phrasewell.sources.index_store import BYTES_PER_POSTING, IndexStore
 from phrasewell.sources.tables import CORPUS_FILES
 
 
@@ -26,6 +27,12 @@ def corpus_vocabulary(spark: SparkSession, data_dir: str) -> Snapshot:
     return count_vocabulary(corpus_documents(spark, data_dir))
 
 
+def save_corpus_postings(spark: SparkSession, data_dir: str, store: IndexStore) -> None:
+    """Save the corpus's postings in a single pass, as an index that changes are to be merged in."""
+    _, n_bytes = CORPUS_FILES.folder(spark, data_dir).usage()
+    store.save_postings(postings(corpus_documents(spark, data_dir)), n_bytes // BYTES_PER_POSTING)
+
+
 def by_file_name(rows: DataFrame) -> DataFrame:
     """Call ``doc_id`` what it is in the corpus."""
     return rows.withColumnRenamed("doc_id", "file_name")

@@ -52,7 +52,7 @@ class Snapshot:
         return self.with_rows(DataFrame(renewed, spark))
 
     def around(self, keys: DataFrame) -> "Snapshot":
-        """At least the rows with one of some keys. A sorted table can leave out most others."""
+        """At least the rows with one of some keys. A bucketed table leaves out most others."""
         return self
 
 

@@ -4,8 +4,8 @@ Tables are never changed or deleted. Saving or merging writes new tables and the
 next manifest in one step, so readers see the old index or the new one, never a half-written one.
 One job at a time may write.
 
-Tables are sorted, and the manifest has each file's range of keys, so a search opens only the
-files of its words.
+Tables are partitioned by a hash of the term or document, so Spark opens only the files in the
+buckets of a search's words.
 """
 
 import json
@@ -22,17 +22,16 @@ from phrasewell.operators.changes import indexable_puts, latest_changes, newest_
 from phrasewell.operators.index import Index, PostingsIndex
 from phrasewell.scale.concurrency import concurrently
 from phrasewell.scale.snapshots import checkpoint, shuffled, snapshot
+from phrasewell.sources.bucketed_tables import BucketedSnapshot, BucketedTable, write_bucketed
 from phrasewell.sources.filesystem import Folder
-from phrasewell.sources.sorted_tables import (
-    FileRange,
-    SortedSnapshot,
-    read_files_with,
-    write_sorted,
-)
-from phrasewell.sources.tables import read_table
 
 Manifest = dict[str, Any]
-TableEntry = dict[str, Any]
+TableEntry = dict[str, str]
+# A table to be written, and roughly its number of rows.
+Sized = tuple[DataFrame, int]
+
+# For estimating the postings of texts that have not been tokenised yet.
+BYTES_PER_POSTING = 8
 
 # A posting's change_id is that of the put it came from, or null if it was saved with the corpus.
 # The versions are the applied puts and deletes, which make every older change to a file void.
@@ -73,32 +72,33 @@ class IndexStore:
 
     def save(self, index: Index) -> None:
         """Store an index with its statistics, in place of any earlier one."""
+        postings = index.postings(), index.n_postings
         manifest, statistics = concurrently(
             self._spark,
-            lambda: self._new_manifest(index.postings()),
+            lambda: self._new_manifest(*postings),
             lambda: self._write_statistics(index),
         )
         self._publish(manifest | statistics)
 
-    def save_postings(self, postings: DataFrame) -> None:
-        """Store postings alone, for an index whose statistics are about to change anyway."""
-        self._publish(self._new_manifest(postings))
+    def save_postings(self, postings: DataFrame, about: int | None = None) -> None:
+        """Store postings alone, for an index whose statistics are about to change anyway.
+
+        Saying ``about`` how many they are saves counting them.
+        """
+        self._publish(self._new_manifest(postings, postings.count() if about is None else about))
 
     def open(self) -> PostingsIndex:
         """Open the current index. Statistics that are not stored are computed when needed."""
-        manifest = self._manifest()
-        stored = {
-            kind: SortedSnapshot(self._read(manifest, kind), **figures, files=files)
-            for kind, figures in manifest["statistics"].items()
-            for files in [self._files(manifest, kind)]
-        }
-        postings, files = self._read(manifest, "postings"), self._files(manifest, "postings")
-        live = self._live_filter(manifest)
+        manifest, stored = self._manifest(), {}
+        for kind, figures in manifest["statistics"].items():
+            table = self._table(manifest, kind)
+            stored[kind] = BucketedSnapshot(table.rows, **figures, table=table)
+        postings, live = self._table(manifest, "postings"), self._live_filter(manifest)
         return PostingsIndex(
-            live(postings),
+            live(postings.rows),
             stored.get("terms"),
             stored.get("documents"),
-            lambda terms: live(read_files_with(postings, files, terms)),
+            lambda terms: live(postings.around(terms)),
         )
 
     def postings(self) -> DataFrame:
@@ -120,12 +120,16 @@ class IndexStore:
         retried changes do no harm. The stored statistics are withdrawn until `refresh`.
         """
         manifest = self._manifest()
-        accepted = snapshot(self._newer(latest_changes(changes), manifest), bulk=True)
+        n_bytes = F.zeroifnull(F.sum(F.octet_length("file_text")))
+        accepted = snapshot(self._newer(latest_changes(changes), manifest), bulk=True, text=n_bytes)
         if not accepted.n_rows:
             return
         written = documents.tokenize_files(indexable_puts(accepted.rows), keep=["change_id"])
         versions = accepted.rows.selectExpr("file_name AS doc_id", "changed_at", "change_id")
-        added = self._write_each(postings=documents.postings(written), versions=versions)
+        added = self._write_each(
+            postings=(documents.postings(written), accepted.totals["text"] // BYTES_PER_POSTING),
+            versions=(versions, accepted.n_rows),
+        )
         manifest |= {kind: manifest[kind] + tables for kind, tables in added.items()}
         if len(manifest["versions"]) > self._most_merges:
             manifest = self._rewritten(manifest, n_kept=1)
@@ -151,16 +155,19 @@ class IndexStore:
 
     def _rewritten(self, manifest: Manifest, n_kept: int) -> Manifest:
         """Fold the versions, and all postings tables but the first ``n_kept``, into one each."""
-        kept, folded = manifest["postings"][:n_kept], manifest["postings"][n_kept:]
-        postings = self._live_postings(manifest | {"postings": folded})
-        written = self._write_each(postings=postings, versions=self._current_versions(manifest))
+        kept = manifest["postings"][:n_kept]
+        folded = manifest | {"postings": manifest["postings"][n_kept:]}
+        written = self._write_each(
+            postings=(self._live_postings(folded), self._table(folded, "postings").rows.count()),
+            versions=(self._current_versions(folded), self._table(folded, "versions").rows.count()),
+        )
         return manifest | written | {"postings": kept + written["postings"]}
 
     def _current_versions(self, manifest: Manifest) -> DataFrame:
-        return newest_per(self._read(manifest, "versions"), "doc_id")
+        return newest_per(self._table(manifest, "versions").rows, "doc_id")
 
     def _live_postings(self, manifest: Manifest) -> DataFrame:
-        return self._live_filter(manifest)(self._read(manifest, "postings"))
+        return self._live_filter(manifest)(self._table(manifest, "postings").rows)
 
     def _live_filter(self, manifest: Manifest) -> Callable[[DataFrame], DataFrame]:
         if not manifest["versions"]:
@@ -181,7 +188,8 @@ class IndexStore:
         stored = checkpoint(latest)
         touched = snapshot(stored.select(F.col("file_name").alias("doc_id")))
         applied = (
-            self._read(manifest, "versions")
+            self._table(manifest, "versions")
+            .around(touched.rows)
             .join(touched.lookup, "doc_id", "left_semi")
             .groupBy(F.col("doc_id").alias("file_name"))
             .agg(F.max(F.struct("changed_at", "change_id")).alias("applied"))
@@ -189,12 +197,12 @@ class IndexStore:
         is_newer = F.isnull("applied") | (F.struct("changed_at", "change_id") > F.col("applied"))
         return stored.join(shuffled(applied), "file_name", "left").where(is_newer).drop("applied")
 
-    def _new_manifest(self, postings: DataFrame) -> Manifest:
+    def _new_manifest(self, postings: DataFrame, n_rows: int) -> Manifest:
         original = postings.withColumn("change_id", F.lit(None).cast("long"))
         return {
             "number": self.revision() if self.exists() else 0,
             "id_type": postings.schema["doc_id"].dataType.simpleString(),
-            "postings": [self._write("postings", original)],
+            "postings": [self._write("postings", original, n_rows)],
             "versions": [],
         } | _NO_STATISTICS
 
@@ -204,29 +212,22 @@ class IndexStore:
             kind: {"n_rows": table.n_rows, "n_bytes": table.n_bytes, "totals": table.totals}
             for kind, table in tables.items()
         }
-        written = self._write_each(**{kind: table.rows for kind, table in tables.items()})
-        return written | {"statistics": figures}
+        sized = {kind: (table.rows, table.n_rows) for kind, table in tables.items()}
+        return self._write_each(**sized) | {"statistics": figures}
 
-    def _write_each(self, **tables: DataFrame) -> Manifest:
-        steps = (partial(self._write, kind, rows) for kind, rows in tables.items())
+    def _write_each(self, **tables: Sized) -> Manifest:
+        steps = (partial(self._write, kind, *table) for kind, table in tables.items())
         return {kind: [entry] for kind, entry in zip(tables, concurrently(self._spark, *steps))}
 
-    def _write(self, kind: str, rows: DataFrame) -> TableEntry:
+    def _write(self, kind: str, rows: DataFrame, n_rows: int) -> TableEntry:
         name = f"{kind}-{uuid.uuid4().hex}"
-        files = write_sorted(rows, self._path(name), _ORDERS[kind], self._file_rows)
-        return {"name": name, "files": files}
+        write_bucketed(rows, self._path(name), _ORDERS[kind], n_rows, self._file_rows)
+        return {"name": name}
 
-    def _read(self, manifest: Manifest, kind: str) -> DataFrame:
+    def _table(self, manifest: Manifest, kind: str) -> BucketedTable:
         schema = _SCHEMAS[kind].format(id=manifest["id_type"])
         paths = (self._path(table["name"]) for table in manifest[kind])
-        return read_table(self._spark, schema, *paths)
-
-    def _files(self, manifest: Manifest, kind: str) -> list[FileRange]:
-        return [
-            (f"{self._path(table['name'])}/{name}", first, last)
-            for table in manifest[kind]
-            for name, first, last in table["files"]
-        ]
+        return BucketedTable(self._spark, schema, *paths)
 
     def _path(self, name: str) -> str:
         return f"{self._folder.path}/{name}"

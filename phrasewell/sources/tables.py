@@ -28,11 +28,15 @@ class Table:
         rows = self.read_in_place(spark, data_dir)
         if self.spread_by:
             cores = spark.sparkContext.defaultParallelism
-            n_files, n_bytes = Folder(spark, f"{data_dir}/{self.name}.parquet").usage()
+            n_files, n_bytes = self.folder(spark, data_dir).usage()
             if n_files < cores and n_bytes < cores * _FULL_TASK_BYTES:
                 return rows.repartition(cores, self.spread_by)
         return rows
 
+    def folder(self, spark: SparkSession, data_dir: str) -> Folder:
+        """Where the table is stored."""
+        return Folder(spark, f"{data_dir}/{self.name}.parquet")
+
     def read_in_place(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the whole table as it is stored, for a job that begins with a shuffle."""
         return read_table(spark, self.schema, f"{data_dir}/{self.name}.parquet")

@@ -24,6 +24,14 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def files_scanned(rows: DataFrame) -> list[int]:
+    """How many files each scan of the plan opens, once Spark has pruned partitions."""
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    nodes = (leaves.apply(number) for number in range(leaves.size()))
+    scans = (node for node in nodes if node.nodeName().startswith("Scan parquet"))
+    return [scan.selectedPartitions().totalNumberOfFiles() for scan in scans]
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Plain tuples, with lists and structs as tuples and instants as naive UTC times."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

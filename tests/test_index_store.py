@@ -1,5 +1,6 @@
 """Saving, reopening and changing an index."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -7,9 +8,10 @@ import pytest
 from phrasewell import IndexStore, TextIndex, search_one, tokenize
 from phrasewell.operators.searches import prepare_searches, searchable
 from phrasewell.plans.engine import sync_folder
+from phrasewell.sources.bucketed_tables import BucketedTable, write_bucketed
 from phrasewell.sources.filesystem import Folder
 from phrasewell.sources.tables import FILE_CHANGES
-from tests.comparison import assert_same_rows, physical_plan, rows_of
+from tests.comparison import assert_same_rows, files_scanned, physical_plan, rows_of
 from tests.samples import at, frame, index_of, lay_out, queries_of
 
 TEXTS = {"1.txt": "red fish", "2.txt": "blue fish", "3.txt": "old boot", "4.txt": "old fish"}
@@ -113,11 +115,13 @@ def test_two_writers_cannot_both_publish(spark, tmp_path):
     assert (tmp_path / "manifest").read_text() == "first"
 
 
+MANY_TEXTS = {f"{n}.txt": f"all w{n:04d} x{n % 100}" for n in range(3000)}
+
+
 @pytest.fixture(scope="module")
 def many_files(large_scale, tmp_path_factory):
-    texts = {f"{n}.txt": f"all w{n:04d} x{n % 100}" for n in range(3000)}
     store = IndexStore(large_scale, str(tmp_path_factory.mktemp("many")), file_rows=100)
-    store.save(index_of(large_scale, texts))
+    store.save(index_of(large_scale, MANY_TEXTS))
     return store
 
 
@@ -125,7 +129,7 @@ def many_files(large_scale, tmp_path_factory):
     "words, n_matches, most_files",
     [
         (["w0100 x0"], 1, 3),
-        ([f"w{n + 1000 * (n % 3):04d}" for n in range(90)], 90, 8),
+        ([f"w{n + 1000 * (n % 3):04d}" for n in range(8)], 8, 8),
         (["all", "a", "zz"], 3000, 33),
     ],
 )
@@ -134,15 +138,51 @@ def test_a_search_opens_only_the_files_of_its_words(many_files, words, n_matches
     queries = searchable(queries_of(index.spark, [f'"{word}"' for word in words]))
     matches = index.match(prepare_searches(queries, index.vocabulary))
     assert matches.count() == n_matches
-    assert 0 < len(matches.inputFiles()) <= most_files < len(index.postings().inputFiles()) / 2
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket", physical_plan(matches))
+    assert 0 < max(files_scanned(matches)) <= most_files < sum(files_scanned(index.postings())) / 4
+
+
+def test_any_number_of_words_is_looked_up_by_bucket(many_files):
+    index = many_files.open()
+    queries = searchable(queries_of(index.spark, [f'"w{33 * n:04d}"' for n in range(90)]))
+    matches = index.match(prepare_searches(queries, index.vocabulary))
+    assert matches.count() == 90
+    assert max(files_scanned(matches)) < sum(files_scanned(index.postings()))
 
 
 def test_statistics_are_read_only_around_the_keys(many_files):
     index = many_files.open()
     for table, key, value in ((index.lengths, "doc_id", "7.txt"), (index.vocabulary, "term", "x7")):
-        rows = table.around(frame(index.spark, f"{key} string", [(value,)])).rows
-        assert len(rows.inputFiles()) == 1 and rows_of(rows.select(key)) == [(value,)]
+        keys = frame(index.spark, f"{key} string", [(value,)])
+        rows = table.around(keys).rows
+        assert files_scanned(rows) == [1] and rows_of(rows.select(key)) == [(value,)]
         assert f"GreaterThanOrEqual({key},{value})" in physical_plan(rows)
+        assert table.around(keys.limit(0)).rows.count() == 0
+
+
+def test_a_hot_key_is_written_by_several_tasks(session_with, tmp_path):
+    spark = session_with({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
+    rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    write_bucketed(rows, str(tmp_path), ["key", "id"], 1_600_000, file_rows=100_000)
+    table = BucketedTable(spark, "key bigint, id bigint", str(tmp_path))
+    hot = table.around(frame(spark, "key int", [(0,)]))
+    assert hot.count() == 30_000 and table.rows.count() == 90_000
+    assert sum(files_scanned(hot)) > 1
+
+
+def test_tables_with_different_numbers_of_buckets_form_one_index(large_scale, tmp_path):
+    store = IndexStore(large_scale, str(tmp_path), file_rows=2)
+    store.save_postings(index_of(large_scale, TEXTS).postings())
+    store.merge(frame(large_scale, FILE_CHANGES.schema, CHANGES))
+    revision = store.revision()
+    store.merge(frame(large_scale, FILE_CHANGES.schema, CHANGES[1:3]))
+    assert store.revision() == revision
+    assert len({path.name for path in tmp_path.glob("postings-*/n_buckets=*")}) == 2
+
+    expected = rows_of(search_one(index_of(large_scale, CHANGED_TEXTS), '"fish"'))
+    assert_same_rows(search_one(store.open(), '"fish"'), expected)
+    store.compact()
+    assert names_in(store) == set(CHANGED_TEXTS)
 
 
 def test_syncing_with_a_folder_equals_rebuilding_and_can_be_repeated(spark, store, tmp_path):
