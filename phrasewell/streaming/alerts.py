@@ -106,7 +106,7 @@ class LateAnswers(StreamJob):
             _matches(old_queries, self._versions.read_batch(batch_id))
         )
         found = snapshot(self._first_answers(new_queries.union(old_queries), matches))
-        earlier = self._answers.read_matching(found.lookup.select("query_id"), batch_id)
+        earlier = self._answers.read_matching(found, batch_id)
         best = top_k(found.rows.unionByName(earlier), ["query_id"], ["changed_at", "change_id"], 1)
         self._answers.write(best, batch_id)
 

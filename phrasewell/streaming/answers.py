@@ -13,7 +13,8 @@ from phrasewell.streaming.job import StreamJob
 class AnswerQueries(StreamJob):
     """Keeps the full ranking of every query text, and a record of every query.
 
-    A text is searched the first time it is seen. Bad queries are recorded with their status.
+    A text is searched the first time it is seen, which a batch finds out from its own buckets of
+    the texts so far. Bad queries are recorded with their status.
     """
 
     def __init__(self, spark: SparkSession, folder: str, index: Index):
@@ -33,7 +34,7 @@ class AnswerQueries(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         texts = snapshot(batch.select("query_text").dropna().distinct())
-        known = snapshot(self._texts.read(batch_id).join(texts.lookup, "query_text", "left_semi"))
+        known = snapshot(self._texts.read_matching(texts, batch_id))
         new = texts.rows.join(known.lookup, "query_text", "left_anti")
         answers = search_table(self._index, new) if known.n_rows < texts.n_rows else None
         self._answers.write(answers, batch_id)

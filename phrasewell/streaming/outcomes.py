@@ -19,7 +19,7 @@ class SearchOutcomes:
     def answered(self, searches: DataFrame, batch_id: int) -> Snapshot:
         """``(search, has_match)`` for the searches that match. Call it once in every batch."""
         asked = snapshot(searches.select("search").dropna().distinct())
-        known = snapshot(self._table.read(batch_id).join(asked.lookup, "search", "left_semi"))
+        known = snapshot(self._table.read_matching(asked, batch_id))
         added = None
         if known.n_rows < asked.n_rows:
             new = asked.rows.join(known.lookup, "search", "left_anti")

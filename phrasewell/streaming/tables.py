@@ -11,39 +11,63 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from phrasewell.scale.ranking import top_k
+from phrasewell.scale.snapshots import Snapshot
+from phrasewell.sources.bucketed_tables import BucketedTable, write_bucketed
 from phrasewell.sources.filesystem import Folder
 from phrasewell.sources.tables import read_table
 
 
 class AppendTable:
-    """A table to which every batch adds its rows, if only none."""
+    """A table to which every batch adds its rows, if only none.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, fold_every: int = 16):
+    Rows are looked up by the first column. Folding puts them in buckets of that column, in files
+    of up to ``file_rows``, so a lookup reads the latest batches and its own buckets of the rest.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        fold_every: int = 16,
+        file_rows: int = 250_000,
+    ):
         self._spark = spark
         self._folder = Folder(spark, folder)
         self._columns = StructType.fromDDL(schema).fieldNames()
         self._schema = f"{schema}, batch_id bigint"
-        self._fold_every = fold_every
+        self._fold_every, self._file_rows = fold_every, file_rows
 
     def write(self, rows: DataFrame | None, batch_id: int) -> None:
         """Store a batch's rows, or that it has none, in place of an earlier attempt's."""
         rows = read_table(self._spark, self._schema) if rows is None else rows
         stamped = rows.select(*self._columns, F.lit(batch_id).cast("long").alias("batch_id"))
-        if (span := self._span(batch_id)) > 1:
-            stamped = self._folded(self._stored(batch_id, batch_id + 1 - span).union(stamped))
-        stamped.write.parquet(self._path(batch_id), mode="overwrite")
+        path, span = self._path(batch_id), self._span(batch_id)
+        if span == 1:
+            stamped.write.parquet(path, mode="overwrite")
+        else:
+            earlier = self._stored(batch_id, batch_id + 1 - span).rows
+            folded = self._current(earlier.union(stamped))
+            write_bucketed(folded, path, self._columns[:1], earlier.count(), self._file_rows)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all finished batches, or of those ``before`` a batch."""
-        return self._stored(before).select(*self._columns)
+        """The rows as they are after all finished batches, or as they were ``before`` a batch."""
+        return self._current(self._stored(before).rows).select(*self._columns)
+
+    def read_matching(self, keys: Snapshot, before: int) -> DataFrame:
+        """The rows of `read` that agree with one of ``keys`` in the table's first column."""
+        name = self._columns[0]
+        near = self._stored(before).around(keys.rows.select(name))
+        matching = near.join(keys.lookup.select(name), name, "left_semi")
+        return self._current(matching).select(*self._columns)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch has added."""
-        rows = read_table(self._spark, self._schema, self._path(batch_id))
+        rows = BucketedTable(self._spark, self._schema, self._path(batch_id)).rows
         return rows.where(F.col("batch_id") == batch_id).select(*self._columns)
 
-    def _folded(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance")
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     def _span(self, batch_id: int) -> int:
         """How many batches, up to this one, its subfolder holds."""
@@ -55,7 +79,7 @@ class AppendTable:
     def _path(self, batch_id: int) -> str:
         return f"{self._folder.path}/{batch_id:010d}-of-{self._span(batch_id)}"
 
-    def _stored(self, before: int | None, first: int = 0) -> DataFrame:
+    def _stored(self, before: int | None, first: int = 0) -> BucketedTable:
         if before is None:
             finished = self._folder.finished_tables()
             before = int(finished[-1].split("-")[0]) + 1 if finished else 0
@@ -63,26 +87,20 @@ class AppendTable:
         while before > first:
             paths.append(self._path(before - 1))
             before -= self._span(before - 1)
-        return read_table(self._spark, self._schema, *paths)
+        return BucketedTable(self._spark, self._schema, *paths)
 
 
 class KeyedTable(AppendTable):
-    """A table in which a batch has one row per key at most, and the latest batch's row counts."""
-
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: str, key: list[str], fold_every: int = 16
-    ):
-        super().__init__(spark, folder, schema, fold_every)
-        self._key = key
+    """A table in which a batch has one row per key at most, and the latest batch's row counts.
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current ``before`` a batch."""
-        return self._folded(self._stored(before)).select(*self._columns)
+    The key begins with the first column.
+    """
 
-    def read_matching(self, keys: DataFrame, before: int) -> DataFrame:
-        """The rows of `read` whose key agrees with a lookup of some or all of its columns."""
-        matching = self._stored(before).join(keys, keys.columns, "left_semi")
-        return self._folded(matching).select(*self._columns)
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: list[str], **sizes: int):
+        super().__init__(spark, folder, schema, **sizes)
+        if key[0] != self._columns[0]:
+            raise ValueError(f"The key must begin with {self._columns[0]}")
+        self._key = key
 
-    def _folded(self, rows: DataFrame) -> DataFrame:
+    def _current(self, rows: DataFrame) -> DataFrame:
         return top_k(rows, self._key, [F.desc("batch_id")], 1, "_age").drop("_age")

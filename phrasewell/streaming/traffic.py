@@ -68,7 +68,7 @@ class TrendingPhrases(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         windows = snapshot(batch.select("window_start").distinct())
-        earlier = self._leaders.read_matching(windows.lookup, batch_id).drop("rank")
+        earlier = self._leaders.read_matching(windows, batch_id).drop("rank")
         contenders = (
             batch.unionByName(earlier)
             .groupBy("window_start", "phrase")
@@ -120,7 +120,7 @@ class QueryHealth(StreamJob):
                 F.count_if("is_late").alias("n_late"),
             )
         )
-        earlier = self._hours.read_matching(added.lookup.select("hour_start"), batch_id)
+        earlier = self._hours.read_matching(added, batch_id)
         totals = added.rows.unionByName(earlier).groupBy("hour_start").agg(*_sums(*self._COUNTS))
         self._hours.write(totals, batch_id)
 
@@ -166,7 +166,7 @@ class QuerySessions(StreamJob):
             reach=F.min(F.unix_micros("started_at")) - times.micros(self._gap),
         )
         reach = F.timestamp_micros(F.lit(bursts.totals["reach"] or 0))
-        earlier = self._sessions.read_matching(bursts.lookup.select("user_id"), batch_id).where(
+        earlier = self._sessions.read_matching(bursts, batch_id).where(
             (F.col("ended_at") >= reach) & (F.col("n_queries") > 0)
         )
         self._sessions.write(self._merge(bursts.rows, checkpoint(earlier)), batch_id)

@@ -1,16 +1,19 @@
 """The streaming jobs under late and repeated rows, restarts, and a crash within a batch."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from phrasewell import IndexStore
+from phrasewell.scale.snapshots import snapshot
 from phrasewell.sources.tables import CORPUS_FILES, FILE_CHANGES, QUERY_LOG, SAVED_SEARCHES
 from phrasewell.streaming.alerts import LateAnswers, SearchAlerts
 from phrasewell.streaming.answers import AnswerQueries
 from phrasewell.streaming.indexing import TrackTerms, UpdateIndex
 from phrasewell.streaming.tables import AppendTable, KeyedTable
 from phrasewell.streaming.traffic import QueryHealth, QuerySessions, TrendingPhrases
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, files_scanned
 from tests.samples import at, deliver, frame, index_of
 
 TEXTS = {"1.txt": "red fish", "2.txt": "blue fish", "3.txt": "boot"}
@@ -35,7 +38,7 @@ def spark(spark):
 
 @pytest.fixture(scope="module")
 def saved_index(spark, tmp_path_factory):
-    store = IndexStore(spark, str(tmp_path_factory.mktemp("index")))
+    store = IndexStore(spark, str(tmp_path_factory.mktemp("index")), file_rows=2)
     store.save(index_of(spark, TEXTS))
     return store.open()
 
@@ -213,3 +216,31 @@ def test_searches_seen_before_never_reach_the_index(
         monkeypatch.setattr(saved_index, "vocabulary", None)
     assert result.count() == (1 if job_class is QueryHealth else 2)
     assert list((tmp_path / "job" / "checkpoint" / "state").rglob("*.changelog"))
+
+
+def test_a_lookup_reads_only_its_own_buckets_of_the_history(spark, tmp_path):
+    schema = "search string, seen_in int"
+    table = AppendTable(spark, str(tmp_path), schema, fold_every=2, file_rows=40)
+    for batch_id in [0, 1, 2, 3, 3, 4]:
+        rows = [(f"{batch_id} {n}", batch_id) for n in range(110)]
+        table.write(frame(spark, schema, rows).coalesce(1), batch_id)
+    asked_again = snapshot(frame(spark, "search string", [("0 7",), ("4 7",), ("new",)]))
+    known = table.read_matching(asked_again, 5)
+    assert_same_rows(known, [("0 7", 0), ("4 7", 4)])
+    assert sum(files_scanned(known)) <= 5 and sum(files_scanned(table.read())) > 32
+    assert table.read().count() == 550 and table.read_batch(3).count() == 110
+
+
+def test_answers_survive_a_crash_while_their_history_is_put_in_buckets(
+    run, saved_index, tmp_path, monkeypatch
+):
+    folding_often = partial(AppendTable, fold_every=2, file_rows=2)
+    monkeypatch.setattr("phrasewell.streaming.job.AppendTable", folding_often)
+    texts = [['"boot"', '"whale"'], ['"red"'], ['"boot"', '"whale"'], ['"red"', '"BOOT"']]
+    batches = [[asked(*query) for query in enumerate(own, 2 * n)] for n, own in enumerate(texts)]
+    job = run(AnswerQueries, [{QUERY_LOG: rows} for rows in batches], saved_index)
+    expected = [('"boot"', "3.txt"), ('"red"', "1.txt"), ('"BOOT"', "3.txt")]
+    assert_same_rows(job.result().select("query_text", "doc_id"), expected)
+    totals = [(0, 1), (1, 0), (2, 1), (4, 1), (5, 0), (6, 1), (7, 1)]
+    assert_same_rows(job.queries().select("query_id", "n_matches"), totals)
+    assert list((tmp_path / "job" / "texts").glob("*-of-4/n_buckets=*"))
