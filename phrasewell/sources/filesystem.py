@@ -2,36 +2,100 @@
 
 import re
 import uuid
+from collections.abc import Callable, Iterator
+from functools import partial
 from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# Gives pyarrow's file system and a folder's location in it. It can be sent to tasks.
+Opener = Callable[[], tuple[fs.FileSystem, str]]
+
 _SPARK_OUTPUT = "{part-*,_SUCCESS,_draft-*,_temporary,.*.crc,.spark-staging-*,__magic*}"
 
+# Pyarrow's options for S3, each with the end of the name of Hadoop's setting for the same thing.
+_S3_OPTIONS = {
+    "access_key": "access.key",
+    "secret_key": "secret.key",
+    "session_token": "session.token",
+    "endpoint_override": "endpoint",
+    "region": "endpoint.region",
+}
+
 
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which would take ``[``, ``{`` or ``*`` as patterns."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def arrow_storage(path: str) -> tuple[fs.FileSystem, str]:
+def arrow_storage(path: str, **options: str) -> tuple[fs.FileSystem, str]:
     """Pyarrow's file system and location for a `Folder.path`, to reach it from inside a task."""
     if path.startswith("file:") or "://" not in path:
         return fs.LocalFileSystem(), path.removeprefix("file:")
+    scheme, location = path.split("://", 1)
+    if options and scheme == "hdfs":
+        host, _, root = location.partition("/")
+        return fs.HadoopFileSystem(f"hdfs://{host}", 0, extra_conf=options), f"/{root}"
+    if options:
+        return fs.S3FileSystem(**options), location
     return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
+def arrow_options(spark: SparkSession, path: str) -> dict[str, str]:
+    """The session's settings for the S3 bucket or HDFS cluster of a path, for `arrow_storage`."""
+    scheme, _, location = path.partition("://")
+    settings = _hadoop_settings(spark)
+    if scheme == "hdfs":
+        return dict(settings.getValByRegex(r"^dfs\.(nameservices|ha\.|namenode\.rpc|client\.)"))
+    if scheme not in ("s3", "s3a"):
+        return {}
+    bucket = location.split("/")[0]
+    found = {
+        option: settings.get(f"fs.s3a.bucket.{bucket}.{name}") or settings.get(f"fs.s3a.{name}")
+        for option, name in _S3_OPTIONS.items()
+    }
+    return {option: value for option, value in found.items() if value}
+
+
+def _hadoop_settings(spark: SparkSession):
+    """Hadoop's configuration as Spark's readers see it: the context's, then the session's."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         location = self._hadoop.Path(str(path))
-        self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = location.getFileSystem(_hadoop_settings(spark))
         self._location = self._fs.makeQualified(location)
         self.path: str = self._location.toString().rstrip("/")
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether the folder is in the machines' own file system, and needs no settings."""
+        return self.path.startswith("file:")
+
+    def opener(self) -> Opener:
+        """How a Python task, which has no Hadoop, reaches the folder, once that exists.
+
+        Mount tables are resolved here, and the session's endpoints and credentials go along.
+        """
+        path = self._fs.resolvePath(self._location).toString()
+        return partial(arrow_storage, path, **arrow_options(self._spark, path))
+
+    def files_ending(self, suffix: str) -> Iterator[tuple[str, int]]:
+        """The names and sizes of top-level files, fetched from the storage as they are needed."""
+        entries = self._fs.listStatusIterator(self._location)
+        while entries.hasNext():
+            entry = entries.next()
+            name = entry.getPath().getName()
+            if name.endswith(suffix) and entry.isFile():
+                yield name, entry.getLen()
+
     def exists(self) -> bool:
         """Whether anything is stored at the path."""
         return self._fs.exists(self._location)

@@ -1,71 +1,118 @@
 """Reading a folder of text files as a table with one row per file.
 
-Spark's own file sources walk every subfolder, skip names that start with "_" or ".", and cannot
-open names with ":". So one task lists the top level, once, and the names are dealt out to be read.
+Given a folder, Spark's own file sources hold its whole listing, walk every subfolder, skip names
+that start with "_" or ".", and cannot open names with ":". So the top level is listed here, a page
+of names at a time, and the names are dealt out to be read.
+
+Storage other than the machines' own mounts is listed through Hadoop with the session's settings,
+and read by Spark. Only the names that Spark refuses are then opened by pyarrow in the tasks.
 """
 
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import islice
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasewell import session
 from phrasewell.functions.names import TEXT_SUFFIX
-from phrasewell.scale.snapshots import snapshot
-from phrasewell.sources.filesystem import Folder, arrow_storage
+from phrasewell.scale.snapshots import checkpoint, snapshot
+from phrasewell.sources.filesystem import Folder, Opener, literal_path
+from phrasewell.sources.tables import read_table
 
 _TASK_BYTES = 128 * 1024 * 1024
 _OPENING_COST_BYTES = 16 * 1024
-_NAMES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 4 * 1024 * 1024
+_LISTING = "file_name string, size long"
+_CONTENTS = "file_name string, content binary"
+_REFUSED_BY_SPARK = re.compile(r"\A[_.]|:")
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+# The names and sizes of some files.
+Page = list[tuple[str, int]]
 
 
-def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
+def read_text_folder(spark: SparkSession, path: str, page_names: int = 50_000) -> DataFrame:
     """Read a folder's top-level ``.txt`` files whole, as ``(file_name, file_text)``.
 
     Names are kept exactly. Files are UTF-8; a byte that is not becomes U+FFFD, which separates
-    tokens like any other punctuation.
+    tokens like any other punctuation. The listing is held ``page_names`` at a time.
     """
     folder = Folder(spark, path)
     if not folder.exists():
         raise FileNotFoundError(f"There is no folder {folder.path}")
     session.prepare(spark)
-    once = spark.range(1, numPartitions=1)
-    listing = once.mapInArrow(partial(_list, folder.path), "file_name string, size long")
-    cost = F.zeroifnull(F.sum(F.col("size") + _OPENING_COST_BYTES))
-    listed = snapshot(listing, bulk=True, cost=cost)
-    n_tasks = math.ceil(listed.totals["cost"] / _TASK_BYTES)
-    n_tasks = max(n_tasks, spark.sparkContext.defaultParallelism)
-    dealt = listed.rows.repartition(n_tasks, "file_name")
-    files = dealt.mapInArrow(partial(_read, folder.path), "file_name string, content binary")
+    if folder.is_mounted:
+        once = spark.range(1, numPartitions=1)
+        listing = once.mapInArrow(partial(_list_mounted, folder.opener(), page_names), _LISTING)
+        files = _read_in_tasks(listing, folder)
+    else:
+        pages = _pages(folder.files_ending(TEXT_SUFFIX), page_names)
+        stored = [checkpoint(_read_page(spark, folder, page)) for page in pages]
+        files = reduce(DataFrame.union, stored, read_table(spark, _CONTENTS))
     file_text = F.make_valid_utf8(F.col("content").cast("string"))
     return files.select("file_name", file_text.alias("file_text"))
 
 
-def _list(folder: str, triggers: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _ in triggers:
-        files = _text_files(folder)
-        while some := list(islice(files, _NAMES_PER_BATCH)):
-            yield pa.record_batch(list(zip(*some)), ["file_name", "size"])
+def _pages(files: Iterator[tuple[str, int]], page_names: int) -> Iterator[Page]:
+    while page := list(islice(files, page_names)):
+        yield page
+
 
+def _as_table(page: Page) -> pa.Table:
+    return pa.table(list(zip(*page)), ["file_name", "size"])
 
-def _text_files(folder: str) -> Iterator[tuple[str, int]]:
-    storage, root = arrow_storage(folder)
-    if isinstance(storage, pa.fs.LocalFileSystem):
+
+def _list_mounted(
+    open_folder: Opener, page_names: int, triggers: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    _, root = open_folder()
+    for _ in triggers:
         entries = (entry for entry in os.scandir(root) if entry.name.endswith(TEXT_SUFFIX))
-        return ((entry.name, entry.stat().st_size) for entry in entries if entry.is_file())
-    found = (info for info in storage.get_file_info(pa.fs.FileSelector(root)) if info.is_file)
-    return ((info.base_name, info.size) for info in found if info.path.endswith(TEXT_SUFFIX))
+        files = ((entry.name, entry.stat().st_size) for entry in entries if entry.is_file())
+        for page in _pages(files, page_names):
+            yield from _as_table(page).to_batches()
+
+
+def _read_page(spark: SparkSession, folder: Folder, page: Page) -> DataFrame:
+    ordinary, refused, empty = [], [], []
+    for name, size in page:
+        kind = refused if _REFUSED_BY_SPARK.search(name) else ordinary
+        (kind if size else empty).append((name, size))
+    parts = []
+    if ordinary:
+        parts.append(_read_with_spark(spark, [f"{folder.path}/{name}" for name, _ in ordinary]))
+    if refused:
+        parts.append(_read_in_tasks(spark.createDataFrame(_as_table(refused)), folder))
+    if empty:
+        parts.append(spark.createDataFrame(_as_table(empty)).select("file_name", F.lit(b"")))
+    return reduce(DataFrame.union, parts)
+
+
+def _read_with_spark(spark: SparkSession, paths: list[str]) -> DataFrame:
+    # By default Spark would look each path up in a task of its own.
+    n_tasks = str(spark.sparkContext.defaultParallelism)
+    with session.default_settings(spark, {_LISTING_TASKS: n_tasks}):
+        files = spark.read.format("binaryFile").load([literal_path(path) for path in paths])
+    return files.select(F.substring_index("path", "/", -1), "content")
+
+
+def _read_in_tasks(listing: DataFrame, folder: Folder) -> DataFrame:
+    cost = F.zeroifnull(F.sum(F.col("size") + _OPENING_COST_BYTES))
+    listed = snapshot(listing, bulk=True, cost=cost)
+    n_tasks = math.ceil(listed.totals["cost"] / _TASK_BYTES)
+    n_tasks = max(n_tasks, listing.sparkSession.sparkContext.defaultParallelism)
+    dealt = listed.rows.repartition(n_tasks, "file_name")
+    return dealt.mapInArrow(partial(_read, folder.opener()), _CONTENTS)
 
 
-def _read(folder: str, listed: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    storage, root = arrow_storage(folder)
+def _read(open_folder: Opener, listed: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    storage, root = open_folder()
     files, n_bytes = [], 0
     for name in (name for batch in listed for name in batch["file_name"].to_pylist()):
         with storage.open_input_file(f"{root}/{name}") as file:

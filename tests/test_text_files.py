@@ -1,6 +1,7 @@
 """Reading folders of text files, and the text that the index and the reports are written as."""
 
 import json
+import uuid
 
 import pytest
 
@@ -8,7 +9,8 @@ from phrasewell import read_text_folder
 from phrasewell.operators import posting_lists
 from phrasewell.operators.reports import Reports
 from phrasewell.plans import archives, engine, weighting
-from phrasewell.sources import index_files, tables, text_output
+from phrasewell.sources import index_files, tables, text_folder, text_output
+from phrasewell.sources.filesystem import Folder, arrow_options, arrow_storage
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import EDGE_CASES, VERSES, documents_of, frame, index_of, lay_out, read_text
 
@@ -34,11 +36,68 @@ worser doc1: 6; doc3: 2; doc4: 4; doc5: 3
 SKEWED = {f"{n:02d}.txt": f"a{n % 7} hot m{n} hot {'warm' * (n % 2)} z" for n in range(60)}
 
 
-def test_only_top_level_text_files_are_read_and_names_are_exact(spark, tmp_path):
+@pytest.fixture
+def remote(session_with, tmp_path):
+    """A session, and the address under which only its settings lead to the test's folder."""
+    name = uuid.uuid4().hex
+    mounted = session_with({f"fs.viewfs.mounttable.{name}.link./data": tmp_path.as_uri()})
+    return mounted, f"viewfs://{name}/data"
+
+
+@pytest.fixture(params=["mounted", "remote"])
+def either_storage(request, spark, tmp_path, remote):
+    return remote if request.param == "remote" else (spark, str(tmp_path))
+
+
+def test_only_top_level_text_files_are_read_and_names_are_exact(either_storage, tmp_path):
     wanted = ["1.txt", "2 (1)+%20.txt", "[3]{a,b}*?#.txt", "_4.txt", ".5.txt", "6:7.txt"]
+    wanted += ["ß=\\.txt"]
     ignored = ["8.md", "9.TXT", "_9.md", "1.txt.bak", "old/1.txt", "a=1/2.txt", "sub.txt/3.txt"]
-    folder = lay_out(tmp_path / "in [1]", {name: f"é\r\n{name}" for name in wanted + ignored})
-    assert_same_rows(read_text_folder(spark, folder), [(name, f"é\r\n{name}") for name in wanted])
+    texts = {name: f"é\r\n{name}" for name in wanted + ignored} | {"0.txt": ""}
+    lay_out(tmp_path / "in [1]", texts)
+    spark, address = either_storage
+    found = read_text_folder(spark, f"{address}/in [1]", page_names=3)
+    assert_same_rows(found, [(name, texts[name]) for name in [*wanted, "0.txt"]])
+
+
+def test_a_remote_listing_is_never_held_whole(remote, tmp_path, monkeypatch):
+    lay_out(tmp_path, VERSES)
+    (tmp_path / "none").mkdir()
+    listed, held = [], []
+    files_ending, read_page = Folder.files_ending, text_folder._read_page
+
+    def listing(folder, suffix):
+        return (listed.append(file) or file for file in files_ending(folder, suffix))
+
+    def reading(*arguments):
+        held.append(len(listed) - sum(held))
+        return read_page(*arguments)
+
+    monkeypatch.setattr(Folder, "files_ending", listing)
+    monkeypatch.setattr(text_folder, "_read_page", reading)
+    spark, address = remote
+    assert_same_rows(read_text_folder(spark, address, page_names=4), VERSES.items())
+    assert held == [4, 4, 2]
+    assert read_text_folder(spark, f"{address}/none").count() == 0
+
+
+def test_a_remote_folder_is_indexed_onto_remote_storage(remote, tmp_path):
+    lay_out(tmp_path / "in", VERSES)
+    spark, address = remote
+    engine.index_folder(spark, f"{address}/in", f"{address}/out")
+    assert read_text(tmp_path / "out" / "positional_index") == VERSE_INDEX
+
+
+def test_tasks_reach_a_bucket_with_the_settings_of_the_session(session_with):
+    # The keys and the address are made up for the test; nothing is contacted.
+    settings = {"access.key": "common", "bucket.texts.access.key": "own", "secret.key": "made-up"}
+    settings |= {"endpoint": "https://store.invalid", "endpoint.region": "eu-west-1"}
+    spark = session_with({f"fs.s3a.{name}": value for name, value in settings.items()})
+    options = arrow_options(spark, "s3a://texts/a b")
+    assert options["access_key"] == "own" and options["endpoint_override"] == settings["endpoint"]
+    assert arrow_options(spark, "s3a://other")["access_key"] == "common"
+    storage, location = arrow_storage("s3a://texts/a b", **options)
+    assert (storage.region, location) == ("eu-west-1", "texts/a b")
 
 
 def test_subfolders_are_not_entered(spark, tmp_path):
