@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasewell.scale.snapshots import checkpoint, snapshot
-from phrasewell.session import new_shared_folder
-from phrasewell.sources.tables import write_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -42,5 +40,4 @@ def _join_lower_neighbours(edges: DataFrame) -> DataFrame:
 
 
 def _stored(edges: DataFrame) -> DataFrame:
-    # A checkpoint would keep the plan's size estimate, which every self-join squares.
-    return write_table(edges.distinct(), new_shared_folder(edges.sparkSession, "edges"))
+    return snapshot(edges.distinct(), bulk=True).for_next_iteration().rows

@@ -1,6 +1,6 @@
 """Intermediate Parquet tables that give their disk space back when a step is over."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
 
@@ -9,29 +9,49 @@ from pyspark.sql import DataFrame, SparkSession
 from phrasewell.session import default_settings, new_shared_folder
 from phrasewell.sources.tables import read_table
 
-Store = Callable[[DataFrame], DataFrame]
-
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-@contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Store]:
-    """Give a function that writes rows to shared storage and returns the stored table.
+class Store:
+    """Writes rows into a new folder of its own on shared storage, and returns the stored table."""
 
-    The tables lie in a new folder, which is removed when the block ends, so whatever outlives
-    the block must be a checkpoint. Inside it, Spark drops each job's shuffle files as soon as
-    the job's result is stored.
-    """
-    folder, numbers = new_shared_folder(spark, "scratch"), count()
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder, self._numbers = new_shared_folder(spark, "scratch"), count()
+        self._paths: dict[DataFrame, str] = {}
 
-    def store(rows: DataFrame) -> DataFrame:
-        path = f"{folder}/{next(numbers)}"
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        path = f"{self._folder}/{next(self._numbers)}"
         rows.write.parquet(path, compression="zstd")
-        return read_table(spark, rows.schema, path)
+        table = read_table(self._spark, rows.schema, path)
+        self._paths[table] = path
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that this store returned and that nothing will read again."""
+        for table in tables:
+            self._remove(self._paths.pop(table))
+
+    def release_all(self) -> None:
+        """Remove the store's folder."""
+        self._remove(self._folder)
 
+    def _remove(self, path: str) -> None:
+        location = self._spark._jvm.org.apache.hadoop.fs.Path(path)
+        location.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a `Store` for the length of a block.
+
+    Its tables are removed when the block ends, so whatever outlives the block must be a
+    checkpoint. Inside it, Spark drops each job's shuffle files as soon as the job's result is
+    stored.
+    """
+    store = Store(spark)
     try:
         with default_settings(spark, _RELEASE_SHUFFLES):
             yield store
     finally:
-        location = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+        store.release_all()
