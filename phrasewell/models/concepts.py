@@ -1,28 +1,42 @@
 """Search in the latent dimensions, which finds documents on a query's subject without its words."""
 
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from phrasewell.functions.weights import array_sum, best_first
+from phrasewell.functions.weights import SCORE_DECIMALS, array_sum, best_first
 from phrasewell.models.latent import LatentIndex
 from phrasewell.operators.documents import with_document_number
 from phrasewell.operators.index import Index
 from phrasewell.operators.search import PAGE_SIZE
 from phrasewell.operators.searches import asked_searches, search_vectors
 from phrasewell.scale.columns import with_computed
-from phrasewell.scale.ranking import top_k
-from phrasewell.scale.snapshots import checkpoint, snapshot
-from phrasewell.scale.tiles import tiled_join
+from phrasewell.scale.ranking import number_rows, top_k
+from phrasewell.scale.snapshots import Snapshot, checkpoint, snapshot
+from phrasewell.sources.tables import read_table
+
+_SCORES_AT_ONCE = 2**22
 
 
 def search_concepts(
-    index: Index, model: LatentIndex, queries: DataFrame, k: int = PAGE_SIZE
+    index: Index,
+    model: LatentIndex,
+    queries: DataFrame,
+    k: int = PAGE_SIZE,
+    block_queries: int = 8192,
 ) -> DataFrame:
     """Add each query's ``k`` closest documents by the cosine of their latent coordinates.
 
     The new columns are ``doc_id``, ``rank``, ``score``, ``n_shared_words`` of positive idf,
     ``query_coordinates`` and ``coordinates``. Phrases and operators filter nothing, and what lies
-    at the origin takes no part. Every query meets every document, a block of each at a time.
+    at the origin takes no part. Each block of ``block_queries`` is multiplied with the documents
+    where they lie, and only those that come near a task's own best ``k`` leave it.
     """
     asked = asked_searches(queries)
     vectors = search_vectors(asked.rows, index.vocabulary)
@@ -37,15 +51,11 @@ def search_concepts(
     pulls = model.terms.join(words.lookup, "term")
     projected = pulls.groupBy("search").agg(summed.alias("query_coordinates"))
 
-    pairs = tiled_join(
-        _off_origin(with_document_number(model.documents), "coordinates", "length"),
-        _off_origin(projected, "query_coordinates", "query_length"),
-        "everything",
-    )
-    dimensions = range(model.n_dimensions)
-    dot = " + ".join(f"coordinates[{i}] * query_coordinates[{i}]" for i in dimensions)
-    scored = pairs.withColumn("score", F.expr(f"({dot}) / length / query_length"))
-    best = snapshot(top_k(scored, ["search"], best_first(), k))
+    placed = _off_origin(projected, "query_coordinates")
+    numbered = snapshot(number_rows(placed, ["search"], "query_no"))
+    documents = _off_origin(with_document_number(model.documents), "coordinates")
+    closest = _closest(documents, numbered, k, block_queries)
+    best = snapshot(closest.join(numbered.lookup, "query_no"))
 
     held = index.counts(best.lookup.select("doc_id", "search"))
     shared = held.join(words.lookup, ["search", "term"]).groupBy("search", "doc_id").count()
@@ -58,9 +68,46 @@ def search_concepts(
     )
 
 
-def _off_origin(rows: DataFrame, coordinates: str, length: str) -> DataFrame:
-    measured = with_computed(rows, **{length: _length(coordinates)})
-    return checkpoint(measured.where(F.col(length) > 0).withColumn("everything", F.lit(0)))
+def _closest(documents: DataFrame, queries: Snapshot, k: int, block_queries: int) -> DataFrame:
+    """The ``k`` best documents for each ``query_no``, with their ``score`` and ``rank``."""
+    schema = StructType([*documents.schema]).add("query_no", "long").add("score", "double")
+    found = [read_table(documents.sparkSession, schema).withColumn("rank", F.lit(0).cast("long"))]
+    for first in range(1, queries.n_rows + 1, block_queries):
+        block = queries.rows.where(F.col("query_no").between(first, first + block_queries - 1))
+        table = block.select("query_no", "query_coordinates").toArrow()
+        numbers, units = table["query_no"].to_numpy(), _units(table["query_coordinates"])
+        contenders = documents.mapInArrow(partial(_contenders, numbers, units, k), schema)
+        found.append(checkpoint(top_k(contenders, ["query_no"], best_first(), k)))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _contenders(
+    numbers: np.ndarray, queries: np.ndarray, k: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The documents that reach or tie with the ``k``-th best score that the task has seen."""
+    leading = np.full((k, len(queries)), -np.inf)
+    at_once = max(1, _SCORES_AT_ONCE // len(queries))
+    for batch in batches:
+        for start in range(0, len(batch), at_once):
+            some = batch.slice(start, at_once)
+            units = _units(some["coordinates"])
+            scores = units @ queries.T
+            leading = np.partition(np.vstack([leading, scores]), -k, axis=0)[-k:]
+            rows, columns = np.nonzero(scores >= leading[0] - 2 * 10.0**-SCORE_DECIMALS)
+            # Unlike BLAS, einsum gives a pair the same last bits wherever it lies in the batch.
+            steady = np.einsum("ij,ij->i", units[rows], queries[columns])
+            paired = some.take(rows).append_column("query_no", pa.array(numbers[columns]))
+            yield paired.append_column("score", pa.array(steady))
+
+
+def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    rows = pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def _off_origin(rows: DataFrame, coordinates: str) -> DataFrame:
+    measured = with_computed(rows, length=_length(coordinates))
+    return checkpoint(measured.where(F.col("length") > 0).drop("length"))
 
 
 def _length(coordinates: str) -> Column:

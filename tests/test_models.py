@@ -106,6 +106,16 @@ def test_concept_search_ranks_by_the_cosine_of_latent_coordinates(themed):
     assert any(row.n_shared_words == 0 for row in rows)
 
 
+def test_concept_search_gives_the_same_pages_in_any_blocks_and_orders_ties(spark):
+    texts = {f"{n}.txt": "a b" if n % 3 else f"c d{n % 2}" for n in range(1, 61)}
+    index = index_of(spark, texts)
+    model, asked = latent.fit_latent_index(index, 3), queries_of(spark, ['"a"', '"c"', '"d1"'])
+    at_once = concepts.search_concepts(index, model, asked, k=4).collect()
+    assert_same_rows(concepts.search_concepts(index, model, asked, 4, block_queries=2), at_once)
+    tied = sorted((row.rank, row.doc_id) for row in at_once if row.query_text == '"a"')
+    assert tied == [(1, "1.txt"), (2, "2.txt"), (3, "4.txt"), (4, "5.txt")]
+
+
 def test_weak_directions_are_found_among_many_equal_ones(spark):
     texts = {f"{n}.txt": f"own{n % 3000}" for n in range(3008)}
     model = latent.fit_latent_index(index_of(spark, texts))
