@@ -7,20 +7,17 @@ round drops the places whose phrase has become rare or is always preceded alike.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial, reduce
-from itertools import accumulate
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
 from phrasewell.functions import text
 from phrasewell.operators.documents import each_run
 from phrasewell.operators.matching import probe_documents
+from phrasewell.operators.sightings import phrase_sightings
 from phrasewell.scale.frequent import frequent_values
 from phrasewell.scale.snapshots import Snapshot, checkpoint, shuffled, snapshot
 
@@ -28,14 +25,6 @@ from phrasewell.scale.snapshots import Snapshot, checkpoint, shuffled, snapshot
 _SHORT = 8
 _GROWTH = 8
 
-# A long phrase is known by a polynomial hash of its tokens' hashes.
-_MODULUS = 2**127 - 1
-_BASE = 3**79
-_SIGHTINGS = pa.schema(
-    [("phrase", pa.binary()), ("n_words", pa.int32()), ("starts", pa.list_(pa.int32()))]
-    + [(side, pa.list_(pa.int64())) for side in ("before", "after")]
-)
-
 
 def recurring_phrases(
     documents: DataFrame, min_documents: int = 10, min_share: Fraction = Fraction(1, 100)
@@ -124,7 +113,7 @@ def _long_phrases(documents: DataFrame, openings: Snapshot, support: int) -> Ite
         if not places.n_rows:
             return
         documents = checkpoint(documents.drop("starts").join(places.lookup, "doc_id"))
-        sightings = checkpoint(_sightings(documents, length, length * _GROWTH))
+        sightings = checkpoint(phrase_sightings(documents, length, length * _GROWTH))
         length *= _GROWTH
         frequent = snapshot(_tally(sightings).where(F.col("df") >= support))
         closed = frequent.rows.where("is_closed").select("example.*", "n_words", "df")
@@ -137,44 +126,6 @@ def _long_phrases(documents: DataFrame, openings: Snapshot, support: int) -> Ite
         openers = openers.select("doc_id", F.explode("starts").alias("position"))
 
 
-def _sightings(documents: DataFrame, shortest: int, longest: int) -> DataFrame:
-    """Each document's distinct phrases at its ``starts``, beyond ``shortest`` up to ``longest``.
-
-    A row has the distinct tokens ``before`` and ``after`` the phrase, as hashes, with null for an
-    end of the document. Only for the longest phrases does it have all the ``starts``.
-    """
-    hashed = documents.withColumn("tokens", F.transform("tokens", lambda token: F.xxhash64(token)))
-    schema = StructType([documents.schema["doc_id"], *from_arrow_schema(_SIGHTINGS)])
-    return hashed.mapInArrow(partial(_sight_all, shortest, longest), schema)
-
-
-def _sight_all(
-    shortest: int, longest: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for doc_id, tokens, starts in zip(batch["doc_id"], batch["tokens"], batch["starts"]):
-            if rows := _sight(tokens.as_py(), starts.as_py(), shortest, longest):
-                found = pa.record_batch(list(zip(*rows)), _SIGHTINGS)
-                yield found.add_column(0, "doc_id", pa.repeat(doc_id, len(rows)))
-
-
-def _sight(tokens: list[int], starts: list[int], shortest: int, longest: int) -> list[tuple]:
-    prefixes = list(accumulate(tokens, lambda a, token: (a * _BASE + token) % _MODULUS, initial=0))
-    powers = list(accumulate(tokens, lambda power, _: power * _BASE % _MODULUS, initial=1))
-    edged, seen = [None, *tokens, None], {}
-    for start in starts:
-        for n in range(min(longest, len(tokens) - start + 1), shortest, -1):
-            phrase = (prefixes[start - 1 + n] - prefixes[start - 1] * powers[n]) % _MODULUS
-            places, before, after = seen.setdefault((phrase, n), ([], set(), set()))
-            places.append(start)
-            after.add(edged[start + n])
-            # The shorter phrases from here have then been seen after this token too.
-            if edged[start - 1] in before:
-                break
-            before.add(edged[start - 1])
-    return [(phrase.to_bytes(16, "big"), n, *map(list, rest)) for (phrase, n), rest in seen.items()]
-
-
 def _tally(sightings: DataFrame) -> DataFrame:
     """Each phrase's ``df``, an ``example``, and what its neighbours say about it.
 
