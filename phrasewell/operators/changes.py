@@ -32,15 +32,21 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return newest_per(changes.where(_is_known()), "file_name")
 
 
+def standing_changes(changes: DataFrame) -> DataFrame:
+    """The last put or delete of a top-level text file in each instant. A delete's text is null."""
+    text = F.when(F.col("change_kind") == PUT, F.col("file_text")).alias("file_text")
+    relevant = changes.where(_is_known() & is_indexable("file_name"))
+    standing = top_k(relevant, ["file_name", "changed_at"], [F.desc("change_id")], 1)
+    return standing.select("file_name", text, "changed_at", "change_id")
+
+
 def file_history(changes: DataFrame) -> DataFrame:
     """``(file_name, file_text, since, until)``: each state that a top-level text file went through.
 
     A delete leaves a null text, and the last state has a null ``until``.
     """
-    text = F.when(F.col("change_kind") == PUT, F.col("file_text")).alias("file_text")
-    relevant = changes.where(_is_known() & is_indexable("file_name"))
-    standing = top_k(relevant, ["file_name", "changed_at"], [F.desc("change_id")], 1)
-    states = checkpoint(standing.select("file_name", text, F.col("changed_at").alias("at")))
+    standing = standing_changes(changes)
+    states = checkpoint(standing.selectExpr("file_name", "file_text", "changed_at AS at"))
     moments = states.drop("file_text")
     following = snapshot(next_events(moments, moments, "file_name"))
     return states.join(following.lookup, ["file_name", "at"], "left").selectExpr(

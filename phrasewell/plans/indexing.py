@@ -4,12 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from phrasewell.functions.names import is_indexable
 from phrasewell.functions.weights import ratio
-from phrasewell.operators import documents, posting_lists
+from phrasewell.operators import posting_lists
 from phrasewell.operators.changes import unknown_changes
-from phrasewell.plans.common import by_file_name, corpus_documents, corpus_index, output_folder
+from phrasewell.operators.versions import version_history
+from phrasewell.plans.common import (
+    by_file_name,
+    corpus_documents,
+    corpus_index,
+    output_folder,
+    save_corpus_postings,
+)
 from phrasewell.sources.index_files import write_index_file
 from phrasewell.sources.index_store import IndexStore
-from phrasewell.sources.tables import FILE_CHANGES, write_table
+from phrasewell.sources.tables import CORPUS_FILES, FILE_CHANGES, write_table
 
 
 def positional_index_zero_based(
@@ -51,7 +58,7 @@ def index_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     folder = output_folder(spark, output_dir)
     store = IndexStore(spark, f"{folder}/index")
     if not store.exists():
-        store.save_postings(documents.postings(corpus_documents(spark, data_dir)))
+        save_corpus_postings(spark, data_dir, store)
     changes = FILE_CHANGES.read(spark, data_dir)
     write_table(unknown_changes(changes), f"{folder}/quarantined_changes")
     store.merge(changes)
@@ -60,6 +67,15 @@ def index_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return _stored_postings(store).select("term", "file_name", "positions", "idf", unit_weight)
 
 
+def document_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store each document's versions, with when they held and the words they added and dropped."""
+    files, changes = CORPUS_FILES.read(spark, data_dir), FILE_CHANGES.read(spark, data_dir)
+    path = f"{output_folder(spark, output_dir)}/document_history"
+    return write_table(version_history(files, changes), path)
+
+
 def index_contents(store: IndexStore) -> DataFrame:
     """All that a saved index holds: ``(file_name, term, positions, unit_weight, change_id)``.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from phrasewell.functions import text
 from phrasewell.operators import chains, free_text, phrases, query_log, search, searches, spelling
+from phrasewell.operators.follow_ups import suggest_follow_ups
 from phrasewell.operators.pages import first_pages
 from phrasewell.operators.staleness import staleness
 from phrasewell.plans.common import (
@@ -111,6 +112,11 @@ def index_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     return staleness(corpus_index(spark, data_dir), changes, log)
 
 
+def query_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer each search the five searches with results that most users tried right after it."""
+    return suggest_follow_ups(corpus_index(spark, data_dir), QUERY_LOG.read(spark, data_dir))
+
+
 def _logged_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return QUERY_LOG.read(spark, data_dir).select("query_id", "query_text").distinct()
 

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phrasewell.operators import cooccurrence, estimates, keywords, query_log, recurring
+from phrasewell.functions.names import is_indexable
+from phrasewell.operators import cooccurrence, estimates, keywords, query_log, recurring, summaries
 from phrasewell.operators.index import TextIndex
-from phrasewell.plans.common import by_file_name, corpus_documents, corpus_index
-from phrasewell.sources.tables import SAVED_SEARCHES
+from phrasewell.plans.common import by_file_name, corpus_documents, corpus_index, corpus_vocabulary
+from phrasewell.sources.tables import CORPUS_FILES, SAVED_SEARCHES
 
 
 def document_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,6 +14,13 @@ def document_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_file_name(keywords.document_keywords(corpus_index(spark, data_dir, positional=False)))
 
 
+def document_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise each document by the three sentences that together cover its weights best."""
+    files = CORPUS_FILES.read(spark, data_dir).where(is_indexable("file_name"))
+    sentences = summaries.sentences(files, "file_name", "file_text")
+    return by_file_name(summaries.summarize(sentences, corpus_vocabulary(spark, data_dir)))
+
+
 def collection_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each collection by its ten terms of highest mean unit weight."""
     index = TextIndex(corpus_documents(spark, data_dir, keep=["collection_name"]), positional=False)
