@@ -1,12 +1,17 @@
 """Fuzzy line deduplication against comparing every pair of lines."""
 
 import random
+from collections import Counter
+from itertools import product
+from string import ascii_lowercase
 
 import pytest
 import regex
 from xxhash import xxh64_intdigest
 
+from phrasewell.llm.line_blocks import size_blocks
 from phrasewell.llm.line_dedup import deduplicate_lines
+from tests.brute_force import read_rows
 from tests.comparison import assert_same_rows, physical_plan
 from tests.llm.samples import (
     UNUSUAL_TEXTS,
@@ -48,9 +53,9 @@ def deduplicated_by_brute_force(rows, similarity: float) -> list[tuple]:
     return expected
 
 
-@pytest.mark.parametrize("max_distance, similarity, capacity", [(3, 0.8, 24), (6, 0.93, 256)])
-def test_one_line_of_each_connected_group_stays(spark, max_distance, similarity, capacity):
-    rng = random.Random(max_distance)
+@pytest.mark.parametrize("seed, similarity, capacity", [(3, 0.8, 12), (6, 0.93, 256)])
+def test_one_line_of_each_connected_group_stays(spark, seed, similarity, capacity):
+    rng = random.Random(seed)
     lines = []
     for _ in range(3):
         original = [*words(rng, 14), *"abcdefgh"]
@@ -64,7 +69,7 @@ def test_one_line_of_each_connected_group_stays(spark, max_distance, similarity,
     texts = ["\n".join(lines[start::25]) for start in range(25)]
     rows = list(enumerate(texts + UNUSUAL_TEXTS))
     docs = docs_of(spark, rows)
-    found = deduplicate_lines(docs, "doc_id", "text", max_distance, similarity, capacity)
+    found = deduplicate_lines(docs, min_similarity=similarity, block_capacity=capacity)
     expected = deduplicated_by_brute_force(rows, similarity)
     assert_same_rows(found, expected)
     assert sum(n_removed for *_, n_removed in expected) > len(lines) - len(set(lines)) + 20
@@ -96,14 +101,58 @@ def test_similar_lines_are_found_however_far_apart_their_simhashes_are(spark):
     assert len(shortened) >= 0.99 * len(similar)
 
 
+def test_pairs_at_the_edge_of_the_similarity_are_found_for_each_kind_of_edit(spark, data_root):
+    # The edits are made up for the test. The lines are in languages with few different letters.
+    rng = random.Random(8)
+    texts = (row["text"].lower() for row in read_rows(str(data_root / "sf0.1"), "documents"))
+    vocabulary = [regex.findall(r"\p{L}+", text) for text in texts if len(text) > 3000]
+
+    def at_random(line: str, *edits) -> str:
+        places = set(rng.sample(range(len(line)), len(line) * 19 // 100))
+        return "".join(rng.choice(edits)(c) if n in places else c for n, c in enumerate(line))
+
+    def other(_: str) -> str:
+        return rng.choice(ascii_lowercase)
+
+    kinds = {
+        "replaced": lambda line: at_random(line, other),
+        "mixed": lambda line: at_random(line, other, lambda _: "", lambda c: c + other(c)),
+        "every eighth": lambda line: regex.sub("(.{7}).", r"\1z", line),
+        "words dropped": lambda line: " ".join(w for n, w in enumerate(line.split(), 1) if n % 6),
+        "start dropped": lambda line: line[line.rfind(" ", 0, len(line) // 5) + 1 :],
+    }
+    cases, rows = [], []
+    for kind, length, _ in product(kinds, (100, 300), range(80)):
+        line = " ".join(rng.sample(rng.choice(vocabulary), 120))[:length].strip()
+        edited = " ".join(kinds[kind](line).split())
+        if 5 * len(edited) >= 4 * len(line):
+            rows.append((len(rows), f"{line}\n{edited}"))
+            cases.append((kind, length))
+    shortened = deduplicate_lines(docs_of(spark, rows)).where("n_lines_removed > 0").collect()
+    found = Counter(cases[row.doc_id] for row in shortened)
+    recalls = {case: found[case] / n_pairs for case, n_pairs in Counter(cases).items()}
+    assert min(recalls.values()) >= 0.9, recalls
+
+
+def test_a_larger_corpus_gets_wider_blocks_and_more_of_them():
+    for few, many in zip(size_blocks(0.8, 0.95, 1000), size_blocks(0.8, 0.95, 10**7)):
+        assert few.width < many.width and len(few.masks) < len(many.masks)
+        assert {(mask % 2**64).bit_count() for mask in many.masks} == {many.width}
+
+
 def test_odd_rows_have_a_defined_result(large_scale):
-    long_line = prose(random.Random(4), 40_000)
+    rng = random.Random(4)
+    long_line = prose(rng, 40_000)
+    # Its halves have no byte in common, which makes the margins of the votes wrap around.
+    lopsided = "".join(rng.choices("abc", k=60_000) + rng.choices("123", k=60_000))
     cases = [
         (1, "Read more!\n---\nREAD  more\nown", "Read more!\n---\nown", 1),
         (2, "read, more", "", 1),
         *[(3, "twice\ntwice\n---", "twice\n---", 1)] * 2,
         (4, long_line, long_line, 0),
         (5, f"new {long_line}\nend", "end", 1),
+        (6, f"{lopsided}\n{lopsided}c", lopsided, 1),
+        (7, "𠀀 a\n𠀁 a", "𠀀 a\n𠀁 a", 0),
         (None, "own\nlast", "last", 1),
         (None, None, None, 0),
     ]
