@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -23,6 +24,17 @@ def byte_slices(values: pa.Array, n_bytes: int) -> list[slice]:
     return [slice(start, end) for start, end in zip(cuts, cuts[1:])]
 
 
+def batch_function(
+    function: Callable[..., pa.Array], returns: str | DataType
+) -> Callable[..., Column]:
+    """A column function that is given a whole batch of each of its arguments at a time."""
+
+    def in_batches(*columns: pa.Array) -> pa.Array:
+        return function(*columns)
+
+    return F.arrow_udf(in_batches, returns)
+
+
 def text_function(
     function: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = 2**21
 ) -> Callable[[Column], Column]:

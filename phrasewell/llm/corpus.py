@@ -51,6 +51,11 @@ def whole_row() -> Column:
     return F.struct("*")
 
 
+def without_column(row: Column, name: str) -> Column:
+    """A `whole_row` less one of its columns."""
+    return row.dropFields(_quoted(name))
+
+
 def unpack(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Turn a `whole_row` called ``row`` back into columns, adding or replacing ``columns``."""
     row = F.col("row")
