@@ -1,6 +1,6 @@
 """Operators that turn raw pages and documents into training data for language models.
 
 Nothing else in the library depends on this package. Besides the library's own requirements it
-needs xxhash, tokenizers and sentencepiece. `phrasewell.llm.corpus` states what all operators
+needs regex, xxhash, tokenizers and sentencepiece. `phrasewell.llm.corpus` states what all operators
 promise about ids and column names.
 """

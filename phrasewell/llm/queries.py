@@ -1,8 +1,13 @@
 """The training-data operators as jobs over a data folder, each a function of (spark, data_dir)."""
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phrasewell.llm.byte_bpe import decode_ids, encode_texts
+from phrasewell.llm.corpus import text_of
 from phrasewell.llm.decontamination import find_benchmark_leaks
 from phrasewell.llm.html_extraction import extract_main_text, train_extractor
 from phrasewell.llm.language import identify_languages, train_language_models
@@ -10,11 +15,15 @@ from phrasewell.llm.line_dedup import deduplicate_lines
 from phrasewell.llm.near_dedup import near_duplicate_groups
 from phrasewell.llm.packing import pack_sequences, sequence_costs
 from phrasewell.llm.quality import COUNTS, apply_rules, calibrate_rules
+from phrasewell.llm.spelling_variants import ascii_lower, group_spellings, letter_runs
 from phrasewell.llm.substring_dedup import remove_repeated_substrings
 from phrasewell.llm.token_counts import count_tokens
 from phrasewell.llm.token_files import read_token_documents, write_token_files
 from phrasewell.llm.tokenizer import tokenizer_file
+from phrasewell.llm.vector_codes import compress_vectors
 from phrasewell.plans.common import output_folder
+from phrasewell.scale.columns import with_computed
+from phrasewell.scale.snapshots import snapshot
 from phrasewell.sources.tables import Table
 
 DOCUMENTS = Table(
@@ -25,11 +34,14 @@ DOCUMENTS = Table(
 PAGES = Table("pages", "page_id bigint, url string, html string", spread_by="page_id")
 BENCHMARK = Table("benchmark", "item_id bigint, text string")
 LABELS = Table("labels", "doc_id bigint, quality int")
+EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<float>, label int")
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 END_ID = 1
 CONTEXT_LENGTH = 2048
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096)
+SHORTEST_WORD = 7
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,11 +68,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(DOCUMENTS.read(spark, data_dir))
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer: str = TOKENIZER, lengths: tuple[int, ...] = SEQUENCE_LENGTHS
+) -> DataFrame:
     """Count the documents' tokens, allow each an end token, and pack them."""
-    counted = count_tokens(docs, tokenizer_file(TOKENIZER))
+    counted = count_tokens(docs, tokenizer_file(tokenizer))
     closed = counted.select("doc_id", (F.col("n_tokens") + 1).alias("n_tokens"))
-    return pack_sequences(closed, sequence_costs(SEQUENCE_LENGTHS))
+    return pack_sequences(closed, sequence_costs(lengths))
 
 
 def token_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -117,6 +131,50 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", n_chars)
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the documents' long words, each with the far commoner spelling that it stands for."""
+    return group_spellings(long_words(spark, data_dir), min_length=SHORTEST_WORD)
+
+
+def long_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every occurrence of a long ``word`` of Latin letters, with its ``doc_id``."""
+    run = F.explode(letter_runs(text_of("text"), SHORTEST_WORD)).alias("run")
+    runs = DOCUMENTS.read(spark, data_dir).select("doc_id", run)
+    return with_computed(runs, word=ascii_lower(F.col("run"))).drop("run")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress each embedding to eight bytes, and give its error and that of its whole label."""
+    compressed = compress_vectors(EMBEDDINGS.read(spark, data_dir))
+    by_label = compressed.rows.groupBy(F.col("label").alias("group"))
+    totals = snapshot(by_label.agg(F.try_sum("error").alias("label_error")))
+    listed = ",".join(map(str, compressed.codebooks.ravel()))
+    return compressed.rows.join(totals.lookup, F.equal_null("label", "group")).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document by byte-level BPE and decode it again, with a digest of either side."""
+    ranks_file = tokenizer_file(BYTE_RANKS)
+    encoded = encode_texts(DOCUMENTS.read(spark, data_dir).select("doc_id", "text"), ranks_file)
+    return decode_ids(encoded.drop("text"), ranks_file).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.arrow_udf(_digests, "string")("token_ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def _digests(lists: pa.Array) -> pa.Array:
+    packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
+    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
+
+
 def _n_bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
 
@@ -132,4 +190,7 @@ JOBS = [
     token_counts,
     packed_sequences,
     token_files,
+    byte_tokens,
+    spelling_variants,
+    vector_codes,
 ]
