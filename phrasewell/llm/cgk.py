@@ -5,24 +5,25 @@ writes down the current symbol, and a random bit of the step and the symbol deci
 on. Two walks that an edit has put out of step soon fall back into it, so a small edit distance
 becomes a small Hamming distance. A hash key samples a few steps of one walk.
 
-Symbols are unsigned 32-bit numbers whose bits look random; 0 stands for any other symbol.
+Symbols are unsigned 32-bit numbers whose bits look random; 0 stands for the end of a string.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cache
+from itertools import product
 
 import numpy as np
 
-from phrasewell.llm.batches import expand_ranges, offsets_of
-
 _STEPS_PER_SYMBOL = 3
 _SAMPLED_STEPS = 3
-_CELLS_AT_ONCE = 2**22
-_TRIALS = 1000
+_CELLS_AT_ONCE = 2**20
+_TRIALS = 400
 _FIRST_WALKS = 8
+_EDITS = ("delete", "insert", "replace")
 
 
-class PassageIndex:
-    """The keys of some passages under ``n_walks`` independent walks.
+class Walks:
+    """``n_walks`` independent walks, for passages of ``shortest`` to ``longest`` symbols.
 
     A passage's steps are sampled evenly from those that its walk spends on it, so a key reads a
     window of the passage's own size. Sampling takes the steps with the least random priority,
@@ -30,109 +31,97 @@ class PassageIndex:
     from a position of a text thus serves windows of every size.
     """
 
-    def __init__(self, passages: Sequence[np.ndarray], n_walks: int):
-        self.n_walks = n_walks
-        random = np.random.default_rng(n_walks)
-        sizes = np.array([len(passage) for passage in passages])
-        n_steps = _STEPS_PER_SYMBOL * sizes.max()
+    def __init__(self, n_walks: int, shortest: int, longest: int):
+        self.n_walks, self._shortest = n_walks, shortest
+        random, n_steps = np.random.default_rng(n_walks), _STEPS_PER_SYMBOL * longest
         self._coins = random.integers(2**32, size=(n_steps, n_walks, 1), dtype=np.uint32) | 1
         self._mixers = random.integers(2**64, size=_SAMPLED_STEPS + 1, dtype=np.uint64) | 1
+        self._at_once = max(1, _CELLS_AT_ONCE // self._coins.size)
         priorities = random.random((n_walks, n_steps, _SAMPLED_STEPS))
         records = priorities == np.minimum.accumulate(priorities, axis=1)
         sampled_up_to = np.maximum.accumulate(records * np.arange(n_steps)[:, None], axis=1)
-
-        laid_out = np.zeros((len(passages), n_steps + 1), np.uint32)
-        laid_out[np.arange(n_steps + 1) < sizes[:, None]] = np.concatenate(passages)
-        starts = np.arange(len(passages)) * (n_steps + 1)
-        tables, keys = [], []
-        for walk in range(n_walks):
-            embedded = _embed(laid_out.ravel(), starts, self._coins[:, walk : walk + 1])[:, 0]
-            steps = sampled_up_to[walk, np.count_nonzero(embedded, axis=0) - 1]
-            choices, chosen = np.unique(steps, axis=0, return_inverse=True)
-            symbols = np.take_along_axis(embedded, steps.T, axis=0)
-            keys.append(self._key(len(tables) + chosen.ravel(), symbols))
-            tables += [(walk, *choice) for choice in choices]
-        self._tables = np.array(tables)
-        self._coins = self._coins[: self._tables[:, 1:].max() + 1]
-        order = np.argsort(keys, axis=None)
-        self._keys, self._owners = np.ravel(keys)[order], (order % len(passages)).astype(np.int32)
-        self._possible = HashFilter(self._keys)
-
-    def collisions(self, text: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Distinct rows ``(start, passage)`` for the windows that share a key with a passage."""
-        padded = np.pad(text, (0, len(self._coins)))
-        walks, *steps = self._tables.T
-        at_once = max(1, _CELLS_AT_ONCE // self._coins.size)
-        found = [np.empty((0, 2), np.int64)]
-        for first in range(0, len(starts), at_once):
-            some = starts[first : first + at_once]
-            embedded = _embed(padded, some, self._coins)
-            symbols = [embedded[step, walks] for step in steps]
-            keys = self._key(np.arange(len(walks))[:, None], symbols).ravel()
-            hits = np.flatnonzero(self._possible.may_hold(keys))
-            low, high = (self._keys.searchsorted(keys[hits], side) for side in ("left", "right"))
-            owners = self._owners[expand_ranges(low, high - low)]
-            places = some[np.repeat(hits % len(some), high - low)]
-            pairs = np.unique(places * len(self._keys) + owners)
-            found.append(np.column_stack(np.divmod(pairs, len(self._keys))))
-        return np.concatenate(found)
+        cells = sampled_up_to[:, shortest - 1 :] * n_walks + np.arange(n_walks)[:, None, None]
+        self._tables, chosen = np.unique(np.vstack(cells), axis=0, return_inverse=True)
+        self._table_by_steps = chosen.reshape(n_walks, -1)
+
+    def passage_keys(self, passages: Sequence[np.ndarray]) -> np.ndarray:
+        """For each passage, its key under each walk."""
+        keys = []
+        for _, embedded in self._embed(*self._laid_out(passages)):
+            n_steps = np.count_nonzero(embedded.reshape(len(self._coins), self.n_walks, -1), axis=0)
+            tables = np.take_along_axis(self._table_by_steps, n_steps - self._shortest, axis=1)
+            symbols = [np.take_along_axis(embedded, cell[tables], 0) for cell in self._tables.T]
+            keys.append(self._key(tables, symbols).T)
+        return np.concatenate(keys)
+
+    def window_keys(self, text: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """A few of the starts at a time, with the keys of their windows by table and start."""
+        tables = np.arange(len(self._tables))[:, None]
+        for some, embedded in self._embed(np.pad(text, (0, 1)), starts):
+            yield some, self._key(tables, [embedded[cells] for cells in self._tables.T])
+
+    def recall(self, passages: Sequence[np.ndarray], copies: Sequence[np.ndarray]) -> float:
+        """The share of passages that share a key with the window at the start of their copy."""
+        windows = np.hstack([keys for _, keys in self.window_keys(*self._laid_out(copies))])
+        pairs = zip(self.passage_keys(passages).tolist(), windows.T.tolist())
+        return np.mean([not set(own).isdisjoint(seen) for own, seen in pairs])
+
+    def _laid_out(self, strings: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """One text in which no walk gets from a string to the next, and the strings' starts."""
+        text = np.zeros((len(strings), len(self._coins)), np.uint32)
+        sizes = np.array([len(string) for string in strings])
+        text[np.arange(len(self._coins)) < sizes[:, None]] = np.concatenate(strings)
+        return text.ravel(), np.arange(len(strings)) * len(self._coins)
+
+    def _embed(self, text: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """A few starts at a time, with the symbol that each step of each walk writes from each."""
+        for first in range(0, len(starts), self._at_once):
+            some = starts[first : first + self._at_once]
+            places = np.tile(some, (self.n_walks, 1))
+            embedded = np.empty((len(self._coins), *places.shape), np.uint32)
+            for symbols, coin in zip(embedded, self._coins):
+                text.take(places, out=symbols, mode="clip")
+                places += symbols * coin >> np.uint32(31)
+            yield some, embedded.reshape(-1, len(some))
 
     def _key(self, table: np.ndarray, symbols: Sequence[np.ndarray]) -> np.ndarray:
         parts = [table.astype(np.uint64), *symbols]
         return sum(part * mixer for part, mixer in zip(parts, self._mixers))
 
 
-class HashFilter:
-    """A set of 64-bit hashes that may wrongly admit a few others, but never misses its own."""
-
-    def __init__(self, hashes: np.ndarray):
-        bits = min(24, len(hashes).bit_length() + 8)
-        self._shift = np.uint64(64 - bits)
-        self._marks = np.zeros(1 << bits, bool)
-        self._marks[hashes >> self._shift] = True
-
-    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        """For each hash, whether it may be in the set."""
-        return self._marks[(hashes >> self._shift).view(np.int64)]
-
-
-def index_with_recall(
-    passages: Sequence[np.ndarray], max_edits: Sequence[int], target_recall: float
-) -> PassageIndex:
-    """Add walks until passages are found often enough after their ``max_edits`` random edits.
+@cache
+def walks_with_recall(sizes: range, max_edit_share: float, target_recall: float) -> Walks:
+    """Add walks until passages of these sizes are found often enough after the most edits allowed.
 
-    The share found must reach the target with two standard errors to spare. Each trial gets only
-    the window at its true start, while a text also offers the windows around it.
+    Deletions, insertions and replacements are tried apart, at random places and evenly spread,
+    and the worst of them must reach the target with a standard error to spare. Each trial gets
+    only the window at its true start, while a text also offers the windows around it.
     """
     random = np.random.default_rng(0)
-    chosen = random.integers(len(passages), size=_TRIALS)
-    trials = [_edited(passages[passage], max_edits[passage], random) for passage in chosen]
-    starts = offsets_of([len(trial) for trial in trials])[:-1]
-    margin = 2 * (target_recall * (1 - target_recall) / _TRIALS) ** 0.5
-    n_walks = _FIRST_WALKS
-    while True:
-        index = PassageIndex(passages, n_walks)
-        places, owners = index.collisions(np.concatenate(trials), starts).T
-        recall = np.count_nonzero(chosen[np.searchsorted(starts, places)] == owners) / _TRIALS
-        if recall >= min(target_recall + margin, 1):
-            return index
-        n_walks += n_walks // 2
-
-
-def _embed(text: np.ndarray, starts: np.ndarray, coins: np.ndarray) -> np.ndarray:
-    """The symbol that each step of each walk from each start writes down."""
-    n_steps, n_walks, _ = coins.shape
-    places = np.tile(starts, (n_walks, 1))
-    embedded = np.empty((n_steps, n_walks, len(starts)), np.uint32)
-    for symbols, coin in zip(embedded, coins):
-        text.take(places, out=symbols, mode="clip")
-        places += (symbols + np.uint32(1)) * coin >> np.uint32(31)
-    return embedded
-
-
-def _edited(passage: np.ndarray, n_edits: int, random: np.random.Generator) -> np.ndarray:
-    """The passage after substitutions, insertions and deletions at different places."""
-    parts = [[symbol] for symbol in passage]
-    for place in random.choice(len(passage), n_edits, replace=False):
-        parts[place] = ([0], [0, passage[place]], [])[random.integers(3)]
-    return np.array([symbol for part in parts for symbol in part], np.uint32)
+    by_edits = {most_edits(size, max_edit_share): size for size in reversed(sizes)}
+    margin = (target_recall * (1 - target_recall) / _TRIALS) ** 0.5
+    walks = Walks(_FIRST_WALKS, sizes[0], sizes[-1])
+    for (n_edits, size), edit, evenly in product(by_edits.items(), _EDITS, (True, False)):
+        passages = random.integers(1, 2**32, (_TRIALS, size), np.uint32)
+        copies = _edited(passages, n_edits, edit, evenly, random)
+        while walks.recall(passages, copies) < min(target_recall + margin, 1):
+            walks = Walks(walks.n_walks + walks.n_walks // 4, sizes[0], sizes[-1])
+    return walks
+
+
+def most_edits(n_symbols: int, max_edit_share: float) -> int:
+    """The edits that a string of this size may have."""
+    return int(n_symbols * max_edit_share + 1e-9)
+
+
+def _edited(
+    passages: np.ndarray, n_edits: int, edit: str, evenly: bool, random: np.random.Generator
+) -> np.ndarray:
+    n_passages, size = passages.shape
+    phases = np.arange(size) * n_edits + random.integers(size, size=(n_passages, 1))
+    edited = phases % size < n_edits
+    if not evenly:
+        edited = random.permuted(edited, axis=1)
+    others = random.integers(1, 2**32, passages.shape, np.uint32)
+    written = np.dstack([edited & (edit != "delete"), ~edited | (edit == "insert")])
+    return np.dstack([others, passages])[written].reshape(n_passages, -1)

@@ -1,36 +1,34 @@
 """Finding benchmark items inside documents, also where some of their words were edited.
 
 Texts are sequences of words. Windows that share a CGK hash key with an item are candidates, and
-each is verified by its exact edit distance. The benchmark is broadcast in blocks of bounded size
-and every block is held against all documents, so texts are not shuffled to be searched.
+each is verified by its exact edit distance to the whole item.
 
-Walks are only started where a count of known word triples shows that some item could be near
-enough, which loses nothing. A long item is indexed as several passages, since one of them must
-be edited no more densely than the whole; it is always verified whole.
+The corpus is searched in one pass, however large the benchmark is. Two filters of bounded size
+screen the windows where they are read. Only the keys that pass are joined with the table of the
+benchmark's keys, and only the texts that have such keys are stored and shuffled.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from collections.abc import Hashable, Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phrasewell.llm.batches import byte_slices, offsets_of
-from phrasewell.llm.cgk import HashFilter, index_with_recall
+from phrasewell.llm.batches import batch_function, byte_slices, run_starts
+from phrasewell.llm.benchmark_index import PASSAGE_WORDS, BenchmarkIndex, index_benchmark
 from phrasewell.llm.corpus import KEY, keyed, named, text_of, unpack, whole_row
-from phrasewell.scale.ranking import running_totals
-from phrasewell.scale.snapshots import checkpoint, snapshot
+from phrasewell.llm.word_symbols import Words
+from phrasewell.scale.scratch import Store, scratch_tables
+from phrasewell.scale.snapshots import shuffled, snapshot
 from phrasewell.sources.tables import read_table
 
-_PASSAGE_WORDS = 64
 _SLICE_BYTES = 2**22
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 _LEAK = ["item_id", "n_edits", "end_word"]
 _LEAKS = "doc long, variant long, item_id long, n_edits long, end_word long"
+_SUSPECTS = "doc long, variant long, words array<string>, place array<long>, key array<long>"
 
 
 def find_benchmark_leaks(
@@ -42,43 +40,46 @@ def find_benchmark_leaks(
     item_text_col: str = "text",
     max_edit_share: float = 0.2,
     target_recall: float = 0.95,
-    block_bytes: int = 2**20,
+    filter_bytes: int = 2**25,
 ) -> DataFrame:
     """Add ``contaminated``, and ``leaks``: the items that a text holds, in the order of their ids.
 
     Words are parted by white space, lower-cased, and stripped of all but letters, marks and
-    numbers. A text holds an item if inserting, deleting or replacing at most ``max_edit_share``
-    of the item's words gives a run of the text's. A leak has the ``item_id``, the fewest
-    ``n_edits`` found, and the number of words up to the end of that run, ``end_word``.
-
-    Every leak is real. An unedited item is always found, and one with the most edits allowed,
-    placed at random, with a chance of ``target_recall`` or more. Items without words match
-    nothing, items under one id count as one, and null and empty texts are clean. Whole texts are
-    searched, one by one, so null ids and repeated rows make no difference. Every row is returned.
+    numbers; in scripts without spaces, such as Chinese or Thai, each character is a word. A text
+    holds an item if inserting, deleting or replacing at most ``max_edit_share`` of the item's
+    words gives a run of the text's. A leak has the ``item_id``, the fewest ``n_edits`` found, and
+    the number of words up to the end of that run, ``end_word``.
+
+    Every leak is real. An unedited item is always found, and one with the most edits allowed, of
+    any one kind, with a chance of ``target_recall`` or more. ``filter_bytes`` bounds each of the
+    two broadcast filters; smaller ones leave more work to the join, and lose nothing.
+
+    Items without words match nothing, items under one id count as one, and null and empty texts
+    are clean. Whole texts are searched, one by one, so null ids and repeated rows make no
+    difference. Every row is returned with its other columns, so an empty table stays empty.
     """
     if not (0 <= max_edit_share < 0.5 and 0 < target_recall < 1):
         raise ValueError("max_edit_share must be below 0.5, and target_recall between 0 and 1")
     spark = docs.sparkSession
     texts = keyed(docs, id_col, text_col, text=text_of(text_col))
-    found = [read_table(spark, _LEAKS)]
-    for items in _blocks(benchmark, item_id_col, item_text_col, block_bytes):
-        matcher = spark.sparkContext.broadcast(_Matcher(items, max_edit_share, target_recall))
-        found.append(checkpoint(texts.mapInArrow(partial(_search, matcher), _LEAKS)))
-        matcher.unpersist()
-    closest = F.min(F.struct(*_LEAK)).alias("leak")
-    per_item = reduce(DataFrame.union, found).groupBy(*KEY, "item_id").agg(closest)
-    per_text = per_item.groupBy(*KEY).agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
-    rows = keyed(docs, id_col, text_col, row=whole_row())
-    rows = rows.join(snapshot(per_text).lookup, KEY, "left")
+    items = benchmark.select(named(item_id_col).cast("long"), text_of(item_text_col))
+    with scratch_tables(spark) as store:
+        settings = max_edit_share, target_recall, filter_bytes
+        index = index_benchmark(items.toDF("item_id", "text"), *settings, store)
+        found = _search(texts, index, store) if index else read_table(spark, _LEAKS)
+        per_item = found.groupBy(*KEY, "item_id").agg(F.min(F.struct(*_LEAK)).alias("leak"))
+        leaks = F.sort_array(F.collect_list("leak")).alias("leaks")
+        per_text = snapshot(per_item.groupBy(*KEY).agg(leaks))
+    rows = keyed(docs, id_col, text_col, row=whole_row()).join(per_text.lookup, KEY, "left")
     return unpack(rows, contaminated=F.isnotnull("leaks"), leaks=F.coalesce("leaks", F.array()))
 
 
-def closest_run(pattern: list[int], text: list[int]) -> tuple[int, int]:
+def closest_run(pattern: Sequence[Hashable], text: Sequence[Hashable]) -> tuple[int, int]:
     """The least edit distance of a pattern to any run of a text, and where that run first ends.
 
     A column of the distance table is held as bits of its vertical differences (Myers, 1999).
     """
-    places: dict[int, int] = {}
+    places: dict[Hashable, int] = {}
     for place, symbol in enumerate(pattern):
         places[symbol] = places.get(symbol, 0) | 1 << place
     rows, last_row = (1 << len(pattern)) - 1, len(pattern) - 1
@@ -96,119 +97,52 @@ def closest_run(pattern: list[int], text: list[int]) -> tuple[int, int]:
     return best
 
 
-class _Matcher:
-    """One block of the benchmark, ready to be searched for."""
-
-    def __init__(self, items: pa.Table, max_edit_share: float, target_recall: float):
-        self.item_ids = items["item_id"].combine_chunks()
-        self._share = max_edit_share
-        texts = items["text"].combine_chunks()
-        self._vocabulary = _normalised(pc.utf8_split_whitespace(texts).flatten()).unique()
-        symbols = np.random.default_rng(0).choice(2**32 - 2, len(self._vocabulary), replace=False)
-        self._symbols = np.append(symbols + 1, 0).astype(np.uint32)
-        words, offsets = self._encode(texts)
-        self._items = np.split(words, offsets[1:-1])
-
-        passages, origins = [], []
-        for number, item in enumerate(self._items):
-            parts = np.array_split(item, -(-len(item) // _PASSAGE_WORDS)) if len(item) else []
-            passages += parts
-            origins += [(number, start) for start in offsets_of([len(p) for p in parts])[:-1]]
-        self._origins = np.array(origins)
-        edits = [self._max_edits(len(passage)) for passage in passages]
-        self._index = index_with_recall(passages, edits, target_recall) if passages else None
-
-        self._demands: dict[int, set[tuple[int, int]]] = {}
-        grams: dict[int, list[np.ndarray]] = {}
-        for passage, n_edits in zip(passages, edits):
-            # An edit spoils at most `size` of a passage's runs of `size` words.
-            size = min(3, len(passage) // (n_edits + 1))
-            n_grams = len(passage) - size + 1
-            self._demands.setdefault(size, set()).add((n_grams + n_edits, n_grams - size * n_edits))
-            grams.setdefault(size, []).append(_gram_hashes(passage, size)[:n_grams])
-        self._grams = {size: HashFilter(np.concatenate(found)) for size, found in grams.items()}
-
-    def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
-        """The positions of a text and of an item that it holds, the edits, and the run's end."""
-        if self._index is None:
-            return
-        words, offsets = self._encode(texts)
-        places, passages = self._index.collisions(words, self._viable_starts(words)).T
-        rows = np.searchsorted(offsets, places, "right") - 1
-        items, passage_starts = self._origins[passages].T
-        candidates = zip(rows.tolist(), items.tolist(), (places - passage_starts).tolist())
-        for row, item, start, end in self._regions(sorted(candidates)):
-            pattern = self._items[item].tolist()
-            start, end = max(start, offsets[row]), min(end, offsets[row + 1])
-            n_edits, run_end = closest_run(pattern, words[start:end].tolist())
-            if n_edits <= self._max_edits(len(pattern)):
-                yield row, item, n_edits, start + run_end - offsets[row]
-
-    def _regions(self, candidates: Iterable[tuple[int, int, int]]) -> list[list[int]]:
-        """Join each text's overlapping candidates for an item, with room for edits around them."""
-        regions = []
-        for row, item, start in candidates:
-            size = len(self._items[item])
-            slack = self._max_edits(size) + min(size, _PASSAGE_WORDS) // 2
-            if regions and regions[-1][:2] == [row, item] and start - slack <= regions[-1][3]:
-                regions[-1][3] = start + size + slack
-            else:
-                regions.append([row, item, start - slack, start + size + slack])
-        return regions
-
-    def _viable_starts(self, words: np.ndarray) -> np.ndarray:
-        viable = np.zeros(len(words), bool)
-        for size, demands in self._demands.items():
-            known = self._grams[size].may_hold(_gram_hashes(words, size))
-            # No window has 256 words, so differences of wrapping sums are exact.
-            sums = np.cumsum(np.pad(known, (1, 2 * _PASSAGE_WORDS)), dtype=np.uint8)
-            for span, needed in demands:
-                viable |= sums[span : span + len(words)] - sums[: len(words)] >= needed
-        return np.flatnonzero(viable)
-
-    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The texts' words as symbols, end to end, and the offsets that part the texts."""
-        split = pc.utf8_split_whitespace(texts)
-        numbered = split.flatten().dictionary_encode()
-        distinct, numbers = _normalised(numbered.dictionary), numbered.indices.to_numpy()
-        symbols = self._symbols[pc.index_in(distinct, self._vocabulary).fill_null(-1).to_numpy()]
-        is_word = (pc.binary_length(distinct).to_numpy() > 0).take(numbers)
-        offsets = offsets_of(is_word)[offsets_of(split.value_lengths().to_numpy())]
-        return symbols.take(numbers[is_word]), offsets
-
-    def _max_edits(self, n_words: int) -> int:
-        return int(n_words * self._share + 1e-9)
-
-
-def _blocks(benchmark: DataFrame, id_col: str, text_col: str, n_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, in tables that exceed ``n_bytes`` by one item at most."""
-    columns = named(id_col).cast("long").alias("item_id"), text_of(text_col).alias("text")
-    items = checkpoint(benchmark.select(*columns).distinct())
-    placed = running_totals(items, ["item_id", "text"], end=F.octet_length("text") + 8)
-    block = F.floor((F.col("end") - 1) / n_bytes)
-    dealt = snapshot(placed.withColumn("block", block), bulk=True, blocks=F.collect_set("block"))
-    for number in sorted(dealt.totals["blocks"]):
-        yield dealt.rows.where(F.col("block") == number).toArrow().sort_by("end")
-
-
-def _search(matcher: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search(texts: DataFrame, index: BenchmarkIndex, store: Store) -> DataFrame:
+    """The verified leaks, perhaps several for one text and item."""
+    screen = texts.sparkSession.sparkContext.broadcast(index.screen)
+    screened = texts.mapInArrow(partial(_suspects, screen), _SUSPECTS)
+    suspects = store(screened.withColumn("suspect", F.monotonically_increasing_id()))
+    screen.unpersist()
+
+    windows = suspects.select("suspect", F.inline(F.arrays_zip("place", "key")))
+    met = windows.join(index.keys.lookup, "key").withColumn("at", F.expr("place - start"))
+    allowed = F.floor(F.col("n_words") * index.screen.max_edit_share + 1e-9)
+    slack = allowed + F.least("n_words", F.lit(PASSAGE_WORDS))
+    # A text's neighbouring candidates for an item are verified as one, with room for edits.
+    regions = met.groupBy("suspect", "item", "n_words", F.expr("at DIV n_words")).agg(
+        F.greatest(F.min("at") - slack, F.lit(0)).cast("int").alias("first"),
+        (F.max("at") + F.col("n_words") + slack).cast("int").alias("end"),
+    )
+    runs = regions.join(shuffled(suspects), "suspect").selectExpr(
+        *KEY, "item", "n_words", "first", "slice(words, first + 1, end - first) AS run"
+    )
+    measure = batch_function(_closest_runs, "n_edits long, end long").asNondeterministic()
+    return (
+        runs.join(shuffled(index.items), "item")
+        .withColumn("closest", measure("item_words", "run"))
+        .where(F.col("closest.n_edits") <= allowed)
+        .selectExpr(*KEY, "item_id", "closest.n_edits", "first + closest.end AS end_word")
+    )
+
+
+def _suspects(screen: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts with keys that pass the screen: their words, and those keys with their places."""
     for batch in batches:
         for part in byte_slices(batch["text"], _SLICE_BYTES):
-            texts = batch[part]
-            if leaks := list(matcher.value.leaks(texts["text"])):
-                rows, items, n_edits, ends = np.array(leaks, np.int64).T
-                keys = [texts[name].take(rows) for name in KEY]
-                item_ids = matcher.value.item_ids.take(items)
-                yield pa.record_batch([*keys, item_ids, n_edits, ends], [*KEY, *_LEAK])
-
-
-def _normalised(words: pa.Array) -> pa.Array:
-    return pc.replace_substring_regex(pc.utf8_lower(words), r"[^\p{L}\p{M}\p{N}]+", "")
-
-
-def _gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    """A hash of the ``size`` words from each position."""
-    padded, hashes = np.pad(words, (0, size)), np.zeros(len(words), np.uint64)
-    for shift in range(size):
-        hashes = (hashes + padded[shift : shift + len(words)]) * _MIXER
-    return hashes
+            words = Words(batch["text"][part])
+            places, keys = screen.value.suspect_keys(words.symbols)
+            rows = np.searchsorted(words.offsets, places, "right") - 1
+            firsts = run_starts(rows)
+            columns = {name: batch[name][part].take(rows[firsts]) for name in KEY}
+            columns["words"] = words.lists(rows[firsts])
+            for name, values in (("place", places - words.offsets[rows]), ("key", keys)):
+                columns[name] = pa.ListArray.from_arrays(np.append(firsts, len(rows)), values)
+            yield pa.record_batch(columns)
+
+
+def _closest_runs(patterns: pa.Array, texts: pa.Array) -> pa.Array:
+    def listed(words: pa.ListScalar) -> list[str]:
+        return words.values.to_numpy(zero_copy_only=False).tolist()
+
+    found = np.array(list(map(closest_run, map(listed, patterns), map(listed, texts))))
+    return pa.StructArray.from_arrays(list(found.T), ["n_edits", "end"])

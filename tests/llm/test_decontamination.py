@@ -1,11 +1,13 @@
 """Benchmark decontamination against the textbook edit distance, and its recall."""
 
 import random
+from collections import Counter
 
-import numpy as np
+from pyspark.sql import functions as F
 
-from phrasewell.llm.cgk import index_with_recall
+from phrasewell.llm.cgk import walks_with_recall
 from phrasewell.llm.decontamination import closest_run, find_benchmark_leaks
+from tests.brute_force import read_rows
 from tests.comparison import assert_same_rows
 from tests.llm.samples import (
     UNUSUAL_TEXTS,
@@ -31,8 +33,7 @@ def test_the_bit_parallel_distance_is_the_textbook_one():
 
 
 def test_a_higher_target_takes_more_walks():
-    passages = list(np.random.default_rng(1).integers(1, 2**32, size=(30, 40), dtype=np.uint32))
-    low, high = (index_with_recall(passages, [8] * 30, target) for target in (0.5, 0.95))
+    low, high = (walks_with_recall(range(40, 41), 0.2, target) for target in (0.5, 0.95))
     assert low.n_walks < high.n_walks
 
 
@@ -53,7 +54,7 @@ def test_items_with_the_most_edits_allowed_reach_the_target_recall(spark):
         texts.append(sentence(rng.randint(0, 30)) + edited + sentence(rng.randint(0, 30)))
     docs = docs_of(spark, enumerate(map(" ".join, texts)))
     benchmark = frame(spark, ITEMS, enumerate(map(" ".join, items)))
-    rows = find_benchmark_leaks(docs, benchmark, block_bytes=8000).collect()
+    rows = find_benchmark_leaks(docs, benchmark, filter_bytes=8000).collect()
 
     found = {(row.doc_id, leak.item_id, leak.n_edits) for row in rows for leak in row.leaks}
     planted = {(n, n % 40, edit_distance(items[n % 40], texts[n], True)) for n in range(400)}
@@ -62,6 +63,53 @@ def test_items_with_the_most_edits_allowed_reach_the_target_recall(spark):
     assert len(found) >= 0.95 * len(real)
 
 
+def test_each_kind_of_edit_alone_reaches_the_target_recall(spark, data_root):
+    items = [row["text"].split() for row in read_rows(data_root / "sf0.1", "benchmark")]
+    edits = [lambda word: "", lambda word: "other", lambda word: f"other {word}"]
+    texts = [
+        " ".join(word if n % 5 else edit(word) for n, word in enumerate(item, 1))
+        for edit in edits
+        for item in items
+    ]
+    docs = docs_of(spark, [(n, f"It begins. {text} It ends.") for n, text in enumerate(texts)])
+    rows = find_benchmark_leaks(docs, frame(spark, ITEMS, enumerate(map(" ".join, items))))
+    found = Counter(row.doc_id // len(items) for row in rows.where("contaminated").collect())
+    assert min(found[kind] for kind in range(len(edits))) >= 0.95 * len(items), found
+
+
+def test_items_are_found_in_scripts_without_spaces(spark):
+    # The questions are made up for the test.
+    chinese, thai = "小明有三个苹果，吃了一个，还剩几个？", "แมวมีกี่ขาและกี่หาง"
+    cases = [
+        (1, f"今天老师问我们{chinese}大家都答对了", [(1, 0, 22)]),
+        (2, f"请问{chinese.replace('三', '五')}", [(1, 1, 17)]),
+        (3, f"ถามว่า{thai}ครับ", [(2, 0, 25)]),
+        (4, "小明有三个朋友，他们每天一起上学。", []),
+    ]
+    benchmark = frame(spark, ITEMS, [(1, chinese), (2, thai)])
+    found = find_benchmark_leaks(docs_of(spark, [case[:2] for case in cases]), benchmark)
+    assert_same_rows(found.drop("contaminated"), cases)
+
+
+def test_a_benchmark_far_larger_than_the_filters_takes_one_search_of_the_corpus(large_scale):
+    rng = random.Random(35)
+    items = [prose(rng, 40) for _ in range(3000)]
+    texts = [f"{prose(rng, 20)} {items[n * 10] * (n % 2)}" for n in range(100)]
+    n_read = large_scale.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        n_read.add(1)
+        return text
+
+    docs = docs_of(large_scale, enumerate(texts)).withColumn("text", counted("text"))
+    benchmark = frame(large_scale, ITEMS, enumerate(items))
+    found = find_benchmark_leaks(docs, benchmark, filter_bytes=2**14)
+    assert n_read.value == len(texts)
+    expected = [(n, [(n * 10, 0, 60)] * (n % 2)) for n in range(100)]
+    assert_same_rows(found.select("doc_id", "leaks"), expected)
+
+
 def test_odd_rows_have_a_defined_result(large_scale):
     rng = random.Random(12)
     item, other = words(rng, 20), prose(rng, 15)
