@@ -6,11 +6,14 @@ neighbouring windows shares one. Only runs whose anchor occurs twice are cut out
 shuffled. Their suffixes are then sorted forwards and backwards from the anchor; two windows are
 equal if the suffixes agree far enough in both directions.
 
+Periodic text has a run in every period. So a run that equals an earlier one of its own piece is
+settled where it is read: a whole stretch of them becomes one span, and only the first is shuffled.
+
 An anchor with too many runs is salted. Each part settles what it can and passes one copy of each
 of its windows on to another pass, in which a window is its own anchor.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import lru_cache, reduce
 
@@ -49,7 +52,8 @@ def remove_repeated_substrings(
     one anchor are sorted together, which does not affect the result.
 
     A null text is empty, and a long one is searched in overlapping pieces. Repeated rows are
-    copies of each other; null and shared ids make no difference. Every row is returned.
+    copies of each other; null and shared ids make no difference. Every row is returned with its
+    other columns, so an empty table stays empty.
     """
     if min_length < 1 or group_rows < 2:
         raise ValueError("min_length must be positive and group_rows at least 2")
@@ -74,7 +78,7 @@ class _Search:
     def outcomes(self, pieces: DataFrame, store: Store) -> DataFrame:
         """Spans that are repeated, without ``data``, and pieces for the next pass, with it."""
         runs = store(pieces.mapInArrow(self._find_runs, _RUNS))
-        counts = runs.groupBy("anchor").count().where("count > 1")
+        counts = runs.where(F.isnotnull("anchor")).groupBy("anchor").count().where("count > 1")
         n_parts = F.ceil(F.col("count") / self.group_rows).alias("n_parts")
         shared = store(counts.select("anchor", n_parts))
         run = F.struct("anchor", "n_parts", "first", "n_windows", "lead")
@@ -97,15 +101,20 @@ class _Search:
             )
         )
         grouped = excerpts.repartition("group").sortWithinPartitions("group")
-        return grouped.mapInArrow(self._settle, _OUTCOMES)
+        echoes = runs.where(F.isnull("anchor")).select(*KEY, start, start + length, F.lit(None))
+        return grouped.mapInArrow(self._settle, _OUTCOMES).union(echoes)
 
     def _find_runs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Runs of ``n_windows`` from offset ``first``, whose anchor lies ``lead`` bytes on."""
+        """Runs of ``n_windows`` from offset ``first``, whose anchor lies ``lead`` bytes on.
+
+        A row without an anchor is a stretch of windows that are repeated within their piece.
+        """
         for batch in batches:
             for part in byte_slices(batch["data"], _PIECE_BYTES):
                 pieces = batch[part]
                 text, offsets = flat_bytes(pieces["data"])
-                hashes = _rolling_hashes(text, self.anchor, self.seed)
+                strings = _HashedText(text, self.seed)
+                hashes = strings.between(np.s_[: len(text) - self.anchor + 1], np.s_[self.anchor :])
                 anchors = _sliding_argmin(hashes, self.window - self.anchor + 1)
                 overhang = np.full(len(pieces) - 1, self.window - 1)
                 anchors[expand_ranges(offsets[1:-1] - overhang, overhang)] = -1
@@ -113,8 +122,13 @@ class _Search:
                 inside = anchors[firsts] >= 0
                 firsts, sizes = firsts[inside], np.diff(firsts, append=len(anchors))[inside]
                 owners = np.searchsorted(offsets, firsts, "right") - 1
+                fresh, spans = _echoes(strings, firsts, firsts + sizes + self.window - 1, owners)
+                firsts = np.append(firsts[fresh], spans[:, 0])
+                sizes = np.append(sizes[fresh], spans[:, 1] - spans[:, 0] - self.window + 1)
+                owners = np.searchsorted(offsets, firsts, "right") - 1
+                is_span = np.arange(len(firsts)) >= fresh.sum()
                 found = {
-                    "anchor": hashes[anchors[firsts]].view(np.int64),
+                    "anchor": pa.array(hashes[anchors[firsts]].view(np.int64), mask=is_span),
                     "first": firsts - offsets[owners],
                     "n_windows": sizes,
                     "lead": anchors[firsts] - firsts,
@@ -192,12 +206,52 @@ def _repeated_spans(texts: DataFrame, search: _Search) -> DataFrame:
     return checkpoint(reduce(DataFrame.union, settled).groupBy(*KEY).agg(spans))
 
 
-def _rolling_hashes(text: np.ndarray, length: int, seed: int) -> np.ndarray:
-    """A 64-bit polynomial hash of the ``length`` bytes from every position."""
-    powers, inverses = _wrapping_powers(seed, 1 << len(text).bit_length())
-    prefixes = np.zeros(len(text) + 1, np.uint64)
-    np.cumsum(text * powers[: len(text)], out=prefixes[1:])
-    return (prefixes[length:] - prefixes[:-length]) * inverses[: len(text) - length + 1]
+class _HashedText:
+    """Gives a 64-bit polynomial hash of any strings of a ``text``."""
+
+    def __init__(self, text: np.ndarray, seed: int):
+        powers, self._inverses = _wrapping_powers(seed, 1 << len(text).bit_length())
+        self.text, self._prefixes = text, np.zeros(len(text) + 1, np.uint64)
+        np.cumsum(text * powers[: len(text)], out=self._prefixes[1:])
+
+    def between(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        return (self._prefixes[ends] - self._prefixes[starts]) * self._inverses[starts]
+
+
+def _echoes(
+    strings: _HashedText, starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which runs are new in their piece, and spans that cover the others and what they repeat.
+
+    Neighbouring runs that repeat at the same distance are one stretch, verified on the bytes.
+    """
+    hashes = strings.between(starts, ends)
+    order = np.argsort(hashes, kind="stable")
+    earlier, later = order[:-1], order[1:]
+    twins = (hashes[earlier] == hashes[later]) & (pieces[earlier] == pieces[later])
+    distances = np.zeros(len(starts), np.int64)
+    distances[later[twins]] = (starts[later] - starts[earlier])[twins]
+
+    edges = np.append(run_starts(distances), len(starts))
+    fresh, spans = np.ones(len(starts), bool), []
+    for stretch in np.flatnonzero(distances[edges[:-1]]):
+        first, stop = edges[stretch : stretch + 2]
+        start, end, distance = starts[first], ends[stop - 1], distances[first]
+        if np.array_equal(strings.text[start:end], strings.text[start - distance : end - distance]):
+            fresh[first:stop] = False
+            spans += [(start - distance, end - distance), (start, end)]
+    return fresh, np.array(_merged(spans), np.int64).reshape(-1, 2)
+
+
+def _merged(spans: Iterable[Sequence[int]]) -> list[tuple[int, int]]:
+    """The maximal ranges that the spans cover, in order."""
+    merged = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(merged[-1][1], end))
+        else:
+            merged.append((start, end))
+    return merged
 
 
 @lru_cache(maxsize=8)
@@ -221,13 +275,7 @@ def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     kept, removed = [], []
     for text, found in zip(texts.fill_null(b""), spans):
-        merged = []
-        for start, end in sorted(found.as_py() or []):
-            if merged and start <= merged[-1][1]:
-                merged[-1] = (merged[-1][0], max(merged[-1][1], end))
-            else:
-                merged.append((start, end))
-        data = text.as_py()
+        data, merged = text.as_py(), _merged(found.as_py() or [])
         edges = [0, *(edge for span in merged for edge in span), len(data)]
         kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
         removed.append(merged)

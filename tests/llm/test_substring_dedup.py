@@ -6,9 +6,10 @@ from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from phrasewell.llm.substring_dedup import remove_repeated_substrings
+from phrasewell.llm.substring_dedup import _Search, remove_repeated_substrings
 from phrasewell.llm.suffix_sort import sort_suffixes
 from tests.comparison import assert_same_rows
 from tests.llm.samples import (
@@ -69,6 +70,29 @@ def test_repeats_go_wherever_they_lie_and_odd_rows_are_kept(spark):
     assert keeps_clashing_columns(found)
 
 
+PERIODS = ["=", "0 ", "é😀", "0, " * 30 + "\n", prose(random.Random(2), 45)]
+
+
+def test_periodic_stretches_go_exactly_as_far_as_they_repeat(spark):
+    rng = random.Random(3)
+    texts = [unit * (70_000 // len(unit)) for unit in PERIODS]
+    for unit in ["+", "ab", "xyz ", *PERIODS]:
+        stretches = [(unit * 600)[: rng.choice([199, 200, 201, 205, 600])] for _ in range(3)]
+        texts.append("".join(stretch + prose(rng, rng.choice([1, 40])) for stretch in stretches))
+    rows = list(enumerate([*texts, "-" * 200, "_" * 201, "cd" * 100 + "c"]))
+    found = remove_repeated_substrings(docs_of(spark, rows))
+    assert_same_rows(found.drop("text"), cut_by_brute_force(rows, 200))
+
+
+@pytest.mark.parametrize("unit", PERIODS, ids=range(len(PERIODS)))
+def test_little_of_a_periodic_text_is_shuffled(unit):
+    data = (unit.encode() * 60_000)[:60_000]
+    piece = pa.record_batch({"doc": [1], "variant": [1], "start": [0], "data": [data]})
+    (runs,) = _Search(window=200, anchor=32, group_rows=1000)._find_runs([piece])
+    shipped = runs.drop_null()["n_windows"].to_numpy() + 199
+    assert shipped.sum() < len(data) / 10 and len(runs) - len(shipped) == 1
+
+
 @pytest.mark.parametrize("length", [1, 12, 70])
 def test_salting_a_common_anchor_loses_no_repeat(large_scale, length):
     rng = random.Random(length)
