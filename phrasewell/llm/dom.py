@@ -17,16 +17,27 @@ CUE_WORDS = {
     "header": "banner header masthead topbar",
     "footer": "colophon contentinfo copyright foot footer legal",
     "sidebar": "aside complementary rail side sidebar widget widgets",
-    "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice paywall popup",
+    "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice popup",
+    "paywall": "locked members metered paywall premium subscriber subscribers",
     "advert": "ad ads adsense advert advertisement advertising promo sponsor sponsored",
     "form": "fieldset form label login newsletter search signup subscribe",
-    "comments": "comment comments discussion feedback replies reply respond responses",
+    "comments": "comment commentlist comments replies reply respond",
+    "discussion": "discussion feedback responses",
     "links": "popular recommended related share sharing social tags teaser trending",
 }
 CUES = {cue: 1 << place for place, cue in enumerate(CUE_WORDS)}
 CONTENT_CUES = CUES["article"] | CUES["main"]
 FURNITURE_CUES = sum(CUES.values()) & ~CONTENT_CUES
 
+# Words that only say where or what shape an element is, and so leave a cue beside them certain.
+LAYOUT_WORDS = (
+    "area articles bar block bottom box btn button buttons col column container global inline inner"
+    " item items left link links list media module outer page panel posts primary reader right row"
+    " secondary section site slot stories thread top unit user wrap wrapper"
+).split()
+# First words of names that tell an element's state or topic, as in has-sidebar or tag-advertising.
+_STATE_WORDS = frozenset("category has hide is no show tag with without".split())
+
 _CUE_OF_WORD = {word: CUES[cue] for cue, words in CUE_WORDS.items() for word in words.split()}
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 
@@ -55,16 +66,21 @@ _IMPLIED_ENDS = {
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert a number of thousands of digits.
-_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_ENDLESS_REFERENCE = re.compile(r"&#([0-9]{100,})")
 
 
 @dataclass(slots=True)
 class Node:
-    """A block element, or under the tag `TEXT` a run of text with its white space collapsed."""
+    """A block element, or under the tag `TEXT` a run of text with its white space collapsed.
+
+    ``cues`` come from names that say nothing else, like comment-list. ``hints`` come from names
+    that may be about something else, like side-effects.
+    """
 
     tag: str
     parent: int
     cues: int = 0
+    hints: int = 0
     text: str = ""
     link_chars: int = 0
     n_tags: int = 0
@@ -76,7 +92,7 @@ def parse(html: str) -> list[Node]:
     Scripts, styles, controls and hidden elements have no text. A line break is white space.
     """
     builder = _TreeBuilder()
-    builder.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
+    builder.feed(_ENDLESS_REFERENCE.sub(_shortened_reference, html.removeprefix("\ufeff")))
     builder.close()
     return builder.nodes
 
@@ -120,10 +136,10 @@ class _TreeBuilder(HTMLParser):
         names = " ".join([tag, *(given.get(name) or "" for name in _NAMING_ATTRIBUTES)])
         in_link = outer.in_link or (tag == "a" and "href" in given)
         if tag in _BLOCKS:
-            self.nodes.append(Node(tag, outer.block, _cues(names)))
+            self.nodes.append(Node(tag, outer.block, *_cues_and_hints(names)))
             self._open.append(_Open(tag, len(self.nodes) - 1, 0, in_link, unseen))
         else:
-            cues = outer.inline_cues | _cues(names)
+            cues = outer.inline_cues | _cues_and_hints(names)[0]
             self._open.append(_Open(tag, outer.block, cues, in_link, unseen))
         self._n_open[tag] += 1
 
@@ -179,10 +195,22 @@ class _TreeBuilder(HTMLParser):
             for _, element in parts:
                 cues &= element.inline_cues
             linked = min(len(text), sum(size for size, element in parts if element.in_link))
-            self.nodes.append(Node(TEXT, parts[0][1].block, cues, text, linked))
+            self.nodes.append(Node(TEXT, parts[0][1].block, cues, 0, text, linked))
+
+
+def _shortened_reference(reference: re.Match) -> str:
+    """The same character in few digits; eight are beyond every code point already."""
+    return "&#" + (reference[1].lstrip("0")[:8] or "0")
 
 
 @lru_cache(maxsize=4096)
-def _cues(names: str) -> int:
-    words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", names)
-    return sum({_CUE_OF_WORD.get(word.lower(), 0) for word in words})
+def _cues_and_hints(names: str) -> tuple[int, int]:
+    cues = hints = 0
+    for name in names.split():
+        words = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", name)]
+        found = sum({_CUE_OF_WORD.get(word, 0) for word in words})
+        if all(word in _CUE_OF_WORD or word in LAYOUT_WORDS for word in words):
+            cues |= found
+        elif words[0] not in _STATE_WORDS:
+            cues, hints = cues | found & CONTENT_CUES, hints | found & FURNITURE_CUES
+    return cues, hints

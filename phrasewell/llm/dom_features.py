@@ -17,8 +17,12 @@ _TAG_GROUPS = [
     {"blockquote", "pre", "figure", "figcaption"},
     {"article"},
     {"main"},
+    {"section"},
+    {"aside", "dialog", "fieldset", "footer", "form", "menu", "nav", "search"},
 ]
 _GROUP_OF_TAG = {tag: 1 << place for place, tags in enumerate(_TAG_GROUPS) for tag in tags}
+# A header inside an article holds its title, so that cue alone sets nothing aside.
+_ASIDE_CUES = FURNITURE_CUES & ~CUES["header"]
 _SENTENCE_MARKS = ".,!?。，"
 
 
@@ -33,6 +37,7 @@ class Forest:
         self._parent = self._root + [node.parent for node in self.nodes]
         self._tags = np.array([_GROUP_OF_TAG.get(node.tag, 0) for node in self.nodes])
         self._cues = np.array([node.cues for node in self.nodes])
+        self._hints = np.array([node.hints for node in self.nodes])
         self.chars = np.array([len(node.text) for node in self.nodes])
 
         depths = [-1] * len(self.nodes)
@@ -56,17 +61,19 @@ class Forest:
             totals[level] = combine(totals[level], totals[self._parent[level]])
         return totals
 
-    def marked_as_article(self) -> np.ndarray:
-        """The texts that markup declares to be the article, on pages where it is unambiguous.
+    def marked_as_article(self) -> tuple[np.ndarray, np.ndarray]:
+        """The texts that markup declares to be the article, and the nodes that it leaves in doubt.
 
-        Such a page has one ``article`` element, which holds a main heading.
+        A page declares it by one ``article`` element, which holds a main heading. Inside that,
+        only tags such as ``aside`` rule text out. A suspect class or id proves nothing either way.
         """
         is_article = self._has_tag("article")
         titled = is_article & self.below(self._has_tag("h1"), np.bitwise_or)
         alone = self.below(is_article.astype(int))[self._root] == 1
         inside = self.above(titled & alone)
-        furniture = inside & ~is_article & (self._cues & FURNITURE_CUES & ~CUES["header"] > 0)
-        return inside & ~self.above(furniture) & (self.chars > 0)
+        inside &= ~self.above(inside & self._has_tag("aside"))
+        suspect = inside & ~is_article & ((self._cues | self._hints) & _ASIDE_CUES > 0)
+        return inside & (self.chars > 0), inside & self.above(suspect)
 
     def features(self) -> np.ndarray:
         """A row for each node: densities, tags and cue words, depth, siblings and surroundings."""
@@ -81,7 +88,7 @@ class Forest:
         densities += [_ratio(chars, chars[parent]), _ratio(chars, chars[root])]
 
         inherited, contained = self.above(self._cues), self.below(self._cues, np.bitwise_or)
-        is_furniture = self._cues & FURNITURE_CUES & ~CUES["header"] > 0
+        is_furniture = self._cues & _ASIDE_CUES > 0
         is_content = (self._cues & CONTENT_CUES > 0) & ~is_furniture
         furniture_depth = self.above(is_furniture * self._depth, np.maximum)
         content_depth = self.above(is_content * self._depth, np.maximum)
@@ -90,7 +97,7 @@ class Forest:
         names += [is_furniture, is_content, furniture_depth > 0, content_depth > furniture_depth]
         names += [*_bits(contained, 2), *_bits(contained[root], 2)]
 
-        # A wrapper of the whole page may carry a cue of its own, as in class="with-sidebar".
+        # A wrapper of the whole page may carry a cue of its own, as in class="sidebar-left".
         has_title = self.below(self._has_tag("h1"), np.bitwise_or)
         set_aside = self.above(is_furniture & ~has_title)
         prose = np.where(set_aside, 0, self.chars - link_chars)
@@ -107,6 +114,8 @@ class Forest:
         around += [self._before(titles) > 0, _ratio(self._before(self.chars), chars[root])]
 
         columns = [*densities, *names, *around, *self._sibling_features(chars, link_density)]
+        shape = [n_texts, link_density, _ratio(chars, n_texts), _ratio(chars, n_tags), from_title]
+        columns += self._suspect_features(has_title, chars, shape)
         return np.array(columns, np.float32).T
 
     def decode(self, log_odds: np.ndarray) -> np.ndarray:
@@ -114,7 +123,7 @@ class Forest:
 
         A node can only be chosen with its parent, and an element only with one of its children.
         Going up, each node learns the best that its subtree can gain if it is chosen; going down,
-        the choices are made.
+        the choices are made. If an element needs a child and its best ones tie, all are taken.
         """
         gain = np.where(self.chars > 0, log_odds, -np.inf)
         best_child, willing = np.full(len(gain), -np.inf), np.zeros(len(gain))
@@ -127,6 +136,40 @@ class Forest:
         needed = (self._depth > 0) & (gain == best_child[self._parent])
         return self.above((gain > 0) | needed, np.bitwise_and) & (self.chars > 0)
 
+    def _suspect_features(
+        self, has_title: np.ndarray, chars: np.ndarray, shape: list[np.ndarray]
+    ) -> list[np.ndarray]:
+        """For each node, what the nearest element around it with a suspect name is like.
+
+        A section that only happens to be called so looks like the article around it.
+        """
+        parent, size = self._parent, len(chars)
+        named = (self._cues | self._hints) & _ASIDE_CUES
+        suspect, numbers = (named > 0) & ~has_title, np.arange(size)
+        first_text = self.below(np.where(self.chars > 0, numbers, size - 1), np.minimum)
+        headed = self._has_tag("h2")[parent[first_text]] & (chars > 0)
+        plain = np.where(suspect | (self._depth == 0), 0, chars)
+        before = self._among_earlier_siblings(plain)
+        after = np.bincount(parent, plain, size)[parent] - before
+        in_paragraphs = np.bincount(parent, chars * self._has_tag("p"), size)
+        n_sections = np.bincount(parent, headed & (plain > 0) & ~self._has_tag("h2"), size)[parent]
+        _, kinds, n_alike = np.unique(parent << 32 | named, return_inverse=True, return_counts=True)
+
+        traits = [*shape, chars, _ratio(chars, chars[parent]), _ratio(in_paragraphs, chars)]
+        traits += [headed, before, after, n_sections, n_alike[kinds]]
+        traits += [self._cues & _ASIDE_CUES > 0, self._cues & CONTENT_CUES > 0]
+        traits += [*_bits(named, len(CUES))[2:], *_bits(self._tags, len(_TAG_GROUPS))[2:]]
+        nearest = self.above(np.where(suspect, numbers, -1), np.maximum)
+        described = [np.where(nearest >= 0, trait[nearest], -1) for trait in traits]
+        return [self.above(suspect.astype(int), np.add), *described]
+
+    def _among_earlier_siblings(self, values: np.ndarray) -> np.ndarray:
+        order = np.argsort(self._parent, kind="stable")
+        sums, firsts = offsets_of(values[order])[:-1], run_starts(self._parent[order])
+        totals = np.empty_like(sums)
+        totals[order] = sums - np.repeat(sums[firsts], np.diff(firsts, append=len(order)))
+        return totals
+
     def _sibling_features(self, chars: np.ndarray, link_density: np.ndarray) -> list[np.ndarray]:
         parent, size = self._parent, len(chars)
         is_child = (self._depth > 0) & (chars > 0)

@@ -24,13 +24,14 @@ def train_extractor(
     main_text_col: str | None = None,
     sample_pages: int = 200,
     sample_page_bytes: int = 200_000,
-    made_up_pages: int = 600,
+    made_up_pages: int = 1000,
 ) -> BoostedTrees:
     """Fit trees to at most ``sample_pages`` pages of up to ``sample_page_bytes`` each.
 
     A page is labelled by the lines of ``main_text_col`` if that is given, and otherwise by its
-    own markup, if that clearly marks an article. ``made_up_pages`` in common layouts are added,
-    so there is a model even for an empty table. Copies of a page count once.
+    own tags, if they clearly mark an article; classes and ids never decide a label.
+    ``made_up_pages`` in common layouts are added, so there is a model even for an empty table.
+    Copies of a page count once.
     """
     known = named(main_text_col) if main_text_col else F.lit("")
     rows = pages.select(text_of(html_col).alias("html"), known.alias("main_text")).dropna()
@@ -39,16 +40,17 @@ def train_extractor(
     if not examples:
         raise ValueError("There are no pages to learn from")
     forest = Forest([parse(html) for html, _ in examples])
-    is_main = forest.marked_as_article()
+    is_main, in_doubt = forest.marked_as_article()
     for (_, main_text), start, end in zip(examples, forest.offsets, forest.offsets[1:]):
         if main_text or main_text_col:
             lines = set(main_text.split("\n")) - {""}
             is_main[start:end] = [node.text in lines for node in forest.nodes[start:end]]
+            in_doubt[start:end] = False
     labels = forest.below(is_main, np.bitwise_or)
-    usable = forest.above(labels) & (forest.below(forest.chars) > 0)
+    usable = forest.above(labels) & (forest.below(forest.chars) > 0) & ~in_doubt
     if not usable.any():
         raise ValueError("No page of the sample has a known main text")
-    return fit_boosted_trees(forest.features()[usable], labels[usable])
+    return fit_boosted_trees(forest.features()[usable], labels[usable], n_trees=70, depth=6)
 
 
 def extract_main_text(pages: DataFrame, trees: BoostedTrees, html_col: str = "html") -> DataFrame:
@@ -56,7 +58,8 @@ def extract_main_text(pages: DataFrame, trees: BoostedTrees, html_col: str = "ht
 
     Character references are decoded, and white space inside a block becomes one space. A page
     that is null, empty or without an article gives an empty text, and broken or deeply nested
-    markup is read as far as it goes. Pages are read one by one, and every row is returned.
+    markup is read as far as it goes. Equally likely sibling blocks stay or go together. Pages are
+    read one by one, and every row is returned with its other columns; an empty table stays empty.
     """
 
     def extracted(htmls: pa.Array) -> pa.Array:

@@ -1,14 +1,14 @@
 """Made-up pages whose main text is known, in the layouts that sites commonly use.
 
 They teach the extractor what a corpus's own well-marked pages cannot: articles among comments and
-sidebars, in markup that is semantic, only named by classes, or says nothing at all. The wording
-is random, since no feature reads it.
+sidebars, in markup that is semantic, only named by classes, or says nothing at all, and articles
+whose own parts have names that sound like those. The wording is random, since no feature reads it.
 """
 
 import random
 from string import ascii_lowercase
 
-from phrasewell.llm.dom import CUE_WORDS
+from phrasewell.llm.dom import CUE_WORDS, LAYOUT_WORDS
 
 _SEMANTIC_TAGS = {
     "article": "article",
@@ -19,6 +19,7 @@ _SEMANTIC_TAGS = {
     "sidebar": "aside",
     "form": "form",
 }
+_MISLEADING_CUES = [cue for cue in CUE_WORDS if cue not in ("article", "main")]
 
 
 def made_up_page(seed: int) -> tuple[str, str]:
@@ -31,6 +32,7 @@ class _Page:
     def __init__(self, seed: int):
         self._random = random.Random(seed)
         self._style = self._random.choice(["semantic", "semantic", "named", "named", "bare"])
+        self._misleading = self._random.choice([0, 0.15, 0.5])
         self.main_texts: list[str] = []
 
     def html(self) -> str:
@@ -49,33 +51,65 @@ class _Page:
         if title and self._chance(0.25):
             title = self._part("header", title)
         body = self._kept("p", 1 if self._style != "bare" else 20, 120)
-        for _ in range(self._random.choice([0, 1, 2, 4, 6, 9, 14])):
+        for _ in range(self._random.choice([0, 1, 2, 2, 4, 6, 9])):
             body += self._passage()
-            if self._style != "bare" and self._chance(0.12):
-                inset = [self._advert, self._links, self._form, self._sidebar, self._notice]
-                body += self._random.choice(inset)()
+            if self._style != "bare" and self._chance(0.2):
+                body += self._inset()
+        if self._chance(0.1):
+            body += self._for_subscribers()
         if self._chance(0.3):
-            body = f"<div class='{self._name('main')}'>{body}</div>"
-        if self._style != "bare" and self._chance(0.3):
-            body += self._some(self._footer, self._comments)
+            body = f"<div class='{self._name('main')} {self._topic()}'>{body}</div>"
+        if self._style != "bare" and self._chance(0.5):
+            body += self._some(self._inset, self._footer, self._comments)
         return self._part("article" if self._chance(0.7) else "main", title + body)
 
+    def _inset(self) -> str:
+        if self._chance(0.2):
+            cue = self._random.choice(["advert", "advert", "footer", "form", "links", "notice"])
+            return f"<p class='{self._name(cue, 0)}'>{self._prose(1, 16)}</p>"
+        boxes = [self._advert, self._links, self._form, self._sidebar, self._notice, self._offer]
+        return self._random.choices(boxes, [3, 2, 1, 1, 1, 2])[0]()
+
+    def _for_subscribers(self) -> str:
+        """The rest of an article, marked as what only paying readers get to see."""
+        name, times = self._name("paywall"), range(self._random.randint(1, 5))
+        if len(times) == 1 or self._chance(0.6):
+            return "".join(self._kept("p", 5, 80, name) for _ in times)
+        return f"<div class='{name}'>{''.join(self._kept('p', 10, 80) for _ in times)}</div>"
+
+    def _section(self) -> str:
+        tag = self._random.choice(["section", "section", "div"])
+        headed = tag == "div" or self._chance(0.8)
+        name, inside = self._topic(), self._kept("h2", 1, 6, "") if headed else ""
+        for _ in range(self._random.randint(1, 3)):
+            inside += self._kept("p", 6, 90)
+        if headed and tag == "section" and self._chance(0.25):
+            # A section that is called just "comments" is the article's own only if more follow.
+            cue = self._random.choice(["discussion"] * 3 + _MISLEADING_CUES)
+            more = self._section() if cue in ("advert", "comments") or self._chance(0.5) else ""
+            return f"<{tag} id='{self._name(cue, 0)}'>{inside}</{tag}>{more}"
+        return f"<{tag} id='{name}'>{inside}</{tag}>"
+
     def _passage(self) -> str:
         kinds = ["p", "h2", "ul", "table", "blockquote", "pre", "section", "div", "linked"]
-        kind = self._random.choices(kinds, [14, 2, 1, 1, 1, 1, 1, 1, 2])[0]
+        kind = self._random.choices(kinds, [10, 3, 1, 1, 1, 1, 6, 1, 2])[0]
         times = range(self._random.randint(1, 4))
         if kind == "ul":
-            return f"<ul>{''.join(self._kept('li', 1, 25) for _ in times)}</ul>"
+            items = (self._kept("li", 1, 25, "") for _ in times)
+            return f"<ul class='{self._topic()}'>{''.join(items)}</ul>"
         if kind == "table":
             rows = (f"<tr>{self._kept('td', 1, 4)}{self._kept('td', 1, 8)}</tr>" for _ in times)
-            return f"<table>{''.join(rows)}</table>"
+            return f"<table class='{self._topic()}'>{''.join(rows)}</table>"
         if kind == "section":
-            return f"<section>{''.join(self._kept('p', 1, 150) for _ in times)}</section>"
+            return self._section()
+        if kind == "h2":
+            name = self._name(self._random.choice(_MISLEADING_CUES), 0.6) * self._chance(0.5)
+            return self._kept("h2", 1, 10, name) + self._kept("p", 1, 120)
         if kind == "linked":
             before, link, after = self._words(2, 40), self._words(1, 6), self._prose(2, 40)
             self.main_texts.append(f"{before} {link} {after}")
             return f"<p>{before} <a href='/'>{link}</a> <em>{after}</em></p>"
-        return self._kept(kind, 1, 10 if kind == "h2" else 200)
+        return self._kept(kind, 1, 200, "" if kind == "div" else None)
 
     def _menu(self) -> str:
         return self._part("menu", self._link_list(2))
@@ -101,6 +135,10 @@ class _Page:
     def _advert(self) -> str:
         return self._part("advert", self._link(12) if self._chance(0.3) else self._blurb())
 
+    def _offer(self) -> str:
+        cue = self._random.choice(["form", "links", "paywall"])
+        return self._part(cue, self._blurb(14) + self._random.choice([self._link(3), "<input>"]))
+
     def _form(self) -> str:
         fields = f"<label>{self._words(1, 3)}</label><input>"
         return f"<form>{self._caption()}{self._some(self._blurb)}{fields}</form>"
@@ -108,23 +146,36 @@ class _Page:
     def _comments(self) -> str:
         tag = self._random.choice(["div", "li", "article" if self._style == "semantic" else "div"])
         name, text_name = self._name(self._random.choice(["comments", ""])), self._name("main")
+        signed = self._style == "bare" or self._chance(0.6)
+        author = self._link(2) if self._style == "bare" or self._chance(0.7) else ""
         entries = (
-            f"<{tag} class='{name}'><div>{self._link(2)} {self._words(1, 3)}</div>"
+            f"<{tag} class='{name}'><div>{author} {self._words(1, 3)}</div>"
             f"<div class='{text_name}'>{self._blurb(90)}</div></{tag}>"
-            if self._style == "bare" or self._chance(0.6)
+            if signed
             else f"<p>{self._prose(3, 120)}</p>"
             for _ in range(self._random.randint(1, 6))
         )
-        return self._part("comments", self._caption() + "".join(entries))
+        cue = "comments" if not signed or self._chance(0.7) else "discussion"
+        return self._part(cue, self._caption() + "".join(entries))
 
     def _part(self, cue: str, inside: str) -> str:
         if self._style == "semantic" and cue in _SEMANTIC_TAGS and self._chance(0.85):
             return f"<{_SEMANTIC_TAGS[cue]}>{inside}</{_SEMANTIC_TAGS[cue]}>"
         unnamed = cue in ("article", "main", "menu", "header") and self._chance(0.2)
-        return f"<div class='{self._name('' if unnamed else cue)}'>{inside}</div>"
+        tag = "section" if self._style != "bare" and self._chance(0.25) else "div"
+        return f"<{tag} class='{self._name('' if unnamed else cue)}'>{inside}</{tag}>"
+
+    def _name(self, cue: str, with_other_word: float = 0.2) -> str:
+        if not cue or self._style == "bare":
+            return ""
+        word = self._random.choice(CUE_WORDS[cue].split())
+        if self._chance(with_other_word):
+            return f"{word}-{self._words(1, 1)}"
+        return f"{word}-{self._random.choice(LAYOUT_WORDS)}" if self._chance(0.3) else word
 
-    def _name(self, cue: str) -> str:
-        return self._random.choice(CUE_WORDS[cue].split()) if cue and self._style != "bare" else ""
+    def _topic(self) -> str:
+        """At times, a name like related-work or binary-search for a part of the article."""
+        return self._name(self._random.choice(_MISLEADING_CUES), 1) * self._chance(self._misleading)
 
     def _wrapped(self, inside: str) -> str:
         while self._chance(0.35):
@@ -148,9 +199,11 @@ class _Page:
         text = self._prose(2, most_words)
         return f"<p>{text}</p>" if self._chance(0.5) else text
 
-    def _kept(self, tag: str, fewest: int, most: int) -> str:
+    def _kept(self, tag: str, fewest: int, most: int, name: str | None = None) -> str:
+        if name is None:
+            name = self._topic() * self._chance(0.25)
         self.main_texts.append((self._prose if self._chance(0.8) else self._words)(fewest, most))
-        return f"<{tag}>{self.main_texts[-1]}</{tag}>"
+        return f"<{tag} class='{name}'>{self.main_texts[-1]}</{tag}>"
 
     def _prose(self, fewest: int, most: int) -> str:
         words = self._words(fewest, most).split()

@@ -37,6 +37,42 @@ LAYOUTS = {
     "unwrapped": f"<nav>{MENU}</nav>{ARTICLE}<footer>All rights reserved.</footer>",
 }
 
+# Parts of an article whose names hold cue words. Each has a heading and two paragraphs.
+OWN_PARTS = [
+    *(
+        f"<{tag} id='{name}'><h2>{{}}</h2><p>{{}}</p><p>{{}}</p></{tag}>"
+        for tag, names in {
+            "section": "related-work binary-search social-history cookie-recipes discussion search",
+            "div": "related-work legal-aftermath ad-hoc-repairs tasting-menu",
+        }.items()
+        for name in names.split()
+    ),
+    "<h2 id='side-effects'>{}</h2><p>{}</p><p>{}</p>",
+    "<h3 id='comments'>{}</h3><p>{}</p><p id='foot-traffic'>{}</p>",
+    "<h2>{}</h2><p class='paywall'>{}</p><p class='paywall'>{}</p>",
+    "<h2>{}</h2><div class='paywall'><p>{}</p><p>{}</p></div>",
+    "<div class='entry-content has-share-buttons'><h2>{}</h2><p>{}</p><p>{}</p></div>",
+    "<div class='post-body category-advertising comments-open'><h2>{}</h2><p>{}<p>{}</div>",
+]
+# What is no part of an article, although it stands inside one and has names much like those.
+INTRUDERS = [
+    "<div class='ad-slot'>Buy boots, now.</div>",
+    "<div id='acme-ad'>Buy boots, now.</div>",
+    "<p class='advertisement'>Buy boots, now.</p>",
+    "<div class='sponsored-content'><p>The finest boots in town, half price today.</p></div>",
+    f"<section id='related-reading'><h2>More</h2><ul><li>{MENU}</ul></section>",
+    f"<div class='share-buttons'>{MENU}</div>",
+    "<div class='paywall'>Subscribe to go on reading. <a href='/s'>Sign in</a></div>",
+    "<div class='newsletter-signup'><p>Get the news by mail, each morning.</p><input></div>",
+    "<div class='cookie-notice'>We use cookies, as every site does.</div>",
+]
+THREADS = [
+    f"<section id='comments'><h2>Comments</h2>{REMARK * 2}</section>",
+    f"<section class='reader-comments'><h3>Two comments</h3>{REMARK * 2}</section>",
+    f"<div id='acme-comments'>{REMARK * 6}</div>",
+    f"<div id='discussion'><div><div><a href='/u'>Ann</a>:</div><div>{REMARK}</div></div></div>",
+]
+
 
 @pytest.fixture(scope="module")
 def trees(spark):
@@ -48,6 +84,7 @@ def trees(spark):
     [
         ("<p> a\n\t<b>b</b>c <br>d&nbsp;e </p>f", ["a bc d e", "f"]),
         ("<p>&amp;lt; &#233;&#x41; &copy 1 < 2", ["&lt; éA © 1 < 2"]),
+        (f"&#{'0' * 5000}65; &#{'9' * 5000}; &#{'0' * 200};", ["A \ufffd \ufffd"]),
         ("<title>t</title><script>s='</p>'</script><style>p{}</style><!-- c -->a", ["a"]),
         ("<p><b>a<br><p>b<ul><li>c<li>d</ul>e<hr>f</span></div>", ["a", "b", "c", "d", "e", "f"]),
         ("a<span hidden>x</span><div style='display: none'><p>x</div><svg/>b", ["ab"]),
@@ -90,6 +127,43 @@ def test_the_article_is_found_in_a_hand_written_layout(trees, layout):
     assert main_texts([LAYOUTS[layout]], trees) == [f"{TITLE}\n{FIRST}\nWhy now?\n{SECOND}"]
 
 
+def framed(article: str) -> list[str]:
+    """An article's content in a semantic page, and in one that only has classes."""
+    return [
+        f"<nav>{MENU}</nav><article>{article}</article><footer>All rights reserved.</footer>",
+        f"<div id='nav'>{MENU}</div><div class='post'>{article}</div><div id='side'>{REMARK}</div>",
+    ]
+
+
+@pytest.mark.parametrize("part", OWN_PARTS)
+def test_a_part_of_the_article_stays_whatever_it_is_called(trees, part):
+    blocks = ["What was tried before", SECOND, FIRST]
+    for ending in ([], [SECOND]):
+        last = "".join(f"<p>{text}</p>" for text in ending)
+        pages = framed(f"<h1>{TITLE}</h1><p>{FIRST}</p>{part.format(*blocks)}{last}")
+        assert set(main_texts(pages, trees)) == {"\n".join([TITLE, FIRST, *blocks, *ending])}
+
+
+@pytest.mark.parametrize("intruder", INTRUDERS + THREADS)
+def test_adverts_and_comments_inside_the_article_go(trees, intruder):
+    pages = framed(ARTICLE + intruder)
+    if intruder in INTRUDERS:
+        pages += framed(ARTICLE.replace("<p>Why", f"{intruder}<p>Why"))
+    assert set(main_texts(pages, trees)) == {f"{TITLE}\n{FIRST}\nWhy now?\n{SECOND}"}
+
+
+def test_names_leave_a_label_open_and_tags_decide_it():
+    nodes = parse("<p>a<article><h1>b</h1><p class='ad'>c<p id='side-effects'>d<aside>e</aside>")
+    is_main, in_doubt = Forest([nodes]).marked_as_article()
+    assert [node.text for node, sure in zip(nodes, is_main & ~in_doubt) if sure] == ["b"]
+    assert "".join(node.text for node, doubted in zip(nodes, in_doubt) if doubted) == "cd"
+
+
+def test_tied_children_of_a_chosen_element_are_all_taken():
+    forest = Forest([parse("a<hr>b<hr>c")])
+    assert forest.decode(np.array([5.0, -1, -2, -1])).tolist() == [False, True, False, True]
+
+
 def test_held_out_pages_are_mostly_extracted_exactly(trees):
     htmls, expected = zip(*map(made_up_page, range(10_000, 10_300)))
     assert np.mean(np.array(main_texts(list(htmls), trees)) == np.array(expected)) >= 0.9
