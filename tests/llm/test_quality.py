@@ -2,12 +2,25 @@
 
 import math
 import random
+import re
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
-from phrasewell.llm.quality import LADDER, apply_rules, calibrate_rules, choose_rung, most_failures
+from phrasewell.llm import queries
+from phrasewell.llm.quality import (
+    LADDER,
+    RULES,
+    apply_rules,
+    calibrate_rules,
+    choose_rung,
+    most_failures,
+)
+from tests.brute_force import read_rows
+from tests.comparison import assert_same_rows
 from tests.llm.samples import keeps_clashing_columns, prose, with_clashing_columns, words
 from tests.samples import frame
 
@@ -57,6 +70,68 @@ def test_each_stratum_gets_cutoffs_that_suit_it(either_scale):
     assert "symbols" in rejected[-2].failed_rules and rejected[-1].failed_rules == ["capitals"]
 
 
+def statistics_of(text: str) -> list[float] | None:
+    """The statistic of each of the `RULES`, or None for a text that fails the base rules."""
+    found = re.findall(r"[^ \t-\r]+", text)
+    lines = [line for line in text.split("\n") if re.search(r"[^ \t-\r]", line)]
+    triples = list(zip(found, found[1:], found[2:]))
+    uses = Counter(triples)
+    repeated = {n + k for n, triple in enumerate(triples) if uses[triple] > 1 for k in range(3)}
+    if len(found) < 50 or 2 * len(repeated) > len(found):
+        return None
+    chars = Counter("".join(found))
+    letters = sum(n for char, n in chars.items() if char.isalpha())
+    capitals = sum(n for char, n in chars.items() if char.isalpha() and char.isupper())
+    return [
+        sum(chars[symbol] for symbol in "#*$%&|<>") / len(found),
+        1 - len(set(lines)) / len(lines),
+        len(repeated) / len(found),
+        chars.total() / len(found),
+        len(found) / chars.total(),
+        capitals / max(letters, 1),
+        1 - letters / chars.total(),
+    ]
+
+
+def cutoff_by_trying_all(holdout: list[tuple[float, int]], level: Fraction) -> float:
+    """The middle one of the certified cutoffs with the fewest errors, at a risk of one in 20."""
+    n, errors = sum(good for _, good in holdout), {}
+    for cutoff in LADDER:
+        lost = sum(good for worst, good in holdout if worst > cutoff)
+        tail = Fraction(sum(math.comb(n, k) * 19 ** (n - k) for k in range(lost + 1)), 20**n)
+        if tail <= level or cutoff == math.inf:
+            errors[cutoff] = sum((worst <= cutoff) != good for worst, good in holdout)
+    best = [cutoff for cutoff in errors if errors[cutoff] == min(errors.values())]
+    return best[len(best) // 2]
+
+
+def test_the_verdicts_follow_from_the_labels_by_exact_corrected_tests(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    docs = {row["doc_id"]: row for row in read_rows(data_dir, "documents")}
+    measured = {n: found for n, row in docs.items() if (found := statistics_of(row["text"]))}
+    given = {row["doc_id"]: row["quality"] for row in read_rows(data_dir, "labels")}
+    labels = {n: good for n, good in given.items() if n in measured}
+    fitting = {n for n in labels if xxh64_intdigest(n.to_bytes(8, "little"), 42) % 4 == 0}
+    fitted = np.array([measured[n] for n in fitting if labels[n]])
+    spreads = np.maximum(fitted.std(axis=0), [least for _, least in RULES.values()]).round(6)
+    centres = fitted.mean(axis=0).round(6)
+    worst = {n: max((found - centres) / spreads) for n, found in measured.items()}
+
+    holdout = [(docs[n]["lang"], worst[n], labels[n]) for n in labels.keys() - fitting]
+    n_good = Counter(lang for lang, _, good in holdout if good)
+    own = {lang for lang, n in n_good.items() if 0.95**n <= 0.05 / (len(n_good) + 1)}
+    level = Fraction(1, 20) / (len(own) + 1)
+    pooled = cutoff_by_trying_all([row[1:] for row in holdout if row[0] not in own], level)
+    cutoffs = {
+        lang: cutoff_by_trying_all([row[1:] for row in holdout if row[0] == lang], level)
+        for lang in own
+    }
+    kept = {n for n in measured if worst[n] <= cutoffs.get(docs[n]["lang"], pooled)}
+    assert own and kept < measured.keys()
+    verdicts = queries.quality_verdicts(spark, data_dir).select("doc_id", "kept")
+    assert_same_rows(verdicts, [(n, n in kept) for n in docs])
+
+
 def test_without_labels_only_the_base_rules_reject(spark):
     rng = random.Random(15)
     fifty, repeated = words(rng, 50), words(rng, 13)

@@ -10,17 +10,20 @@ from importlib.resources import files
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from phrasewell.llm import queries
 from phrasewell.llm.__main__ import main
 from phrasewell.llm.near_dedup import simhash
+from phrasewell.llm.packing import sequence_costs
+from phrasewell.sources.tables import Table
 from tests.brute_force import read_rows
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.llm.samples import CLASHING, UNUSUAL_TEXTS, prose, with_clashing_columns, words
 from tests.llm.test_near_dedup import leaders_of
 from tests.llm.test_substring_dedup import cut_by_brute_force
-from tests.llm.test_tokens import library_ids
+from tests.llm.test_tokens import library_ids, packed_by_scanning
 from tests.samples import write_tables
 
 JOBS = [*queries.JOBS, corpus_pipeline.run]
@@ -63,6 +66,17 @@ def test_token_counts_and_files(spark, data_dir, rows):
     assert_same_rows(queries.token_files(spark, data_dir), stored)
 
 
+def test_packed_sequences(spark, data_dir, rows):
+    costs, pieces = sequence_costs(queries.SEQUENCE_LENGTHS), []
+    for (doc_id, _), ids in zip(rows, library_ids(queries.TOKENIZER, [t for _, t in rows])):
+        offsets = range(0, len(ids) + 1, max(costs))
+        pieces += [(doc_id, at, min(len(ids) + 1 - at, max(costs))) for at in offsets]
+    pieces.sort(key=lambda piece: -piece[2])
+    slots = packed_by_scanning([size for *_, size in pieces], costs)
+    expected = [(*slot, *piece) for slot, piece in zip(slots, pieces)]
+    assert_same_rows(queries.packed_sequences(spark, data_dir), expected)
+
+
 def test_benchmark_leaks_are_the_planted_ones(spark, data_dir, rows):
     def plain(text: str) -> str:
         return " ".join(re.findall(r"\w+", text.lower()))
@@ -116,10 +130,14 @@ def planted_dir(tmp_path_factory):
     texts += [f"{texts[0]}\n{prose(rng, 60)}", texts[1].replace(" ", "  ")]
     texts.append(f"{' '.join(original[:40])}\n{' '.join(original[40:])}")
     texts.append(f"{prose(rng, 30)} {item} {prose(rng, 30)}")
+    # An item of two lines, of which an earlier document has the shorter one.
+    question, options = prose(rng, 30), prose(rng, 12)
+    texts[198] += f"\n{options}"
+    texts.append(f"{prose(rng, 40)}\n{question}\n{options}")
     rows = [(n, text, None, None, None) for n, text in enumerate(texts + UNUSUAL_TEXTS)]
     contents = {
         queries.DOCUMENTS: [*rows, (-1, prose(rng, 30_000), "xx", "long", 0)],
-        queries.BENCHMARK: [(1, item), (None, None)],
+        queries.BENCHMARK: [(1, item), (2, f"{question}\n{options}"), (None, None)],
         queries.LABELS: [(n, int(n < 200)) for n in range(201)],
     }
     return write_tables(tmp_path_factory.mktemp("planted"), contents)
@@ -135,7 +153,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, planted_dir):
     odd = docs.where("doc_id = 5").union(docs.where("doc_id = 6").replace(6, None, "doc_id"))
     docs = with_clashing_columns(docs.union(odd)).selectExpr("*", "7 AS kept", "7 AS contaminated")
     columns, clean = docs.columns, list(range(-1, 200))
-    survivors = [[201, 202, 203, 204, 5, None], [201, 203, 204, 5], [201, 204], [201]]
+    survivors = [[*range(201, 206), 5, None], [201, 203, 204, 205, 5], [201, 204, 205], [201]]
     for (_, stage), others in zip(corpus_pipeline.STAGES, survivors):
         docs = stage(spark, docs, planted_dir).checkpoint()
         assert docs.columns == columns
@@ -144,6 +162,13 @@ def test_each_stage_removes_what_was_planted_for_it(spark, planted_dir):
     assert "\n" not in shortened.text and shortened.n_chars == len(shortened.text)
     assert list(shortened[5:]) == [*CLASHING, 7, 7]
 
+    unusual = with_clashing_columns(odd.union(odd.withColumn("text", F.lit(None))))
+    packed = corpus_pipeline.pack(spark, unusual.selectExpr("*", "-1 AS n_tokens"), planted_dir)
+    texts = [(row.doc_id, row.text or "") for row in unusual.collect()]
+    ids = library_ids(queries.TOKENIZER, [text for _, text in texts])
+    expected = [(doc_id, len(own) + 1) for (doc_id, _), own in zip(texts, ids)]
+    assert_same_rows(packed.select("doc_id", "n_tokens"), expected)
+
 
 def test_the_pipeline_packs_what_its_stages_keep_and_can_resume(spark, planted_dir, tmp_path):
     packed = corpus_pipeline.run(spark, planted_dir, str(tmp_path))
@@ -154,6 +179,38 @@ def test_the_pipeline_packs_what_its_stages_keep_and_can_resume(spark, planted_d
     assert sorted(tmp_path.rglob("*")) == written
 
 
+def test_a_stage_reruns_if_unfinished_or_if_its_inputs_differ(spark, tmp_path, monkeypatch):
+    ran = []
+
+    def passing(name: str):
+        return lambda spark, docs, sf_dir: ran.append(name) or docs
+
+    def run_on(folder: str, doc_id: int) -> list[str]:
+        ran.clear()
+        assert corpus_pipeline.run(spark, folder, f"{tmp_path}/out").first().doc_id == doc_id
+        return ran
+
+    def tables(name: str, doc_id: int) -> str:
+        (tmp_path / name).mkdir(exist_ok=True)
+        sides = {queries.BENCHMARK: [], queries.LABELS: []}
+        return write_tables(tmp_path / name, {queries.DOCUMENTS: [(doc_id, "text")], **sides})
+
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, passing(name)) for name in names])
+    first = tables("first", 1)
+    assert run_on(first, 1) == names and run_on(tables("second", 2), 2) == names
+    assert run_on(first, 1) == []
+
+    write_tables(tmp_path / "first", {queries.BENCHMARK: [(1, "an item")]})
+    assert run_on(first, 1) == names[3:]
+    monkeypatch.setitem(corpus_pipeline.SETTINGS, "near_dedup", {"max_distance": 3})
+    assert run_on(first, 1) == names[2:]
+    for marker in tmp_path.glob("out/line_dedup/*/_SUCCESS"):
+        marker.unlink()
+    assert run_on(first, 1) == names[1:]
+    assert run_on(tables("first", 3), 3) == names
+
+
 def test_a_job_runs_from_the_command_line(spark, data_dir, rows, tmp_path):
     main(["token_files", data_dir, str(tmp_path)])
     assert spark.read.parquet(f"{tmp_path}/token_files/result").count() == len(rows)
@@ -161,7 +218,7 @@ def test_a_job_runs_from_the_command_line(spark, data_dir, rows, tmp_path):
 
 
 def test_empty_tables_give_empty_results(spark, tmp_path):
-    tables = [queries.DOCUMENTS, queries.PAGES, queries.BENCHMARK, queries.LABELS]
+    tables = [table for table in vars(queries).values() if isinstance(table, Table)]
     folder = write_tables(tmp_path, dict.fromkeys(tables, []))
     with ThreadPoolExecutor(6) as pool:
         results = pool.map(lambda job: job(spark.newSession(), folder).collect(), JOBS)

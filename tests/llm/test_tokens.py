@@ -122,6 +122,35 @@ def test_a_piece_takes_the_tightest_gap_and_sequences_are_downsized():
     assert {slot.capacity for slot in best_fit([5, 5], {5: 4, 10: 10})} == {5}
 
 
+def packed_by_scanning(sizes: list[int], costs: dict[int, float]) -> list[tuple]:
+    """Best fit that looks through all sequences and all pieces again for every piece."""
+    capacities, contents, placed = [], [], []
+    for number, size in enumerate(sizes):
+        gaps = [capacity - used for capacity, used in zip(capacities, contents)]
+        _, chosen = min(((g, n) for n, g in enumerate(gaps) if g >= size), default=(0, len(gaps)))
+        if chosen == len(gaps):
+            prices = {}
+            for capacity in (capacity for capacity in sorted(costs) if capacity >= size):
+                rest = capacity % size
+                fillers = sum(other for other in sizes[number:] if other <= rest) - sum(gaps)
+                tokens = min(capacity - rest + max(0, min(rest, fillers)), sum(sizes[number:]))
+                prices[capacity] = costs[capacity] / tokens
+            capacities.append(min(prices, key=prices.get))
+            contents.append(0)
+        placed.append((chosen, contents[chosen]))
+        contents[chosen] += size
+    final = [min((c for c in sorted(costs) if c >= used), key=costs.get) for used in contents]
+    return [(sequence, final[sequence], position) for sequence, position in placed]
+
+
+def test_best_fit_places_what_a_linear_scan_places():
+    rng = random.Random(36)
+    for _ in range(100):
+        costs = sequence_costs(rng.sample(range(8, 80), 3), rng.randint(0, 9), rng.randint(20, 400))
+        sizes = sorted(rng.choices(range(1, max(costs) + 1), k=rng.randint(1, 60)), reverse=True)
+        assert best_fit(sizes, costs) == packed_by_scanning(sizes, costs)
+
+
 def test_several_lengths_cost_less_than_the_longest_alone():
     sizes = np.random.default_rng(8).lognormal(6.5, 1, 5000).clip(1, 4096).astype(int)
     costs = sequence_costs([512, 1024, 2048, 4096])
