@@ -6,9 +6,11 @@ last return the columns that they were given.
 
 Null and empty texts go in the first stage. Of rows that are repeated or are copies, the third
 stage keeps one. Long texts are read whole, a null id sorts last, and an empty table stays empty.
+Further columns are carried along unchanged, whatever they are called.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,41 +20,76 @@ from phrasewell.llm.decontamination import find_benchmark_leaks
 from phrasewell.llm.line_dedup import deduplicate_lines
 from phrasewell.llm.near_dedup import drop_near_duplicates
 from phrasewell.llm.quality import apply_rules, calibrate_rules
-from phrasewell.llm.queries import BENCHMARK, DOCUMENTS, LABELS, pack_documents
+from phrasewell.llm.queries import (
+    BENCHMARK,
+    DOCUMENTS,
+    LABELS,
+    SEQUENCE_LENGTHS,
+    TOKENIZER,
+    pack_documents,
+)
+from phrasewell.llm.stages import stage_table, table_version
 from phrasewell.plans.common import output_folder
+from phrasewell.scale.snapshots import snapshot
 from phrasewell.session import create_session
 from phrasewell.sources.filesystem import Folder, literal_path
 
+SETTINGS = {
+    "quality_rules": {"max_false_rejection": 0.05, "confidence": 0.95},
+    "line_dedup": {"min_similarity": 0.8, "target_recall": 0.95},
+    "near_dedup": {"shingle_words": 3, "max_distance": 2},
+    "decontamination": {"max_edit_share": 0.2, "target_recall": 0.95},
+    "packing": {"tokenizer": TOKENIZER, "lengths": SEQUENCE_LENGTHS},
+}
+# What a stage reads from the data folder, besides the documents that it is given.
+SIDE_TABLES = {"quality_rules": [LABELS], "decontamination": [BENCHMARK, DOCUMENTS]}
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the base rules or the calibrated rules reject."""
-    thresholds = calibrate_rules(docs, LABELS.read(spark, sf_dir))
+    thresholds = calibrate_rules(docs, LABELS.read(spark, sf_dir), **SETTINGS["quality_rules"])
     return unpack(apply_rules(_set_aside(docs, "lang"), thresholds).where("kept"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of similar lines, and drop the documents that lose all their text."""
+    """Keep one of each group of similar lines, and drop the documents that lose all their text.
+
+    If there is a column ``n_chars``, it becomes the length of the remaining text.
+    """
     text = F.col("text")
     without_text = whole_row().withField("text", F.lit("")).alias("row")
-    cut = deduplicate_lines(docs.select("doc_id", text, without_text))
+    cut = deduplicate_lines(docs.select("doc_id", text, without_text), **SETTINGS["line_dedup"])
     remaining = cut.where((F.col("n_lines_removed") == 0) | text.rlike(r"\S"))
-    return unpack(remaining, text=text, n_chars=F.length(text).cast("long"))
+    length = {"n_chars": F.length(text).cast("long")} if "n_chars" in docs.columns else {}
+    return unpack(remaining, text=text, **length)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose SimHashes are linked."""
-    return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
+    return drop_near_duplicates(docs, **SETTINGS["near_dedup"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
-    found = find_benchmark_leaks(_set_aside(docs), BENCHMARK.read(spark, sf_dir))
-    return unpack(found.where(~F.col("contaminated")))
+    """Drop the documents that hold a benchmark item, or that held one before lines were cut.
+
+    Removing one line of an item hides it from the search and leaves the rest in the text. So a
+    document's original is searched too: the row of ``documents`` with its id and all its lines.
+    A document without an id has no original, and is judged as it is.
+    """
+    origin = F.coalesce("doc_id", F.xxhash64("text"))
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    originals = DOCUMENTS.read(spark, sf_dir)
+    versions = docs.select("doc_id", "text").union(originals.select("doc_id", "text"))
+    benchmark = BENCHMARK.read(spark, sf_dir)
+    found = find_benchmark_leaks(versions, benchmark, **SETTINGS["decontamination"])
+    tainted = found.where("contaminated").select(origin.alias("origin"), lines.alias("lines"))
+    cut_from = (origin == F.col("origin")) & (F.size(F.array_except(lines, "lines")) == 0)
+    return unpack(_set_aside(docs).join(snapshot(tainted.distinct()).lookup, cut_from, "left_anti"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the documents' tokens in training sequences."""
-    return pack_documents(docs)
+    return pack_documents(docs, **SETTINGS["packing"])
 
 
 STAGES = [
@@ -67,15 +104,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, each to the Parquet table that the one before wrote.
 
-    Every stage's table is kept in a subfolder of ``output_dir``. A run that was stopped goes on
-    after the last stage that it finished, once any half-written subfolder has been removed.
+    Every stage's table is kept below ``output_dir``, with a note of its inputs and settings. A
+    later run reuses a table only if it is finished and those are still the same.
     """
-    folder = Folder(spark, output_folder(spark, output_dir))
-    docs, finished = DOCUMENTS.read(spark, sf_dir), folder.finished_tables()
+    output_dir = output_folder(spark, output_dir)
+    docs, path = DOCUMENTS.read(spark, sf_dir), DOCUMENTS.folder(spark, sf_dir).path
     for name, stage in STAGES:
-        path = f"{folder.path}/{name}"
-        if name not in finished:
-            stage(spark, docs, sf_dir).write.parquet(path)
+        inputs = [path, *(table.folder(spark, sf_dir).path for table in SIDE_TABLES.get(name, []))]
+        versions = [table_version(spark, place) for place in inputs]
+        recipe = {"inputs": versions, "settings": SETTINGS.get(name)}
+        folder = Folder(spark, f"{output_dir}/{name}")
+        path = stage_table(folder, recipe, partial(stage, spark, docs, sf_dir))
         docs = spark.read.parquet(literal_path(path))
     return docs
 
