@@ -153,6 +153,7 @@ def test_odd_rows_have_a_defined_result(large_scale):
         (5, f"new {long_line}\nend", "end", 1),
         (6, f"{lopsided}\n{lopsided}c", lopsided, 1),
         (7, "𠀀 a\n𠀁 a", "𠀀 a\n𠀁 a", 0),
+        (8, f"shifted {long_line} and lengthened", "", 1),
         (None, "own\nlast", "last", 1),
         (None, None, None, 0),
     ]
