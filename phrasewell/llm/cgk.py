@@ -16,6 +16,8 @@ import numpy as np
 
 _STEPS_PER_SYMBOL = 3
 _SAMPLED_STEPS = 3
+# Steps this far apart seldom read the same word, which would make a key that many passages share.
+_STEPS_APART = 6
 _CELLS_AT_ONCE = 2**20
 _TRIALS = 400
 _FIRST_WALKS = 8
@@ -38,6 +40,9 @@ class Walks:
         self._mixers = random.integers(2**64, size=_SAMPLED_STEPS + 1, dtype=np.uint64) | 1
         self._at_once = max(1, _CELLS_AT_ONCE // self._coins.size)
         priorities = random.random((n_walks, n_steps, _SAMPLED_STEPS))
+        turns = np.arange(n_steps)[:, None] + _STEPS_APART * np.arange(_SAMPLED_STEPS)
+        phases = random.integers(n_steps, size=(n_walks, 1, 1))
+        priorities += (turns + phases) % (_STEPS_APART * _SAMPLED_STEPS) > 0
         records = priorities == np.minimum.accumulate(priorities, axis=1)
         sampled_up_to = np.maximum.accumulate(records * np.arange(n_steps)[:, None], axis=1)
         cells = sampled_up_to[:, shortest - 1 :] * n_walks + np.arange(n_walks)[:, None, None]
