@@ -31,6 +31,9 @@ _CHECKED_ARITHMETIC = "spark.sql.ansi.enabled"
 _SUMS_PER_HASH = 16
 _ONE_IN_EACH = 0x0001_0001_0001_0001
 
+# Adding to a sum costs far more than a vote, so several words vote in one row.
+_WORDS_PER_ROW = 4
+
 # The bytes of a piece are tallied together, in counters of four bits, and share their weights.
 _PIECE_BYTES = 12
 _FEWEST_PIECES = 24
@@ -65,18 +68,23 @@ def _wrapping_arithmetic(spark: SparkSession) -> Iterator[None]:
 
 
 def _word_hashes(lines: DataFrame) -> DataFrame:
-    hashes = (f"xxhash64(seed, {number}) AS hash{number}" for number in WORD_HASHES)
+    slots = range(_WORDS_PER_ROW)
+    seeds = (f"xxhash64(get(words, first + {n})) AS seed{n}" for n in slots)
+    weights = (f"bigint(nvl(octet_length(get(words, first + {n})), 0)) AS w{n}" for n in slots)
+    hashes = (f"xxhash64(seed{n} + {k}) AS h{k}_{n}" for k in WORD_HASHES for n in slots)
+    against = f"({' + '.join(f'w{n}' for n in slots)}) * {_ONE_IN_EACH} AS against"
     voters = (
-        lines.withColumn("word", F.explode(F.array_distinct(F.split("normalised", " "))))
-        .selectExpr(*_LINE, "xxhash64(word) AS seed", "bigint(octet_length(word)) AS weight")
-        .selectExpr("*", f"weight * {_ONE_IN_EACH} AS against", *hashes)
+        lines.withColumn("words", F.array_distinct(F.split("normalised", " ")))
+        .selectExpr("*", f"explode(sequence(0, size(words) - 1, {_WORDS_PER_ROW})) AS first")
+        .selectExpr(*_LINE, *seeds, *weights)
+        .selectExpr("*", against, *hashes)
     )
-    votes = [
-        f"((hash{number} >> {n} & {_ONE_IN_EACH}) * weight << 1) - against"
-        for number in WORD_HASHES
-        for n in range(_SUMS_PER_HASH)
-    ]
-    return _count(voters, votes, WORD_HASHES)
+    in_favour = (
+        " + ".join(f"(h{k}_{n} >> {shift} & {_ONE_IN_EACH}) * w{n}" for n in slots)
+        for k in WORD_HASHES
+        for shift in range(_SUMS_PER_HASH)
+    )
+    return _count(voters, [f"(({votes}) << 1) - against" for votes in in_favour], WORD_HASHES)
 
 
 def _letter_hashes(lines: DataFrame) -> DataFrame:
@@ -108,9 +116,9 @@ def _pieces(lines: DataFrame) -> DataFrame:
     span = f"greatest(n_bytes, {_SHORTEST_SPAN})"
     return (
         lines.selectExpr(*_LINE, "binary(normalised) AS data")
-        .selectExpr("*", "length(data) AS n_bytes")
+        .selectExpr("*", "bigint(length(data)) AS n_bytes")
         .selectExpr("*", f"{n_pieces} AS n_pieces")
-        .selectExpr("*", "explode(sequence(0L, n_pieces - 1)) AS piece")
+        .selectExpr("*", "posexplode(array_repeat(true, int(n_pieces))) AS (piece, present)")
         .selectExpr("*", "int(nvl(piece * n_bytes DIV n_pieces, 0)) AS start")
         .selectExpr("*", "nvl((piece + 1) * n_bytes DIV n_pieces, 0) - start AS size")
         .selectExpr("*", f"nvl((2 * start + size - n_bytes + {span} << 15) DIV {span}, 0) AS place")
