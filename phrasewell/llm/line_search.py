@@ -12,10 +12,13 @@ from phrasewell.llm.line_simhash import simhashes
 from phrasewell.scale.scratch import Store
 from phrasewell.scale.snapshots import Snapshot, shuffled, snapshot
 from phrasewell.scale.tiles import tiled_join
+from phrasewell.session import default_settings
 
 PAIR = ["form", "other_form"]
 
 _MASKS_PER_PASS = 60
+# Lets Spark collect sorted cells in one step, without serialising each cell in between.
+_AGGREGATE_IN_ORDER = {"spark.sql.execution.replaceHashWithSortAgg": "true"}
 _SAMPLED_FROM_FULL_CELL = 64
 # Blocks that are this many bits wider hold no lines that met by chance.
 _LEADER_BITS = 15
@@ -102,7 +105,8 @@ class LineSearch:
             members = members.join(crowded.lookup, "cell", "left_anti")
         meetings.append(_within_small_cells(members, kind))
         pairs = reduce(DataFrame.union, (_close_pairs(met, kind) for met in meetings))
-        stored = self._store(pairs.distinct())
+        with default_settings(pairs.sparkSession, _AGGREGATE_IN_ORDER):
+            stored = self._store(pairs.distinct())
         self._store.release(*crowds)
         return stored
 
@@ -135,7 +139,7 @@ def _within_small_cells(members: DataFrame, kind: Blocks) -> DataFrame:
     Running over an array of one number each costs a fraction of what a join spends on a pair.
     """
     line, first = members.drop("cell").columns, kind.bits[0]
-    cells = members.repartition("cell").groupBy("cell")
+    cells = members.repartition("cell").sortWithinPartitions("cell").groupBy("cell")
     earlier = F.posexplode(F.slice("firsts", 1, F.col("seat"))).alias("other_seat", "other_first")
     return (
         cells.agg(F.collect_list(F.struct(*line)).alias("lines"))
