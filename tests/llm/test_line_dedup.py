@@ -7,10 +7,12 @@ from string import ascii_lowercase
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from phrasewell.llm.line_blocks import size_blocks
 from phrasewell.llm.line_dedup import deduplicate_lines
+from phrasewell.llm.line_similarity import within_edits
 from tests.brute_force import read_rows
 from tests.comparison import assert_same_rows, physical_plan
 from tests.llm.samples import (
@@ -23,6 +25,7 @@ from tests.llm.samples import (
     with_clashing_columns,
     words,
 )
+from tests.samples import frame
 
 
 def fingerprint(normalised: str) -> int:
@@ -134,6 +137,21 @@ def test_pairs_at_the_edge_of_the_similarity_are_found_for_each_kind_of_edit(spa
     assert min(recalls.values()) >= 0.9, recalls
 
 
+def test_the_shortcuts_of_verification_agree_with_the_plain_edit_distance(spark):
+    rng, pairs = random.Random(37), []
+    for _ in range(1500):
+        passage, moved = words(rng, rng.randint(1, 50)), rng.randint(0, 3)
+        edited = [rng.choice(["x", f"y {w}"]) if rng.random() < 0.1 else w for w in passage]
+        other = rng.choice([passage, passage, edited, passage[moved:] + passage[:moved]])
+        ends = [words(rng, rng.choice([0, 0, 1, 3, 6])) for _ in range(4)]
+        pairs.append((" ".join(ends[0] + passage + ends[1]), " ".join(ends[2] + other + ends[3])))
+    rows = frame(spark, "a string, b string", pairs).selectExpr("*", "int(length(a) / 5) AS budget")
+    plainly = F.expr("levenshtein(a, b) <= budget")
+    judged = rows.select(within_edits(*map(F.col, rows.columns)), plainly)
+    outcomes = Counter(map(tuple, judged.collect()))
+    assert outcomes.keys() == {(True, True), (False, False)} and min(outcomes.values()) > 300
+
+
 def test_a_larger_corpus_gets_wider_blocks_and_more_of_them():
     for few, many in zip(size_blocks(0.8, 0.95, 1000), size_blocks(0.8, 0.95, 10**7)):
         assert few.width < many.width and len(few.masks) < len(many.masks)
@@ -143,8 +161,8 @@ def test_a_larger_corpus_gets_wider_blocks_and_more_of_them():
 def test_odd_rows_have_a_defined_result(large_scale):
     rng = random.Random(4)
     long_line = prose(rng, 40_000)
-    # Its halves have no byte in common, which makes the margins of the votes wrap around.
-    lopsided = "".join(rng.choices("abc", k=60_000) + rng.choices("123", k=60_000))
+    # Its halves have no letter in common, which makes the margins of the votes wrap around.
+    lopsided = " ".join("".join(rng.choices(s, k=7)) for s in ["abc"] * 9000 + ["123"] * 9000)
     cases = [
         (1, "Read more!\n---\nREAD  more\nown", "Read more!\n---\nown", 1),
         (2, "read, more", "", 1),
