@@ -134,19 +134,21 @@ def _in_passes(grouped: DataFrame, kind: Blocks) -> Iterator[DataFrame]:
 
 
 def _within_small_cells(members: DataFrame, kind: Blocks) -> DataFrame:
-    """The cellmates whose first SimHashes are close.
+    """The cellmates whose first two SimHashes are close.
 
     Running over an array of one number each costs a fraction of what a join spends on a pair.
     """
-    line, first = members.drop("cell").columns, kind.bits[0]
+    line, (first, second) = members.drop("cell").columns, kind.bits[:2]
     cells = members.repartition("cell").sortWithinPartitions("cell").groupBy("cell")
     earlier = F.posexplode(F.slice("firsts", 1, F.col("seat"))).alias("other_seat", "other_first")
+    in_first = bit_distance("first", "other_first")
+    in_both = in_first + F.expr("bit_count(seconds[seat] ^ seconds[other_seat])")
     return (
         cells.agg(F.collect_list(F.struct(*line)).alias("lines"))
-        .selectExpr("lines", f"lines.{first} AS firsts")
+        .selectExpr("lines", f"lines.{first} AS firsts", f"lines.{second} AS seconds")
         .select("*", F.posexplode("firsts").alias("seat", "first"))
         .select("*", earlier)
-        .where(bit_distance("first", "other_first") <= kind.max_distance(1, 2))
+        .where((in_first <= kind.max_distance(1, 2)) & (in_both <= kind.max_distance(2, 3)))
         .select(
             *(F.expr(f"lines[seat].{name} AS {name}") for name in line),
             *(F.expr(f"lines[other_seat].{name} AS other_{name}") for name in line),
