@@ -240,7 +240,9 @@ def _echoes(
         if np.array_equal(strings.text[start:end], strings.text[start - distance : end - distance]):
             fresh[first:stop] = False
             spans += [(start - distance, end - distance), (start, end)]
-    return fresh, np.array(_merged(spans), np.int64).reshape(-1, 2)
+    # Spans that only touch may lie in two pieces, so they are merged without their last bytes.
+    merged = _merged((start, end - 1) for start, end in spans)
+    return fresh, np.array(merged, np.int64).reshape(-1, 2) + [0, 1]
 
 
 def _merged(spans: Iterable[Sequence[int]]) -> list[tuple[int, int]]:

@@ -79,7 +79,7 @@ def test_periodic_stretches_go_exactly_as_far_as_they_repeat(spark):
     for unit in ["+", "ab", "xyz ", *PERIODS]:
         stretches = [(unit * 600)[: rng.choice([199, 200, 201, 205, 600])] for _ in range(3)]
         texts.append("".join(stretch + prose(rng, rng.choice([1, 40])) for stretch in stretches))
-    rows = list(enumerate([*texts, "-" * 200, "_" * 201, "cd" * 100 + "c"]))
+    rows = list(enumerate([*texts, "-" * 200, "_" * 201, "*" * 300, "~" * 300, "cd" * 100 + "c"]))
     found = remove_repeated_substrings(docs_of(spark, rows))
     assert_same_rows(found.drop("text"), cut_by_brute_force(rows, 200))
 
