@@ -150,7 +150,8 @@ def identify_languages(
 
     Every byte of a text is coded, and nothing else is read. A tie goes to the first language in
     the alphabet. A text that is null or has no letter, or any text if no language was learned,
-    gets ``und``, the score 0 and no bits. Every row is returned, repeated ones too.
+    gets ``und``, the score 0 and no bits. Every row is returned, repeated ones too, so an empty
+    table stays empty.
     """
     if isinstance(models, StoredLanguageModels):
         return _identify_in_blocks(docs, models, text_col)

@@ -54,8 +54,8 @@ def near_duplicate_groups(
 
     Fingerprints link if they differ in at most ``max_distance`` bits, and a component is named
     after the smallest id in it, or null if it has none. Null and wordless texts have the
-    fingerprint 0, which links like any other. Every row is returned, repeated ones too.
-    ``cell_capacity`` bounds what one index holds and does not affect the result.
+    fingerprint 0, which links like any other. Every row is returned, repeated ones too, and an
+    empty table stays empty. ``cell_capacity`` bounds what one index holds, and not the result.
     """
     groups = _groups(docs, id_col, text_col, shingle_words, max_distance, cell_capacity)
     rows = keyed(docs, id_col, text_col, row=whole_row()).join(shuffled(groups), KEY)

@@ -60,6 +60,7 @@ def pack_sequences(
 
     A length that is null or not positive gives no piece. Ties go by id and offset, so the result
     does not depend on partitioning. Null ids and repeated rows are packed like any others.
+    Other columns are not read, and an empty table gives no pieces.
     """
     if not costs or min(costs) < 1:
         raise ValueError("costs must price at least one length, and lengths must be positive")

@@ -125,7 +125,8 @@ def apply_rules(
     those of ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that equal an earlier line, and
     ``n_repeat_words`` the words in any three-word window that occurs twice. The base rules fail a
     text with under 50 words or over half of them repeated, so null and empty texts fail. A value
-    at a cutoff passes. Rows are judged one by one, however long, and every row is returned.
+    at a cutoff passes. Rows are judged one by one, however long, and every row is returned,
+    so an empty table stays empty.
     """
     session.prepare(docs.sparkSession)
     stratum = named(stratum_col).cast("string").alias("stratum")

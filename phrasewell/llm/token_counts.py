@@ -35,7 +35,7 @@ def count_tokens(
 
     No special tokens are added. At most ``table_size`` pre-tokens are broadcast, which affects
     only speed. Null and empty texts count 0. Rows are counted one by one, so ids and repeated
-    rows play no part, and every row is returned.
+    rows play no part, and every row is returned, so an empty table stays empty.
     """
     encoder = encoder_for(tokenizer_path)
     frequent = pa.array([], pa.string())
