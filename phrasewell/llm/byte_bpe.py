@@ -12,6 +12,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -30,6 +31,20 @@ from phrasewell.llm.merge_tree import ID_TYPE, Merger
 # with the space before them, then white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# The letters and numbers that came after Unicode 16. To tiktoken they are other signs.
+_TOO_NEW = (
+    "[՘֋֌࢏౜೜₏₝-₟꟎꟏꟒꟔꟝꟢"
+    "꟱꭬꭭\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f"
+    "\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3"
+    "\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20"
+    "\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96"
+    "\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4\U0001e6e5"
+    "\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe\U0001e6ff\U0002b73a-\U0002b73f"
+    "\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
+)
+
 _CACHE_BYTES = 2**26
 _BYTES_PER_ENTRY = 130
 _PIECES_AT_ONCE = 2**17
@@ -43,7 +58,8 @@ def encode_texts(
 
     ``ranks_file`` has a line for each token, with its bytes in Base64 and its rank, and must be at
     the same path on every machine. The pair with the lowest rank is merged first, and of equal
-    ones the leftmost. There are no special tokens; their strings are ordinary text.
+    ones the leftmost. There are no special tokens; their strings are ordinary text. The pattern
+    knows the letters and numbers of Unicode 16.
 
     Null and empty texts have no ids, broken UTF-8 is read as U+FFFD, and texts and pieces of any
     length are encoded whole. Rows are encoded one by one, and every row is returned with its
@@ -100,7 +116,7 @@ _vocabulary = lru_cache(maxsize=2)(_Vocabulary)
 
 def _encode(ranks_file: str, pattern: str, texts: pa.Array) -> pa.Array:
     packed, n_bytes = [], np.zeros(len(texts), np.int64)
-    for owners, runs in _split(texts.to_pylist(), regex.compile(pattern)):
+    for owners, runs in _split(texts, regex.compile(pattern)):
         encoded = _vocabulary(ranks_file).encode(runs)
         np.add.at(n_bytes, owners, [len(ids) for ids in encoded])
         packed += encoded
@@ -109,11 +125,13 @@ def _encode(ranks_file: str, pattern: str, texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([lists], ["token_ids"])
 
 
-def _split(texts: list[str], pattern: regex.Pattern) -> Iterator[tuple[list[int], list[list[str]]]]:
+def _split(texts: pa.Array, pattern: regex.Pattern) -> Iterator[tuple[list[int], list[list[str]]]]:
     """A bounded number of pieces at a time, as runs with the position of each run's text."""
     owners, runs, n_pieces = [], [], 0
-    for number, text in enumerate(texts):
-        for pieces in _runs_of_pieces(text, pattern):
+    too_new = pc.match_substring_regex(texts, _TOO_NEW).to_pylist()
+    for number, text in enumerate(texts.to_pylist()):
+        seen = regex.sub(_TOO_NEW, "�", text) if too_new[number] else text
+        for pieces in _runs_of_pieces(text, seen, pattern):
             if n_pieces >= _PIECES_AT_ONCE:
                 yield owners, runs
                 owners, runs, n_pieces = [], [], 0
@@ -124,12 +142,13 @@ def _split(texts: list[str], pattern: regex.Pattern) -> Iterator[tuple[list[int]
         yield owners, runs
 
 
-def _runs_of_pieces(text: str, pattern: regex.Pattern) -> Iterator[list[str]]:
-    if len(text) <= _PIECES_AT_ONCE and not pattern.groups:
+def _runs_of_pieces(text: str, seen: str, pattern: regex.Pattern) -> Iterator[list[str]]:
+    """Cut a text where the pattern cuts ``seen``, which has the same length."""
+    if seen is text and len(text) <= _PIECES_AT_ONCE and not pattern.groups:
         yield pattern.findall(text)
     else:
-        matches = pattern.finditer(text)
-        while pieces := [match[0] for match in islice(matches, _PIECES_AT_ONCE)]:
+        spans = map(regex.Match.span, pattern.finditer(seen))
+        while pieces := [text[start:end] for start, end in islice(spans, _PIECES_AT_ONCE)]:
             yield pieces
 
 

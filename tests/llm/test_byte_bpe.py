@@ -3,10 +3,13 @@
 import base64
 import hashlib
 import random
+import sys
+import unicodedata
 from pathlib import Path
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 
 from phrasewell.llm import queries
@@ -53,6 +56,16 @@ def test_the_leftmost_pair_of_the_lowest_rank_is_merged_first():
     assert [merger.encode([piece])[0] for piece in pieces] == expected
 
 
+def test_the_newest_letters_and_numbers_are_split_as_the_library_splits_them(spark):
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # After a letter or a number 's is one piece, and after any other sign it is two.
+    endings = [f"{sign}'s" for sign in known if unicodedata.category(sign) == "Cn"]
+    rows = [(n, " ".join(endings[n::20])) for n in range(20)]
+    encoded = encode_texts(docs_of(spark, rows), tokenizer_file(queries.BYTE_RANKS)).collect()
+    expected = library(queries.BYTE_RANKS).encode_ordinary
+    assert [row.token_ids == expected(row.text) for row in encoded] == [True] * len(rows)
+
+
 @pytest.mark.parametrize("name", [queries.BYTE_RANKS, "byte_bpe_multi_50k.tiktoken"])
 def test_odd_texts_get_the_ids_of_the_library_and_come_back_whole(spark, name):
     rng = random.Random(34)
