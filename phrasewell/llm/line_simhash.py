@@ -12,6 +12,7 @@ bits (Sood and Loguinov, "Probabilistic Near-Duplicate Detection Using Simhash",
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ WORD_HASHES = range(6, 10)
 _LINE = ["form", "length"]
 _FORMS_PER_TASK = 20_000
 _CHECKED_ARITHMETIC = "spark.sql.ansi.enabled"
+# Threads share a session's settings, and would otherwise restore each other's value.
+_SWITCHING_ARITHMETIC = Lock()
 
 # One sum holds the margins of four bits, as signed numbers of 16 bits. In a huge line a margin may
 # wrap around, which does no harm, since it does the same in all similar lines.
@@ -59,12 +62,13 @@ def simhashes(forms: DataFrame, n_forms: int) -> DataFrame:
 @contextmanager
 def _wrapping_arithmetic(spark: SparkSession) -> Iterator[None]:
     """Sums and products that are planned in the block wrap around, whenever they are run."""
-    before = spark.conf.get(_CHECKED_ARITHMETIC)
-    spark.conf.set(_CHECKED_ARITHMETIC, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(_CHECKED_ARITHMETIC, before)
+    with _SWITCHING_ARITHMETIC:
+        before = spark.conf.get(_CHECKED_ARITHMETIC)
+        spark.conf.set(_CHECKED_ARITHMETIC, "false")
+        try:
+            yield
+        finally:
+            spark.conf.set(_CHECKED_ARITHMETIC, before)
 
 
 def _word_hashes(lines: DataFrame) -> DataFrame:

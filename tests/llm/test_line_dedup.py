@@ -12,7 +12,9 @@ from xxhash import xxh64_intdigest
 
 from phrasewell.llm.line_blocks import size_blocks
 from phrasewell.llm.line_dedup import deduplicate_lines
+from phrasewell.llm.line_simhash import simhashes
 from phrasewell.llm.line_similarity import within_edits
+from phrasewell.scale.concurrency import concurrently
 from tests.brute_force import read_rows
 from tests.comparison import assert_same_rows, physical_plan
 from tests.llm.samples import (
@@ -158,6 +160,15 @@ def test_a_larger_corpus_gets_wider_blocks_and_more_of_them():
         assert {(mask % 2**64).bit_count() for mask in many.masks} == {many.width}
 
 
+def test_threads_that_hash_lines_at_once_agree_and_leave_the_session_as_it_was(session_with):
+    shared = session_with({"spark.sql.ansi.enabled": "true"})
+    line = prose(random.Random(5), 200)
+    forms = frame(shared, "form bigint, length int, normalised string", [(1, len(line), line)])
+    first, second = concurrently(shared, *[lambda: simhashes(forms, 1)] * 2)
+    assert shared.conf.get("spark.sql.ansi.enabled") == "true"
+    assert first.collect() == second.collect()
+
+
 def test_odd_rows_have_a_defined_result(large_scale):
     rng = random.Random(4)
     long_line = prose(rng, 40_000)
