@@ -20,7 +20,7 @@ CUE_WORDS = {
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice popup",
     "paywall": "locked members metered paywall premium subscriber subscribers",
     "advert": "ad ads adsense advert advertisement advertising promo sponsor sponsored",
-    "form": "fieldset form label login newsletter search signup subscribe",
+    "form": "fieldset form login newsletter search signup subscribe",
     "comments": "comment commentlist comments replies reply respond",
     "discussion": "discussion feedback responses",
     "links": "popular recommended related share sharing social tags teaser trending",
@@ -37,9 +37,12 @@ LAYOUT_WORDS = (
 ).split()
 # First words of names that tell an element's state or topic, as in has-sidebar or tag-advertising.
 _STATE_WORDS = frozenset("category has hide is no show tag with without".split())
+# Last words that do the same, as in comments-open.
+_STATE_ENDINGS = frozenset("closed disabled enabled off on open".split())
 
 _CUE_OF_WORD = {word: CUES[cue] for cue, words in CUE_WORDS.items() for word in words.split()}
-_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+_KNOWN_WORDS = frozenset([*_CUE_OF_WORD, *LAYOUT_WORDS])
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "data-testid")
 
 # Elements of the HTML standard, by how they are laid out.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -133,8 +136,8 @@ class _TreeBuilder(HTMLParser):
             if tag == "br":
                 self.handle_data(" ")
             return
-        names = " ".join([tag, *(given.get(name) or "" for name in _NAMING_ATTRIBUTES)])
-        in_link = outer.in_link or (tag == "a" and "href" in given)
+        names = self._names(tag, given)
+        in_link = outer.in_link or (tag == "a" and self._leads_away(given))
         if tag in _BLOCKS:
             self.nodes.append(Node(tag, outer.block, *_cues_and_hints(names)))
             self._open.append(_Open(tag, len(self.nodes) - 1, 0, in_link, unseen))
@@ -169,6 +172,19 @@ class _TreeBuilder(HTMLParser):
     def _block_tag(self) -> str:
         return self.nodes[self._open[-1].block].tag
 
+    def _names(self, tag: str, given: dict[str, str | None]) -> str:
+        """What an element is called. In a listing, names such as comment only colour the code."""
+        if tag not in _BLOCKS and (self._n_open["pre"] or self._n_open["code"]):
+            return ""
+        names = [given.get(name) or "" for name in _NAMING_ATTRIBUTES]
+        spoken = "-".join((given.get("aria-label") or "").split())
+        return " ".join(["form" if tag == "label" else tag, *names, spoken])
+
+    def _leads_away(self, given: dict[str, str | None]) -> bool:
+        """Whether an anchor is a link, other than that of a heading to its own place."""
+        to_itself = self._block_tag() in HEADINGS and (given.get("href") or "").startswith("#")
+        return "href" in given and not to_itself
+
     def _end_implied(self, starting: str) -> None:
         ending = ("p", *_IMPLIED_ENDS.get(starting, ()))
         while self._block_tag() in ending and not self._in_unseen_inline():
@@ -207,10 +223,20 @@ def _shortened_reference(reference: re.Match) -> str:
 def _cues_and_hints(names: str) -> tuple[int, int]:
     cues = hints = 0
     for name in names.split():
-        words = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", name)]
+        runs = re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", name)
+        words = [word for run in runs for word in _words_in(run.lower())]
         found = sum({_CUE_OF_WORD.get(word, 0) for word in words})
         if all(word in _CUE_OF_WORD or word in LAYOUT_WORDS for word in words):
             cues |= found
-        elif words[0] not in _STATE_WORDS:
+        elif words[0] not in _STATE_WORDS and words[-1] not in _STATE_ENDINGS:
             cues, hints = cues | found & CONTENT_CUES, hints | found & FURNITURE_CUES
     return cues, hints
+
+
+def _words_in(run: str) -> tuple[str, ...]:
+    """The two known words that are run together in a name like pagefooter, or else the name."""
+    if run in _KNOWN_WORDS:
+        return (run,)
+    firsts = sorted(filter(run.startswith, _KNOWN_WORDS))
+    halves = ((first, run.removeprefix(first)) for first in firsts)
+    return next(filter(_KNOWN_WORDS.issuperset, halves), (run,))

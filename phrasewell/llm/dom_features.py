@@ -1,6 +1,7 @@
 """The nodes of many pages as arrays: their features, and a choice of nodes that is consistent."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 
@@ -14,7 +15,7 @@ _TAG_GROUPS = [
     {"p"},
     {"ul", "ol", "dl", "li", "dd", "dt"},
     {"table", "thead", "tbody", "tfoot", "tr", "td", "th", "caption"},
-    {"blockquote", "pre", "figure", "figcaption"},
+    {"blockquote", "pre", "figure", "figcaption", "details", "summary"},
     {"article"},
     {"main"},
     {"section"},
@@ -24,6 +25,7 @@ _GROUP_OF_TAG = {tag: 1 << place for place, tags in enumerate(_TAG_GROUPS) for t
 # A header inside an article holds its title, so that cue alone sets nothing aside.
 _ASIDE_CUES = FURNITURE_CUES & ~CUES["header"]
 _SENTENCE_MARKS = ".,!?。，"
+_MOST_TEASER_TEXTS = 4
 
 
 class Forest:
@@ -105,7 +107,7 @@ class Forest:
         holder = np.where(self._tags[parent] > 0, parent[parent], parent)
         mass = np.bincount(holder, prose, len(prose))
         mass = _ratio(mass, self.below(mass, np.maximum)[root])
-        titles = self._has_tag("h1") & (link_density < 0.5)
+        titles = self._has_tag("h1") & ((link_density < 0.5) | (inherited & CONTENT_CUES > 0))
         title_depth = self.above(self.below(titles, np.bitwise_or) * self._depth, np.maximum)
         from_title = self.below(title_depth, np.maximum)[root] - title_depth
         around = [set_aside, _ratio(prose_below, chars), _ratio(prose_below, prose_below[root])]
@@ -116,6 +118,8 @@ class Forest:
         columns = [*densities, *names, *around, *self._sibling_features(chars, link_density)]
         shape = [n_texts, link_density, _ratio(chars, n_texts), _ratio(chars, n_tags), from_title]
         columns += self._suspect_features(has_title, chars, shape)
+        columns += self._story_features(is_content, titles, prose_below)
+        columns += self._teaser_features(has_title, n_texts, link_density)
         return np.array(columns, np.float32).T
 
     def decode(self, log_odds: np.ndarray) -> np.ndarray:
@@ -136,6 +140,29 @@ class Forest:
         needed = (self._depth > 0) & (gain == best_child[self._parent])
         return self.above((gain > 0) | needed, np.bitwise_and) & (self.chars > 0)
 
+    def _story_features(
+        self, is_content: np.ndarray, titles: np.ndarray, prose: np.ndarray
+    ) -> list[np.ndarray]:
+        """How each node stands to the *story*: the innermost content with title and prose."""
+        beyond_titles = prose > self.below(titles * prose)
+        holders = is_content & self.below(titles, np.bitwise_or) & beyond_titles
+        story = holders & (self.below(holders.astype(int)) == 1)
+        touched = self.above(story) | self.below(story, np.bitwise_or)
+        share = _ratio(self.below(story * prose), prose)[self._root]
+        declared = self.below(story & (self._cues & CUES["article"] > 0), np.bitwise_or)[self._root]
+        return [touched, np.where(touched, 0, share), declared & ~touched]
+
+    def _teaser_features(
+        self, has_title: np.ndarray, n_texts: np.ndarray, link_density: np.ndarray
+    ) -> list[np.ndarray]:
+        """How each node stands to *teasers*: a few texts under a heading that leads elsewhere."""
+        heading = self._parent[self._first_texts]
+        led = self._has_tag("h2")[heading] & (link_density[heading] > 0.5)
+        teaser = led & ~has_title & (n_texts > 1) & (n_texts <= _MOST_TEASER_TEXTS)
+        n_alike = np.bincount(self._parent, teaser, len(teaser))[self._parent]
+        share = _ratio(self.below((self.above(teaser) & (self.chars > 0)).astype(int)), n_texts)
+        return [self.above(teaser * n_alike, np.maximum), share, share[self._parent]]
+
     def _suspect_features(
         self, has_title: np.ndarray, chars: np.ndarray, shape: list[np.ndarray]
     ) -> list[np.ndarray]:
@@ -146,8 +173,7 @@ class Forest:
         parent, size = self._parent, len(chars)
         named = (self._cues | self._hints) & _ASIDE_CUES
         suspect, numbers = (named > 0) & ~has_title, np.arange(size)
-        first_text = self.below(np.where(self.chars > 0, numbers, size - 1), np.minimum)
-        headed = self._has_tag("h2")[parent[first_text]] & (chars > 0)
+        headed = self._has_tag("h2")[parent[self._first_texts]] & (chars > 0)
         plain = np.where(suspect | (self._depth == 0), 0, chars)
         before = self._among_earlier_siblings(plain)
         after = np.bincount(parent, plain, size)[parent] - before
@@ -157,12 +183,17 @@ class Forest:
 
         traits = [*shape, chars, _ratio(chars, chars[parent]), _ratio(in_paragraphs, chars)]
         traits += [headed, before, after, n_sections, n_alike[kinds]]
-        traits += [self._cues & _ASIDE_CUES > 0, self._cues & CONTENT_CUES > 0]
+        traits += [self._cues & _ASIDE_CUES > 0, self._cues & CONTENT_CUES > 0, self._tags == 0]
         traits += [*_bits(named, len(CUES))[2:], *_bits(self._tags, len(_TAG_GROUPS))[2:]]
         nearest = self.above(np.where(suspect, numbers, -1), np.maximum)
         described = [np.where(nearest >= 0, trait[nearest], -1) for trait in traits]
         return [self.above(suspect.astype(int), np.add), *described]
 
+    @cached_property
+    def _first_texts(self) -> np.ndarray:
+        size = len(self.nodes)
+        return self.below(np.where(self.chars > 0, np.arange(size), size - 1), np.minimum)
+
     def _among_earlier_siblings(self, values: np.ndarray) -> np.ndarray:
         order = np.argsort(self._parent, kind="stable")
         sums, firsts = offsets_of(values[order])[:-1], run_starts(self._parent[order])

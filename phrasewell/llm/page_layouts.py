@@ -33,10 +33,12 @@ class _Page:
         self._random = random.Random(seed)
         self._style = self._random.choice(["semantic", "semantic", "named", "named", "bare"])
         self._misleading = self._random.choice([0, 0.15, 0.5])
+        self._n_boxes = 0 if self._style == "bare" else self._random.choice([0] * 9 + [1, 2, 3])
         self.main_texts: list[str] = []
 
     def html(self) -> str:
         column = self._some(self._menu, self._advert) + self._article()
+        column += self._teasers() * self._chance(0.25)
         column += self._some(self._comments, self._links, self._advert, self._form)
         if self._chance(0.6):
             column = self._part("main", column)
@@ -47,26 +49,48 @@ class _Page:
         return self._wrapped(top + self._wrapped("".join(columns)) + bottom)
 
     def _article(self) -> str:
-        title = self._kept("h1", 1, 12) if self._chance(0.9) else ""
-        if title and self._chance(0.25):
-            title = self._part("header", title)
-        body = self._kept("p", 1 if self._style != "bare" else 20, 120)
+        title = self._title() if self._chance(0.9) else ""
+        body = self._boxed(self._kept("p", 1 if self._style != "bare" else 20, 120))
         for _ in range(self._random.choice([0, 1, 2, 2, 4, 6, 9])):
-            body += self._passage()
+            cited = self._style != "bare" and self._chance(0.1)
+            body += self._boxed(self._sources() if cited else self._passage())
             if self._style != "bare" and self._chance(0.2):
                 body += self._inset()
-        if self._chance(0.1):
+        if self._chance(0.2):
+            body += self._kept("h2", 1, 6) if self._chance(0.3) else ""
             body += self._for_subscribers()
+            body += self._kept("p", 1, 60) if self._chance(0.3) else ""
         if self._chance(0.3):
             body = f"<div class='{self._name('main')} {self._topic()}'>{body}</div>"
         if self._style != "bare" and self._chance(0.5):
             body += self._some(self._inset, self._footer, self._comments)
         return self._part("article" if self._chance(0.7) else "main", title + body)
 
+    def _title(self) -> str:
+        linked = self._style != "bare" and self._chance(0.1)
+        title = self._kept_link("h1") if linked else self._kept("h1", 1, 12)
+        return self._part("header", title) if self._chance(0.25) else self._boxed(title)
+
+    def _boxed(self, inside: str) -> str:
+        """Page builders put every block into boxes of its own."""
+        return "<div>" * self._n_boxes + inside + "</div>" * self._n_boxes
+
+    def _sources(self) -> str:
+        """Links that the article itself gives, in a paragraph, a list or a table."""
+        tag, times = self._random.choice(["p", "ol", "table"]), range(self._random.randint(1, 5))
+        if tag == "p":
+            return self._kept_link(tag)
+        if tag == "ol":
+            return f"<ol>{''.join(self._kept_link('li') for _ in times)}</ol>"
+        rows = (f"<tr>{self._kept('th', 1, 4)}{self._kept_link('td')}</tr>" for _ in times)
+        return f"<table>{''.join(rows)}</table>"
+
     def _inset(self) -> str:
-        if self._chance(0.2):
+        if self._chance(0.35):
             cue = self._random.choice(["advert", "advert", "footer", "form", "links", "notice"])
-            return f"<p class='{self._name(cue, 0)}'>{self._prose(1, 16)}</p>"
+            tag, with_other_word = self._random.choice([("p", 0), ("div", 1)])
+            name = self._name(cue, with_other_word)
+            return f"<{tag} class='{name}'>{self._prose(1, 16)}</{tag}>"
         boxes = [self._advert, self._links, self._form, self._sidebar, self._notice, self._offer]
         return self._random.choices(boxes, [3, 2, 1, 1, 1, 2])[0]()
 
@@ -83,6 +107,8 @@ class _Page:
         name, inside = self._topic(), self._kept("h2", 1, 6, "") if headed else ""
         for _ in range(self._random.randint(1, 3)):
             inside += self._kept("p", 6, 90)
+        if self._chance(0.25):
+            inside += self._definitions()
         if headed and tag == "section" and self._chance(0.25):
             # A section that is called just "comments" is the article's own only if more follow.
             cue = self._random.choice(["discussion"] * 3 + _MISLEADING_CUES)
@@ -90,6 +116,11 @@ class _Page:
             return f"<{tag} id='{self._name(cue, 0)}'>{inside}</{tag}>{more}"
         return f"<{tag} id='{name}'>{inside}</{tag}>"
 
+    def _definitions(self) -> str:
+        times = range(self._random.randint(1, 2))
+        entries = (f"{self._kept('dt', 1, 4)}<dd>{self._kept('p', 3, 60)}</dd>" for _ in times)
+        return f"<dl>{''.join(entries)}</dl>"
+
     def _passage(self) -> str:
         kinds = ["p", "h2", "ul", "table", "blockquote", "pre", "section", "div", "linked"]
         kind = self._random.choices(kinds, [10, 3, 1, 1, 1, 1, 6, 1, 2])[0]
@@ -117,6 +148,15 @@ class _Page:
     def _links(self) -> str:
         return self._part("links", self._caption() + self._link_list(9))
 
+    def _teasers(self) -> str:
+        tag = "article" if self._style == "semantic" and self._chance(0.6) else "div"
+        name = self._name(self._random.choice(["", "", "article"]))
+        cards = "".join(
+            f"<{tag} class='{name}'><h3>{self._link(9)}</h3>{self._blurb()}</{tag}>"
+            for _ in range(self._random.randint(2, 5))
+        )
+        return self._part(self._random.choice(["", "", "links"]), self._caption() + cards)
+
     def _header(self) -> str:
         tag = self._random.choice(["div", "div", "h2", "h1"])
         name = self._link(3) if tag == "h1" or self._chance(0.5) else self._words(1, 4)
@@ -205,6 +245,10 @@ class _Page:
         self.main_texts.append((self._prose if self._chance(0.8) else self._words)(fewest, most))
         return f"<{tag} class='{name}'>{self.main_texts[-1]}</{tag}>"
 
+    def _kept_link(self, tag: str) -> str:
+        self.main_texts.append(self._words(1, 12))
+        return f"<{tag}><a href='/'>{self.main_texts[-1]}</a></{tag}>"
+
     def _prose(self, fewest: int, most: int) -> str:
         words = self._words(fewest, most).split()
         return " ".join(word + "," * self._chance(0.12) for word in words) + "."

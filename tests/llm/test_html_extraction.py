@@ -12,6 +12,7 @@ from phrasewell.llm.dom_features import Forest
 from phrasewell.llm.html_extraction import extract_main_text, main_texts, train_extractor
 from phrasewell.llm.page_layouts import made_up_page
 from tests.llm.samples import keeps_clashing_columns, with_clashing_columns
+from tests.llm.site_pages import SITES, filled
 from tests.samples import frame
 
 # The pages, their readers' comments and their broken markup are made up for the tests.
@@ -127,6 +128,12 @@ def test_the_article_is_found_in_a_hand_written_layout(trees, layout):
     assert main_texts([LAYOUTS[layout]], trees) == [f"{TITLE}\n{FIRST}\nWhy now?\n{SECOND}"]
 
 
+@pytest.mark.parametrize("site", SITES)
+def test_the_article_is_whole_and_alone_in_the_markup_of_a_common_site(trees, site):
+    html, expected = filled(SITES[site])
+    assert main_texts([html], trees) == [expected]
+
+
 def framed(article: str) -> list[str]:
     """An article's content in a semantic page, and in one that only has classes."""
     return [
