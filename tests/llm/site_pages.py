@@ -80,7 +80,8 @@ SITES = {
     + "<section><header><h2>[H]</h2></header><p>[P]</section>" * 2
     + "</article><footer>[r]</footer>",
     "linked headings": "<nav>[m]</nav><article><h1><a href='/wall'>[T]</a></h1><p>[P]"
-    "<h2 id='a'><a href='#a'>[H]</a></h2><p>[P]<h2 id='b'><a href='#b'>[H]</a></h2><p>[P]</article>",
+    "<h2 id='a'><a href='#a'>[H]</a></h2><p>[P]<h2 id='b'><a href='#b'>[H]</a></h2><p>[P]"
+    "</article>",
     "opinion piece": "<nav>[m]</nav><article class='article comment'><h1>[T]</h1><p>[P]<p>[P]"
     "</article><div class='comments'><p>[r]<p>[r]</div><footer>[r]</footer>",
     "several titles": "<nav>[m]</nav><main><h1>[T]</h1><p>[P]<h1>[H]</h1><p>[P]<h1>[H]</h1><p>[P]"
