@@ -45,10 +45,10 @@ _TOO_NEW = (
     "\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
 )
 
-_CACHE_BYTES = 2**26
+_CACHE_BYTES = 2**25
 _BYTES_PER_ENTRY = 130
 _PIECES_AT_ONCE = 2**17
-_IDS_AT_ONCE = 2**20
+_IDS_AT_ONCE = 2**18
 
 
 def encode_texts(
@@ -157,6 +157,7 @@ def _decode(ranks_file: str, lists: pa.Array) -> pa.Array:
     cuts = [*run_starts(offsets_of(sizes)[:-1] // _IDS_AT_ONCE), len(lists)]
     decoded = []
     for some in map(slice, cuts, cuts[1:]):
+        pa.default_memory_pool().release_unused()
         ids, offsets = lists[some].flatten().fill_null(-1).to_numpy(), offsets_of(sizes[some])
         found = tokens.take(np.where((ids >= 0) & (ids < len(tokens)), ids, len(tokens) - 1))
         data, edges = flat_bytes(found)
