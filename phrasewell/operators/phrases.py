@@ -3,6 +3,8 @@
 Every function takes documents and a table of distinct, normalised ``phrase`` values.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,31 +19,48 @@ from phrasewell.scale.snapshots import (
     join_selective,
     join_snapshots,
     snapshot,
+    weed_out,
 )
+from phrasewell.scale.tasks import in_bounded_tasks
 
 WILDCARD = "*"
 
+_TOKENS_PER_TASK = 3_000_000
+
 
-def occurrences(documents: DataFrame, phrases: DataFrame) -> DataFrame:
+def occurrences(
+    documents: DataFrame,
+    phrases: DataFrame,
+    summary: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """``(phrase, doc_id, position, next_term)`` for every occurrence, overlaps included.
 
     At each position, the next two tokens look up the lengths of the phrases that open with them,
     and the runs of those lengths look up the phrases. Neither lookup multiplies by the number of
     phrases, so the work stays linear even when thousands start with the same common words.
+
+    A ``summary`` that groups these rows by ``phrase`` and more is made before they are shuffled
+    for the second lookup, which would bring all occurrences of a common phrase to one task.
     """
     wanted = snapshot(phrases.select("phrase"))
     words = F.split("phrase", " ")
-    openings = snapshot(
-        wanted.rows.groupBy(
-            words[0].alias("term"), F.coalesce(F.get(words, 1), F.lit("")).alias("second")
-        ).agg(F.collect_set(F.size(words)).alias("lengths"))
-    )
-    alone_or_followed = F.array(F.lit(""), F.get("tokens", F.col("position")))
-    keyed = each_token(documents).withColumn("second", F.explode(alone_or_followed))
+    # As hashes, far more openings can be broadcast. A collision only adds a run to look up.
+    opening = F.xxhash64(words[0], F.coalesce(F.get(words, 1), F.lit(""))).alias("opening")
+    openings = snapshot(wanted.rows.select(opening, F.size(words).alias("length")).distinct())
+    tokenized = documents.select("doc_id", "tokens")
+    stored = in_bounded_tasks(tokenized, "doc_id", F.size("tokens"), _TOKENS_PER_TASK)
     position, length = F.col("position"), F.col("length")
-    return (
-        probe_documents(documents, keyed, openings, ["term", "second"])
-        .withColumn("length", F.explode("lengths"))
+    alone_or_followed = F.array(F.lit(""), F.get("tokens", position))
+    keyed = (
+        each_token(stored)
+        .select("*", F.posexplode(alone_or_followed).alias("n_more", "second"))
+        .where(F.isnotnull("second"))
+        .withColumn("opening", F.xxhash64("term", "second"))
+        .drop("term", "second")
+    )
+    runs = (
+        probe_documents(stored, keyed, openings, "opening")
+        .where(F.least(length, F.lit(2)) == F.col("n_more") + 1)
         .where(position + length - 1 <= F.size("tokens"))
         .select(
             text.joined(F.slice("tokens", position, length)).alias("phrase"),
@@ -49,28 +68,29 @@ def occurrences(documents: DataFrame, phrases: DataFrame) -> DataFrame:
             "position",
             F.get("tokens", position + length - 1).alias("next_term"),
         )
-        .join(wanted.lookup, "phrase")
     )
+    return summary(weed_out(runs, wanted, "phrase")).join(wanted.lookup, "phrase")
 
 
 def phrase_hits(documents: DataFrame, phrases: DataFrame) -> DataFrame:
     """``(phrase, doc_id, n_hits, first_position)`` for each document that has the phrase."""
-    return (
-        occurrences(documents, phrases)
-        .groupBy("phrase", "doc_id")
-        .agg(F.count("*").alias("n_hits"), F.min("position").alias("first_position"))
-    )
+
+    def per_document(rows: DataFrame) -> DataFrame:
+        first = F.min("position").alias("first_position")
+        return rows.groupBy("phrase", "doc_id").agg(F.count("*").alias("n_hits"), first)
+
+    return occurrences(documents, phrases, per_document)
 
 
 def completions(documents: DataFrame, phrases: DataFrame, k: int = 3) -> DataFrame:
     """``(phrase, rank, next_term, n_occurrences)``: the terms that most often follow a phrase."""
-    counts = (
-        occurrences(documents, phrases)
-        .where(F.isnotnull("next_term"))
-        .groupBy("phrase", "next_term")
-        .agg(F.count("*").alias("n_occurrences"))
-    )
-    best = top_k(counts, ["phrase"], [F.desc("n_occurrences"), "next_term"], k)
+
+    def commonest_next(rows: DataFrame) -> DataFrame:
+        followed = rows.where(F.isnotnull("next_term")).groupBy("phrase", "next_term")
+        counts = followed.agg(F.count("*").alias("n_occurrences"))
+        return top_k(counts, ["phrase"], [F.desc("n_occurrences"), "next_term"], k)
+
+    best = occurrences(documents, phrases, commonest_next)
     return best.select("phrase", "rank", "next_term", "n_occurrences")
 
 
