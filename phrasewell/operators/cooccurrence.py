@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasewell.functions import text
+from phrasewell.models.matrix import SparseMatrix
 from phrasewell.operators.documents import each_term, each_token, with_term_counts
 from phrasewell.operators.index import Index
 from phrasewell.operators.matching import postings_of
 from phrasewell.scale.ranking import top_k
-from phrasewell.scale.snapshots import Snapshot, checkpoint, join_by_frequency, snapshot
+from phrasewell.scale.scratch import releasing_shuffles
+from phrasewell.scale.snapshots import Snapshot, checkpoint, join_by_frequency, shuffled, snapshot
 
 _LINKS_PER_SALT = 50_000
-_ITERATIONS_PER_CHECKPOINT = 5
 
 
 def collocations(documents: DataFrame, min_occurrences: int = 5) -> DataFrame:
@@ -66,37 +67,28 @@ def term_centrality(
 
     A link weighs how often two different terms are neighbours, in either order. Terms without
     links share their score among all terms. They all have the same score, a single number that
-    is carried beside the table.
+    is carried beside the table. The links stay in the blocks of a matrix, and the scores travel
+    between the blocks, never through the driver.
     """
     nodes, links = _word_graph(documents)
     n_terms, n_unlinked = max(nodes.n_rows, 1), nodes.totals["n_unlinked"]
     floor = 1 / n_terms
-    scores = snapshot(
-        nodes.rows.select(F.col("node").alias("source"), "degree", F.lit(floor).alias("score"))
-    )
-    for iteration in range(1, n_iterations + 1):
-        floor = (1 - damping + damping * n_unlinked * floor) / n_terms
-        received = (
-            join_by_frequency(links, scores, "source", "degree")
-            .groupBy(F.col("target").alias("source"))
-            .agg(
-                F.count("*").alias("degree"),
-                (floor + damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
-            )
-        )
-        # The scores never outgrow their first measurement, so small ones need no new one.
-        if scores.is_small and iteration % _ITERATIONS_PER_CHECKPOINT:
-            scores = scores.with_rows(received)
-        else:
-            scores = snapshot(received)
-    final = scores.lookup.select(F.col("source").alias("node"), "score")
+    start = nodes.rows.select(F.col("node").alias("term_id"), F.array(F.lit(floor)).alias("vector"))
+    scores = snapshot(start, bulk=True)
+    with releasing_shuffles(documents.sparkSession):
+        for _ in range(n_iterations):
+            floor = (1 - damping + damping * n_unlinked * floor) / n_terms
+            score = F.array(floor + damping * F.col("vector")[0])
+            received = links.times(scores, 1).select("doc_id", score).toDF("term_id", "vector")
+            scores = snapshot(received, bulk=True).for_next_iteration()
+    final = shuffled(scores.rows.selectExpr("term_id AS node", "vector[0] AS score"))
     return nodes.rows.join(final, "node", "left").select(
         "term", "link_weight", F.coalesce("score", F.lit(floor)).alias("score")
     )
 
 
-def _word_graph(documents: DataFrame) -> tuple[Snapshot, DataFrame]:
-    """Terms as numbered nodes, and links ``(source, target, share)`` clustered by target."""
+def _word_graph(documents: DataFrame) -> tuple[Snapshot, SparseMatrix]:
+    """Terms as numbered nodes, and a row for each with the shares that its neighbours give it."""
     # The last token pairs with itself, so that a term without links is still seen.
     following = F.coalesce(F.get("tokens", F.col("position")), "term")
     pairs = checkpoint(
@@ -122,7 +114,9 @@ def _word_graph(documents: DataFrame) -> tuple[Snapshot, DataFrame]:
     links = join_by_frequency(outgoing, nodes, "term", "degree").select(
         "source", F.col("node").alias("target"), "share", salt
     )
-    # Every iteration reads all links, which is several times faster from arrays than from rows.
     incoming = F.collect_list(F.struct("source", "share")).alias("links")
-    packed = checkpoint(links.groupBy("target", "salt").agg(incoming))
-    return nodes, packed.select("target", F.inline("links"))
+    rows = links.groupBy("target", "salt").agg(incoming)
+    named = rows.selectExpr(
+        "target AS doc_id", "links.source AS term_ids", "links.share AS unit_weights"
+    )
+    return nodes, SparseMatrix(named, in_parts=True, broadcast=False)
