@@ -38,6 +38,10 @@ class Index(ABC):
         ``word_tfs`` holds the document's count of each of the search's ``words``.
         """
 
+    def count_matches(self, searches: Snapshot) -> DataFrame:
+        """``(search, n_matches)`` for the prepared searches that `match` anything."""
+        return self.match(searches).groupBy("search").agg(F.count("*").alias("n_matches"))
+
     @cached_property
     def vocabulary(self) -> Snapshot:
         """``(term, df, n_occurrences, idf)``."""
@@ -162,6 +166,9 @@ class PostingsIndex(Index):
     def match(self, searches: Snapshot) -> DataFrame:
         return matching.match_postings(self._postings_around, searches)
 
+    def count_matches(self, searches: Snapshot) -> DataFrame:
+        return matching.count_in_postings(self._postings_around, searches)
+
 
 def count_vocabulary(tokenized: DataFrame) -> Snapshot:
     """`Index.vocabulary` in a single pass, for jobs that need nothing else of an index."""

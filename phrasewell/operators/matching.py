@@ -116,6 +116,17 @@ def match_postings(postings_around: PostingsLookup, searches: Snapshot) -> DataF
     The postings of the searches' words move once, packed, into blocks of whole documents. A search
     goes to the blocks that have its rarest word, and only its matches leave them.
     """
+    found = _hits_in_blocks(postings_around, searches)
+    return found.join(searches.lookup, "search").select(*searches.rows.columns, F.inline("hits"))
+
+
+def count_in_postings(postings_around: PostingsLookup, searches: Snapshot) -> DataFrame:
+    """``(search, n_matches)`` of `match_postings`. Only one number per search leaves a block."""
+    found = _hits_in_blocks(postings_around, searches)
+    return found.groupBy("search").agg(F.sum(F.size("hits")).alias("n_matches"))
+
+
+def _hits_in_blocks(postings_around: PostingsLookup, searches: Snapshot) -> DataFrame:
     second_words = F.coalesce(F.split("second_phrase", " "), F.array())
     each_word = F.explode(F.array_union(F.col("words.term"), second_words)).alias("term")
     terms = snapshot(searches.rows.select(each_word).distinct())
@@ -135,8 +146,7 @@ def match_postings(postings_around: PostingsLookup, searches: Snapshot) -> DataF
     both = packs.unionByName(sent, allowMissingColumns=True).repartitionById(n_blocks, "block")
     id_type = postings.schema["doc_id"].dataType.simpleString()
     schema = f"search string, hits array<struct<doc_id: {id_type}, word_tfs: array<int>>>"
-    found = both.mapInArrow(match_in_block, schema)
-    return found.join(searches.lookup, "search").select(*searches.rows.columns, F.inline("hits"))
+    return both.mapInArrow(match_in_block, schema)
 
 
 def postings_of(postings: DataFrame, terms: DataFrame) -> DataFrame:

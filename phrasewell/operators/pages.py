@@ -32,7 +32,7 @@ def first_pages(index: Index, queries: DataFrame, k: int = PAGE_SIZE) -> DataFra
 def count_matches(index: Index, searches: DataFrame) -> DataFrame:
     """``(search, n_matches)`` for the searches that match anything."""
     listed, subtracted = _split(index, prepare_searches(searches, index.vocabulary))
-    counts = _count(index.match(listed))
+    counts = index.count_matches(listed)
     return counts.union(subtracted.counts()) if subtracted else counts
 
 
@@ -46,13 +46,14 @@ class _Subtraction:
             written(F.array("first_phrase")).alias("first"),
             written(F.array("first_phrase", "second_phrase")).alias("both"),
         )
-        self._excluded = checkpoint(self._match("both").select("search", "doc_id"))
 
     def counts(self) -> DataFrame:
-        return self._sized(self._match("first")).select("search", "n_matches")
+        counted = (self._index.count_matches(self._prepared(part)) for part in ("first", "both"))
+        return self._sized(*counted).select("search", "n_matches")
 
     def pages(self, k: int) -> DataFrame:
         """Only the first phrase scores, so a page lies within its first k + n_excluded results."""
+        excluded = checkpoint(self._index.match(self._prepared("both")).select("search", "doc_id"))
         ranked = checkpoint(rank_matches(self._index, self._searches("first")))
         depth = F.least(F.lit(k), "n_matches") + F.col("n_excluded")
         # Ranks are joined in blocks, as a depth may be too great to spell out in one row.
@@ -60,22 +61,22 @@ class _Subtraction:
             {"search": "first", "rank": "first_rank"}
         )
         remaining = (
-            self._sized(ranked)
+            self._sized(_count(ranked), _count(excluded))
             .withColumn("block", F.explode(F.sequence(F.lit(1), F.ceil(F.sqrt(depth)))))
             .join(shuffled(leading), ["first", "block"])
-            .join(shuffled(self._excluded.toDF("both", "doc_id")), ["both", "doc_id"], "left_anti")
+            .join(shuffled(excluded.toDF("both", "doc_id")), ["both", "doc_id"], "left_anti")
         )
         return top_k(remaining, ["search"], ["first_rank"], k)
 
     def _searches(self, part: str) -> DataFrame:
         return self._parts.select(F.col(part).alias("search"))
 
-    def _match(self, part: str) -> DataFrame:
-        return self._index.match(prepare_searches(self._searches(part), self._index.vocabulary))
+    def _prepared(self, part: str) -> Snapshot:
+        return prepare_searches(self._searches(part), self._index.vocabulary)
 
-    def _sized(self, first_matches: DataFrame) -> DataFrame:
-        n_first = snapshot(_count(first_matches).toDF("first", "n_first"))
-        n_excluded = snapshot(_count(self._excluded).toDF("both", "n_excluded"))
+    def _sized(self, first_counts: DataFrame, both_counts: DataFrame) -> DataFrame:
+        n_first = snapshot(first_counts.toDF("first", "n_first"))
+        n_excluded = snapshot(both_counts.toDF("both", "n_excluded"))
         return (
             self._parts.join(n_first.lookup, "first")
             .join(n_excluded.lookup, "both", "left")

@@ -9,6 +9,15 @@ from pyspark.sql import SparkSession
 
 def shuffled_rows(spark: SparkSession, step: Callable[[], Any]) -> list[int]:
     """Run a step, and return the number of rows that each of its stages wrote to a shuffle."""
+    return [stage.shuffleWriteRecords() for stage in _stages(spark, step)]
+
+
+def shuffled_bytes(spark: SparkSession, step: Callable[[], Any]) -> list[int]:
+    """Like `shuffled_rows`, in bytes."""
+    return [stage.shuffleWriteBytes() for stage in _stages(spark, step)]
+
+
+def _stages(spark: SparkSession, step: Callable[[], Any]) -> list:
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -19,4 +28,4 @@ def shuffled_rows(spark: SparkSession, step: Callable[[], Any]) -> list[int]:
     engine.listenerBus().waitUntilEmpty()
     jobs = engine.statusTracker().getJobIdsForTag(tag)
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    return [engine.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+    return [engine.statusStore().lastStageAttempt(stage) for stage in stages]
