@@ -1,12 +1,19 @@
 """Assigning subjects to documents with complement naive Bayes (Rennie et al., 2003)."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from phrasewell.functions import text
 from phrasewell.functions.weights import comparable
 from phrasewell.operators.index import TextIndex
 from phrasewell.scale.ranking import top_k
-from phrasewell.scale.snapshots import Snapshot, checkpoint, join_by_frequency, shuffled, snapshot
+from phrasewell.scale.snapshots import Snapshot, checkpoint, checkpoint_by_id, shuffled, snapshot
+
+# A task adds up the votes of one block of documents.
+_FEWEST_BLOCK_POSTINGS = 100_000
+_MOST_BLOCK_POSTINGS = 1_500_000
 
 
 def classify(index: TextIndex, examples: DataFrame) -> DataFrame:
@@ -22,15 +29,14 @@ def classify(index: TextIndex, examples: DataFrame) -> DataFrame:
     by_size = [F.desc("n_examples"), "subject"]
     commonest = subjects.rows.orderBy(*by_size).first()
 
-    n_known = F.max("n_known").over(Window.partitionBy("doc_id"))
+    n_known = F.max("n_known").over(Window.partitionBy("block", "doc_id"))
     votes = (
-        join_by_frequency(index.counts(), bonuses, "term", "df")
-        .groupBy("doc_id", "subject")
+        _in_blocks(index, bonuses)
+        .groupBy("block", "doc_id", *subjects.rows.columns)
         .agg(F.sum("bonus").alias("bonus"), F.sum("is_known").alias("n_known"))
-        .join(subjects.lookup, "subject")
         .withColumn("vote", comparable(n_known * F.col("surprise") + F.col("bonus"), 6))
     )
-    winners = top_k(votes, ["doc_id"], [F.desc("vote"), *by_size], 1)
+    winners = top_k(votes, ["block", "doc_id"], [F.desc("vote"), *by_size], 1)
     predicted = F.coalesce("winner", F.lit(commonest and commonest.subject))
     return (
         ids.join(shuffled(winners.selectExpr("doc_id", "subject AS winner")), "doc_id", "left")
@@ -40,8 +46,32 @@ def classify(index: TextIndex, examples: DataFrame) -> DataFrame:
     )
 
 
+def _in_blocks(index: TextIndex, bonuses: Snapshot) -> DataFrame:
+    """The ``bonuses`` of each document's terms, in a task for each ``block`` of whole documents.
+
+    A block is sent the bonuses of its distinct terms. So no vote is shuffled, and a task holds
+    the sums of its own documents only, however large the corpus is.
+    """
+    n_postings = index.texts.agg(F.zeroifnull(F.sum(F.size("terms")))).first()[0]
+    busy = min(index.spark.sparkContext.defaultParallelism, n_postings // _FEWEST_BLOCK_POSTINGS)
+    n_blocks = max(1, busy, math.ceil(n_postings / _MOST_BLOCK_POSTINGS))
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int").alias("block")
+    # As one text, the terms take far fewer bytes in a shuffle than as an array.
+    texts = index.texts.select(block, "doc_id", text.joined("terms").alias("body"))
+    placed = checkpoint_by_id(texts, n_blocks, "block")
+    postings = placed.select("block", "doc_id", F.explode(F.split("body", " ")).alias("term"))
+    if bonuses.is_small:
+        return postings.join(bonuses.lookup, "term")
+    routes = checkpoint(postings.select("block", "term").distinct())
+    sent = routes.join(bonuses.lookup, "term").repartitionById(n_blocks, "block")
+    # Columns that came from the postings are named anew, or Spark could not tell the sides apart.
+    return postings.join(shuffled(sent.toDF(*sent.columns)), ["block", "term"])
+
+
 def _evidence(index: TextIndex, training: Snapshot) -> tuple[Snapshot, Snapshot]:
-    """``(term, subject, df, bonus, is_known)`` and ``(subject, n_examples, surprise)``.
+    """``(term, bonus, is_known)`` with the columns of a subject, and the subjects themselves.
+
+    A subject is ``(subject, n_examples, surprise)``.
 
     Apart from a part that all subjects share, each known term gives a subject its ``surprise``,
     and a ``bonus`` if the subject's own examples have it. So only the pairs that were seen need a
@@ -58,7 +88,7 @@ def _evidence(index: TextIndex, training: Snapshot) -> tuple[Snapshot, Snapshot]
     outsider = subjects.rows.orderBy(F.desc("surprise"), F.desc("n_examples"), "subject").first()
 
     bonus = (F.log1p("df") - F.log1p(F.col("df") - F.col("count"))).alias("bonus")
-    seen = pairs.join(terms.lookup, "term").select("term", "subject", "df", bonus)
-    unseen = terms.rows.select("term", F.lit(outsider and outsider.subject), "df", F.lit(0.0))
+    seen = pairs.join(terms.lookup, "term").select("term", "subject", bonus)
+    unseen = terms.rows.select("term", F.lit(outsider and outsider.subject), F.lit(0.0))
     rows = seen.withColumn("is_known", F.lit(0)).union(unseen.withColumn("is_known", F.lit(1)))
-    return snapshot(rows), subjects
+    return snapshot(rows.join(subjects.lookup, "subject")), subjects
